@@ -1,0 +1,143 @@
+"""The jobs that write bronze, each returning the table it leaves behind."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pricelake.operators.merge import absent_from
+from pricelake.operators.records import checked, without_copies
+from pricelake.plans import record_load
+from pricelake.plans.bootstrap import bootstrap, inventory
+from pricelake.plans.lenient_ingest import ingest_lenient
+from pricelake.plans.strict_ingest import StrictRun, ingest_strict
+from pricelake.schema import (
+    AUDIT,
+    BRONZE,
+    BRONZE_LENIENT,
+    CURSOR,
+    FEED_PAGES,
+    FEED_RECORDS,
+    NAME_KEY,
+    PAGE,
+    PRICES,
+    RECORD,
+)
+from pricelake.sources.lakehouse import Lakehouse, read_table
+
+_LENIENT_RECORD = (*NAME_KEY, "commodity_code", "grade", *PRICES)
+
+
+def _new_audit_rows(lake: Lakehouse) -> DataFrame:
+    return absent_from(lake.read(AUDIT), read_table(lake.spark, lake.seed, AUDIT), AUDIT.key)
+
+
+def bronze_with_pages(lake: Lakehouse) -> DataFrame:
+    """A seeded lakehouse's bronze, with the page that last wrote each row; null for the seed's own rows."""
+    pages = _new_audit_rows(lake).select("batch_id", *PAGE)
+    return lake.read(BRONZE).join(pages, "batch_id", "left").select(*RECORD, *PAGE, "batch_id")
+
+
+def bronze_ingest_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze after strict ingest has applied every feed's unread pages."""
+    lake = Lakehouse.temporary(spark, folder)
+    ingest_strict(read_table(spark, folder, FEED_PAGES), lake)
+    return bronze_with_pages(lake)
+
+
+def bronze_ingest_lenient(spark: SparkSession, folder: str) -> DataFrame:
+    """The lenient table after lenient ingest, telling which rows the run wrote."""
+    lake = Lakehouse.temporary(spark, folder)
+    result = ingest_lenient(read_table(spark, folder, FEED_PAGES), lake)
+    rows = lake.table(BRONZE_LENIENT).read_actions(result.bronze)
+    return rows.selectExpr(*_LENIENT_RECORD, "action != 'kept' as written", "ingested_at")
+
+
+def bronze_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """A recovery drill: the audit rows left by a run that stops short of its cursors, and by its restart."""
+    fetches = read_table(spark, folder, FEED_PAGES)
+    lake = Lakehouse.temporary(spark, folder)
+    interrupted = StrictRun(fetches, lake)
+    interrupted.write_audit()
+    interrupted.write_bronze()
+
+    reopened = Lakehouse(spark, lake.root, folder)
+    ingest_strict(fetches, reopened)
+    return _new_audit_rows(reopened).select(
+        *PAGE, "batch_id", "limit_used", "raw_records", "duplicate_records", "ingested_records", "ingested_at"
+    )
+
+
+def failed_page_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each feed stands, and why, after strict ingest and a retry from the saved cursors."""
+    fetches = read_table(spark, folder, FEED_PAGES)
+    lake = Lakehouse.temporary(spark, folder)
+    first = ingest_strict(fetches, lake).feeds.alias("first")
+    retry = ingest_strict(fetches, lake).feeds.alias("retry")
+    return first.join(retry, "feed_name").selectExpr(
+        "feed_name",
+        "first.start_offset",
+        "retry.last_offset",
+        "retry.total_records",
+        "first.pages_applied + retry.pages_applied as pages_applied",
+        "retry.stop_reason",
+        "retry.bad_offset",
+    )
+
+
+def batch_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit rows appended for the pages of the raw records."""
+    raw = read_table(spark, folder, FEED_RECORDS)
+    lake = Lakehouse.temporary(spark, folder)
+    batch_ids = record_load.page_batch_ids(raw, lake.read(AUDIT))
+    written = record_load.audit_pages(checked(without_copies(raw)), batch_ids, lake)
+    appended = lake.table(AUDIT).read_actions(written).where("action = 'inserted'")
+    return appended.selectExpr(
+        "offset_start",
+        "batch_id",
+        "limit_used",
+        "raw_records",
+        "raw_records - duplicate_records - ingested_records as rejected_records",
+        "duplicate_records",
+        "ingested_records",
+        "ingested_at",
+    )
+
+
+def bronze_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze after the raw records' pages are merged in, with what happened to each row."""
+    lake = Lakehouse.temporary(spark, folder)
+    written = record_load.upsert_records(read_table(spark, folder, FEED_RECORDS), lake)
+    return lake.table(BRONZE).read_actions(written).select(*RECORD, "batch_id", "action")
+
+
+def restamp_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The lenient table after the raw records are merged in by name, with what happened to each row."""
+    lake = Lakehouse.temporary(spark, folder)
+    written = record_load.restamp_records(read_table(spark, folder, FEED_RECORDS), lake)
+    rows = lake.table(BRONZE_LENIENT).read_actions(written)
+    return rows.select(*_LENIENT_RECORD, "ingested_at", "source_api", "action")
+
+
+def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw records that a backfill of bronze appends. It is run twice; the repeat finds nothing to add."""
+    lake = Lakehouse.temporary(spark, folder)
+    staged = record_load.StagedRecords.of(read_table(spark, folder, FEED_RECORDS))
+    first = record_load.backfill_bronze(staged, lake)
+    repeat = record_load.backfill_bronze(staged, lake)
+    return first.union(repeat).select(*RECORD, "src_offset")
+
+
+def table_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete a lakehouse that has only its control tables, ask again, and take stock of every table."""
+    lake = Lakehouse.temporary(spark)
+    bootstrap(lake, folder, [AUDIT, CURSOR])
+    first = bootstrap(lake, folder)
+    second = bootstrap(lake, folder)
+    name = F.col("table_name")
+    return inventory(lake).select(
+        name,
+        name.isin(first).alias("created_first"),
+        name.isin(second).alias("created_second"),
+        "column_count",
+        "row_count",
+        "null_cells",
+    )

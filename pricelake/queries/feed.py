@@ -1,0 +1,90 @@
+"""The steps from landed responses and raw records to typed, de-duplicated records."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pricelake.functions.dates import now
+from pricelake.operators import pages, records
+from pricelake.plans.lenient_ingest import PAGE_QUARANTINE, triage_pages
+from pricelake.plans.record_load import page_batch_ids
+from pricelake.schema import AUDIT, FEED_PAGES, FEED_RECORDS, FIELDS, PAGE, PRICES, RECORD
+from pricelake.sources.lakehouse import Lakehouse, read_table
+
+
+def _page_elements(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.page_elements(pages.good_pages(read_table(spark, folder, FEED_PAGES)))
+
+
+def _distinct_records(spark: SparkSession, folder: str) -> DataFrame:
+    return records.without_copies(read_table(spark, folder, FEED_RECORDS))
+
+
+def page_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcome of every landed response, with its total and record count or its error message."""
+    fetches = pages.classify_fetches(read_table(spark, folder, FEED_PAGES))
+    return fetches.select("fetch_id", *PAGE, "outcome", "total", "record_count", "message")
+
+
+def page_explode(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of every page as untyped text, with its position in the feed."""
+    return pages.raw_fields(_page_elements(spark, folder)).select(*PAGE, "src_offset", "fetch_id", *FIELDS)
+
+
+def normalize_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of every page, typed, with its breaches of the strict rules."""
+    return pages.strict_records(_page_elements(spark, folder)).select(*PAGE, "src_offset", *RECORD, "problems")
+
+
+def normalize_lenient(spark: SparkSession, folder: str) -> DataFrame:
+    """The page records without an invalid field, typed tolerantly and stamped with source and time."""
+    rows = records.typed(pages.raw_fields(_page_elements(spark, folder), zero_is_missing=True))
+    invalid = " or ".join(records.invalid_sql(field, lenient=True) for field in FIELDS)
+    return records.with_provenance(rows.where(f"not ({invalid})").select(*PAGE, "src_offset", *RECORD), now())
+
+
+def malformed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The page records that lenient ingest cannot load, with their bad fields and original JSON."""
+    lake = Lakehouse.temporary(spark)
+    triage_pages(read_table(spark, folder, FEED_PAGES), lake)
+    return lake.read(PAGE_QUARANTINE)
+
+
+def parse_record_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed date, code and prices of every raw record, and how many of the five were invalid."""
+    return records.parse_fields(_distinct_records(spark, folder), ["arrival_date", "commodity_code", *PRICES])
+
+
+def parse_arrival_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The arrival date of every raw record, read day first."""
+    return records.parse_fields(_distinct_records(spark, folder), ["arrival_date"])
+
+
+def parse_commodity_code(spark: SparkSession, folder: str) -> DataFrame:
+    """The commodity code of every raw record as a number."""
+    return records.parse_fields(_distinct_records(spark, folder), ["commodity_code"])
+
+
+def parse_price(spark: SparkSession, folder: str) -> DataFrame:
+    """The three prices of every raw record as decimals."""
+    return records.parse_fields(_distinct_records(spark, folder), PRICES)
+
+
+def stamp_provenance(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid raw records, stamped with their source and the time they were received."""
+    stamped = records.with_provenance(records.valid_records(_distinct_records(spark, folder)), F.col("received_at"))
+    return stamped.select("src_offset", *RECORD, "source_api", "ingested_at")
+
+
+def attach_batch_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw record with the batch id that its page is next in line for."""
+    batch_ids = page_batch_ids(read_table(spark, folder, FEED_RECORDS), read_table(spark, folder, AUDIT))
+    tagged = _distinct_records(spark, folder).join(batch_ids, "offset_start")
+    return tagged.select("src_offset", "offset_start", "batch_id", *FIELDS)
+
+
+def page_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The first valid record per page and price key, with its page's batch id."""
+    raw = read_table(spark, folder, FEED_RECORDS)
+    survivors = records.page_survivors(records.valid_records(raw))
+    tagged = survivors.join(page_batch_ids(raw, read_table(spark, folder, AUDIT)), "offset_start")
+    return tagged.select("src_offset", "offset_start", "batch_id", *RECORD)

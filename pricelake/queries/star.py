@@ -1,0 +1,193 @@
+"""The star load: its steps one by one, and the jobs that run them together."""
+
+from contextlib import suppress
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pricelake.operators import star
+from pricelake.plans import dimensions, silver
+from pricelake.plans.fact import load_fact, number_facts
+from pricelake.plans.run_log import logged_run
+from pricelake.schema import (
+    AUDIT,
+    BRONZE,
+    DIM_COMMODITY,
+    DIM_DATE,
+    DIM_MARKET,
+    DIM_VARIETY,
+    DIMENSIONS,
+    FACT,
+    FEED_PAGES,
+    FEED_RECORDS,
+    GRAIN,
+    MARKET,
+    PRICE_KEY,
+    PRICES,
+    SILVER_RUNS,
+    TableSpec,
+)
+from pricelake.session import concurrently
+from pricelake.sources.lakehouse import Lakehouse, Written, read_table
+from pricelake.sources.record_files import write_record_files
+
+
+class PlannedFailure(RuntimeError):
+    """Raised on purpose by a recovery drill."""
+
+
+def stored_dimensions(spark: SparkSession, folder: str) -> star.Dimensions:
+    """The four dimensions in a folder."""
+    return star.Dimensions(*(read_table(spark, folder, spec) for spec in DIMENSIONS))
+
+
+def stored_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts in a folder that resolve, with the attributes of their dimensions."""
+    return stored_dimensions(spark, folder).describe(read_table(spark, folder, FACT))
+
+
+def not_null_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """The bronze rows that have every attribute the dimensions need."""
+    return star.complete_rows(read_table(spark, folder, BRONZE), [*PRICE_KEY, "commodity"])
+
+
+def distinct_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze's distinct markets and its distinct pairs of commodity code and name."""
+    bronze = read_table(spark, folder, BRONZE)
+    markets = star.distinct_members(bronze, MARKET).selectExpr("'market' as dimension", "*")
+    names = star.distinct_members(bronze, ["commodity_code", "commodity"])
+    return markets.unionByName(names.withColumn("dimension", F.lit("commodity")), allowMissingColumns=True)
+
+
+def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze's first and last arrival date."""
+    return star.date_bounds(read_table(spark, folder, BRONZE))
+
+
+def date_spine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day from bronze's first to its last arrival date."""
+    return star.date_spine(date_bounds(spark, folder))
+
+
+def calendar_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """The full calendar over bronze's date range."""
+    return star.date_members(read_table(spark, folder, BRONZE)).select(*DIM_DATE.columns)
+
+
+def lookup_commodity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bronze price key with its commodity key, null if the code is unknown."""
+    rows = star.with_commodity_sk(read_table(spark, folder, BRONZE), read_table(spark, folder, DIM_COMMODITY))
+    return rows.select(*PRICE_KEY, "commodity_sk")
+
+
+def lookup_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bronze price key with its calendar key, null if the day is missing."""
+    rows = star.with_date_id(read_table(spark, folder, BRONZE), read_table(spark, folder, DIM_DATE))
+    return rows.select(*PRICE_KEY, "date_id")
+
+
+def lookup_market(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bronze price key with its market key, null if the market is unknown."""
+    rows = star.with_market_sk(read_table(spark, folder, BRONZE), read_table(spark, folder, DIM_MARKET))
+    return rows.select(*PRICE_KEY, "market_sk")
+
+
+def lookup_variety(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bronze price key with the key of its variety within its commodity, null if either is unknown."""
+    rows = star.with_variety_sk(lookup_commodity(spark, folder), read_table(spark, folder, DIM_VARIETY))
+    return rows.select(*PRICE_KEY, "commodity_sk", "variety_sk")
+
+
+def dimension_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bronze price key with its four dimension keys, and whether all were found."""
+    rows = stored_dimensions(spark, folder).attach_keys(read_table(spark, folder, BRONZE))
+    return rows.select(*PRICE_KEY, *GRAIN, "resolved")
+
+
+def _members(lake: Lakehouse, spec: TableSpec, written: Written, *columns: str) -> DataFrame:
+    return lake.table(spec).read_actions(written).selectExpr(*spec.key, *columns, "action != 'kept' as is_new")
+
+
+def dim_commodity_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The commodity dimension after bronze's new codes are added."""
+    lake = Lakehouse.temporary(spark, folder)
+    written = dimensions.load_commodities(lake.read(BRONZE), lake)
+    return _members(lake, DIM_COMMODITY, written, "commodity_name", "commodity_sk")
+
+
+def dim_market_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The market dimension after bronze's new markets are added."""
+    lake = Lakehouse.temporary(spark, folder)
+    return _members(lake, DIM_MARKET, dimensions.load_markets(lake.read(BRONZE), lake), "market_sk")
+
+
+def dim_variety_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The variety dimension after bronze's new varieties of known commodities are added."""
+    lake = Lakehouse.temporary(spark, folder)
+    bronze = lake.read(BRONZE)
+    written, _ = concurrently(
+        spark,
+        lambda: dimensions.load_varieties(bronze, lake),
+        lambda: dimensions.report_unplaced_varieties(bronze, lake),
+    )
+    return _members(lake, DIM_VARIETY, written, "variety_sk")
+
+
+def dim_date_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The days appended to the calendar so that it covers bronze's date range."""
+    lake = Lakehouse.temporary(spark, folder)
+    written = dimensions.load_dates(lake.read(BRONZE), lake)
+    return lake.table(DIM_DATE).read_actions(written).where("action = 'inserted'").drop("action")
+
+
+def fact_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact after bronze is merged in through the dimensions as stored, with what happened to each row."""
+    lake = Lakehouse.temporary(spark, folder)
+    facts = lake.table(FACT).read_actions(load_fact(lake.read(BRONZE), lake))
+    return facts.select(*GRAIN, *PRICES, "source_batch_id", "action", "arrival_id", "loaded_at")
+
+
+def fact_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bronze price key with its stored fact id, or else the next of a gap-free sequence."""
+    bronze, fact = read_table(spark, folder, BRONZE), read_table(spark, folder, FACT)
+    return number_facts(bronze, fact, stored_dimensions(spark, folder))
+
+
+def silver_build(spark: SparkSession, folder: str) -> DataFrame:
+    """The star after a full load from bronze, with what happened to each fact."""
+    lake = Lakehouse.temporary(spark, folder)
+    written = silver.build_star(lake)
+    facts = dimensions.read_dimensions(lake).describe(lake.table(FACT).read_actions(written))
+    return facts.select(*PRICE_KEY, "commodity_name", *PRICES, "source_batch_id", "action", "arrival_id")
+
+
+def silver_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """A recovery drill: the log rows of a load that fails before the fact, its restart, and an idle rerun."""
+    lake = Lakehouse.temporary(spark, folder)
+    earlier = lake.read(SILVER_RUNS)
+    with suppress(PlannedFailure), logged_run(lake) as counts:
+        dimensions.load_dimensions(lake.read(BRONZE), lake, counts)
+        raise PlannedFailure("stopped between the dimensions and the fact")
+
+    reopened = Lakehouse(spark, lake.root, folder)
+    silver.build_star(reopened)
+    silver.build_star(reopened)
+    added = reopened.read(SILVER_RUNS).join(earlier, "run_id", "left_anti")
+    row_counts = [f"rows_{spec.name}" for spec in (*DIMENSIONS, FACT)]
+    return added.select("run_id", "status", *row_counts, "error_message", "run_started_at", "run_finished_at")
+
+
+def feed_to_star_report(spark: SparkSession, folder: str) -> DataFrame:
+    """From landed pages through bronze and the star to the average price per state, commodity and month."""
+    return silver.refresh_and_report(read_table(spark, folder, FEED_PAGES), Lakehouse.temporary(spark, folder))
+
+
+def first_load_to_star(spark: SparkSession, folder: str) -> DataFrame:
+    """The star built from nothing out of the raw records as JSON files, with the page behind each price."""
+    lake = Lakehouse.temporary(spark)
+    landing = f"{lake.root}/record_files"
+    write_record_files(read_table(spark, folder, FEED_RECORDS), landing)
+    silver.load_record_files(landing, lake)
+    pages = lake.read(AUDIT).selectExpr("batch_id as source_batch_id", "offset_start")
+    facts = silver.read_star(lake).join(pages, "source_batch_id")
+    return facts.select(*PRICE_KEY, "commodity_name", "date_id", *PRICES, "offset_start", "arrival_id")
