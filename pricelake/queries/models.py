@@ -1,0 +1,80 @@
+"""Statistical tests and learned models over bronze."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pricelake.analytics import anomalies, cointegration, estimates, markets
+from pricelake.schema import BRONZE
+from pricelake.sources.lakehouse import read_table
+
+log = logging.getLogger(__name__)
+
+
+def unit_root_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each price series is stationary."""
+    return cointegration.unit_roots(read_table(spark, folder, BRONZE))
+
+
+def market_cointegration(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether two markets of a district share a long-run price for a variety."""
+    return cointegration.pair_tests(read_table(spark, folder, BRONZE))
+
+
+def cointegration_pvalues(spark: SparkSession, folder: str) -> DataFrame:
+    """The augmented test of each market pair in both directions, with p-values corrected for their number."""
+    return cointegration.augmented_pair_tests(read_table(spark, folder, BRONZE))
+
+
+def national_cointegration(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each series is tied in the long run to its commodity's price in all other markets."""
+    return cointegration.national_tests(read_table(spark, folder, BRONZE))
+
+
+def price_error_correction(spark: SparkSession, folder: str) -> DataFrame:
+    """Which market of a pair adjusts when their prices drift apart, and how fast."""
+    return cointegration.adjustment_speeds(read_table(spark, folder, BRONZE))
+
+
+def market_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of two neighbouring markets moves first."""
+    return cointegration.lead_lag(read_table(spark, folder, BRONZE))
+
+
+def cointegrated_market_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of a district's markets that share one long-run price."""
+    return cointegration.market_groups(read_table(spark, folder, BRONZE))
+
+
+def price_anomaly_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The ratios by which a price can stand out."""
+    return anomalies.price_features(read_table(spark, folder, BRONZE)).drop("modal_price")
+
+
+def isolation_forest_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """An anomaly score for every price, and a flag on each commodity's most unusual percent."""
+    return anomalies.flag_anomalies(read_table(spark, folder, BRONZE))
+
+
+def market_price_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """How dear each market is, like for like."""
+    return markets.price_effects(read_table(spark, folder, BRONZE))
+
+
+def market_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of markets by size, breadth and price level."""
+    return markets.segments(read_table(spark, folder, BRONZE))
+
+
+def next_price_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts of each price of the last four weeks from the prices before it."""
+    result = estimates.forecast_next_prices(read_table(spark, folder, BRONZE))
+    log.info("forecast error %s, against %s for the last price", result.model_error, result.baseline_error)
+    return result.rows
+
+
+def modal_price_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates of the missing modal prices, and of held-out ones as a check."""
+    result = estimates.impute_modal_prices(read_table(spark, folder, BRONZE))
+    log.info("holdout error %s, against %s for the midpoint", result.model_error, result.baseline_error)
+    return result.rows

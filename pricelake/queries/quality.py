@@ -1,0 +1,101 @@
+"""Checks, profiles and reconciliations."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pricelake.operators.records import page_survivors, valid_records, without_copies
+from pricelake.operators.revisions import revision_history
+from pricelake.quality import audit_trail, constraints, names, profiles, reconcile
+from pricelake.queries.star import stored_facts
+from pricelake.schema import AUDIT, BRONZE, BRONZE_LENIENT, CURSOR, DIM_COMMODITY, FEED_PAGES, FEED_RECORDS
+from pricelake.sources.lakehouse import Lakehouse, read_table
+
+
+def _valid_records(spark: SparkSession, folder: str) -> DataFrame:
+    return valid_records(without_copies(read_table(spark, folder, FEED_RECORDS)))
+
+
+def column_contract_check(spark: SparkSession, folder: str) -> DataFrame:
+    """How many raw records break each of bronze's not-null, length and type rules."""
+    return constraints.check_columns(read_table(spark, folder, FEED_RECORDS), Lakehouse.temporary(spark))
+
+
+def unique_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The price keys that occur more than once in the raw records."""
+    return constraints.repeated_price_keys(read_table(spark, folder, FEED_RECORDS))
+
+
+def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows lack their parent, for each foreign key of bronze and the star."""
+    return constraints.check_foreign_keys(Lakehouse.temporary(spark, folder))
+
+
+def audit_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches of each feed that ingest skipped or read more than once."""
+    return audit_trail.offset_gaps(read_table(spark, folder, AUDIT))
+
+
+def batch_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Each batch against the bronze rows that it still owns."""
+    return audit_trail.batch_lineage(read_table(spark, folder, AUDIT), read_table(spark, folder, BRONZE))
+
+
+def cursor_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feed's strict cursor lags its source, and whether the audit agrees with it."""
+    return audit_trail.cursor_backlog(*(read_table(spark, folder, spec) for spec in (CURSOR, AUDIT, FEED_PAGES)))
+
+
+def bronze_fact_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, stale, surplus and equal facts, month by month."""
+    return reconcile.bronze_against_facts(read_table(spark, folder, BRONZE), stored_facts(spark, folder))
+
+
+def strict_lenient_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """The lenient rows that would be lost or changed if that table were retired in favour of strict bronze."""
+    lenient = read_table(spark, folder, BRONZE_LENIENT)
+    return reconcile.lenient_against_strict(lenient, read_table(spark, folder, BRONZE))
+
+
+def price_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The versions of every price that the raw records correct."""
+    survivors = page_survivors(valid_records(read_table(spark, folder, FEED_RECORDS)))
+    return revision_history(survivors, read_table(spark, folder, BRONZE))
+
+
+def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that in-page de-duplication drops."""
+    return profiles.dropped_duplicates(_valid_records(spark, folder))
+
+
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How late records arrive, and how many reopen a stored price, per state and month."""
+    return profiles.late_arrivals(_valid_records(spark, folder), read_table(spark, folder, BRONZE))
+
+
+def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields and JSON types that each feed really sends."""
+    return profiles.schema_drift(read_table(spark, folder, FEED_PAGES))
+
+
+def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """A profile of each of the eleven raw fields."""
+    return profiles.column_profile(without_copies(read_table(spark, folder, FEED_RECORDS)))
+
+
+def price_sanity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each market's count of implausible prices."""
+    return profiles.price_sanity(read_table(spark, folder, BRONZE))
+
+
+def commodity_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The commodity codes that shared names tangle together, across both bronze tables and the dimension."""
+    strict, lenient, dimension = (read_table(spark, folder, spec) for spec in (BRONZE, BRONZE_LENIENT, DIM_COMMODITY))
+    return names.commodity_aliases(
+        dimension.selectExpr("commodity_code", "commodity_name as name")
+        .union(strict.select("commodity_code", "commodity"))
+        .union(lenient.select("commodity_code", "commodity"))
+    )
+
+
+def market_spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """A proposed single name for markets that differ only by case, spaces or a typo."""
+    return names.market_spellings(read_table(spark, folder, BRONZE))

@@ -1,0 +1,100 @@
+"""Price reports over the stored star and over bronze."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pricelake.analytics import series, star_reports, summaries, trends
+from pricelake.queries.star import stored_facts
+from pricelake.schema import BRONZE, DIM_DATE, FACT
+from pricelake.sources.lakehouse import Lakehouse, read_table
+
+
+def regional_price_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly prices per commodity at market, district, state and national level."""
+    return star_reports.regional_rollup(stored_facts(spark, folder))
+
+
+def weekly_price_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly open, high, low and close prices per market and variety."""
+    return star_reports.weekly_bars(read_table(spark, folder, FACT), read_table(spark, folder, DIM_DATE))
+
+
+def variety_premium(spark: SparkSession, folder: str) -> DataFrame:
+    """How much dearer each variety is than the others sold beside it."""
+    return star_reports.variety_premium(stored_facts(spark, folder))
+
+
+def cheapest_markets(spark: SparkSession, folder: str) -> DataFrame:
+    """The five cheapest markets per commodity and month."""
+    return star_reports.cheapest_markets(stored_facts(spark, folder))
+
+
+def daily_market_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's gap between a state's cheapest and dearest market for a variety."""
+    return trends.daily_spread(read_table(spark, folder, BRONZE))
+
+
+def monthly_price_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly mean prices per state and commodity, against a month and a year before."""
+    return trends.monthly_trends(read_table(spark, folder, BRONZE))
+
+
+def chained_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """A monthly price index per commodity."""
+    return trends.chained_index(read_table(spark, folder, BRONZE))
+
+
+def seasonal_price_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The months of the year in which each commodity is reported most and priced highest."""
+    return trends.seasonal_profile(read_table(spark, folder, BRONZE))
+
+
+def latest_price_board(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' latest price, its age, and earlier prices to compare it with."""
+    return series.latest_prices(read_table(spark, folder, BRONZE))
+
+
+def daily_price_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap-free daily series, with prices carried forward for at most a week."""
+    return series.daily_panel(read_table(spark, folder, BRONZE))
+
+
+def rolling_price_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price with its trailing averages and range."""
+    return series.rolling_stats(read_table(spark, folder, BRONZE))
+
+
+def price_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """How sharply prices move between reports, per state, commodity and month."""
+    return series.volatility(read_table(spark, folder, BRONZE))
+
+
+def market_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The silences of a week or more of each market."""
+    return series.reporting_gaps(read_table(spark, folder, BRONZE))
+
+
+def stale_price_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs of ten or more reports with one and the same modal price."""
+    return series.stale_runs(read_table(spark, folder, BRONZE))
+
+
+def robust_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """The prices that lie far from their neighbours in time."""
+    return series.robust_outliers(read_table(spark, folder, BRONZE))
+
+
+def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated price bands per commodity, by month and overall."""
+    return summaries.price_quantiles(read_table(spark, folder, BRONZE))
+
+
+def approx_market_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated numbers of reporting markets and series, merged from stored monthly sketches."""
+    sketches = Lakehouse.temporary(spark).table(summaries.COVERAGE_SKETCHES)
+    sketches.replace(summaries.coverage_sketches(read_table(spark, folder, BRONZE)))
+    return summaries.market_coverage(sketches.read())
+
+
+def commodity_stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A repeatable, weighted sample of twenty rows per commodity and month."""
+    return summaries.stratified_sample(read_table(spark, folder, BRONZE))
