@@ -1,5 +1,7 @@
 """Price corrections: what each page's price replaced."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,22 +9,19 @@ from pricelake.operators.ordered import with_previous, with_running_total
 from pricelake.schema import PRICE_KEY, PRICES
 
 
-def with_replaced_prices(survivors: DataFrame, stored: DataFrame) -> DataFrame:
+def with_replaced_prices(survivors: DataFrame, stores: Sequence[DataFrame]) -> DataFrame:
     """Add the structs `prices` and `replaced` to page survivors.
 
     A survivor replaces the prices of its key on the previous page that has the key. The first one
-    replaces those in `stored`, which `replaces_stored` tells; `replaced` is null if there are none.
+    replaces those in the first of the `stores` that has it, which `replaces_stored` tells; `replaced` is
+    null if none does.
     """
-    known = stored.select(*PRICE_KEY, F.struct(*PRICES).alias("stored"))
-    lined_up = with_previous(
-        survivors.withColumn("prices", F.struct(*PRICES)), PRICE_KEY, "offset_start", "prices", "previous"
-    )
-    return (
-        lined_up.join(known, list(PRICE_KEY), "left")
-        .withColumn("replaced", F.coalesce("previous", "stored"))
-        .withColumn("replaces_stored", F.expr("previous is null and stored is not null"))
-        .drop("previous", "stored")
-    )
+    rows = survivors.withColumn("prices", F.struct(*PRICES))
+    rows = with_previous(rows, PRICE_KEY, "offset_start", "prices", "previous").withColumn("replaced", F.col("previous"))
+    for store in stores:
+        rows = rows.join(store.select(*PRICE_KEY, F.struct(*PRICES).alias("stored")), list(PRICE_KEY), "left")
+        rows = rows.withColumn("replaced", F.coalesce("replaced", "stored")).drop("stored")
+    return rows.withColumn("replaces_stored", F.expr("previous is null and replaced is not null")).drop("previous")
 
 
 def revision_history(survivors: DataFrame, stored: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def revision_history(survivors: DataFrame, stored: DataFrame) -> DataFrame:
             bigint(null) as from_offset, replaced as prices),
         struct(not prices <=> replaced as counts, replaced is null as is_first, offset_start as place,
             offset_start as from_offset, prices)))"""
-    versions = with_replaced_prices(survivors, stored).selectExpr(*PRICE_KEY, entries).where("counts")
+    versions = with_replaced_prices(survivors, [stored]).selectExpr(*PRICE_KEY, entries).where("counts")
     versions = with_previous(versions, PRICE_KEY, "-place", "from_offset", "to_offset")
     revised = versions.where("not is_first or to_offset is not null")
     return with_running_total(revised, PRICE_KEY, "place", "1", "version_no").selectExpr(
@@ -45,9 +44,9 @@ def revision_history(survivors: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def large_revisions(survivors: DataFrame, stored: DataFrame, percent: int = 20) -> DataFrame:
+def large_revisions(survivors: DataFrame, stores: Sequence[DataFrame], percent: int = 20) -> DataFrame:
     """The survivors that move a positive modal price by more than `percent`, as `old_price` and `new_price`."""
-    revisions = with_replaced_prices(survivors, stored).selectExpr(
+    revisions = with_replaced_prices(survivors, stores).selectExpr(
         "src_offset", "offset_start", *PRICE_KEY, "replaced.modal_price as old_price", "modal_price as new_price"
     )
     return revisions.where(f"old_price > 0 and abs(new_price - old_price) * 100 > old_price * {percent}")

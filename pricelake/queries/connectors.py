@@ -1,0 +1,53 @@
+"""The API source and the database sink, run without a network: on a recording and an embedded database."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pricelake.operators.merge import MergeRule
+from pricelake.operators.records import valid_records
+from pricelake.plans.cursors import STRICT, read_cursors, with_start
+from pricelake.plans.record_load import current_last, earliest_first
+from pricelake.schema import BRONZE, FEED_PAGES, FEED_RECORDS, LABELS, PAGE, PRICE_KEY, PRICES
+from pricelake.sources.database import Database, PriceTable
+from pricelake.sources.download import DOWNLOAD_STATUS, download_feeds
+from pricelake.sources.lakehouse import Lakehouse, read_table
+from pricelake.sources.scratch import ScratchFolder
+from pricelake.sources.transports import RecordedTransport
+
+DATABASE_URL_SETTING = "spark.pricelake.database.url"
+
+
+def paged_feed_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests made by a scan of every recorded feed from its lowest offset, with their outcomes."""
+    recording = read_table(spark, folder, FEED_PAGES)
+    starts = recording.groupBy("feed_name").agg(F.min("offset_start").alias("start_offset"))
+    requests = download_feeds(starts, RecordedTransport(recording), Lakehouse.temporary(spark))
+    answer = "if(outcome = 'unanswered', null, origin_id) as fetch_id"
+    return requests.selectExpr(*PAGE, "attempts", "outcome", answer, "record_count")
+
+
+def live_feed_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feed gets when it is downloaded from its cursor, with a second pass after outages."""
+    lake = Lakehouse.temporary(spark, folder)
+    recording, cursors = lake.read(FEED_PAGES), read_cursors(lake, STRICT)
+    feeds = cursors.select("feed_name").union(recording.select("feed_name")).distinct()
+    download_feeds(with_start(feeds, cursors), RecordedTransport(recording), lake, passes=2, cool_off=0)
+    return lake.read(DOWNLOAD_STATUS)
+
+
+def database_upsert_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """A database table after bronze is published to it and the raw records are upserted into it.
+
+    The session setting `spark.pricelake.database.url` names the database. Without it a new embedded
+    Derby database is used, which only its own process can see and so works in local mode only.
+    """
+    url = spark.conf.get(DATABASE_URL_SETTING, None)
+    if url is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {DATABASE_URL_SETTING} to a database that every executor can reach")
+        url = f"jdbc:derby:{ScratchFolder(spark).path.removeprefix('file:')}/database;create=true"
+    table = PriceTable(spark, Database(url))
+    table.upsert(read_table(spark, folder, BRONZE))
+    valid = valid_records(read_table(spark, folder, FEED_RECORDS))
+    table.upsert(MergeRule(PRICE_KEY, update=PRICES, keep=LABELS).collapse(valid, earliest_first(), current_last()))
+    return table.read()

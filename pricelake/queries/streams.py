@@ -1,0 +1,63 @@
+"""The streaming jobs, each fed a stored table in several micro-batches with restarts between them."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pricelake.plans.silver import read_star
+from pricelake.queries.bronze import bronze_with_pages
+from pricelake.schema import BRONZE, FEED_PAGES, FEED_RECORDS, PRICE_KEY, PRICES, RECORD
+from pricelake.sources.lakehouse import Lakehouse
+from pricelake.streaming import anomalies, pages, records, silver
+from pricelake.streaming.runner import replay
+
+_AS_RECEIVED = "unix_seconds(received_at)"
+
+
+def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze after the responses have been ingested in the order in which they landed."""
+    lake = Lakehouse.temporary(spark, folder)
+    replay(FEED_PAGES, "fetch_id", pages.ingest_pages, lake)
+    return bronze_with_pages(lake)
+
+
+def stream_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed's requests per hour, by what became of them."""
+    lake = Lakehouse.temporary(spark, folder)
+    replay(FEED_PAGES, "fetch_id", pages.watch_fetch_health, lake)
+    return lake.read(pages.FETCH_HEALTH)
+
+
+def stream_record_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The current prices after the records have arrived, with the first and last page of each key."""
+    lake = Lakehouse.temporary(spark, folder)
+    replay(FEED_RECORDS, _AS_RECEIVED, records.keep_current_prices, lake)
+    current = lake.read(records.CURRENT_PRICES)
+    return current.selectExpr(*RECORD, "first_rank.page as first_page", "last_rank.page as last_page")
+
+
+def stream_daily_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily price summaries per commodity, after all corrections."""
+    lake = Lakehouse.temporary(spark, folder)
+    replay(FEED_RECORDS, _AS_RECEIVED, records.keep_daily_prices, lake)
+    return lake.read(records.DAILY_PRICES)
+
+
+def stream_revision_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts raised by pages that moved a known modal price by more than a fifth."""
+    lake = Lakehouse.temporary(spark, folder)
+    replay(FEED_RECORDS, "offset_start", records.alert_on_revisions, lake)
+    return lake.read(records.REVISION_ALERTS)
+
+
+def stream_silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The star after bronze's rows have arrived in date order."""
+    lake = Lakehouse.temporary(spark, folder)
+    replay(BRONZE, "unix_date(arrival_date)", silver.refresh_star, lake)
+    return read_star(lake).select(*PRICE_KEY, *PRICES, "source_batch_id", "arrival_id")
+
+
+def stream_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The anomaly score that each incoming price got from forests learned on bronze."""
+    lake = Lakehouse.temporary(spark, folder)
+    anomalies.train_models(lake.read(BRONZE), lake)
+    replay(FEED_RECORDS, _AS_RECEIVED, anomalies.score_records, lake)
+    return lake.read(anomalies.ANOMALY_SCORES)
