@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators.merge import absent_from
 from pricelake.operators.records import checked, without_copies
 from pricelake.plans import record_load
 from pricelake.plans.bootstrap import bootstrap, inventory
 from pricelake.plans.lenient_ingest import ingest_lenient
 from pricelake.plans.strict_ingest import StrictRun, ingest_strict
+from pricelake.queries.views import bronze_with_pages, new_audit_rows
 from pricelake.schema import (
     AUDIT,
     BRONZE,
@@ -26,16 +26,6 @@ from pricelake.sources.lakehouse import Lakehouse, read_table
 _LENIENT_RECORD = (*NAME_KEY, "commodity_code", "grade", *PRICES)
 
 
-def _new_audit_rows(lake: Lakehouse) -> DataFrame:
-    return absent_from(lake.read(AUDIT), read_table(lake.spark, lake.seed, AUDIT), AUDIT.key)
-
-
-def bronze_with_pages(lake: Lakehouse) -> DataFrame:
-    """A seeded lakehouse's bronze, with the page that last wrote each row; null for the seed's own rows."""
-    pages = _new_audit_rows(lake).select("batch_id", *PAGE)
-    return lake.read(BRONZE).join(pages, "batch_id", "left").select(*RECORD, *PAGE, "batch_id")
-
-
 def bronze_ingest_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze after strict ingest has applied every feed's unread pages."""
     lake = Lakehouse.temporary(spark, folder)
@@ -61,7 +51,7 @@ def bronze_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
 
     reopened = Lakehouse(spark, lake.root, folder)
     ingest_strict(fetches, reopened)
-    return _new_audit_rows(reopened).select(
+    return new_audit_rows(reopened).select(
         *PAGE, "batch_id", "limit_used", "raw_records", "duplicate_records", "ingested_records", "ingested_at"
     )
 

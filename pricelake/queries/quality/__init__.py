@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelake.operators.records import page_survivors, valid_records, without_copies
 from pricelake.operators.revisions import revision_history
 from pricelake.quality import audit_trail, constraints, names, profiles, reconcile
-from pricelake.queries.star import stored_facts
+from pricelake.queries.views import stored_facts
 from pricelake.schema import AUDIT, BRONZE, BRONZE_LENIENT, CURSOR, DIM_COMMODITY, FEED_PAGES, FEED_RECORDS
 from pricelake.sources.lakehouse import Lakehouse, read_table
 

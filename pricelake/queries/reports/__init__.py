@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.analytics import series, star_reports, summaries, trends
-from pricelake.queries.star import stored_facts
+from pricelake.queries.views import stored_facts
 from pricelake.schema import BRONZE, DIM_DATE, FACT
 from pricelake.sources.lakehouse import Lakehouse, read_table
 

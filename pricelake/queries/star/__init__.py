@@ -9,6 +9,7 @@ from pricelake.operators import star
 from pricelake.plans import dimensions, silver
 from pricelake.plans.fact import load_fact, number_facts
 from pricelake.plans.run_log import logged_run
+from pricelake.queries.views import stored_dimensions
 from pricelake.schema import (
     AUDIT,
     BRONZE,
@@ -36,16 +37,6 @@ class PlannedFailure(RuntimeError):
     """Raised on purpose by a recovery drill."""
 
 
-def stored_dimensions(spark: SparkSession, folder: str) -> star.Dimensions:
-    """The four dimensions in a folder."""
-    return star.Dimensions(*(read_table(spark, folder, spec) for spec in DIMENSIONS))
-
-
-def stored_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The facts in a folder that resolve, with the attributes of their dimensions."""
-    return stored_dimensions(spark, folder).describe(read_table(spark, folder, FACT))
-
-
 def not_null_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The bronze rows that have every attribute the dimensions need."""
     return star.complete_rows(read_table(spark, folder, BRONZE), [*PRICE_KEY, "commodity"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.plans.silver import read_star
-from pricelake.queries.bronze import bronze_with_pages
+from pricelake.queries.views import bronze_with_pages
 from pricelake.schema import BRONZE, FEED_PAGES, FEED_RECORDS, PRICE_KEY, PRICES, RECORD
 from pricelake.sources.lakehouse import Lakehouse
 from pricelake.streaming import anomalies, pages, records, silver
