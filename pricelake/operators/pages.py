@@ -17,6 +17,7 @@ from pricelake.functions.json_text import (
 )
 from pricelake.functions.values import computed_once
 from pricelake.operators.records import checked, first_per_key, typed
+from pricelake.operators.spread import spread
 from pricelake.schema import FIELDS, PAGE, PRICE_KEY, PRICES, WIRE_FIELDS
 
 GOOD_FETCH = "outcome in ('ok', 'empty')"
@@ -71,7 +72,7 @@ def classify_fetches(fetches: DataFrame) -> DataFrame:
     sent = F.col("message")
     text = F.when(json_type(sent) == "string", json_value(sent)).otherwise(UNKNOWN_ERROR)
     return (
-        _opened(fetches, F.col("body"))
+        _opened(spread(fetches, *PAGE), F.col("body"))
         .withColumn("message", F.when(refused, message))
         .withColumn("message", F.when(refused, text))
         .drop("body", "records")
@@ -80,7 +81,7 @@ def classify_fetches(fetches: DataFrame) -> DataFrame:
 
 def good_pages(fetches: DataFrame) -> DataFrame:
     """One row per page, with its `records` as marked JSON (see `functions.json_text`)."""
-    good = _opened(fetches, mark(F.col("body"))).where(GOOD_FETCH)
+    good = _opened(spread(fetches, *PAGE), mark(F.col("body"))).where(GOOD_FETCH)
     pages = good.select(*PAGE, "fetch_id", "limit_used", "total", "record_count", "records")
     return first_per_key(pages, PAGE, "fetch_id")
 

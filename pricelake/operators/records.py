@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.values import computed_once, parse_code, parse_date, parse_name, parse_price
+from pricelake.operators.spread import spread
 from pricelake.schema import FIELDS, NAME_KEY, NAMES, PRICE_KEY, PRICES, SOURCE_LABEL
 
 PARSERS = {
@@ -23,7 +24,7 @@ PARSERS = {
 
 def without_copies(records: DataFrame) -> DataFrame:
     """Keep one of each redelivered record. Rows that share a `src_offset` are exact copies."""
-    return records.dropDuplicates(["src_offset"])
+    return spread(records, "src_offset").dropDuplicates(["src_offset"])
 
 
 def typed(records: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def accepted(checked_records: DataFrame) -> DataFrame:
 
 def valid_records(records: DataFrame) -> DataFrame:
     """The raw records that meet the strict rules, typed."""
-    return accepted(checked(records))
+    return accepted(checked(spread(records, "src_offset")))
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:

@@ -1,0 +1,19 @@
+"""Keeping every core busy when the input is small but the work per row is not."""
+
+from pyspark.sql import DataFrame
+
+# Spark does not split a file finer than this by default (`spark.sql.files.openCostInBytes`).
+_SMALLEST_SPLIT = 4 * 2**20
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition an input that is too small to be read by all cores; leave any larger one as it is.
+
+    With the key of the next grouping this costs no extra shuffle: it only moves that shuffle ahead of
+    the parsing.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores, *key) if size < cores * _SMALLEST_SPLIT else rows
