@@ -20,6 +20,7 @@ from pricelake.schema import (
     NAMES,
     PRICE_KEY,
     RAW_FIELDS_DDL,
+    STORED_TABLES,
     TableSpec,
 )
 from pricelake.sources.lakehouse import Lakehouse
@@ -36,6 +37,15 @@ RULE_VIOLATIONS = TableSpec(
     key=("src_offset",),
 )
 
+UNIQUE_KEYS = (
+    *((spec, spec.key) for spec in STORED_TABLES),
+    (DIM_COMMODITY, ("commodity_sk",)),
+    (DIM_MARKET, ("market_sk",)),
+    (DIM_VARIETY, ("variety_sk",)),
+    (DIM_DATE, ("date_id",)),
+    (FACT, ("arrival_id",)),
+)
+
 
 class ForeignKey(NamedTuple):
     child: TableSpec
@@ -94,9 +104,19 @@ def repeated_price_keys(records: DataFrame) -> DataFrame:
     return keys.where("row_count > 1")
 
 
-def repeated_keys(lake: Lakehouse, spec: TableSpec) -> DataFrame:
-    """The key values that occur more than once in a stored table, with their `row_count`."""
-    return lake.read(spec).groupBy(*spec.key).agg(F.count("*").alias("row_count")).where("row_count > 1")
+def check_unique_keys(lake: Lakehouse) -> DataFrame:
+    """Count the rows that repeat a value of any natural or surrogate key of the stored tables."""
+
+    def check(spec: TableSpec, key: tuple[str, ...]) -> DataFrame:
+        values = lake.read(spec).groupBy(*key).agg(F.count("*").alias("n"))
+        return values.selectExpr(
+            f"'{spec.name}' as table_name",
+            f"'{','.join(key)}' as key_columns",
+            "coalesce(sum(n), 0) as table_rows",
+            "coalesce(sum(n - 1), 0) as surplus_rows",
+        )
+
+    return reduce(DataFrame.union, (check(spec, key) for spec, key in UNIQUE_KEYS))
 
 
 def check_foreign_keys(lake: Lakehouse) -> DataFrame:

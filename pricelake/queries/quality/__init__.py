@@ -24,6 +24,11 @@ def unique_key_check(spark: SparkSession, folder: str) -> DataFrame:
     return constraints.repeated_price_keys(read_table(spark, folder, FEED_RECORDS))
 
 
+def stored_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows repeat a value, for each primary and unique key of the stored tables."""
+    return constraints.check_unique_keys(Lakehouse.temporary(spark, folder))
+
+
 def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows lack their parent, for each foreign key of bronze and the star."""
     return constraints.check_foreign_keys(Lakehouse.temporary(spark, folder))
