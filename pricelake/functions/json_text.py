@@ -9,6 +9,8 @@ type. `json_type` and `json_value` then tell the type and the original text of a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pricelake.functions.values import let
+
 # A Unicode noncharacter, which the standard reserves for internal uses like this one.
 MARK = chr(0xFDD0)
 
@@ -42,7 +44,7 @@ def parse_object(document: Column, fields: str) -> Column:
         intact = result["corrupt"].isNull() & (F.size(items) == 2) & (F.get(items, 1)["_seal"] == seal)
         return F.when(intact, F.get(items, 0).dropFields("_seal"))
 
-    return F.transform(F.array(parsed), sole_object)[0]
+    return let(parsed, sole_object)
 
 
 def json_type(value: Column) -> Column:

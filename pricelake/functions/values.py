@@ -1,5 +1,7 @@
 """Parsers from feed text to typed values. Each gives null for null or invalid text and never fails."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,3 +70,8 @@ def computed_once(value: Column) -> Column:
     with one output row stops that.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a costly value once for an expression that refers to it several times."""
+    return F.transform(F.array(value), use)[0]

@@ -15,7 +15,7 @@ from pricelake.functions.json_text import (
     mark,
     parse_object,
 )
-from pricelake.functions.values import computed_once
+from pricelake.functions.values import computed_once, let
 from pricelake.operators.records import checked, first_per_key, typed
 from pricelake.operators.spread import spread
 from pricelake.schema import FIELDS, PAGE, PRICE_KEY, PRICES, WIRE_FIELDS
@@ -27,14 +27,23 @@ _HEADER = "status string, total string"
 _WIRE_RECORD = ", ".join(f"{name} string" for name in WIRE_FIELDS)
 
 
+def _irregular_envelope(body: Column) -> Column:
+    """The slower reading, for the few bodies that are broken or have `records` that are no array."""
+
+    def with_array(envelope: Column) -> Column:
+        array = F.when(envelope["records"].startswith("["), envelope["records"])
+        return envelope.withField("records", F.from_json(array, "array<string>"))
+
+    return let(parse_object(mark(body), f"{_HEADER}, records string"), with_array)
+
+
 def _opened(fetches: DataFrame, body: Column) -> DataFrame:
     """Add each fetch's `outcome` and, for a good one, its `total`, `records` and `record_count`."""
     document = F.col("document")
     no_records = F.array().cast("array<string>")
-    # The second parse is reached only by broken bodies and by those whose records are not an array.
     envelope = F.coalesce(
         parse_object(document, f"{_HEADER}, records array<string>"),
-        parse_object(document, _HEADER).withField("records", no_records),
+        F.when(document.isNotNull(), _irregular_envelope(F.col("body"))),
     )
     outcome = F.expr(
         """case when http_status is null then 'unanswered'

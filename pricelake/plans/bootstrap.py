@@ -7,20 +7,18 @@ from pyspark.sql import DataFrame
 
 from pricelake.schema import STORED_TABLES, TableSpec
 from pricelake.session import concurrently
-from pricelake.sources.lakehouse import Lakehouse, conform
+from pricelake.sources.lakehouse import Lakehouse
 
 
 def bootstrap(lake: Lakehouse, folder: str, specs: Sequence[TableSpec] = STORED_TABLES) -> list[str]:
     """Create the missing tables, fill each from `<folder>/<name>.parquet`, and return their names.
 
-    Tables that exist are left alone. Data that does not fit its table's schema is refused before that
-    table is created.
+    Tables that exist are left alone. Data that does not fit its table's schema is refused, and that
+    table stays missing.
     """
 
     def load(spec: TableSpec) -> str:
-        rows = conform(lake.spark.read.parquet(f"{folder}/{spec.name}.parquet"), spec)
-        lake.create_missing(spec)
-        lake.table(spec).append(rows)
+        lake.table(spec).create(lake.spark.read.parquet(f"{folder}/{spec.name}.parquet"))
         return spec.name
 
     return concurrently(lake.spark, *(partial(load, spec) for spec in specs if not lake.table(spec).exists()))

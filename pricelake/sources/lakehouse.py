@@ -24,6 +24,7 @@ from pricelake.sources.scratch import ScratchFolder
 
 _WRITE_FOLDER = re.compile(r"(\d+)\.(append|replace)(?:\.(.+))?")
 _PARTITION_PREFIX = "part="
+_SCHEMA_FILE = "_schema.json"
 
 
 class SchemaMismatch(ValueError):
@@ -80,13 +81,15 @@ class Table:
         self._finished: dict[str, _Write] = {}
 
     def exists(self) -> bool:
-        return self._seed is not None or self._folder.exists()
+        return self._seed is not None or self._folder.exists(_SCHEMA_FILE) or self.version() > 0
 
-    def create(self) -> bool:
-        """Create the table, empty, unless it exists. Tell whether it was created."""
+    def create(self, rows: DataFrame | None = None) -> bool:
+        """Create the table, empty or with all the rows, unless it exists. Tell whether it was created."""
         if self.exists():
             return False
-        self._folder.write_text("_schema.json", self.spec.schema.json())
+        if rows is not None:
+            self.append(rows)
+        self._folder.write_text(_SCHEMA_FILE, self.spec.schema.json())
         return True
 
     @property
