@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pricelake.analytics.prices import by_date, price, priced, snap_to_zero
 from pricelake.functions.dates import month_start
-from pricelake.functions.values import cents, computed_once
+from pricelake.functions.evaluation import computed_once
+from pricelake.functions.values import cents
 from pricelake.operators.medians import twice_median_sql
 from pricelake.schema import MARKET, PRICE_KEY, SERIES
 

@@ -1,32 +1,48 @@
 """Lossless reading of loosely typed JSON with Spark's own parser.
 
 Asked for a string, `from_json` accepts any JSON value but forgets what it was: `0` and `"0"` come out
-alike, and `1.50` becomes `1.5`. The feed's rules depend on both, so `mark` first rewrites the document:
-bare numbers become strings that start with MARK, and so do the few strings that would pass for another
-type. `json_type` and `json_value` then tell the type and the original text of any value read from it.
+alike, `1.50` becomes `1.5`, and a null looks like an absent field. The feed's rules depend on all three,
+so a document is marked first: numbers and nulls become strings that start with MARK, and so do the few
+strings that would pass for another type. `json_type` and `json_value` then tell the type and the original
+text of any value read from it.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricelake.functions.values import let
+from pricelake.functions.evaluation import let
 
 # A Unicode noncharacter, which the standard reserves for internal uses like this one.
 MARK = chr(0xFDD0)
+_MARKED_NULL = f"{MARK}null"
 
+_SPACE = r"[ \t\r\n]*+"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_BARE = r"null|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _LOOKALIKE = rf'[\[{{{MARK}]|true"|false"|\\u(?i:005b|007b|fdd0)'
-_PLAIN_STRETCH = rf'(?:[^"0-9-]++|"(?!{_LOOKALIKE}){_STRING_BODY}"|-(?![0-9]))*+'
-# \G chains each match to the previous one, so a match never starts inside a string.
-_NEXT_TO_MARK = rf'\G({_PLAIN_STRETCH})(?:({_NUMBER})(?=\s*+[,\]}}])|"({_STRING_BODY})")'
+_VALUE_TO_MARK = rf'(?:({_BARE})(?={_SPACE}[,\]}}])|"(?={_LOOKALIKE})({_STRING_BODY})")'
+_MARKED_VALUE = f'$1"{MARK}$2$3"'
+
+# All text since the previous match (\G), taking strings whole, so that a match never lies inside one.
+_AFTER_WHOLE_TOKENS = rf'\G((?:[^"0-9n-]++|"(?!{_LOOKALIKE}){_STRING_BODY}"|-(?![0-9])|n(?!ull))*+)'
+# One delimiter. Most precede an ordinary string and are passed over before anything is captured.
+_AFTER_DELIMITER = rf'[:,\[{{](?!"[A-Z0-9])(?<=(.)){_SPACE}'
 
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
 def mark(document: Column) -> Column:
-    """Rewrite a JSON document as described above. It stays valid or invalid as it was."""
-    return F.regexp_replace(document, _NEXT_TO_MARK, f'$1"{MARK}$2$3"')
+    """Mark a JSON document. It stays valid or invalid as it was."""
+    return F.regexp_replace(document, _AFTER_WHOLE_TOKENS + _VALUE_TO_MARK, _MARKED_VALUE)
+
+
+def mark_quickly(document: Column) -> Column:
+    """Mark a JSON document without keeping track of its strings, which is several times faster.
+
+    Text such as `: 1,` inside a string is marked too, which makes the document invalid. So the result
+    either does not parse, and `mark` has to be used, or parses to exactly what `mark` gives.
+    """
+    return F.regexp_replace(document, _AFTER_DELIMITER + _VALUE_TO_MARK, _MARKED_VALUE)
 
 
 def parse_object(document: Column, fields: str) -> Column:
@@ -42,16 +58,17 @@ def parse_object(document: Column, fields: str) -> Column:
     def sole_object(result: Column) -> Column:
         items = result["items"]
         intact = result["corrupt"].isNull() & (F.size(items) == 2) & (F.get(items, 1)["_seal"] == seal)
-        return F.when(intact, F.get(items, 0).dropFields("_seal"))
+        return F.when(intact, F.get(items, 0))
 
     return let(parsed, sole_object)
 
 
 def json_type(value: Column) -> Column:
-    """`null`, `number`, `boolean`, `array`, `object` or `string`, for a value of a marked document."""
+    """`null`, `number`, `boolean`, `array`, `object`, `string` or `absent`, for a value of a marked document."""
+    marked_type = F.when(value == _MARKED_NULL, "null").when(value.rlike(r"\A.[0-9-]"), "number").otherwise("string")
     return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith(MARK) & value.rlike(r"\A.[0-9-]"), "number")
+        F.when(value.isNull(), "absent")
+        .when(value.startswith(MARK), marked_type)
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")
@@ -59,19 +76,25 @@ def json_type(value: Column) -> Column:
     )
 
 
-def json_value(value: Column) -> Column:
-    """A value of a marked document as text: a string's content, or any other value's JSON."""
-    marks = rf'\A{MARK}|"{MARK}({_NUMBER})"|(?<="){MARK}'
-    return F.when(value.contains(MARK), F.regexp_replace(value, marks, "$1")).otherwise(value)
+def json_value(name: str) -> Column:
+    """The named value of a marked document as text: null, a string's content, or any other value's JSON."""
+    inner_marks = rf'(?<!\\)"{MARK}({_BARE})"|(?<=[^\\]"){MARK}'
+    return F.expr(
+        f"""case when not contains({name}, '{MARK}') then {name}
+        when {name} = '{_MARKED_NULL}' then null
+        when startswith({name}, '{MARK}') then substr({name}, 2)
+        when left({name}, 1) in ('[', '{{') then regexp_replace({name}, r'{inner_marks}', '$1')
+        else {name} end"""
+    )
 
 
-def json_source(value: Column) -> Column:
-    """JSON text that parses to the same thing as a value of a marked document."""
-    text = json_value(value)
+def json_source(name: str) -> Column:
+    """JSON text that parses to the same thing as the named value of a marked document."""
+    text = json_value(name)
     quoted = F.regexp_replace(F.to_json(F.array(text)), r"\A\[|\]\z", "")
-    return F.when(value.isNull(), "null").when(json_type(value) == "string", quoted).otherwise(text)
+    return F.when(json_type(F.col(name)).isin("string", "null"), quoted).otherwise(text)
 
 
-def is_number_zero(value: Column) -> Column:
-    """Whether a value of a marked document is a bare number equal to zero."""
-    return value.startswith(MARK) & value.rlike(r"\A.-?0(?:\.0++)?(?:[eE]|\z)")
+def is_number_zero(name: str) -> Column:
+    """Whether the named value of a marked document is a bare number equal to zero."""
+    return F.expr(rf"startswith({name}, '{MARK}') and {name} rlike r'\A.-?0(?:\.0++)?(?:[eE]|\z)'")

@@ -1,7 +1,5 @@
 """Parsers from feed text to typed values. Each gives null for null or invalid text and never fails."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ def _padded(pattern: str) -> str:
 _BLANK = _padded("")
 _DATE = _padded(r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})")
 _INTEGER = _padded(r"[+-]?[0-9]++")
+_WHOLE_PRICE = r"\A[0-9]{1,9}\z"
 _DECIMAL = _padded(_MANTISSA)
 _SCIENTIFIC = _padded(rf"{_MANTISSA}[eE][+-]?[0-9]++")
 
@@ -37,7 +36,11 @@ def parse_price(text: Column) -> Column:
     # An exact cast of `1e-99999999` would spell out every digit, so extreme exponents are settled first.
     size = F.abs(text.try_cast("double"))
     scientific = F.when(size < 1e-3, F.lit(0).cast(PRICE_TYPE)).when(size < 1e11, price)
-    return F.when(text.rlike(_DECIMAL), price).when(text.rlike(_SCIENTIFIC), scientific)
+    return (
+        F.when(text.rlike(_WHOLE_PRICE), text.cast("int").cast(PRICE_TYPE))
+        .when(text.rlike(_DECIMAL), price)
+        .when(text.rlike(_SCIENTIFIC), scientific)
+    )
 
 
 def parse_name(text: Column) -> Column:
@@ -61,17 +64,3 @@ def prices_differ(left: str, right: str) -> Column:
         f"""not ({left}.min_price <=> {right}.min_price and {left}.max_price <=> {right}.max_price
         and {left}.modal_price <=> {right}.modal_price)"""
     )
-
-
-def computed_once(value: Column) -> Column:
-    """Wrap a costly projection so that later filters read its result instead of repeating its work.
-
-    Spark pushes a filter below a projection by copying the projected expression into it. A generator
-    with one output row stops that.
-    """
-    return F.explode(F.array(value))
-
-
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly value once for an expression that refers to it several times."""
-    return F.transform(F.array(value), use)[0]

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.schema import TableSpec
+
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -18,6 +20,11 @@ class MergeRule:
     update: tuple[str, ...]
     keep: tuple[str, ...] = ()
 
+    @classmethod
+    def replacing_all(cls, spec: TableSpec) -> "MergeRule":
+        """The rule under which a change replaces its row of a table whole."""
+        return cls(spec.key, update=tuple(name for name in spec.columns if name not in spec.key))
+
     def collapse(self, versions: DataFrame, first: Column, last: Column | None = None) -> DataFrame:
         """One change per key, equal in effect to applying its versions one by one.
 

@@ -1,13 +1,12 @@
 """Ids and ranks for any number of rows, without a window over the whole table."""
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.sources.scratch import materialize
-
-_STRIPES_PER_TASK = 8
+from pricelake.sources.scratch import materialize_observing
 
 
 def highest(rows: DataFrame, column: str) -> int:
@@ -15,39 +14,28 @@ def highest(rows: DataFrame, column: str) -> int:
     return rows.agg(F.max(column)).first()[0] or 0
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
-    """Number rows consecutively in the given order, from `after + 1`.
+def materialize_numbered(rows: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize_observing`, and number the rows from 1 in the order in which they were written.
 
-    The rows are sorted across tasks and written once. Only one count per task is collected, to turn
-    positions within a task into positions overall. The result is a cheap scan that can be used many times.
+    Only one count per task is collected, to turn positions within a task into positions overall. The
+    positions are stored, so a retried task cannot change them.
     """
-    placed = materialize(
-        rows.orderBy(*order).withColumns(
-            {"_task": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
-        )
-    )
-    tasks = sorted(placed.groupBy("_task").agg(F.min("_slot"), F.count("*")).collect())
-    shifts = [0] * (tasks[-1][0] + 1 if tasks else 1)
-    for task, first_slot, size in tasks:
-        shifts[task] = after + 1 - first_slot
-        after += size
+    placed = rows.withColumns({"_task": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
+    placed, seen = materialize_observing(placed, _last_task=F.max("_task"), **metrics)
+    shifts = [1] * (1 + (seen.pop("_last_task") or 0))
+    if len(shifts) > 1:
+        numbered = 0
+        for task, first_slot, size in sorted(placed.groupBy("_task").agg(F.min("_slot"), F.count("*")).collect()):
+            shifts[task] = numbered + 1 - first_slot
+            numbered += size
     literals = ", ".join(f"{shift}L" for shift in shifts)
-    return placed.withColumn(name, F.expr(f"_slot + array({literals})[_task]")).drop("_task", "_slot")
+    return placed.withColumn(name, F.expr(f"_slot + array({literals})[_task]")).drop("_task", "_slot"), seen
 
 
-def allocate_ids(rows: DataFrame, key: Sequence[str], name: str, stored: DataFrame) -> DataFrame:
-    """Give rows distinct ids in the column `name`, above all that `stored` has in that column.
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
+    """Number rows consecutively in the given order, from `after + 1`.
 
-    Like a database sequence this may leave gaps, and in return takes one shuffle and no extra pass:
-    rows are dealt into stripes by their key, and each stripe counts in steps of the stripe count.
-    Ids depend on the keys alone, so a retried task hands out the same ones.
+    The rows are sorted across tasks and written once. The result is a cheap scan that can be used many times.
     """
-    stripes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _STRIPES_PER_TASK
-    in_use = stored.agg(F.coalesce(F.max(name), F.lit(0))).scalar()
-    step = F.row_number().over(Window.partitionBy("_stripe").orderBy(*key)).cast("bigint") - 1
-    return (
-        rows.withColumn("_stripe", F.pmod(F.xxhash64(*key), F.lit(stripes)))
-        .withColumn(name, step * stripes + F.col("_stripe") + 1)
-        .withColumn(name, F.col(name) + in_use)
-        .drop("_stripe")
-    )
+    numbered, _ = materialize_numbered(rows.orderBy(*order), name)
+    return numbered.withColumn(name, F.col(name) + after)

@@ -1,50 +1,76 @@
 """Order-dependent calculations within keys that may be too large for one task.
 
 A plain window sends all rows of a key to one task. These cut each key into blocks of consecutive
-positions, work within the blocks, and pass only one or two rows per block between them. `position` is
-an integer expression that is unique within a key, so a block never has more than `block_size` rows.
+positions, work within the blocks, and pass only one or two rows per block between them.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 BLOCK_SIZE = 2**20
 
 
-def with_previous(
-    rows: DataFrame, key: Sequence[str], position: str, value: str, name: str, block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """Add, as `name`, the `value` of the key's previous row; null on its first."""
-    order = F.expr(position)
-    in_block = Window.partitionBy(*key, "_block").orderBy(order)
-    among_edges = Window.partitionBy(*key, F.expr("if(_opens or _closes, null, _block)")).orderBy(order)
-    return (
-        rows.withColumn("_block", F.expr(f"({position}) div {block_size}"))
-        .withColumns(
-            {
-                "_opens": F.lag("_block").over(in_block).isNull(),
-                "_closes": F.lead("_block").over(in_block).isNull(),
-                "_inner": F.lag(value).over(in_block),
-            }
+@dataclass(frozen=True)
+class KeyOrder:
+    """The rows of each key in order of `position`, an integer expression that is unique within a key.
+
+    A block therefore never has more than `block_size` rows. `longest`, if known, is at least the number
+    of rows of any key; where that fits one block, a plain window does the work with fewer shuffles.
+    """
+
+    key: Sequence[str]
+    position: str
+    longest: int | None = None
+    block_size: int = BLOCK_SIZE
+
+    def with_previous(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+        """Add, as `name`, the `value` of the key's previous row; null on its first."""
+        if self._fits_one_block:
+            return rows.withColumn(name, F.lag(value).over(self._window()))
+        in_block = self._window("_block")
+        among_edges = self._window(F.expr("if(_opens or _closes, null, _block)"))
+        return (
+            self._in_blocks(rows)
+            .withColumns(
+                {
+                    "_opens": F.lag("_block").over(in_block).isNull(),
+                    "_closes": F.lead("_block").over(in_block).isNull(),
+                    "_inner": F.lag(value).over(in_block),
+                }
+            )
+            .withColumn(name, F.when(F.col("_opens"), F.lag(value).over(among_edges)).otherwise(F.col("_inner")))
+            .drop("_block", "_opens", "_closes", "_inner")
         )
-        .withColumn(name, F.when(F.col("_opens"), F.lag(value).over(among_edges)).otherwise(F.col("_inner")))
-        .drop("_block", "_opens", "_closes", "_inner")
-    )
-
-
-def with_running_total(
-    rows: DataFrame, key: Sequence[str], position: str, value: str, name: str, block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """Add, as `name`, the sum of the expression `value` over the key's rows up to and including each."""
-    block = [*key, "_block"]
-    rows = rows.withColumn("_block", F.expr(f"({position}) div {block_size}"))
-    totals = rows.groupBy(*block).agg(F.sum(F.expr(value)).alias("_total"))
-    carried = F.sum("_total").over(Window.partitionBy(*key).orderBy("_block")) - F.col("_total")
-    return (
-        rows.withColumn(name, F.sum(F.expr(value)).over(Window.partitionBy(*block).orderBy(F.expr(position))))
-        .join(totals.select(*block, carried.alias("_carried")), block)
-        .withColumn(name, F.col(name) + F.col("_carried"))
-        .drop("_block", "_carried")
-    )
+
+    def with_next(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+        """Add, as `name`, the `value` of the key's next row; null on its last."""
+        return replace(self, position=f"-({self.position})").with_previous(rows, value, name)
+
+    def with_running_total(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+        """Add, as `name`, the sum of the expression `value` over the key's rows up to and including each."""
+        total = F.sum(F.expr(value))
+        if self._fits_one_block:
+            return rows.withColumn(name, total.over(self._window()))
+        block = [*self.key, "_block"]
+        rows = self._in_blocks(rows)
+        totals = rows.groupBy(*block).agg(total.alias("_total"))
+        carried = F.sum("_total").over(Window.partitionBy(*self.key).orderBy("_block")) - F.col("_total")
+        return (
+            rows.withColumn(name, total.over(self._window("_block")))
+            .join(totals.select(*block, carried.alias("_carried")), block)
+            .withColumn(name, F.col(name) + F.col("_carried"))
+            .drop("_block", "_carried")
+        )
+
+    @property
+    def _fits_one_block(self) -> bool:
+        return self.longest is not None and self.longest <= self.block_size
+
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_block", F.expr(f"({self.position}) div {self.block_size}"))
+
+    def _window(self, *within_key: Column | str) -> WindowSpec:
+        return Window.partitionBy(*self.key, *within_key).orderBy(F.expr(self.position))

@@ -2,72 +2,83 @@
 
 A fetch is good if it was answered below HTTP 400 with a JSON object whose status is `ok`. The page at
 a feed and offset is its first good fetch.
+
+A body is parsed once, straight into its records. Only the few that this fails for, such as broken ones
+and those with an element that is no object, are read again step by step.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.functions.evaluation import computed_once, let
 from pricelake.functions.json_text import (
     is_number_zero,
     json_source,
     json_type,
     json_value,
     mark,
+    mark_quickly,
     parse_object,
 )
-from pricelake.functions.values import computed_once, let
 from pricelake.operators.records import checked, first_per_key, typed
-from pricelake.operators.spread import spread
-from pricelake.schema import FIELDS, PAGE, PRICE_KEY, PRICES, WIRE_FIELDS
+from pricelake.operators.sizing import spread
+from pricelake.schema import PAGE, PRICE_KEY, PRICES, WIRE_FIELDS
+from pricelake.sources.scratch import materialize
 
 GOOD_FETCH = "outcome in ('ok', 'empty')"
 UNKNOWN_ERROR = "Unknown error"
 
+# The types that a record can be read as. Its values are marked JSON (see `functions.json_text`).
+KNOWN_FIELDS = f"struct<{', '.join(f'{name} string' for name in WIRE_FIELDS)}>"
+ALL_FIELDS = "map<string, string>"
+_AS_TEXT = "string"
+_SKIPPED = "struct<>"
+
 _HEADER = "status string, total string"
-_WIRE_RECORD = ", ".join(f"{name} string" for name in WIRE_FIELDS)
+_OUTCOME = """case when http_status is null then 'unanswered'
+    when http_status >= 400 then 'http_error'
+    when envelope is null then 'bad_json'
+    when not envelope.status <=> 'ok' then 'api_error'
+    when size(envelope.records) > 0 then 'ok'
+    else 'empty' end"""
+
 
+def _irregular_envelope(record_type: str) -> Column:
+    """The slow reading of a body, which takes `records` that are no array and elements that are no object."""
 
-def _irregular_envelope(body: Column) -> Column:
-    """The slower reading, for the few bodies that are broken or have `records` that are no array."""
+    def as_record(element: Column) -> Column:
+        if record_type == _AS_TEXT:
+            return element
+        return F.from_json(F.when(element.startswith("{"), element), record_type)
 
-    def with_array(envelope: Column) -> Column:
-        array = F.when(envelope["records"].startswith("["), envelope["records"])
-        return envelope.withField("records", F.from_json(array, "array<string>"))
+    def with_records(envelope: Column) -> Column:
+        records = envelope["records"]
+        elements = F.from_json(F.when(records.startswith("["), records), "array<string>")
+        return envelope.withField("records", F.transform(elements, as_record))
 
-    return let(parse_object(mark(body), f"{_HEADER}, records string"), with_array)
+    return let(parse_object(mark(F.col("body")), f"{_HEADER}, records string"), with_records)
 
 
-def _opened(fetches: DataFrame, body: Column) -> DataFrame:
-    """Add each fetch's `outcome` and, for a good one, its `total`, `records` and `record_count`."""
-    document = F.col("document")
-    no_records = F.array().cast("array<string>")
+def _opened(fetches: DataFrame, record_type: str) -> DataFrame:
+    """Add each fetch's `outcome` and, for a good one, its `total`, `record_count` and `records`."""
+    body = F.expr("if(http_status < 400, body, null)")
     envelope = F.coalesce(
-        parse_object(document, f"{_HEADER}, records array<string>"),
-        F.when(document.isNotNull(), _irregular_envelope(F.col("body"))),
+        parse_object(F.col("document"), f"{_HEADER}, records array<{record_type}>"),
+        F.when(body.isNotNull(), _irregular_envelope(record_type)),
     )
-    outcome = F.expr(
-        """case when http_status is null then 'unanswered'
-        when http_status >= 400 then 'http_error'
-        when envelope is null then 'bad_json'
-        when not envelope.status <=> 'ok' then 'api_error'
-        when size(envelope.records) > 0 then 'ok'
-        else 'empty' end"""
-    )
-    total = json_value(F.col("envelope.total"))
-    whole_total = F.when(total.rlike(r"\A[0-9]+\z"), total.try_cast("bigint"))
-    good, records = F.expr(GOOD_FETCH), F.coalesce("envelope.records", no_records)
+    whole_total = r"if(sent_total rlike r'\A[0-9]+\z', try_cast(sent_total as bigint), null)"
     return (
-        fetches.withColumn("document", F.when(F.col("http_status") < 400, body))
+        fetches.withColumn("document", body if record_type == _SKIPPED else mark_quickly(body))
         .withColumn("envelope", computed_once(envelope))
-        .withColumn("outcome", outcome)
+        .withColumns({"outcome": F.expr(_OUTCOME), "sent_total": json_value("envelope.total")})
         .withColumns(
             {
-                "total": F.when(good, F.coalesce(whole_total, F.lit(0))),
-                "record_count": F.when(good, F.size(records).cast("bigint")),
-                "records": F.when(good, records),
+                "total": F.expr(f"if({GOOD_FETCH}, coalesce({whole_total}, 0), null)"),
+                "record_count": F.expr(f"if({GOOD_FETCH}, coalesce(array_size(envelope.records), 0L), null)"),
+                "records": F.col("envelope.records"),
             }
         )
-        .drop("document", "envelope")
+        .drop("document", "envelope", "sent_total")
     )
 
 
@@ -76,21 +87,20 @@ def classify_fetches(fetches: DataFrame) -> DataFrame:
 
     The outcome is `unanswered`, `http_error`, `bad_json`, `api_error`, `empty` or `ok`.
     """
-    message = parse_object(mark(F.col("body")), "message string")["message"]
     refused = F.col("outcome") == "api_error"
-    sent = F.col("message")
-    text = F.when(json_type(sent) == "string", json_value(sent)).otherwise(UNKNOWN_ERROR)
+    sent = parse_object(mark(F.col("body")), "message string")["message"]
+    text = F.when(json_type(F.col("message")) == "string", json_value("message")).otherwise(UNKNOWN_ERROR)
     return (
-        _opened(spread(fetches, *PAGE), F.col("body"))
-        .withColumn("message", F.when(refused, message))
+        _opened(spread(fetches, *PAGE), _SKIPPED)
+        .withColumn("message", F.when(refused, sent))
         .withColumn("message", F.when(refused, text))
         .drop("body", "records")
     )
 
 
-def good_pages(fetches: DataFrame) -> DataFrame:
-    """One row per page, with its `records` as marked JSON (see `functions.json_text`)."""
-    good = _opened(spread(fetches, *PAGE), mark(F.col("body"))).where(GOOD_FETCH)
+def good_pages(fetches: DataFrame, record_type: str = KNOWN_FIELDS) -> DataFrame:
+    """One row per page with its `records`. An element that is no JSON object is null among them."""
+    good = _opened(spread(fetches, *PAGE), record_type).where(GOOD_FETCH)
     pages = good.select(*PAGE, "fetch_id", "limit_used", "total", "record_count", "records")
     return first_per_key(pages, PAGE, "fetch_id")
 
@@ -105,25 +115,19 @@ def page_elements(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     return elements.withColumn("src_offset", F.expr("offset_start + position")).drop("records", "position")
 
 
-def object_or_null(record: str = "record") -> Column:
-    """The element if it is a JSON object. Any other element has no fields."""
-    return F.when(F.col(record).startswith("{"), F.col(record))
-
-
 def raw_fields(elements: DataFrame, zero_is_missing: bool = False) -> DataFrame:
     """Add the eleven fields of each `record` as untyped text.
 
     With `zero_is_missing`, a price sent as the bare number 0 is null, while the string "0" stays.
     """
-    wire = elements.withColumn("wire", computed_once(F.from_json(object_or_null(), _WIRE_RECORD)))
 
     def text(wire_name: str) -> Column:
-        value = F.col(f"wire.{wire_name}")
+        value = f"record.{wire_name}"
         if zero_is_missing and wire_name.lower() in PRICES:
             return F.when(~is_number_zero(value), json_value(value))
         return json_value(value)
 
-    return wire.withColumns({name.lower(): text(name) for name in WIRE_FIELDS}).drop("wire")
+    return elements.withColumns({name.lower(): text(name) for name in WIRE_FIELDS})
 
 
 def strict_records(elements: DataFrame) -> DataFrame:
@@ -137,17 +141,14 @@ def strict_records(elements: DataFrame) -> DataFrame:
         when_null = f"'{field}:null'" if field in PRICE_KEY else "null"
         return f"""case when {field} is not null then null
             when raw.{field} is not null then '{field}:invalid'
-            when array_contains(sent_names, '{wire_name}') then {when_null}
-            else '{field}:absent' end"""
+            when record.{wire_name} is null then '{field}:absent'
+            else {when_null} end"""
 
-    # Telling an absent field from a null one takes a second parse, which complete records are spared.
-    has_null = F.expr(" or ".join(f"raw.{field} is null" for field in FIELDS))
     return (
         typed(raw_fields(elements))
-        .withColumn("sent_names", F.when(has_null, F.json_object_keys(object_or_null())))
-        .withColumn("problems", computed_once(F.expr(f"concat_ws(',', {', '.join(map(problem, WIRE_FIELDS))})")))
-        .withColumn("problems", F.expr("nullif(problems, '')"))
-        .drop("record", "raw", "sent_names")
+        .withColumn("problems", F.expr(f"concat_ws(',', {', '.join(map(problem, WIRE_FIELDS))})"))
+        .withColumn("problems", F.expr("if(problems = '', null, problems)"))
+        .drop("record", "raw")
     )
 
 
@@ -158,13 +159,25 @@ def with_verdicts(records: DataFrame) -> DataFrame:
     bad field does so only on a survivor, since a duplicate's other fields are never used. A page is
     one response body, which bounds the window, and its rows are still together from `good_pages`.
     """
-    first = F.row_number().over(Window.partitionBy(*PAGE, *PRICE_KEY).orderBy("src_offset")) == 1
+    same_key = Window.partitionBy("fetch_id", *PAGE, *PRICE_KEY).orderBy("src_offset")
     bad_key = " or ".join(f"{field} is null" for field in PRICE_KEY)
     fails_page = F.expr(f"{bad_key} or (survives and problems is not null)")
-    return records.withColumn("survives", first).withColumn("fails_page", fails_page)
+    return records.withColumn("survives", F.row_number().over(same_key) == 1).withColumn("fails_page", fails_page)
 
 
 def lenient_records(elements: DataFrame) -> DataFrame:
-    """Type and check each element under the lenient rules. Bad ones keep their JSON as `raw_record`."""
-    records = checked(raw_fields(elements, zero_is_missing=True), lenient=True)
-    return records.withColumn("raw_record", F.when(~F.col("is_valid"), json_source(F.col("record")))).drop("record")
+    """Type each element under the lenient rules, and add `bad_fields` and `is_valid`."""
+    return checked(raw_fields(elements, zero_is_missing=True), lenient=True).drop("record", "raw")
+
+
+def with_original_json(bad_records: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The position and `bad_fields` of some lenient records, and their JSON as `raw_record`.
+
+    Only their pages are read a second time, so that good records never have to carry their JSON along.
+    """
+    fetch = [*PAGE, "fetch_id"]
+    faults = materialize(bad_records.groupBy(*fetch).agg(F.expr("collect_list(struct(src_offset, bad_fields)) as bad")))
+    pages = _opened(fetches.join(faults, fetch), _AS_TEXT)
+    elements = """inline(transform(bad, fault -> struct(
+        fault.src_offset, fault.bad_fields, records[int(fault.src_offset - offset_start)] as element)))"""
+    return pages.selectExpr(*PAGE, elements).withColumn("raw_record", json_source("element")).drop("element")

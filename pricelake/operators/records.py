@@ -10,8 +10,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.values import computed_once, parse_code, parse_date, parse_name, parse_price
-from pricelake.operators.spread import spread
+from pricelake.functions.evaluation import computed_once
+from pricelake.functions.values import parse_code, parse_date, parse_name, parse_price
+from pricelake.operators.sizing import spread
 from pricelake.schema import FIELDS, NAME_KEY, NAMES, PRICE_KEY, PRICES, SOURCE_LABEL
 
 PARSERS = {
@@ -24,7 +25,7 @@ PARSERS = {
 
 def without_copies(records: DataFrame) -> DataFrame:
     """Keep one of each redelivered record. Rows that share a `src_offset` are exact copies."""
-    return spread(records, "src_offset").dropDuplicates(["src_offset"])
+    return first_per_key(spread(records, "src_offset"), ["src_offset"], "src_offset")
 
 
 def typed(records: DataFrame) -> DataFrame:
@@ -36,12 +37,15 @@ def typed(records: DataFrame) -> DataFrame:
 
 
 def parse_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Type only some fields of each `src_offset`, counting in `invalid_values` those that did not parse."""
-    parsed = records.select(
+    """Type some fields of each distinct record, counting in `invalid_values` those that did not parse.
+
+    Copies are dropped after typing, when the rows to shuffle are a few numbers instead of text.
+    """
+    parsed = spread(records, "src_offset").select(
         "src_offset", F.struct(*fields).alias("raw"), *(PARSERS[name](F.col(name)).alias(name) for name in fields)
     )
     invalid = " + ".join(f"int({invalid_sql(name)})" for name in fields)
-    return parsed.selectExpr("src_offset", *fields, f"{invalid} as invalid_values")
+    return parsed.selectExpr("src_offset", *fields, f"{invalid} as invalid_values").distinct()
 
 
 def invalid_sql(field: str, lenient: bool = False) -> str:
@@ -50,21 +54,16 @@ def invalid_sql(field: str, lenient: bool = False) -> str:
     return f"({field} is null and raw.{field} is not null{not_blank})"
 
 
-def bad_fields(lenient: bool = False) -> Column:
-    """The fields that keep a typed record out of bronze, joined by commas; empty for a loadable record.
+def checked(records: DataFrame, lenient: bool = False) -> DataFrame:
+    """Type raw records and add `is_valid`, and for the others their `bad_fields` joined by commas.
 
-    These are its invalid fields, and nulls in the price key or, under lenient rules, in the name key.
+    A field is bad if it is invalid, or null in the price key or, under lenient rules, in the name key.
     """
     key = NAME_KEY if lenient else PRICE_KEY
     is_bad = {field: f"{field} is null" if field in key else invalid_sql(field, lenient) for field in FIELDS}
     names = ", ".join(f"if({condition}, '{field}', null)" for field, condition in is_bad.items())
-    return F.expr(f"concat_ws(',', {names})")
-
-
-def checked(records: DataFrame, lenient: bool = False) -> DataFrame:
-    """Type raw records and add `bad_fields` and `is_valid`."""
-    rows = typed(records).withColumn("bad_fields", bad_fields(lenient))
-    return rows.withColumn("is_valid", F.col("bad_fields") == "")
+    rows = typed(records).withColumn("is_valid", F.expr(f"not ({' or '.join(is_bad.values())})"))
+    return rows.withColumn("bad_fields", F.expr(f"if(is_valid, null, concat_ws(',', {names}))"))
 
 
 def accepted(checked_records: DataFrame) -> DataFrame:

@@ -1,30 +1,38 @@
-"""Price corrections: what each page's price replaced."""
+"""Price corrections: what each page's price replaced.
 
-from collections.abc import Sequence
+`survivors` hold a price key at most once per page, so `pages`, which is at least the number of their
+pages, bounds the history of any key. `stored` has the prices that held before them.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.operators.ordered import with_previous, with_running_total
+from pricelake.operators.ordered import KeyOrder
 from pricelake.schema import PRICE_KEY, PRICES
 
 
-def with_replaced_prices(survivors: DataFrame, stores: Sequence[DataFrame]) -> DataFrame:
+def page_count(records: DataFrame) -> int:
+    """The number of pages that a feed's records came on."""
+    return records.select("offset_start").distinct().count()
+
+
+def with_replaced_prices(survivors: DataFrame, stored: DataFrame, pages: int) -> DataFrame:
     """Add the structs `prices` and `replaced` to page survivors.
 
     A survivor replaces the prices of its key on the previous page that has the key. The first one
-    replaces those in the first of the `stores` that has it, which `replaces_stored` tells; `replaced` is
-    null if none does.
+    replaces the stored prices, which `replaces_stored` tells; `replaced` is null without any.
     """
     rows = survivors.withColumn("prices", F.struct(*PRICES))
-    rows = with_previous(rows, PRICE_KEY, "offset_start", "prices", "previous").withColumn("replaced", F.col("previous"))
-    for store in stores:
-        rows = rows.join(store.select(*PRICE_KEY, F.struct(*PRICES).alias("stored")), list(PRICE_KEY), "left")
-        rows = rows.withColumn("replaced", F.coalesce("replaced", "stored")).drop("stored")
-    return rows.withColumn("replaces_stored", F.expr("previous is null and replaced is not null")).drop("previous")
+    rows = KeyOrder(PRICE_KEY, "offset_start", longest=pages).with_previous(rows, "prices", "previous")
+    return (
+        rows.join(stored.select(*PRICE_KEY, F.struct(*PRICES).alias("stored")), list(PRICE_KEY), "left")
+        .withColumn("replaced", F.coalesce("previous", "stored"))
+        .withColumn("replaces_stored", F.expr("previous is null and stored is not null"))
+        .drop("previous", "stored")
+    )
 
 
-def revision_history(survivors: DataFrame, stored: DataFrame) -> DataFrame:
+def revision_history(survivors: DataFrame, stored: DataFrame, pages: int) -> DataFrame:
     """The successive prices of every key whose prices changed, with the pages between which each held.
 
     A page that repeats the prices before it makes no version. The stored prices have no `from_offset`
@@ -36,17 +44,17 @@ def revision_history(survivors: DataFrame, stored: DataFrame) -> DataFrame:
             bigint(null) as from_offset, replaced as prices),
         struct(not prices <=> replaced as counts, replaced is null as is_first, offset_start as place,
             offset_start as from_offset, prices)))"""
-    versions = with_replaced_prices(survivors, [stored]).selectExpr(*PRICE_KEY, entries).where("counts")
-    versions = with_previous(versions, PRICE_KEY, "-place", "from_offset", "to_offset")
-    revised = versions.where("not is_first or to_offset is not null")
-    return with_running_total(revised, PRICE_KEY, "place", "1", "version_no").selectExpr(
+    versions = with_replaced_prices(survivors, stored, pages).selectExpr(*PRICE_KEY, entries).where("counts")
+    history = KeyOrder(PRICE_KEY, "place", longest=pages + 1)
+    revised = history.with_next(versions, "from_offset", "to_offset").where("not is_first or to_offset is not null")
+    return history.with_running_total(revised, "1", "version_no").selectExpr(
         *PRICE_KEY, "int(version_no) as version_no", "prices.*", "from_offset", "to_offset"
     )
 
 
-def large_revisions(survivors: DataFrame, stores: Sequence[DataFrame], percent: int = 20) -> DataFrame:
+def large_revisions(survivors: DataFrame, stored: DataFrame, pages: int, percent: int = 20) -> DataFrame:
     """The survivors that move a positive modal price by more than `percent`, as `old_price` and `new_price`."""
-    revisions = with_replaced_prices(survivors, stores).selectExpr(
+    revisions = with_replaced_prices(survivors, stored, pages).selectExpr(
         "src_offset", "offset_start", *PRICE_KEY, "replaced.modal_price as old_price", "modal_price as new_price"
     )
     return revisions.where(f"old_price > 0 and abs(new_price - old_price) * 100 > old_price * {percent}")

@@ -1,14 +1,18 @@
 """Loads of the four insert-only dimensions: a stored member never changes its attributes or its key."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricelake.operators import star
 from pricelake.operators.merge import absent_from
-from pricelake.operators.numbering import allocate_ids
+from pricelake.operators.numbering import highest, materialize_numbered
 from pricelake.plans.writes import append_absent
-from pricelake.schema import DIM_COMMODITY, DIM_DATE, DIM_MARKET, DIM_VARIETY, DIMENSIONS, TableSpec
+from pricelake.schema import DIM_COMMODITY, DIM_DATE, DIM_MARKET, DIM_VARIETY, DIMENSIONS, FACT, TableSpec
 from pricelake.session import concurrently
-from pricelake.sources.lakehouse import Lakehouse, Table, Written
+from pricelake.sources.lakehouse import Lakehouse, Written
+from pricelake.sources.scratch import scratch_scope
 
 UNPLACED_VARIETIES = TableSpec(
     "unplaced_varieties",
@@ -22,25 +26,37 @@ def read_dimensions(lake: Lakehouse) -> star.Dimensions:
     return star.Dimensions(*map(lake.read, DIMENSIONS))
 
 
-def _add_members(table: Table, members: DataFrame, surrogate: str) -> Written:
-    stored, key = table.read(), table.spec.key
-    return table.append(allocate_ids(absent_from(members, stored, key), key, surrogate, stored))
+@scratch_scope()
+def _add_members(lake: Lakehouse, spec: TableSpec, members: DataFrame, surrogate: str) -> Written:
+    """Append the new members, numbered above every key in use.
+
+    Keys that only the tables referring to the dimension still hold count as well, or a new member
+    would adopt the orphans of a lost one.
+    """
+    table = lake.table(spec)
+    new = absent_from(members, table.read(), spec.key).sortWithinPartitions(*spec.key)
+    new, seen = materialize_numbered(new, surrogate, count=F.count("*"))
+    if not seen["count"]:
+        return Written()
+    holders = (lake.read(other).select(surrogate) for other in (*DIMENSIONS, FACT) if surrogate in other.columns)
+    last_key = highest(reduce(DataFrame.union, holders), surrogate)
+    return table.append(new.withColumn(surrogate, F.col(surrogate) + last_key))
 
 
 def load_commodities(bronze: DataFrame, lake: Lakehouse) -> Written:
     """Add the commodity codes that bronze has a name for."""
-    return _add_members(lake.table(DIM_COMMODITY), star.commodity_members(bronze), "commodity_sk")
+    return _add_members(lake, DIM_COMMODITY, star.commodity_members(bronze), "commodity_sk")
 
 
 def load_markets(bronze: DataFrame, lake: Lakehouse) -> Written:
     """Add bronze's markets."""
-    return _add_members(lake.table(DIM_MARKET), star.market_members(bronze), "market_sk")
+    return _add_members(lake, DIM_MARKET, star.market_members(bronze), "market_sk")
 
 
 def load_varieties(bronze: DataFrame, lake: Lakehouse) -> Written:
     """Add bronze's varieties of the commodities that are in their dimension."""
     members = star.variety_members(bronze, lake.read(DIM_COMMODITY))
-    return _add_members(lake.table(DIM_VARIETY), members.where("commodity_sk is not null"), "variety_sk")
+    return _add_members(lake, DIM_VARIETY, members.where("commodity_sk is not null"), "variety_sk")
 
 
 def report_unplaced_varieties(bronze: DataFrame, lake: Lakehouse) -> Written:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.dates import now
-from pricelake.operators.numbering import allocate_ids, highest, number_rows
+from pricelake.operators import sizing
+from pricelake.operators.numbering import highest, materialize_numbered, number_rows
+from pricelake.operators.records import first_per_key
 from pricelake.operators.star import Dimensions
 from pricelake.plans.dimensions import read_dimensions
-from pricelake.plans.writes import stage_for
 from pricelake.schema import BRONZE, FACT, GRAIN, PRICE_KEY, PRICES, SERIES, TableSpec
 from pricelake.session import concurrently
 from pricelake.sources.lakehouse import Lakehouse, Table, Written
@@ -22,43 +23,61 @@ _MISSING_DIMENSIONS = """concat_ws(',', if(date_id is null, 'dim_date', null),
     if(variety_sk is null, 'dim_variety', null))"""
 
 
-def load_fact(bronze: DataFrame, lake: Lakehouse, months: Collection[str] | None = None) -> Written:
+def load_fact(
+    bronze: DataFrame, lake: Lakehouse, months: Collection[str] | None = None, keys_repeat: bool = False
+) -> Written:
     """Merge bronze rows into the fact through the stored dimensions.
 
     A new grain is inserted. A stored one takes the row's prices if the row's batch is newer, and keeps
     its id. `fact_rejects` is replaced by the rows that miss a dimension. A caller whose rows all fall
-    in a few months can name them, so that only those are compared.
+    in a few `months` can name them, so that only those are compared. If `keys_repeat`, as they can in
+    a stream, the newest batch of each counts.
     """
     keyed = read_dimensions(lake).attach_keys(bronze)
     rejects = keyed.where("not resolved").withColumn("missing_dimensions", F.expr(_MISSING_DIMENSIONS))
+    fact = lake.table(FACT)
+    changes = _changes(keyed.where("resolved"), fact.read(months))
+    if keys_repeat:
+        rejects = first_per_key(rejects, PRICE_KEY, F.desc("batch_id"))
+        changes = first_per_key(changes, GRAIN, F.desc("source_batch_id"))
     written, _ = concurrently(
-        lake.spark,
-        lambda: _merge_facts(keyed.where("resolved"), lake.table(FACT), months),
-        lambda: lake.table(FACT_REJECTS).replace(rejects),
+        lake.spark, lambda: _apply(changes, fact), lambda: lake.table(FACT_REJECTS).replace(rejects)
     )
     return written
 
 
+def _changes(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """The rows that insert a fact, with a null `stored_id`, or that update one."""
+    known = facts.selectExpr(*GRAIN, "arrival_id as stored_id", "source_batch_id as stored_batch_id")
+    newer = rows.join(known, list(GRAIN), "left").where("stored_id is null or batch_id > stored_batch_id")
+    return newer.selectExpr("stored_id", *GRAIN, *PRICES, "batch_id as source_batch_id")
+
+
 @scratch_scope()
-def _merge_facts(rows: DataFrame, fact: Table, months: Collection[str] | None) -> Written:
-    """Find the real changes first, so that months without any are not rewritten."""
-    known = fact.read(months).select(*GRAIN, "arrival_id", "source_batch_id")
-    changes = (
-        rows.join(known, list(GRAIN), "left")
-        .where("arrival_id is null or batch_id > source_batch_id")
-        .selectExpr("arrival_id", *GRAIN, *PRICES, "batch_id as source_batch_id")
+def _apply(changes: DataFrame, fact: Table) -> Written:
+    """Stage the changes first, so that months without any are not rewritten."""
+    (changes, seen), last_id = concurrently(
+        fact.spark,
+        lambda: materialize_numbered(
+            changes, "number", months=F.collect_set(fact.partition), updates=F.count("stored_id")
+        ),
+        lambda: highest(fact.read(), "arrival_id"),
     )
-    changes, touched = stage_for(fact, changes.withColumn("loaded_at", F.lit(now())))
-    if not touched:
+    if not seen["months"]:
         return Written()
-    updated = changes.where("arrival_id is not null")
-    inserted = allocate_ids(changes.where("arrival_id is null"), GRAIN, "arrival_id", fact.read())
-    kept = fact.read(touched).join(updated, "arrival_id", "left_anti")
-    return fact.replace(
-        kept.withColumn("action", F.lit("kept"))
-        .unionByName(updated.withColumn("action", F.lit("updated")))
-        .unionByName(inserted.withColumn("action", F.lit("inserted")))
+    changed = changes.withColumns(
+        {
+            "arrival_id": F.coalesce("stored_id", F.col("number") + last_id),
+            "loaded_at": F.lit(now()),
+            "action": F.expr("if(stored_id is null, 'inserted', 'updated')"),
+        }
     )
+    stored = fact.read(seen["months"])
+    updated_ids = changes.where("stored_id is not null").selectExpr("stored_id as arrival_id")
+    if seen["updates"] <= sizing.MAX_BROADCAST_KEYS:
+        return fact.replace(changed, unchanged=stored.join(F.broadcast(updated_ids), "arrival_id", "left_anti"))
+    kept = stored.join(updated_ids, "arrival_id", "left_anti").withColumn("action", F.lit("kept"))
+    return fact.replace(kept.unionByName(changed.select(*kept.columns)))
 
 
 def number_facts(bronze: DataFrame, fact: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -70,6 +89,7 @@ def number_facts(bronze: DataFrame, fact: DataFrame, dimensions: Dimensions) ->
     both = bronze.selectExpr(*PRICE_KEY, "true as in_bronze").unionByName(stored, allowMissingColumns=True)
     keys = both.groupBy(*PRICE_KEY).agg(F.min("arrival_id").alias("stored_id"), F.max("in_bronze").alias("wanted"))
     keys = keys.where("wanted").withColumn("is_new", F.isnull("stored_id"))
-    order = [F.desc("is_new"), "arrival_date", *SERIES]
-    numbered = number_rows(keys, order, "new_id", after=highest(fact, "arrival_id"))
+    # New keys come first. Spark sorts fastest when the leading column alone tells most rows apart.
+    new_first_by_date = F.expr("if(is_new, 0, shiftleft(1L, 32)) + unix_date(arrival_date)")
+    numbered = number_rows(keys, [new_first_by_date, *SERIES], "new_id", after=highest(fact, "arrival_id"))
     return numbered.selectExpr(*PRICE_KEY, "coalesce(stored_id, new_id) as arrival_id", "is_new")

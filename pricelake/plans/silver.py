@@ -3,20 +3,24 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricelake.analytics.star_reports import monthly_state_prices
+from pricelake.operators.numbering import highest
 from pricelake.plans.dimensions import load_dimensions, read_dimensions
 from pricelake.plans.fact import FACT_REJECTS, load_fact
 from pricelake.plans.record_load import DEFAULT_FEED, upsert_records
 from pricelake.plans.run_log import logged_run
 from pricelake.plans.strict_ingest import ingest_strict
-from pricelake.schema import BRONZE, DIMENSIONS, FACT, SILVER_RUNS, STORED_TABLES
+from pricelake.schema import BRONZE, DIM_DATE, DIMENSIONS, FACT, SILVER_RUNS, STORED_TABLES, TableSpec
+from pricelake.session import concurrently
 from pricelake.sources.lakehouse import Lakehouse, Written
 from pricelake.sources.record_files import read_record_files
-from pricelake.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
+STAR_PROGRESS = TableSpec("star_progress", "bronze_version bigint not null", key=())
+
 
 def build_star(lake: Lakehouse) -> Written:
     """Bring the dimensions and then the fact up to date from all of bronze, under a logged run.
@@ -33,6 +37,42 @@ def build_star(lake: Lakehouse) -> Written:
     return written
 
 
+def load_increment(bronze_rows: DataFrame, lake: Lakehouse, counts: dict[str, int]) -> Written:
+    """Load some bronze rows into the star, comparing only the months of the fact that they fall in.
+
+    A row whose commodity has no name yet waits in `fact_rejects` and is tried again with every increment.
+    The calendar grows outward from its stored days, so it has no gaps whatever the order of the rows.
+    """
+    rows = bronze_rows.select(*BRONZE.columns).union(lake.read(FACT_REJECTS).select(*BRONZE.columns))
+    dates = rows.select("arrival_date").union(lake.read(DIM_DATE).select("full_date"))
+    months, _ = concurrently(
+        lake.spark,
+        lambda: rows.agg(F.collect_set(lake.table(BRONZE).partition)).first()[0],
+        lambda: load_dimensions(rows, lake, counts, dates),
+    )
+    written = load_fact(rows, lake, months, keys_repeat=True)
+    counts[FACT.name] = written.affected
+    return written
+
+
+def catch_up_star(lake: Lakehouse) -> Written:
+    """Like `build_star`, but read only the months of bronze that were written since the last catch-up.
+
+    The table `star_progress` remembers how far that got. It is saved last, so a run that dies is repeated.
+    """
+    bronze, progress = lake.table(BRONZE), lake.table(STAR_PROGRESS)
+    version = bronze.version()
+    if progress.version():
+        months = bronze.partitions_since(highest(progress.read(), "bronze_version"))
+        with logged_run(lake) as counts:
+            written = load_increment(bronze.read(months), lake, counts)
+        log.info("star load of %d months wrote %s", len(months), counts)
+    else:
+        written = build_star(lake)
+    progress.replace(lake.spark.range(version, version + 1, numPartitions=1).toDF("bronze_version"))
+    return written
+
+
 def read_star(lake: Lakehouse) -> DataFrame:
     """The stored facts that resolve, with the attributes of their dimensions."""
     return read_dimensions(lake).describe(lake.read(FACT))
@@ -40,9 +80,8 @@ def read_star(lake: Lakehouse) -> DataFrame:
 
 def refresh_and_report(fetches: DataFrame, lake: Lakehouse) -> DataFrame:
     """Ingest landed pages, load the star, and report its average prices per state, commodity and month."""
-    with scratch_scope():
-        ingest_strict(fetches, lake)
-    build_star(lake)
+    ingest_strict(fetches, lake)
+    catch_up_star(lake)
     return monthly_state_prices(read_star(lake))
 
 

@@ -1,35 +1,68 @@
-"""The two ways jobs change a keyed table: upsert, and insert-if-absent."""
+"""The ways jobs change a table: upsert, insert-if-absent, and an append that is safe to repeat.
 
-from collections.abc import Collection
+An upsert rewrites only the partitions that its batch falls in. A batch is usually far smaller than those,
+and then the stored rows that it cannot concern go from file to file without being shuffled.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.operators import sizing
 from pricelake.operators.merge import MergeRule, absent_from
 from pricelake.sources.lakehouse import Table, Written
 from pricelake.sources.scratch import materialize_observing
 
 
-def stage_for(table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Compute rows once, and find out which partitions of the table they fall in."""
-    staged, seen = materialize_observing(rows, partitions=F.collect_set(table.partition))
-    return staged, seen["partitions"]
+@dataclass(frozen=True)
+class Batch:
+    """Rows on their way into a table: cheap to read again, at most `count` in number, and in known partitions."""
+
+    rows: DataFrame
+    count: int
+    partitions: Collection[str]
+
+    def split(self, stored: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+        """The stored rows that may share a key with the batch, and those that surely do not.
+
+        They are told apart by broadcast hashes of the batch's keys. If the batch is too large for that,
+        or the stored rows too few to bother, all of them count as the first kind.
+        """
+        if self.count > sizing.MAX_BROADCAST_KEYS or sizing.is_small(stored):
+            return stored, None
+        hashes = F.broadcast(self.rows.select(F.xxhash64(*key).alias("batch_hash")))
+        same_hash = F.xxhash64(*key) == F.col("batch_hash")
+        return stored.join(hashes, same_hash, "left_semi"), stored.join(hashes, same_hash, "left_anti")
 
+    def candidates(self, table: Table) -> DataFrame:
+        """The rows of a table that may share a key with the batch."""
+        return self.split(table.read(self.partitions), table.spec.key)[0]
 
-def merge_into(
-    table: Table, changes: DataFrame, rule: MergeRule, partitions: Collection[str] | None = None
-) -> Written:
-    """Upsert one change per key, reading and rewriting only the partitions that the changes fall in.
 
-    A caller that knows these partitions passes them; otherwise the changes are staged to find them.
-    """
-    if partitions is None:
-        changes, partitions = stage_for(table, changes)
-    if not partitions:
+def stage_for(table: Table, rows: DataFrame) -> Batch:
+    """Compute rows once, counting them and noting which partitions of the table they fall in."""
+    staged, seen = materialize_observing(rows, count=F.count("*"), partitions=F.collect_set(table.partition))
+    return Batch(staged, **seen)
+
+
+def merge_into(table: Table, batch: Batch, rule: MergeRule, *order: Column) -> Written:
+    """Upsert a batch. With an `order` (see `MergeRule.collapse`) it may hold many versions of a key."""
+    if not batch.partitions:
         return Written()
-    return table.replace(rule.upsert(table.read(partitions), changes))
+    changes = rule.collapse(batch.rows, *order) if order else batch.rows
+    candidates, unchanged = batch.split(table.read(batch.partitions), rule.key)
+    return table.replace(rule.upsert(candidates, changes), unchanged)
+
+
+def append_absent(table: Table, rows: DataFrame) -> Written:
+    """Append the rows whose key the table lacks."""
+    return table.append(absent_from(rows, table.read(), table.spec.key))
 
 
-def append_absent(table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> Written:
-    """Append the rows whose key the table lacks. `partitions`, if given, are all that the rows fall in."""
-    return table.append(absent_from(rows, table.read(partitions), table.spec.key))
+def append_once(table: Table, rows: DataFrame, tag: str) -> Batch:
+    """Append rows unless an earlier attempt has done so under the same tag, and return them as stored."""
+    stored = table.read_tagged(tag)
+    count = table.append(rows, tag).inserted if stored is None else stored.count()
+    return Batch(table.read_tagged(tag), count, table.partitions_tagged(tag))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.operators.ordered import BLOCK_SIZE, with_running_total
+from pricelake.operators.ordered import BLOCK_SIZE, KeyOrder
 from pricelake.operators.pages import GOOD_FETCH, classify_fetches
 from pricelake.schema import PAGE
 
@@ -21,9 +21,10 @@ def offset_gaps(audit: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
         .agg(F.sum("step").alias("step"))
         .where("step != 0")
     )
-    levels = with_running_total(steps, ["feed_name"], "place", "step", "reads", block_size)
+    along_feed = KeyOrder(["feed_name"], "place", block_size=block_size)
+    levels = along_feed.with_running_total(steps, "step", "reads")
     levels = levels.withColumn("turns", F.expr("least(reads, 2) != least(reads - step, 2)"))
-    runs = with_running_total(levels, ["feed_name"], "place", "int(turns)", "run", block_size)
+    runs = along_feed.with_running_total(levels, "int(turns)", "run")
     # A turn opens one run and also marks the end of the run before it.
     bounds = runs.selectExpr("feed_name", "place", "stack(2, run, reads, run - int(turns), 0L) as (run, reads)")
     return (

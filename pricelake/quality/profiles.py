@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.dates import month_start, utc_date
 from pricelake.functions.json_text import json_type, json_value
-from pricelake.functions.values import computed_once, is_blank, prices_differ
+from pricelake.functions.values import is_blank, prices_differ
 from pricelake.operators.medians import median_of_counts
-from pricelake.operators.pages import good_pages, page_elements
+from pricelake.operators.pages import ALL_FIELDS, good_pages, page_elements
 from pricelake.schema import FIELDS, MARKET, PRICE_KEY, PRICES, WIRE_FIELDS
 
 LATE_AFTER_DAYS = 7
@@ -24,19 +24,19 @@ PRICE_FAULTS = {
 def schema_drift(fetches: DataFrame) -> DataFrame:
     """How often each feed sends each field with each JSON type, and how often it omits an expected field."""
     expected = F.lit(list(WIRE_FIELDS))
-    records = page_elements(good_pages(fetches)).where(F.col("record").startswith("{"))
-    sent = records.withColumn("sent", computed_once(F.from_json("record", "map<string,string>")))
+    records = page_elements(good_pages(fetches, ALL_FIELDS)).where("record is not null")
     # Nearly all records share a few layouts, so those are counted before their fields are listed.
-    layouts = sent.groupBy(
-        "feed_name", F.map_keys("sent").alias("names"), F.transform(F.map_values("sent"), json_type).alias("types")
+    layouts = records.groupBy(
+        "feed_name", F.map_keys("record").alias("names"), F.transform(F.map_values("record"), json_type).alias("types")
     ).agg(F.count("*").alias("records"), F.min("offset_start").alias("first_page"))
-    fields = """inline(concat(
-        filter(arrays_zip(names, types), (field, i) -> not array_contains(slice(names, i + 2, size(names)), field.names)),
+    last_of_its_name = "(field, i) -> not array_contains(slice(names, i + 2, size(names)), field.names)"
+    fields = f"""inline(concat(
+        filter(arrays_zip(names, types), {last_of_its_name}),
         transform(absent, name -> struct(name as names, 'absent' as types)))) as (field_name, json_type)"""
     return (
         layouts.withColumn("absent", F.array_except(expected, "names"))
         .selectExpr("feed_name", "records", "first_page", fields)
-        .withColumn("field_name", json_value(F.col("field_name")))
+        .withColumn("field_name", json_value("field_name"))
         .groupBy("feed_name", "field_name", "json_type", F.col("field_name").isin(*WIRE_FIELDS).alias("expected"))
         .agg(F.sum("records").alias("record_count"), F.min("first_page").alias("first_page"))
     )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators.records import checked, without_copies
+from pricelake.operators.records import checked
+from pricelake.operators.sizing import spread
 from pricelake.plans import record_load
 from pricelake.plans.bootstrap import bootstrap, inventory
 from pricelake.plans.lenient_ingest import ingest_lenient
@@ -78,7 +79,7 @@ def batch_audit(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_table(spark, folder, FEED_RECORDS)
     lake = Lakehouse.temporary(spark, folder)
     batch_ids = record_load.page_batch_ids(raw, lake.read(AUDIT))
-    written = record_load.audit_pages(checked(without_copies(raw)), batch_ids, lake)
+    written = record_load.audit_pages(checked(spread(raw, "src_offset")), batch_ids, lake)
     appended = lake.table(AUDIT).read_actions(written).where("action = 'inserted'")
     return appended.selectExpr(
         "offset_start",

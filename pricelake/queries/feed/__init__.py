@@ -51,22 +51,22 @@ def malformed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_record_values(spark: SparkSession, folder: str) -> DataFrame:
     """The typed date, code and prices of every raw record, and how many of the five were invalid."""
-    return records.parse_fields(_distinct_records(spark, folder), ["arrival_date", "commodity_code", *PRICES])
+    return records.parse_fields(read_table(spark, folder, FEED_RECORDS), ["arrival_date", "commodity_code", *PRICES])
 
 
 def parse_arrival_date(spark: SparkSession, folder: str) -> DataFrame:
     """The arrival date of every raw record, read day first."""
-    return records.parse_fields(_distinct_records(spark, folder), ["arrival_date"])
+    return records.parse_fields(read_table(spark, folder, FEED_RECORDS), ["arrival_date"])
 
 
 def parse_commodity_code(spark: SparkSession, folder: str) -> DataFrame:
     """The commodity code of every raw record as a number."""
-    return records.parse_fields(_distinct_records(spark, folder), ["commodity_code"])
+    return records.parse_fields(read_table(spark, folder, FEED_RECORDS), ["commodity_code"])
 
 
 def parse_price(spark: SparkSession, folder: str) -> DataFrame:
     """The three prices of every raw record as decimals."""
-    return records.parse_fields(_distinct_records(spark, folder), PRICES)
+    return records.parse_fields(read_table(spark, folder, FEED_RECORDS), PRICES)
 
 
 def stamp_provenance(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.operators.records import page_survivors, valid_records, without_copies
-from pricelake.operators.revisions import revision_history
+from pricelake.operators.revisions import page_count, revision_history
 from pricelake.quality import audit_trail, constraints, names, profiles, reconcile
 from pricelake.queries.views import stored_facts
 from pricelake.schema import AUDIT, BRONZE, BRONZE_LENIENT, CURSOR, DIM_COMMODITY, FEED_PAGES, FEED_RECORDS
@@ -62,8 +62,8 @@ def strict_lenient_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_revision_history(spark: SparkSession, folder: str) -> DataFrame:
     """The versions of every price that the raw records correct."""
-    survivors = page_survivors(valid_records(read_table(spark, folder, FEED_RECORDS)))
-    return revision_history(survivors, read_table(spark, folder, BRONZE))
+    raw = read_table(spark, folder, FEED_RECORDS)
+    return revision_history(page_survivors(valid_records(raw)), read_table(spark, folder, BRONZE), page_count(raw))
 
 
 def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ table it is replacing. Each table expects one writer at a time.
 """
 
 import re
+from collections import Counter
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
@@ -49,6 +50,7 @@ class _Write:
     version: int
     replaces: bool
     tag: str | None
+    folder: str
     paths: dict[str | None, str]  # by partition, which is None in an unpartitioned table
 
 
@@ -99,14 +101,14 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, optionally of some partitions only. Later writes do not affect the result."""
-        paths, superseded = self._current(partitions)
-        return self._with_seed([path for _, path in paths], superseded, partitions)
+        in_use, superseded = self._current(partitions)
+        return self._with_seed([write.paths[partition] for write, partition in in_use], superseded, partitions)
 
     def read_actions(self, written: Written) -> DataFrame:
         """All rows, with an `action` telling whether that write `inserted`, `updated` or `kept` them."""
-        paths, superseded = self._current(None)
-        own = [path for version, path in paths if version == written.version]
-        others = [path for version, path in paths if version != written.version]
+        in_use, superseded = self._current(None)
+        own = [write.paths[partition] for write, partition in in_use if write.version == written.version]
+        others = [write.paths[partition] for write, partition in in_use if write.version != written.version]
         kept = self._with_seed(others, superseded, None).withColumn("action", F.lit("kept"))
         if not own:
             return kept
@@ -122,28 +124,51 @@ class Table:
         versions = (write.version for write in self._writes() if partition in (None, *write.paths))
         return max(versions, default=0)
 
+    def partitions_since(self, version: int) -> set[str]:
+        """The partitions of a partitioned table that were written after a version."""
+        return {partition for write in self._writes() if write.version > version for partition in write.paths}
+
+    def partitions_tagged(self, tag: str) -> set[str]:
+        """The partitions of a partitioned table that were written under a tag."""
+        return {partition for write in self._writes() if write.tag == tag for partition in write.paths}
+
+    def fragmented_partitions(self) -> set[str | None]:
+        """The partitions that are read from more than one folder. None stands for an unpartitioned table."""
+        folders = Counter(partition for _, partition in self._current(None)[0])
+        return {partition for partition, count in folders.items() if count > 1}
+
     def superseded_paths(self) -> list[str]:
-        """Folders that new reads no longer use, for the storage's retention policy to expire."""
-        current = {path for _, path in self._current(None)[0]}
-        return [path for write in self._writes() for path in write.paths.values() if path not in current]
+        """Folders that neither new reads nor restarted jobs use, for the storage's retention policy to expire."""
+        writes = self._writes()
+        in_use = {write.paths[partition] for write, partition in self._current(None)[0]}
+        latest_tag = next((write.tag for write in writes if write.tag), "")
+        paths = []
+        for write in writes[1:]:
+            if write.tag != latest_tag:
+                unused = [path for path in write.paths.values() if path not in in_use]
+                paths += [write.folder] if len(unused) == len(write.paths) else unused
+        return paths
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Written:
         """Add rows. A tag lets a restarted job find out that it has written them already."""
         return self._write(rows.drop("action"), f"append.{tag}" if tag else "append")
 
-    def replace(self, rows: DataFrame) -> Written:
+    def replace(self, rows: DataFrame, unchanged: DataFrame | None = None) -> Written:
         """Replace the partitions that the rows fall in, or all of an unpartitioned table.
 
-        An `action` column, if present, is counted and stored for `read_actions`.
+        An `action` column, if present, is counted and stored for `read_actions`. Stored rows that stay
+        can be passed as `unchanged`; they are laid out by partition already, so they are not shuffled.
         """
-        return self._write(rows, "replace")
+        return self._write(rows, "replace", unchanged)
 
-    def _write(self, rows: DataFrame, kind: str) -> Written:
+    def _write(self, rows: DataFrame, kind: str, unchanged: DataFrame | None = None) -> Written:
+        layout = {"part": self.partition} if self.spec.partition_by else {}
         rows = conform(rows, self.spec, "action" if "action" in rows.columns else "'inserted' as action")
-        layout = []
-        if self.spec.partition_by:
+        if layout:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows, layout = rows.withColumn("part", self.partition).hint("rebalance", "part"), ["part"]
+            rows = rows.withColumns(layout).hint("rebalance", "part")
+        if unchanged is not None:
+            rows = rows.unionByName(unchanged.withColumns({"action": F.lit("kept"), **layout}))
         counts = Observation()
         rows = rows.observe(
             counts,
@@ -152,7 +177,7 @@ class Table:
         )
         version = 1 + max((int(match[1]) for match in self._write_folders()), default=0)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._folder.path}/{version:06d}.{kind}", partitionBy=layout)
+        writer.parquet(f"{self._folder.path}/{version:06d}.{kind}", partitionBy=list(layout))
         return Written(version, **counts.get)
 
     def _write_folders(self) -> list[re.Match]:
@@ -163,7 +188,9 @@ class Table:
         for match in self._write_folders():
             name = match[0]
             if name not in self._finished and self._folder.exists(f"{name}/_SUCCESS"):
-                self._finished[name] = _Write(int(match[1]), match[2] == "replace", match[3], self._paths(name))
+                version, kind, tag = match.groups()
+                folder = f"{self._folder.path}/{name}"
+                self._finished[name] = _Write(int(version), kind == "replace", tag, folder, self._paths(name))
         return sorted(self._finished.values(), key=lambda write: -write.version)
 
     def _paths(self, name: str) -> dict[str | None, str]:
@@ -173,16 +200,16 @@ class Table:
         children = [child for child in self._folder.names(name) if child.startswith(_PARTITION_PREFIX)]
         return {child.removeprefix(_PARTITION_PREFIX): f"{path}/{child}" for child in children}
 
-    def _current(self, partitions: Collection[str] | None) -> tuple[list[tuple[int, str]], set[str | None]]:
-        """The folders in use with their versions, and the partitions in which the seed is superseded."""
-        paths, superseded = [], set()
+    def _current(self, partitions: Collection[str] | None) -> tuple[list[tuple[_Write, str | None]], set[str | None]]:
+        """The partitions of each write that are in use, and those in which the seed is superseded."""
+        in_use, superseded = [], set()
         for write in self._writes():
-            for partition, path in write.paths.items():
+            for partition in write.paths:
                 if partition not in superseded and (partitions is None or partition in partitions):
-                    paths.append((write.version, path))
+                    in_use.append((write, partition))
             if write.replaces:
                 superseded.update(write.paths)
-        return paths, superseded
+        return in_use, superseded
 
     def _with_seed(
         self, paths: list[str], superseded: set[str | None], partitions: Collection[str] | None

@@ -10,7 +10,7 @@ from pricelake.operators.merge import MergeRule
 from pricelake.operators.pages import GOOD_FETCH, classify_fetches
 from pricelake.plans.cursors import STRICT, read_cursors, with_start
 from pricelake.plans.strict_ingest import StrictRun
-from pricelake.plans.writes import merge_into
+from pricelake.plans.writes import merge_into, stage_for
 from pricelake.schema import BRONZE, FEED_PAGES, TableSpec
 from pricelake.sources.lakehouse import Lakehouse
 from pricelake.sources.scratch import materialize
@@ -75,9 +75,9 @@ def watch_fetch_health(fetches: DataFrame, options: StreamOptions, lake: Lakehou
         .withColumn("hour_start", F.col("window.start"))
         .drop("window")
     )
-    rule = MergeRule(FETCH_HEALTH.key, update=tuple(_HEALTH_COUNTS))
+    health = lake.table(FETCH_HEALTH)
 
     def apply(changed_hours: DataFrame, tag: str) -> None:
-        merge_into(lake.table(FETCH_HEALTH), changed_hours, rule)
+        merge_into(health, stage_for(health, changed_hours), MergeRule.replacing_all(FETCH_HEALTH))
 
     return for_each_batch(hourly, apply, options, output_mode="update")

@@ -8,7 +8,7 @@ from pricelake.operators.merge import MergeRule
 from pricelake.operators.records import page_survivors, valid_records
 from pricelake.operators.revisions import large_revisions
 from pricelake.plans.record_load import StagedRecords, current_last, earliest_first
-from pricelake.plans.writes import merge_into, stage_for
+from pricelake.plans.writes import Batch, append_once, merge_into
 from pricelake.schema import (
     ARRIVAL_MONTH,
     BRONZE,
@@ -25,6 +25,7 @@ from pricelake.sources.lakehouse import Lakehouse
 from pricelake.streaming.runner import StreamOptions, for_each_batch
 
 _RANK_TYPE = "struct<page: bigint, position: bigint>"
+_POSITION_DDL = "src_offset bigint not null, offset_start bigint not null"
 _CURRENT_RULE = MergeRule(PRICE_KEY, update=PRICES, keep=LABELS)
 
 CURRENT_PRICES = TableSpec(
@@ -35,9 +36,10 @@ CURRENT_PRICES = TableSpec(
     partition_by=ARRIVAL_MONTH,
 )
 
-_LAST_PRICES_DDL = f"{PRICE_KEY_DDL}, {PRICES_DDL}, last_rank {_RANK_TYPE} not null"
-SUMMARIZED_PRICES = TableSpec("summarized_prices", _LAST_PRICES_DDL, PRICE_KEY, ARRIVAL_MONTH)
-WATCHED_PRICES = TableSpec("watched_prices", _LAST_PRICES_DDL, PRICE_KEY, ARRIVAL_MONTH)
+# What a stream remembers: the prices it has seen, as a log that is only ever appended to.
+_LOG_DDL = f"{_POSITION_DDL}, {PRICE_KEY_DDL}, {PRICES_DDL}"
+SUMMARIZED_PRICES = TableSpec("summarized_prices", _LOG_DDL, (*PRICE_KEY, "src_offset"), ARRIVAL_MONTH)
+WATCHED_PRICES = TableSpec("watched_prices", _LOG_DDL, (*PRICE_KEY, "src_offset"), ARRIVAL_MONTH)
 
 DAILY_PRICES = TableSpec(
     "daily_prices",
@@ -50,29 +52,25 @@ DAILY_PRICES = TableSpec(
 
 REVISION_ALERTS = TableSpec(
     "revision_alerts",
-    f"""src_offset bigint not null, offset_start bigint not null, {PRICE_KEY_DDL},
-    old_price {PRICE_TYPE} not null, new_price {PRICE_TYPE} not null""",
+    f"{_POSITION_DDL}, {PRICE_KEY_DDL}, old_price {PRICE_TYPE} not null, new_price {PRICE_TYPE} not null",
     key=("src_offset",),
 )
 
 
-def _changes(valid: DataFrame) -> DataFrame:
-    return _CURRENT_RULE.collapse(valid, earliest_first(), current_last())
-
-
 def keep_current_prices(records: DataFrame, options: StreamOptions, lake: Lakehouse) -> StreamingQuery:
     """Keep `current_prices` up to date, and quarantine bad records.
 
     Rows remember the positions in the feed that they came from, so pages may arrive late, twice, split
     or out of order without changing the outcome.
     """
+    current = lake.table(CURRENT_PRICES)
 
     def apply(batch: DataFrame, tag: str) -> None:
         staged = StagedRecords.of(batch)
         concurrently(
             lake.spark,
             lambda: staged.quarantine(lake),
-            lambda: merge_into(lake.table(CURRENT_PRICES), _changes(staged.valid), _CURRENT_RULE, staged.months),
+            lambda: merge_into(current, staged.valid, _CURRENT_RULE, earliest_first(), current_last()),
         )
 
     return for_each_batch(records, apply, options)
@@ -81,42 +79,54 @@ def keep_current_prices(records: DataFrame, options: StreamOptions, lake: Lakeho
 def keep_daily_prices(records: DataFrame, options: StreamOptions, lake: Lakehouse) -> StreamingQuery:
     """Keep `daily_prices` up to date: each commodity's count, mean, low and high of current prices per day.
 
-    A running low or high cannot forget a corrected price, so the current prices are kept in
-    `summarized_prices`, and the months that a micro-batch touches are summarised afresh from them.
+    A running low or high cannot forget a corrected price, so the records are logged in
+    `summarized_prices`, and the days that a micro-batch touches are summarised afresh from the log.
     """
-    current = lake.table(SUMMARIZED_PRICES)
+    log, summary = lake.table(SUMMARIZED_PRICES), lake.table(DAILY_PRICES)
+    rule = MergeRule.replacing_all(DAILY_PRICES)
 
     def apply(batch: DataFrame, tag: str) -> None:
-        changes, months = stage_for(current, _changes(valid_records(batch)).select(*SUMMARIZED_PRICES.columns))
-        if not months:
-            return
-        merge_into(current, changes, _CURRENT_RULE, months)
-        price = F.expr("if(modal_price > 0, modal_price, null)")
-        days = current.read(months).groupBy(*DAILY_PRICES.key).agg(
-            F.count("*").alias("price_keys"),
-            F.count(price).alias("priced_keys"),
-            F.avg(price.cast("double")).alias("avg_modal_price"),
-            F.min(price).alias("low_modal_price"),
-            F.max(price).alias("high_modal_price"),
-        )
-        lake.table(DAILY_PRICES).replace(days)
+        logged = append_once(log, valid_records(batch), tag)
+        if logged.partitions:
+            touched, _ = logged.split(log.read(logged.partitions), rule.key)
+            summary.replace(rule.upsert(summary.read(logged.partitions), _daily_summary(touched)))
 
     return for_each_batch(records, apply, options)
 
 
+def _daily_summary(records: DataFrame) -> DataFrame:
+    current = MergeRule(PRICE_KEY, update=("modal_price",)).collapse(records, current_last())
+    price = F.expr("if(modal_price > 0, modal_price, null)")
+    return current.groupBy(*DAILY_PRICES.key).agg(
+        F.count("*").alias("price_keys"),
+        F.count(price).alias("priced_keys"),
+        F.avg(price.cast("double")).alias("avg_modal_price"),
+        F.min(price).alias("low_modal_price"),
+        F.max(price).alias("high_modal_price"),
+    )
+
+
 def alert_on_revisions(records: DataFrame, options: StreamOptions, lake: Lakehouse) -> StreamingQuery:
     """Append to `revision_alerts` whenever a page moves a known modal price by more than a fifth.
 
     Whole pages must arrive by rising offset. A key's known price is the last that the stream has seen,
-    kept in `watched_prices`, or else bronze's. Alerts are written first and under the micro-batch's tag,
-    so a replay neither repeats them nor judges a page against its own prices.
+    logged in `watched_prices`, or else bronze's. Both writes carry the micro-batch's tag, so a replay
+    repeats neither.
     """
-    watched, alerts = lake.table(WATCHED_PRICES), lake.table(REVISION_ALERTS)
+    alerts = lake.table(REVISION_ALERTS)
 
     def apply(batch: DataFrame, tag: str) -> None:
-        survivors, months = stage_for(watched, page_survivors(valid_records(batch)))
+        survivors = append_once(lake.table(WATCHED_PRICES), page_survivors(valid_records(batch)), tag)
         if alerts.read_tagged(tag) is None:
-            alerts.append(large_revisions(survivors, [watched.read(months), lake.table(BRONZE).read(months)]), tag)
-        merge_into(watched, _changes(survivors), _CURRENT_RULE, months)
+            alerts.append(large_revisions(survivors.rows, _prices_before(survivors, lake), survivors.count), tag)
 
     return for_each_batch(records, apply, options)
+
+
+def _prices_before(survivors: Batch, lake: Lakehouse) -> DataFrame:
+    """The prices that held for the survivors' keys before the first of their pages."""
+    first_page = survivors.rows.agg(F.min("offset_start")).scalar()
+    watched = lake.table(WATCHED_PRICES).read(survivors.partitions).where(F.col("offset_start") < first_page)
+    stored = lake.table(BRONZE).read(survivors.partitions).withColumn("offset_start", F.lit(-(2**63)))
+    known, _ = survivors.split(watched.unionByName(stored, allowMissingColumns=True), PRICE_KEY)
+    return known.groupBy(*PRICE_KEY).agg(*(F.max_by(price, "offset_start").alias(price) for price in PRICES))

@@ -1,14 +1,11 @@
 """The star, kept current from a stream of bronze rows."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.operators.records import first_per_key
-from pricelake.plans.dimensions import load_dimensions
-from pricelake.plans.fact import FACT_REJECTS, load_fact
-from pricelake.plans.writes import stage_for
-from pricelake.schema import BRONZE, DIM_DATE, DIMENSIONS, FACT, PRICE_KEY
+from pricelake.plans.fact import FACT_REJECTS
+from pricelake.plans.silver import load_increment
+from pricelake.schema import DIMENSIONS, FACT
 from pricelake.sources.lakehouse import Lakehouse
 from pricelake.streaming.runner import StreamOptions, for_each_batch
 
@@ -16,17 +13,11 @@ from pricelake.streaming.runner import StreamOptions, for_each_batch
 def refresh_star(bronze: DataFrame, options: StreamOptions, lake: Lakehouse) -> StreamingQuery:
     """Load each micro-batch into the dimensions and then the fact, comparing only the months it touches.
 
-    A row whose commodity has no name yet waits in `fact_rejects` and is tried again with every
-    micro-batch. The calendar grows outward from its stored days, so it has no gaps whatever the order
-    of the rows. Every step adds only what is missing, which makes a replay harmless.
+    Rows may come in any order. Every step adds only what is missing, which makes a replay harmless.
     """
     lake.create_missing(*DIMENSIONS, FACT, FACT_REJECTS)
 
     def apply(batch: DataFrame, tag: str) -> None:
-        due = batch.select(*BRONZE.columns).union(lake.read(FACT_REJECTS).select(*BRONZE.columns))
-        rows, months = stage_for(lake.table(BRONZE), first_per_key(due, PRICE_KEY, F.desc("batch_id")))
-        dates = rows.select("arrival_date").union(lake.read(DIM_DATE).select("full_date"))
-        load_dimensions(rows, lake, counts={}, dates=dates)
-        load_fact(rows, lake, months)
+        load_increment(batch, lake, counts={})
 
     return for_each_batch(bronze, apply, options)

@@ -35,7 +35,7 @@ def test_replacing_touches_only_the_partitions_written(spark, prices):
     assert (written.inserted, written.updated) == (0, 1)
     assert rows_of(prices.read_actions(written), "modal_price", "action") == [(1, "kept"), (4, "updated")]
     assert rows_of(before, "modal_price") == [(1,), (2,)]
-    assert [Path(path).parent.name for path in prices.superseded_paths()] == ["000001.append"]
+    assert [Path(path).name for path in prices.superseded_paths()] == ["000001.append"]
     assert all("000002.replace" in path for path in prices.read(["202402"]).inputFiles())
 
 

@@ -12,8 +12,8 @@ from pricelake.operators.chain import follow_chain
 from pricelake.operators.components import connected_components
 from pricelake.operators.medians import exact_median
 from pricelake.operators.merge import MergeRule
-from pricelake.operators.numbering import allocate_ids, number_rows
-from pricelake.operators.ordered import with_previous, with_running_total
+from pricelake.operators.numbering import materialize_numbered, number_rows
+from pricelake.operators.ordered import KeyOrder
 from pricelake.quality.audit_trail import offset_gaps
 from pricelake.schema import AUDIT
 from pricelake.sources.lakehouse import read_table
@@ -38,13 +38,10 @@ def test_chains_are_followed_through_overlaps_holes_and_dead_ends(spark, draw, m
             expected.append((feed, offset))
             offset = links[feed, offset]
 
-    reached = follow_chain(
-        table(spark, "feed_name string, offset_start bigint, next_offset bigint", [(*at, to) for at, to in links.items()]),
-        table(spark, "feed_name string, start_offset bigint", starts.items()),
-        len(links),
-        max_walk,
-    )
-    assert rows_of(reached) == sorted(expected)
+    rows = table(spark, "feed_name string, offset_start bigint, next_offset bigint", [(*at, links[at]) for at in links])
+    rows = rows.join(table(spark, "feed_name string, start_offset bigint", starts.items()), "feed_name", "left")
+    reached = follow_chain(rows, len(links), max_walk)
+    assert rows_of(reached.drop("start_offset")) == [(*at, links[at]) for at in sorted(expected)]
 
 
 def test_numbering_is_gap_free_across_tasks(spark):
@@ -54,14 +51,14 @@ def test_numbering_is_gap_free_across_tasks(spark):
     assert rows_of(numbered.groupBy(F.expr("id + number")).count()) == [(2**33 + 400_000, 400_000)]
 
 
-def test_allocated_ids_are_distinct_higher_and_independent_of_partitioning(spark):
-    rows, stored = spark.range(5_000), table(spark, "sk bigint", [(3,), (2**33,)])
-    first, second = (rows_of(allocate_ids(rows.repartition(n), ["id"], "sk", stored)) for n in (1, 9))
-    assert first == second
-    assert len({sk for _, sk in first if sk > 2**33}) == 5_000
+def test_unsorted_rows_are_numbered_without_gaps_although_some_tasks_are_empty(spark):
+    rows = spark.range(5_000, numPartitions=10).where("id >= 1200 and id not between 2000 and 3100")
+    numbered, seen = materialize_numbered(rows, "number", count=F.count("*"))
+    assert rows_of(numbered, "number") == [(number + 1,) for number in range(seen["count"])]
 
 
-def test_previous_values_and_running_totals_cross_blocks(spark, draw):
+@pytest.mark.parametrize("longest, block_size", [(None, 7), (200, 7), (200, 200)])
+def test_previous_values_and_running_totals_cross_blocks(spark, draw, longest, block_size):
     keys = {key: sorted(draw.sample(range(-90, 300), size)) for key, size in (("hot", 200), ("sparse", 6), ("one", 1))}
     values = {key: [draw.choice([None, 1, 2, 5]) for _ in places] for key, places in keys.items()}
     rows = [(key, place, value) for key in keys for place, value in zip(keys[key], values[key])]
@@ -70,8 +67,9 @@ def test_previous_values_and_running_totals_cross_blocks(spark, draw):
         for key in keys
         for row in zip(keys[key], [None, *values[key]], accumulate(value or 0 for value in values[key]))
     ]
-    result = with_previous(table(spark, "key string, place bigint, value int", rows), ["key"], "place", "value", "last", 7)
-    result = with_running_total(result, ["key"], "place", "coalesce(value, 0)", "total", 7)
+    order = KeyOrder(["key"], "place", longest, block_size)
+    result = order.with_previous(table(spark, "key string, place bigint, value int", rows), "value", "last")
+    result = order.with_running_total(result, "coalesce(value, 0)", "total")
     assert rows_of(result, "key", "place", "last", "total") == sorted(expected)
 
 

@@ -1,6 +1,8 @@
 """Reading responses. The broken bodies here are made up for the tests."""
 
 import json
+import random
+from functools import partial
 
 from pricelake.operators import pages
 from pricelake.quality.profiles import schema_drift
@@ -35,9 +37,12 @@ NOT_ONE_OBJECT = [
 ]
 
 
+def landed_page(spark, *records_json: str):
+    return fetches(spark, response('{"status": "ok", "records": [' + ",".join(records_json) + "]}"))
+
+
 def elements_of(spark, *records_json: str):
-    body = '{"status": "ok", "records": [' + ",".join(records_json) + "]}"
-    return pages.page_elements(pages.good_pages(fetches(spark, response(body))))
+    return pages.page_elements(pages.good_pages(landed_page(spark, *records_json)))
 
 
 def test_responses_are_classified(spark):
@@ -97,11 +102,47 @@ def test_lenient_prices_tell_the_number_zero_from_the_string(spark):
 
 
 def test_bad_records_keep_their_json(spark):
-    sent = [record(Modal_Price="NR", Min_Price=1.5, Lots=[1, "2", "true"], Note='{"a": "['), None, 5, "5", "{}", [], True]
-    kept = rows_of(pages.lenient_records(elements_of(spark, *map(json.dumps, sent))), "src_offset", "raw_record")
+    odd = record(Modal_Price="NR", Min_Price=1.5, Grade=None, Lots=[1, "2", "true", None], Note='{"a": "[')
+    sent = [odd, None, 5, "5", "{}", "null", [], True]
+    landed = landed_page(spark, *map(json.dumps, sent))
+    bad = pages.lenient_records(pages.page_elements(pages.good_pages(landed))).where("not is_valid")
+    kept = rows_of(pages.with_original_json(bad, landed), "src_offset", "raw_record")
     assert [json.dumps(json.loads(text)) for _, text in kept] == list(map(json.dumps, sent))
 
 
+def test_random_bodies_read_as_in_a_plain_json_parser(spark):
+    draw = random.Random(3)
+    pieces = [*':,[]{}"\\ 01a', "null", "true", "1.50", chr(0xFDD0)]
+
+    def text():
+        return "".join(draw.choices(pieces, k=draw.randint(0, 4)))
+
+    def value():
+        return draw.choice([text(), text(), None, True, 0, -7, 2.5, [None, 1, text()], {text(): text(), "n": 0.5}])
+
+    def body():
+        records = [{text(): value(), "Grade": value()} if draw.random() < 0.9 else value() for _ in range(2)]
+        layout = {"indent": draw.choice([None, 1]), "separators": draw.choice([(",", ":"), (" , ", " : ")])}
+        whole = json.dumps({"status": "ok", "records": records}, ensure_ascii=draw.random() < 0.5, **layout)
+        cut = draw.randrange(len(whole))
+        return whole if draw.random() < 0.7 else whole[:cut] + draw.choice(pieces[:9]) + whole[cut + 1 :]
+
+    def grades(sent):
+        try:
+            envelope = json.loads(sent)
+        except ValueError:
+            return []
+        records = envelope.get("records", []) if envelope.get("status") == "ok" else []
+        found = [element.get("Grade") if isinstance(element, dict) else None for element in records]
+        compact = partial(json.dumps, separators=(",", ":"), ensure_ascii=False)
+        return [grade if grade is None or isinstance(grade, str) else compact(grade) for grade in found]
+
+    bodies = {10 * n: body() for n in range(3_000)}
+    landed = fetches(spark, *(response(sent, offset) for offset, sent in bodies.items()))
+    read = rows_of(pages.raw_fields(pages.page_elements(pages.good_pages(landed))), "src_offset", "grade")
+    assert read == [row for offset, sent in bodies.items() for row in enumerate(grades(sent), offset)]
+
+
 def test_drift_counts_a_repeated_field_once_by_its_last_type(spark):
     drift = schema_drift(fetches(spark, response('{"status":"ok","records":[{"Grade":1,"Grade":"1","{x}":"false"}]}')))
     assert rows_of(drift.where("json_type != 'absent'"), "field_name", "json_type", "expected", "record_count") == [
