@@ -8,6 +8,7 @@ from pricelake.analytics.prices import by_date, price, priced
 from pricelake.functions.values import cents
 from pricelake.operators.medians import exact_median
 from pricelake.operators.numbering import number_rows
+from pricelake.operators.skew import join_summary
 from pricelake.schema import PRICE_KEY, SERIES
 from pricelake.sources.scratch import materialize
 
@@ -21,7 +22,8 @@ def price_features(bronze: DataFrame) -> DataFrame:
     day = ["commodity_code", "arrival_date"]
     rows = priced(bronze).withColumn("cents", cents("modal_price"))
     whole_series = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.join(exact_median(rows, day, "cents", "peer_cents"), day).select(
+    peers = materialize(exact_median(rows, day, "cents", "peer_cents"))
+    return rows.join(peers, day).select(
         *PRICE_KEY,
         "modal_price",
         (F.col("cents") / F.lag("cents").over(by_date())).alias("jump_ratio"),
@@ -44,8 +46,24 @@ def flag_anomalies(bronze: DataFrame, one_in: int = 100) -> DataFrame:
     rows = materialize(price_features(bronze).select(*columns)).withColumns(features)
     forests = materialize(train_forests(rows, list(features), PRICE_KEY))
     scored = materialize(with_anomaly_score(rows, forests, list(features), PRICE_KEY).drop(*features))
+    return _with_top_flag(scored, one_in)
 
-    # One numbering across all commodities ranks even the largest of them on many tasks.
-    ranked = number_rows(scored, ["commodity_code", F.desc("anomaly_score"), F.xxhash64(*PRICE_KEY)], "place")
-    cutoffs = ranked.groupBy("commodity_code").agg(F.expr(f"min(place) + count(*) div {one_in} as cutoff"))
-    return ranked.join(cutoffs, "commodity_code").selectExpr(*columns, "anomaly_score", "place < cutoff as is_anomaly")
+
+def _with_top_flag(scored: DataFrame, one_in: int) -> DataFrame:
+    """Add `is_anomaly` to exactly the highest-scoring one in so many rows of each commodity.
+
+    A quantile sketch with a guaranteed rank error rules most rows out. The others are ranked exactly, by
+    one numbering across all commodities, which spreads even the largest of them over many tasks.
+    """
+    bounds = scored.groupBy("commodity_code").agg(
+        F.expr(f"count(*) div {one_in} as wanted"),
+        F.percentile_approx("anomaly_score", max(1 - 3 / one_in, 0.0), 2 * one_in).alias("floor"),
+    )
+    rows = scored.join(materialize(bounds), "commodity_code")
+    contends = "wanted > 0 and anomaly_score >= floor"
+    order = ["commodity_code", F.desc("anomaly_score"), F.xxhash64(*PRICE_KEY)]
+    ranked = number_rows(rows.where(contends), order, "place")
+    firsts = ranked.groupBy("commodity_code").agg(F.min("place").alias("best"))
+    ranked = join_summary(ranked, firsts, ["commodity_code"])
+    ruled_out = rows.where(f"not ({contends})").selectExpr(*scored.columns, "false as is_anomaly")
+    return ranked.selectExpr(*scored.columns, "place < best + wanted as is_anomaly").union(ruled_out)

@@ -129,8 +129,8 @@ def national_tests(bronze: DataFrame) -> DataFrame:
     """
     day = ["commodity_code", "arrival_date"]
     logs = priced(bronze).withColumn("a", F.log("modal_price"))
-    nation = logs.groupBy(*day).agg(F.sum("a").alias("total"), F.count("*").alias("quotes"))
-    own = Window.partitionBy(*MARKET, "commodity_code").orderBy("arrival_date").rangeBetween(0, 0)
+    nation = materialize(logs.groupBy(*day).agg(F.sum("a").alias("total"), F.count("*").alias("quotes")))
+    own = Window.partitionBy(*day, *MARKET)
     elsewhere = F.try_divide(F.col("total") - F.sum("a").over(own), F.col("quotes") - F.count("*").over(own))
     rows = logs.join(nation, day).withColumn("b", elsewhere).where("b is not null")
 

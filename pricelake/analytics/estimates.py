@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelake.analytics.prices import by_date, priced
 from pricelake.operators.medians import exact_median, twice_median_sql
+from pricelake.operators.skew import join_summary
 from pricelake.schema import MARKET, PRICE_KEY, PRICE_TYPE, PRICES, SERIES
 from pricelake.sources.scratch import materialize, materialize_observing
 
@@ -63,7 +64,7 @@ def forecast_next_prices(bronze: DataFrame, test_days: int = 28) -> Estimates:
         .groupBy(*situation)
         .agg(F.expr(f"if(count(*) >= {MIN_EXAMPLES}, least({errors}).pull, 0) as pull"))
     )
-    forecasts = examples.where("is_test").join(model, situation, "left").selectExpr(
+    forecasts = join_summary(examples.where("is_test"), model, situation, "left").selectExpr(
         *PRICE_KEY, "actual_price", "last_price", "last_price * exp(coalesce(pull, 0) * gap) as predicted_price"
     )
     forecasts, scores = materialize_observing(
@@ -93,11 +94,9 @@ def impute_modal_prices(bronze: DataFrame) -> Estimates:
     series = materialize(series)
     markets = exact_median(series, MARKET, "series_place", "market_place")
     estimate = "min_price + (max_price - min_price) * coalesce(series_place, market_place, 0.5d)"
-    estimates = (
-        rows.where("row_kind is not null")
-        .join(series, list(SERIES), "left")
-        .join(markets, list(MARKET), "left")
-        .selectExpr(*PRICE_KEY, *PRICES, "row_kind", f"cast({estimate} as {PRICE_TYPE}) as estimated_price")
+    wanted = rows.where("row_kind is not null").join(series, list(SERIES), "left")
+    estimates = join_summary(wanted, markets, MARKET, "left").selectExpr(
+        *PRICE_KEY, *PRICES, "row_kind", f"cast({estimate} as {PRICE_TYPE}) as estimated_price"
     )
 
     def holdout_error(guess: str) -> str:

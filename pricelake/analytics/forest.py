@@ -11,7 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.operators.skew import without_partitioning
 from pricelake.schema import TableSpec
+from pricelake.sources.scratch import materialize
 
 TREES = 100
 TREE_ROWS = 256
@@ -35,7 +37,7 @@ def train_forests(
     trees draw together, however large the commodity. A hash of `key` picks and orders the pool, which
     makes training repeatable.
     """
-    sizes = rows.groupBy("commodity_code").count().where(F.col("count") >= min_rows)
+    sizes = materialize(rows.groupBy("commodity_code").count().where(F.col("count") >= min_rows))
     lots = rows.select("commodity_code", *features, F.xxhash64(F.lit(seed), *key).alias("lot"))
     pool = lots.join(sizes, "commodity_code").where(f"pmod(lot, count) < {TREES * TREE_ROWS}")
 
@@ -45,7 +47,7 @@ def train_forests(
         forest = _grow(_points(rows.sort_by("lot"), features), random)
         return pa.Table.from_pylist([{"commodity_code": code, **forest}])
 
-    return pool.groupBy("commodity_code").applyInArrow(train, FORESTS.ddl)
+    return without_partitioning(pool).groupBy("commodity_code").applyInArrow(train, FORESTS.ddl)
 
 
 def with_anomaly_score(
@@ -56,7 +58,7 @@ def with_anomaly_score(
     Forests are not broadcast, as their number is unbounded. Each commodity is cut by `key` into shards
     of about `shard_rows` rows, and every shard is sent its own copy of the forest.
     """
-    shards = rows.groupBy("commodity_code").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
+    shards = materialize(rows.groupBy("commodity_code").agg(F.ceil(F.count("*") / shard_rows).alias("shards")))
     sharded = rows.join(shards, "commodity_code").select(
         *rows.columns, F.pmod(F.xxhash64(*key), "shards").alias("shard")
     )

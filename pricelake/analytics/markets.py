@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelake.analytics.prices import priced
 from pricelake.functions.dates import month_start
+from pricelake.operators.skew import join_summary
 from pricelake.schema import MARKET
 from pricelake.sources.scratch import materialize, materialize_observing
 
@@ -31,7 +32,7 @@ def price_effects(bronze: DataFrame, iterations: int = 10) -> DataFrame:
     with_effects = sums.withColumn("effect", F.lit(0.0))
     for _ in range(iterations):
         levels = with_effects.groupBy(*cell).agg(F.expr("sum(logs - n * effect) / sum(n) as level"))
-        effects = sums.join(levels, cell).groupBy(*MARKET).agg(
+        effects = join_summary(sums, levels, cell).groupBy(*MARKET).agg(
             F.sum("n").alias("price_rows"), F.expr("sum(logs - n * level) / sum(n) as effect")
         )
         effects = materialize(effects)
@@ -44,7 +45,7 @@ def market_profiles(bronze: DataFrame) -> DataFrame:
     cell = ["commodity_code", "month_start"]
     sums = _log_price_sums(bronze, "commodity_code")
     levels = sums.groupBy(*cell).agg(F.expr("sum(logs) / sum(n) as level"))
-    return sums.join(levels, cell).groupBy(*MARKET).agg(
+    return join_summary(sums, levels, cell).groupBy(*MARKET).agg(
         F.sum("n").alias("price_rows"),
         F.count_distinct("commodity_code").alias("commodities"),
         F.expr("exp(sum(logs - n * level) / sum(n)) as price_level"),

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.operators.skew import join_summary
 from pricelake.schema import SERIES
 from pricelake.sources.scratch import materialize
 
@@ -32,7 +33,7 @@ def market_pairs(series: DataFrame, min_overlap: int, tile_size: int = TILE_SIZE
     its work is spread over the cluster without leaving out a pair.
     """
     sizes = series.groupBy(*NEIGHBOURHOOD).count().where("count > 1")
-    tiled = series.join(sizes, list(NEIGHBOURHOOD)).withColumn("tiles", F.ceil(F.col("count") / tile_size))
+    tiled = join_summary(series, sizes, NEIGHBOURHOOD).withColumn("tiles", F.ceil(F.col("count") / tile_size))
     tiled = tiled.withColumn("tile", F.pmod(F.xxhash64("market"), "tiles"))
     carried = [name for name in series.columns if name not in NEIGHBOURHOOD]
 

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.operators.skew import join_summary
 from pricelake.sources.scratch import materialize_observing
 
 MAX_LINKS_PER_TASK = 500_000
@@ -25,8 +26,8 @@ def connected_components(
     if not scope:
         return _contract_to_stars(links, scope)
     large = links.groupBy(*scope).count().where(F.col("count") > max_links_per_task)
-    small_solved = _solve_per_scope(links.join(large, list(scope), "left_anti"), scope)
-    return small_solved.unionByName(_contract_to_stars(links.join(large, list(scope), "left_semi"), scope))
+    small_solved = _solve_per_scope(join_summary(links, large, scope, "left_anti"), scope)
+    return small_solved.unionByName(_contract_to_stars(join_summary(links, large, scope, "left_semi"), scope))
 
 
 def _solve_per_scope(links: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -55,7 +56,7 @@ def _contract_to_stars(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     node = [*scope, "node"]
 
     def with_lowest(edges: DataFrame) -> DataFrame:
-        return edges.join(edges.groupBy(*node).agg(F.expr("min(least(node, other)) as lowest")), node)
+        return join_summary(edges, edges.groupBy(*node).agg(F.expr("min(least(node, other)) as lowest")), node)
 
     def relink(edges: DataFrame, source: str) -> DataFrame:
         return edges.selectExpr(*scope, f"{source} as node", "lowest as other").distinct()

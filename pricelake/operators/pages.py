@@ -91,7 +91,7 @@ def classify_fetches(fetches: DataFrame) -> DataFrame:
     sent = parse_object(mark(F.col("body")), "message string")["message"]
     text = F.when(json_type(F.col("message")) == "string", json_value("message")).otherwise(UNKNOWN_ERROR)
     return (
-        _opened(spread(fetches, *PAGE), _SKIPPED)
+        _opened(spread(fetches), _SKIPPED)
         .withColumn("message", F.when(refused, sent))
         .withColumn("message", F.when(refused, text))
         .drop("body", "records")
@@ -100,7 +100,7 @@ def classify_fetches(fetches: DataFrame) -> DataFrame:
 
 def good_pages(fetches: DataFrame, record_type: str = KNOWN_FIELDS) -> DataFrame:
     """One row per page with its `records`. An element that is no JSON object is null among them."""
-    good = _opened(spread(fetches, *PAGE), record_type).where(GOOD_FETCH)
+    good = _opened(spread(fetches), record_type).where(GOOD_FETCH)
     pages = good.select(*PAGE, "fetch_id", "limit_used", "total", "record_count", "records")
     return first_per_key(pages, PAGE, "fetch_id")
 

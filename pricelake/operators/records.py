@@ -25,7 +25,7 @@ PARSERS = {
 
 def without_copies(records: DataFrame) -> DataFrame:
     """Keep one of each redelivered record. Rows that share a `src_offset` are exact copies."""
-    return first_per_key(spread(records, "src_offset"), ["src_offset"], "src_offset")
+    return first_per_key(records, ["src_offset"], "src_offset")
 
 
 def typed(records: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def parse_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     Copies are dropped after typing, when the rows to shuffle are a few numbers instead of text.
     """
-    parsed = spread(records, "src_offset").select(
+    parsed = spread(records).select(
         "src_offset", F.struct(*fields).alias("raw"), *(PARSERS[name](F.col(name)).alias(name) for name in fields)
     )
     invalid = " + ".join(f"int({invalid_sql(name)})" for name in fields)
@@ -73,7 +73,7 @@ def accepted(checked_records: DataFrame) -> DataFrame:
 
 def valid_records(records: DataFrame) -> DataFrame:
     """The raw records that meet the strict rules, typed."""
-    return accepted(checked(spread(records, "src_offset")))
+    return accepted(checked(spread(records)))
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:

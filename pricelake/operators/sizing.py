@@ -5,23 +5,21 @@ from pyspark.sql import DataFrame
 # The most 64-bit ids or hashes that a job broadcasts, 16 MB of them. Beyond that it shuffles.
 MAX_BROADCAST_KEYS = 2_000_000
 
-# Spark splits files no finer than 4 MiB by default, so an input below this size gets very few tasks.
-SMALL_INPUT_BYTES = 16 * 2**20
+# Below this size, shuffling a table costs less than any measure against it.
+NEGLIGIBLE_BYTES = 2**20
 
+# Spark splits files no finer than 4 MiB by default, so an input below this size gets very few tasks.
+_FEW_SPLITS_BYTES = 16 * 2**20
 _MAX_SPREAD = 32
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer, going by the sizes of the files read, takes the rows for small. No job is run."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SMALL_INPUT_BYTES
-
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which goes by the sizes of the files read. No job is run."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Partition an input that is too small to keep the cores busy; leave any larger one as it is.
 
-    With the key of the next grouping this costs no extra shuffle: it only moves that shuffle ahead of
-    the parsing.
-    """
-    if rows.isStreaming or not is_small(rows):
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out an input that is too small to keep the cores busy parsing it; leave any larger one as it is."""
+    if rows.isStreaming or estimated_bytes(rows) >= _FEW_SPLITS_BYTES:
         return rows
-    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SPREAD), *key)
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SPREAD))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.dates import calendar_attributes
+from pricelake.operators.skew import join_summary
 from pricelake.schema import MARKET
 
 
@@ -65,7 +66,7 @@ def date_members(bronze: DataFrame) -> DataFrame:
 def _look_up(rows: DataFrame, dimension: DataFrame, natural_key: Sequence[str], surrogate: str) -> DataFrame:
     """Left join a surrogate key. Parquet enforces no uniqueness, so a repeated member counts once."""
     keys = dimension.groupBy(*natural_key).agg(F.min(surrogate).alias(surrogate))
-    return rows.join(keys, list(natural_key), "left")
+    return join_summary(rows, keys, natural_key, "left")
 
 
 def with_date_id(rows: DataFrame, dim_date: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pricelake.operators.numbering import highest, materialize_numbered, number_
 from pricelake.operators.records import first_per_key
 from pricelake.operators.star import Dimensions
 from pricelake.plans.dimensions import read_dimensions
-from pricelake.schema import BRONZE, FACT, GRAIN, PRICE_KEY, PRICES, SERIES, TableSpec
+from pricelake.schema import BRONZE, FACT, GRAIN, LABELS, PRICE_KEY, PRICES, SERIES, TableSpec
 from pricelake.session import concurrently
 from pricelake.sources.lakehouse import Lakehouse, Table, Written
 from pricelake.sources.scratch import scratch_scope
@@ -23,6 +23,7 @@ _MISSING_DIMENSIONS = """concat_ws(',', if(date_id is null, 'dim_date', null),
     if(variety_sk is null, 'dim_variety', null))"""
 
 
+@scratch_scope()
 def load_fact(
     bronze: DataFrame, lake: Lakehouse, months: Collection[str] | None = None, keys_repeat: bool = False
 ) -> Written:
@@ -33,51 +34,52 @@ def load_fact(
     in a few `months` can name them, so that only those are compared. If `keys_repeat`, as they can in
     a stream, the newest batch of each counts.
     """
-    keyed = read_dimensions(lake).attach_keys(bronze)
-    rejects = keyed.where("not resolved").withColumn("missing_dimensions", F.expr(_MISSING_DIMENSIONS))
     fact = lake.table(FACT)
-    changes = _changes(keyed.where("resolved"), fact.read(months))
+    pending = _pending(read_dimensions(lake).attach_keys(bronze), fact.read(months))
     if keys_repeat:
-        rejects = first_per_key(rejects, PRICE_KEY, F.desc("batch_id"))
-        changes = first_per_key(changes, GRAIN, F.desc("source_batch_id"))
-    written, _ = concurrently(
-        lake.spark, lambda: _apply(changes, fact), lambda: lake.table(FACT_REJECTS).replace(rejects)
-    )
-    return written
-
-
-def _changes(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """The rows that insert a fact, with a null `stored_id`, or that update one."""
-    known = facts.selectExpr(*GRAIN, "arrival_id as stored_id", "source_batch_id as stored_batch_id")
-    newer = rows.join(known, list(GRAIN), "left").where("stored_id is null or batch_id > stored_batch_id")
-    return newer.selectExpr("stored_id", *GRAIN, *PRICES, "batch_id as source_batch_id")
-
-
-@scratch_scope()
-def _apply(changes: DataFrame, fact: Table) -> Written:
-    """Stage the changes first, so that months without any are not rewritten."""
-    (changes, seen), last_id = concurrently(
-        fact.spark,
-        lambda: materialize_numbered(
-            changes, "number", months=F.collect_set(fact.partition), updates=F.count("stored_id")
-        ),
+        pending = first_per_key(pending, [*GRAIN, *PRICE_KEY], F.desc("batch_id"))
+    # Staging tells which months really change, so that no others are rewritten.
+    changed_months = F.collect_set(F.when(F.col("resolved"), fact.partition))
+    (pending, seen), last_id = concurrently(
+        lake.spark,
+        lambda: materialize_numbered(pending, "number", months=changed_months, updates=F.count("stored_id")),
         lambda: highest(fact.read(), "arrival_id"),
     )
-    if not seen["months"]:
-        return Written()
-    changed = changes.withColumns(
+    rejects = pending.where("not resolved").withColumn("missing_dimensions", F.expr(_MISSING_DIMENSIONS))
+    changes = pending.where("resolved").withColumns(
         {
             "arrival_id": F.coalesce("stored_id", F.col("number") + last_id),
+            "source_batch_id": F.col("batch_id"),
             "loaded_at": F.lit(now()),
             "action": F.expr("if(stored_id is null, 'inserted', 'updated')"),
         }
     )
-    stored = fact.read(seen["months"])
+    # The rejects go last: a waiting row must not leave that table before it has reached the fact.
+    written = _write_changes(changes, fact, **seen)
+    lake.table(FACT_REJECTS).replace(rejects)
+    return written
+
+
+def _pending(keyed: DataFrame, facts: DataFrame) -> DataFrame:
+    """The rows that update the fact with their `stored_id`, insert one, or are not `resolved`.
+
+    Only the last kind keeps its names, so the others go through the join as a few numbers.
+    """
+    names = (f"if(resolved, null, {name}) as {name}" for name in (*PRICE_KEY, *LABELS))
+    rows = keyed.selectExpr(*GRAIN, *PRICES, "batch_id", "resolved", *names)
+    known = facts.selectExpr(*GRAIN, "arrival_id as stored_id", "source_batch_id as stored_batch_id")
+    return rows.join(known, list(GRAIN), "left").where("stored_id is null or batch_id > stored_batch_id")
+
+
+def _write_changes(changes: DataFrame, fact: Table, months: Collection[str], updates: int) -> Written:
+    if not months:
+        return Written()
+    stored = fact.read(months)
     updated_ids = changes.where("stored_id is not null").selectExpr("stored_id as arrival_id")
-    if seen["updates"] <= sizing.MAX_BROADCAST_KEYS:
-        return fact.replace(changed, unchanged=stored.join(F.broadcast(updated_ids), "arrival_id", "left_anti"))
+    if updates <= sizing.MAX_BROADCAST_KEYS:
+        return fact.replace(changes, unchanged=stored.join(F.broadcast(updated_ids), "arrival_id", "left_anti"))
     kept = stored.join(updated_ids, "arrival_id", "left_anti").withColumn("action", F.lit("kept"))
-    return fact.replace(kept.unionByName(changed.select(*kept.columns)))
+    return fact.replace(kept.unionByName(changes.select(*kept.columns)))
 
 
 def number_facts(bronze: DataFrame, fact: DataFrame, dimensions: Dimensions) -> DataFrame:

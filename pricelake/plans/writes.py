@@ -30,7 +30,7 @@ class Batch:
         They are told apart by broadcast hashes of the batch's keys. If the batch is too large for that,
         or the stored rows too few to bother, all of them count as the first kind.
         """
-        if self.count > sizing.MAX_BROADCAST_KEYS or sizing.is_small(stored):
+        if self.count > sizing.MAX_BROADCAST_KEYS or sizing.estimated_bytes(stored) < sizing.NEGLIGIBLE_BYTES:
             return stored, None
         hashes = F.broadcast(self.rows.select(F.xxhash64(*key).alias("batch_hash")))
         same_hash = F.xxhash64(*key) == F.col("batch_hash")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricelake.operators.ordered import BLOCK_SIZE, KeyOrder
 from pricelake.operators.pages import GOOD_FETCH, classify_fetches
+from pricelake.operators.skew import join_summary
 from pricelake.schema import PAGE
 
 
@@ -50,7 +51,7 @@ def batch_lineage(audit: DataFrame, bronze: DataFrame) -> DataFrame:
         F.max("arrival_date").alias("last_date"),
     )
     newest = audit.groupBy(*PAGE).agg(F.max("batch_id").alias("newest_of_page"))
-    batches = audit.join(newest, list(PAGE)).join(owned, "batch_id", "full").fillna(0, ["live_rows"])
+    batches = join_summary(audit, newest, PAGE).join(owned, "batch_id", "full").fillna(0, ["live_rows"])
     return batches.selectExpr(
         "batch_id",
         *PAGE,

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.operators.components import connected_components
+from pricelake.operators.skew import join_summary
 from pricelake.schema import MARKET
 from pricelake.sources.scratch import materialize
 
@@ -16,13 +17,13 @@ def commodity_aliases(names: DataFrame) -> DataFrame:
     """Group the commodity codes that a chain of shared names connects, given `commodity_code` and `name` rows."""
     names = materialize(names.select("commodity_code", "name").dropna().distinct())
     owners = names.groupBy("name").agg(F.min("commodity_code").alias("other"))
-    links = names.join(owners, "name").withColumnRenamed("commodity_code", "node")
+    links = join_summary(names, owners, ["name"]).withColumnRenamed("commodity_code", "node")
     # Counting each name at its smallest code counts it once in its group.
     codes = links.groupBy("node").agg(F.count("*").alias("name_count"), F.expr("count_if(node = other) as owned"))
     codes = codes.join(connected_components(links.where("node != other")), "node", "left")
     codes = codes.withColumn("group_code", F.coalesce("component", "node"))
     groups = codes.groupBy("group_code").agg(F.count("*").alias("group_codes"), F.sum("owned").alias("group_names"))
-    return codes.join(groups, "group_code").selectExpr(
+    return join_summary(codes, groups, ["group_code"]).selectExpr(
         "node as commodity_code", "name_count", "group_code", "group_codes", "group_names"
     )
 
@@ -56,5 +57,5 @@ def market_spellings(bronze: DataFrame) -> DataFrame:
         F.expr("min_by(market, struct(-price_rows, market)) as canonical_market"),
         F.expr("int(count(*)) as group_size"),
     )
-    named = members.join(groups, [*_DISTRICT, "component"])
+    named = join_summary(members, groups, [*_DISTRICT, "component"])
     return named.select(*MARKET, "price_rows", "canonical_market", "group_size")

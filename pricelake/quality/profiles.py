@@ -9,6 +9,7 @@ from pricelake.functions.values import is_blank, prices_differ
 from pricelake.operators.medians import median_of_counts
 from pricelake.operators.pages import ALL_FIELDS, good_pages, page_elements
 from pricelake.schema import FIELDS, MARKET, PRICE_KEY, PRICES, WIRE_FIELDS
+from pricelake.sources.scratch import materialize
 
 LATE_AFTER_DAYS = 7
 
@@ -68,8 +69,9 @@ def dropped_duplicates(valid: DataFrame) -> DataFrame:
         .where("records > 1")
         .select(*in_page, "first.*")
     )
-    pairs = valid.alias("lost").join(kept.alias("kept"), in_page).where("lost.src_offset > kept.src_offset")
-    return pairs.select(
+    # Few keys repeat. Once they are written out Spark can see that, and need not shuffle all records again.
+    pairs = valid.alias("lost").join(materialize(kept).alias("kept"), in_page)
+    return pairs.where("lost.src_offset > kept.src_offset").select(
         "lost.src_offset",
         "offset_start",
         F.col("kept.src_offset").alias("kept_offset"),

@@ -79,7 +79,7 @@ def batch_audit(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_table(spark, folder, FEED_RECORDS)
     lake = Lakehouse.temporary(spark, folder)
     batch_ids = record_load.page_batch_ids(raw, lake.read(AUDIT))
-    written = record_load.audit_pages(checked(spread(raw, "src_offset")), batch_ids, lake)
+    written = record_load.audit_pages(checked(spread(raw)), batch_ids, lake)
     appended = lake.table(AUDIT).read_actions(written).where("action = 'inserted'")
     return appended.selectExpr(
         "offset_start",

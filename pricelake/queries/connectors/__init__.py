@@ -11,7 +11,7 @@ from pricelake.schema import BRONZE, FEED_PAGES, FEED_RECORDS, LABELS, PAGE, PRI
 from pricelake.sources.database import Database, PriceTable
 from pricelake.sources.download import DOWNLOAD_STATUS, download_feeds
 from pricelake.sources.lakehouse import Lakehouse, read_table
-from pricelake.sources.scratch import ScratchFolder
+from pricelake.sources.scratch import ScratchFolder, is_single_process
 from pricelake.sources.transports import RecordedTransport
 
 DATABASE_URL_SETTING = "spark.pricelake.database.url"
@@ -43,7 +43,7 @@ def database_upsert_sink(spark: SparkSession, folder: str) -> DataFrame:
     """
     url = spark.conf.get(DATABASE_URL_SETTING, None)
     if url is None:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_single_process(spark):
             raise ValueError(f"set {DATABASE_URL_SETTING} to a database that every executor can reach")
         url = f"jdbc:derby:{ScratchFolder(spark).path.removeprefix('file:')}/database;create=true"
     table = PriceTable(spark, Database(url))

@@ -5,6 +5,8 @@ from functools import cached_property
 
 from pyspark.sql.types import StructType
 
+from pricelake.partitioning import ByMonth, ByValue
+
 # The fields of a record as the API spells them. Columns use the lower-case names.
 WIRE_FIELDS = (
     "State",
@@ -41,20 +43,20 @@ RAW_FIELDS_DDL = ", ".join(f"{name} string" for name in FIELDS)
 SERIES_DDL = """state string not null, district string not null, market string not null,
     commodity_code bigint not null, variety string not null"""
 PRICE_KEY_DDL = f"{SERIES_DDL}, arrival_date date not null"
-ARRIVAL_MONTH = "year(arrival_date) * 100 + month(arrival_date)"
+ARRIVAL_MONTH = ByMonth("arrival_date")
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name, columns (as DDL) and key.
 
-    `partition_by` is a SQL expression over key columns, so a key never moves to another partition.
+    `partition_by` depends on key columns only, so a key never moves to another partition.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...]
-    partition_by: str | None = None
+    partition_by: ByMonth | ByValue | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -111,7 +113,7 @@ CURSOR = TableSpec(
     """feed_name string not null, ingest_mode string not null, last_offset bigint not null,
     total_records bigint, last_run_at timestamp""",
     key=("feed_name", "ingest_mode"),
-    partition_by="ingest_mode",
+    partition_by=ByValue("ingest_mode"),
 )
 
 DIM_COMMODITY = TableSpec(
@@ -147,7 +149,7 @@ FACT = TableSpec(
     commodity_sk bigint not null, variety_sk bigint not null, {PRICES_DDL},
     source_batch_id bigint not null, loaded_at timestamp not null""",
     key=GRAIN,
-    partition_by="date_id div 100",
+    partition_by=ByMonth("date_id", numeric=True),
 )
 
 SILVER_RUNS = TableSpec(

@@ -97,7 +97,7 @@ class Table:
     @property
     def partition(self) -> Column:
         """The partition of a row, as the text that `read` selects by."""
-        return F.expr(f"cast({self.spec.partition_by} as string)")
+        return F.expr(f"cast({self.spec.partition_by.sql} as string)")
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, optionally of some partitions only. Later writes do not affect the result."""
@@ -219,15 +219,11 @@ class Table:
             return self._scan(paths)
         seed = self._scan([self._seed])
         if wanted is not None:
-            seed = seed.where(self._in_partitions(wanted))
+            seed = seed.where(self.spec.partition_by.condition(wanted))
         elif superseded:
-            seed = seed.where(~self._in_partitions(superseded))
+            seed = seed.where(f"not ({self.spec.partition_by.condition(superseded)})")
         return seed.unionByName(self._scan(paths)) if paths else seed
 
-    def _in_partitions(self, partitions: Collection[str]) -> Column:
-        quoted = ", ".join(f"'{partition}'" for partition in sorted(partitions))
-        return F.expr(f"({self.spec.partition_by}) in ({quoted})")
-
     def _scan(self, paths: Iterable[str]) -> DataFrame:
         if paths := list(paths):
             return self.spark.read.schema(self.spec.schema).parquet(*paths)

@@ -18,13 +18,18 @@ from pricelake.sources.files import Folder
 _scope: ContextVar[list["ScratchFolder"] | None] = ContextVar("scratch_scope", default=None)
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process, and so see its files and its memory."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_single_process(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="pricelake-"))
     return context.getCheckpointDir()

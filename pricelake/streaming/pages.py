@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.operators.merge import MergeRule
 from pricelake.operators.pages import GOOD_FETCH, classify_fetches
+from pricelake.partitioning import ByValue
 from pricelake.plans.cursors import STRICT, read_cursors, with_start
 from pricelake.plans.strict_ingest import StrictRun
 from pricelake.plans.writes import merge_into, stage_for
@@ -38,7 +39,7 @@ FETCH_HEALTH = TableSpec(
     "feed_name string not null, hour_start timestamp not null, "
     + ", ".join(f"{name} bigint not null" for name in _HEALTH_COUNTS),
     key=("feed_name", "hour_start"),
-    partition_by="unix_seconds(hour_start) div (30 * 86400)",
+    partition_by=ByValue("unix_seconds(hour_start) div (30 * 86400)"),
 )
 
 
