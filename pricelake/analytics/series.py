@@ -8,7 +8,7 @@ from pricelake.functions.dates import month_start
 from pricelake.functions.evaluation import computed_once
 from pricelake.functions.values import cents
 from pricelake.operators.medians import twice_median_sql
-from pricelake.schema import MARKET, PRICE_KEY, SERIES
+from pricelake.schema import MARKET, PRICE_KEY, PRICE_TYPE, SERIES
 
 
 def _days(first: int, last: int) -> WindowSpec:
@@ -145,3 +145,21 @@ def robust_outliers(bronze: DataFrame, reach_days: int = 15, min_neighbours: int
         "mad4 / 400 as local_mad",
         "if(2 * cents > median2, 'high', 'low') as direction",
     )
+
+
+def unit_slips(bronze: DataFrame, tolerance: float = 0.25) -> DataFrame:
+    """The outliers that come within `tolerance` of their local median once their decimal point is moved.
+
+    A price per kilogram among prices per quintal is the usual cause. `digits_off` is the power of ten by
+    which the price is too high.
+    """
+    # In hundredths the median is a whole or half number, which a double holds exactly.
+    median = F.round(F.col("local_median") * 200) / 2
+    outliers = robust_outliers(bronze).withColumns({"cents": cents("modal_price"), "median": median})
+    return (
+        outliers.withColumn("digits_off", F.expr("int(round(log10(cents / median)))"))
+        .withColumn("corrected", F.expr("cents / pow(10, digits_off)"))
+        .where(f"digits_off != 0 and abs(corrected - median) <= {tolerance} * median")
+        .withColumn("corrected_price", F.expr(f"try_cast(round(corrected) / 100 as {PRICE_TYPE})"))
+        .select(*PRICE_KEY, "modal_price", "local_median", "digits_off", "corrected_price")
+    )

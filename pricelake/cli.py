@@ -9,13 +9,16 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake import maintenance
 from pricelake.plans import cursors, record_load, silver
 from pricelake.plans.bootstrap import inventory
 from pricelake.plans.lenient_ingest import ingest_lenient
+from pricelake.plans.repair import recover_quarantined
 from pricelake.plans.strict_ingest import FEED_STATUS, ingest_strict
 from pricelake.quality.constraints import check_foreign_keys, check_unique_keys
 from pricelake.queries import all_queries
@@ -32,6 +35,9 @@ from pricelake.streaming.runner import StreamOptions, read_stream
 from pricelake.streaming.silver import refresh_star
 
 Arguments = argparse.Namespace
+Argument = tuple[str, dict[str, Any]]
+# A command returns True if something needs attention.
+Command = Callable[[Arguments], bool | None]
 
 STREAMS = {
     "ingest": (FEED_PAGES, pages.ingest_pages),
@@ -43,22 +49,35 @@ STREAMS = {
     "star": (BRONZE, refresh_star),
 }
 
+_COMMANDS: dict[Command, Sequence[Argument]] = {}
 
-def _lake(args: Arguments) -> Lakehouse:
-    return Lakehouse(build_session(args.master), args.lake, args.seed)
 
+def argument(name: str, **settings: Any) -> Argument:
+    """What `add_argument` takes."""
+    return name, settings
 
-def _fetches(args: Arguments, lake: Lakehouse) -> DataFrame:
-    return lake.spark.read.schema(FEED_PAGES.schema).parquet(args.pages) if args.pages else lake.read(LANDED_PAGES)
 
+def command(*arguments: Argument) -> Callable[[Command], Command]:
+    """Make a function a subcommand of its own name, with its docstring as the help text."""
 
-def _needs_attention(findings: DataFrame) -> bool:
-    if findings.isEmpty():
-        return False
-    findings.show(truncate=False)
-    return True
+    def register(run: Command) -> Command:
+        _COMMANDS[run] = arguments
+        return run
 
+    return register
 
+
+LAKE = (
+    argument("lake", help="the lakehouse's root folder"),
+    argument("--seed", help="a folder of <table>.parquet data that the tables start from"),
+)
+PAGES = argument("--pages", help="Parquet data of landed responses; by default the lakehouse's own")
+MODE = argument("--mode", choices=(cursors.STRICT, cursors.LENIENT), default=cursors.STRICT)
+FEED = argument("--feed", default=record_load.DEFAULT_FEED, help="the feed's name in the audit and the quarantine")
+OUTPUT = argument("--output", help="a new folder for the whole result, which is otherwise previewed")
+
+
+@command(*LAKE)
 def init(args: Arguments) -> None:
     """Create the missing tables and list all of them."""
     lake = _lake(args)
@@ -66,6 +85,15 @@ def init(args: Arguments) -> None:
     inventory(lake).show(truncate=False)
 
 
+@command(
+    *LAKE,
+    argument("url", help="the API's base address"),
+    argument("feeds", nargs="+", help="the resources under that address"),
+    MODE,
+    argument("--passes", type=int, default=1, help="how often to try feeds that end refused or unanswered"),
+    argument("--cool-off", type=float, default=60.0, help="seconds between passes"),
+    *(argument(f"--{one.name.replace('_', '-')}", type=one.type, default=one.default) for one in fields(FetchOptions)),
+)
 def download(args: Arguments) -> bool:
     """Land feeds from the API, each from its cursor."""
     lake = _lake(args)
@@ -77,6 +105,7 @@ def download(args: Arguments) -> bool:
     return _needs_attention(lake.read(DOWNLOAD_STATUS).where("not complete"))
 
 
+@command(*LAKE, PAGES, MODE)
 def ingest(args: Arguments) -> bool:
     """Merge landed pages into bronze."""
     lake = _lake(args)
@@ -86,22 +115,37 @@ def ingest(args: Arguments) -> bool:
     return _needs_attention(ingest_strict(_fetches(args, lake), lake).feeds.where("stop_reason = 'failing'"))
 
 
+@command(
+    *LAKE,
+    argument("folder", help="a folder of JSON files with one raw record per line"),
+    argument("--how", choices=("upsert", "lenient", "backfill"), default="upsert"),
+    FEED,
+)
 def load_records(args: Arguments) -> None:
     """Merge a folder of JSON record files into bronze."""
     lake = _lake(args)
     raw = read_record_files(lake.spark, args.folder)
     if args.how == "backfill":
-        record_load.backfill_bronze(record_load.StagedRecords.of(raw), lake, args.feed)
+        print("rows appended:", record_load.backfill_bronze(record_load.StagedRecords.of(raw), lake, args.feed).count())
     else:
         load = record_load.upsert_records if args.how == "upsert" else record_load.restamp_records
         print(load(raw, lake, args.feed))
 
 
+@command(*LAKE, FEED)
+def recover(args: Arguments) -> None:
+    """Repair quarantined records and add those that bronze lacks."""
+    print("rows recovered:", recover_quarantined(_lake(args), args.feed).count())
+
+
+@command(*LAKE, argument("--full", action="store_true", help="read all of bronze, not only the months that changed"))
 def star(args: Arguments) -> None:
     """Bring the star up to date from bronze."""
-    print(silver.build_star(_lake(args)))
+    load = silver.build_star if args.full else silver.catch_up_star
+    print(load(_lake(args)))
 
 
+@command(*LAKE, PAGES, OUTPUT)
 def refresh(args: Arguments) -> bool:
     """Ingest landed pages, load the star and show its monthly prices."""
     lake = _lake(args)
@@ -109,6 +153,7 @@ def refresh(args: Arguments) -> bool:
     return _needs_attention(lake.read(FEED_STATUS).where("stop_reason = 'failing'"))
 
 
+@command(*LAKE)
 def check(args: Arguments) -> bool:
     """Check the unique and foreign keys of the stored tables."""
     lake = _lake(args)
@@ -116,6 +161,12 @@ def check(args: Arguments) -> bool:
     return _needs_attention(check_foreign_keys(lake).where("orphan_rows > 0")) or repeated
 
 
+@command(
+    *LAKE,
+    argument("jdbc_url"),
+    argument("--table", default="prices"),
+    argument("--connections", type=int, default=Database.connections),
+)
 def publish(args: Arguments) -> None:
     """Upsert bronze into a table of a relational database."""
     lake = _lake(args)
@@ -124,12 +175,21 @@ def publish(args: Arguments) -> None:
     print("rows published:", PriceTable(lake.spark, database, args.table).upsert(lake.read(BRONZE)))
 
 
+@command(*LAKE)
 def train(args: Arguments) -> None:
     """Learn from bronze the models that the anomaly-scores stream uses."""
     lake = _lake(args)
     anomalies.train_models(lake.read(BRONZE), lake)
 
 
+@command(
+    *LAKE,
+    argument("job", choices=STREAMS),
+    argument("inbox", help="a folder or glob"),
+    argument("--checkpoint", help="by default a folder inside the lakehouse"),
+    argument("--interval", help="such as '1 minute'; without it the job stops when it has caught up"),
+    argument("--files-per-batch", type=int),
+)
 def stream(args: Arguments) -> None:
     """Run a streaming job on the Parquet files that appear in a folder."""
     lake = _lake(args)
@@ -138,17 +198,51 @@ def stream(args: Arguments) -> None:
     job(read_stream(lake.spark, args.inbox, spec, args.files_per_batch), options, lake).awaitTermination()
 
 
+@command(*LAKE, argument("--min-folders", type=int, default=maintenance.MIN_FOLDERS))
+def compact(args: Arguments) -> None:
+    """Merge the folders that appends have left, and list all folders that are no longer in use."""
+    lake = _lake(args)
+    maintenance.compact(lake, args.min_folders)
+    for folder in maintenance.unused_folders(lake):
+        print(folder)
+
+
+@command(*LAKE, argument("statement", help="Spark SQL over the tables by their names"), OUTPUT)
+def sql(args: Arguments) -> None:
+    """Run an ad-hoc query on the lakehouse."""
+    lake = _lake(args)
+    lake.register_views(*maintenance.ALL_TABLES)
+    _deliver(lake.spark.sql(args.statement), args)
+
+
+@command(argument("name", choices=all_queries(), metavar="name"), argument("folder"), OUTPUT)
 def query(args: Arguments) -> None:
     """Run a ready-made query on a folder of tables."""
     _deliver(all_queries()[args.name](build_session(args.master), args.folder), args)
 
 
+@command()
 def queries(args: Arguments) -> None:
     """List the ready-made queries."""
     for name, function in all_queries().items():
         print(f"{name:30}{function.__doc__.splitlines()[0]}")
 
 
+def _lake(args: Arguments) -> Lakehouse:
+    return Lakehouse(build_session(args.master), args.lake, args.seed)
+
+
+def _fetches(args: Arguments, lake: Lakehouse) -> DataFrame:
+    return lake.spark.read.schema(FEED_PAGES.schema).parquet(args.pages) if args.pages else lake.read(LANDED_PAGES)
+
+
+def _needs_attention(findings: DataFrame) -> bool:
+    if findings.isEmpty():
+        return False
+    findings.show(truncate=False)
+    return True
+
+
 def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -159,58 +253,17 @@ def _deliver(result: DataFrame, args: Arguments) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("pricelake", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(run: Callable[[Arguments], bool | None], on_lake: bool = True) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=run)
-        if on_lake:
-            sub.add_argument("lake", help="the lakehouse's root folder")
-            sub.add_argument("--seed", help="a folder of <table>.parquet data that the tables start from")
-        if run in (ingest, refresh):
-            sub.add_argument("--pages", help="Parquet data of landed responses; by default the lakehouse's own")
-        if run in (ingest, download):
-            sub.add_argument("--mode", choices=(cursors.STRICT, cursors.LENIENT), default=cursors.STRICT)
-        if run in (query, refresh):
-            sub.add_argument("--output", help="a new folder for the whole result, which is otherwise previewed")
-        return sub
-
-    for run in (init, ingest, star, refresh, check, train):
-        command(run)
-    command(queries, on_lake=False)
-
-    sub = command(download)
-    sub.add_argument("url", help="the API's base address")
-    sub.add_argument("feeds", nargs="+", help="the resources under that address")
-    sub.add_argument("--passes", type=int, default=1, help="how often to try feeds that end refused or unanswered")
-    sub.add_argument("--cool-off", type=float, default=60.0, help="seconds between passes")
-    for option in fields(FetchOptions):
-        sub.add_argument(f"--{option.name.replace('_', '-')}", type=option.type, default=option.default)
-
-    sub = command(load_records)
-    sub.add_argument("folder")
-    sub.add_argument("--how", choices=("upsert", "lenient", "backfill"), default="upsert")
-    sub.add_argument("--feed", default=record_load.DEFAULT_FEED, help="the feed's name in the audit")
-
-    sub = command(publish)
-    sub.add_argument("jdbc_url")
-    sub.add_argument("--table", default="prices")
-    sub.add_argument("--connections", type=int, default=Database.connections)
-
-    sub = command(stream)
-    sub.add_argument("job", choices=STREAMS)
-    sub.add_argument("inbox", help="a folder or glob")
-    sub.add_argument("--checkpoint", help="by default a folder inside the lakehouse")
-    sub.add_argument("--interval", help="such as '1 minute'; without it the job stops when it has caught up")
-    sub.add_argument("--files-per-batch", type=int)
-
-    sub = command(query, on_lake=False)
-    sub.add_argument("name", choices=all_queries(), metavar="name")
-    sub.add_argument("folder")
+    subcommands = parser.add_subparsers(required=True, metavar="command")
+    for run, arguments in _COMMANDS.items():
+        subcommand = subcommands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        subcommand.set_defaults(run=run)
+        for name, settings in arguments:
+            subcommand.add_argument(name, **settings)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("pricelake").setLevel(logging.INFO)
     args = _parser().parse_args(argv)

@@ -98,11 +98,15 @@ def classify_fetches(fetches: DataFrame) -> DataFrame:
     )
 
 
-def good_pages(fetches: DataFrame, record_type: str = KNOWN_FIELDS) -> DataFrame:
-    """One row per page with its `records`. An element that is no JSON object is null among them."""
+def good_fetches(fetches: DataFrame, record_type: str = KNOWN_FIELDS) -> DataFrame:
+    """The good fetches with their `records`. An element that is no JSON object is null among them."""
     good = _opened(spread(fetches), record_type).where(GOOD_FETCH)
-    pages = good.select(*PAGE, "fetch_id", "limit_used", "total", "record_count", "records")
-    return first_per_key(pages, PAGE, "fetch_id")
+    return good.select(*PAGE, "fetch_id", "limit_used", "total", "record_count", "records")
+
+
+def good_pages(fetches: DataFrame, record_type: str = KNOWN_FIELDS) -> DataFrame:
+    """The first of the good fetches at each feed and offset."""
+    return first_per_key(good_fetches(fetches, record_type), PAGE, "fetch_id")
 
 
 def page_elements(pages: DataFrame, keep_empty: bool = False) -> DataFrame:

@@ -1,19 +1,16 @@
 """Price corrections: what each page's price replaced.
 
-`survivors` hold a price key at most once per page, so `pages`, which is at least the number of their
-pages, bounds the history of any key. `stored` has the prices that held before them.
+`survivors` hold a price key at most once per page, so the number of their `pages` bounds the history of
+any key. `stored` has the prices that held before them.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.operators.key_filters import possible_matches
 from pricelake.operators.ordered import KeyOrder
 from pricelake.schema import PRICE_KEY, PRICES
-
-
-def page_count(records: DataFrame) -> int:
-    """The number of pages that a feed's records came on."""
-    return records.select("offset_start").distinct().count()
+from pricelake.sources.scratch import materialize
 
 
 def with_replaced_prices(survivors: DataFrame, stored: DataFrame, pages: int) -> DataFrame:
@@ -32,12 +29,15 @@ def with_replaced_prices(survivors: DataFrame, stored: DataFrame, pages: int) ->
     )
 
 
-def revision_history(survivors: DataFrame, stored: DataFrame, pages: int) -> DataFrame:
+def revision_history(survivors: DataFrame, stored: DataFrame) -> DataFrame:
     """The successive prices of every key whose prices changed, with the pages between which each held.
 
     A page that repeats the prices before it makes no version. The stored prices have no `from_offset`
     and the current ones no `to_offset`.
     """
+    survivors = materialize(survivors.select("offset_start", *PRICE_KEY, *PRICES))
+    stored = possible_matches(stored, survivors, PRICE_KEY)
+    pages = survivors.select("offset_start").distinct().count()
     # A key's first survivor also brings in the stored version, placed just before it.
     entries = """inline(array(
         struct(replaces_stored as counts, true as is_first, offset_start - 1 as place,

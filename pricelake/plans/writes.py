@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.operators import sizing
+from pricelake.operators.key_filters import split_by_keys
 from pricelake.operators.merge import MergeRule, absent_from
 from pricelake.sources.lakehouse import Table, Written
 from pricelake.sources.scratch import materialize_observing
@@ -25,16 +25,8 @@ class Batch:
     partitions: Collection[str]
 
     def split(self, stored: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-        """The stored rows that may share a key with the batch, and those that surely do not.
-
-        They are told apart by broadcast hashes of the batch's keys. If the batch is too large for that,
-        or the stored rows too few to bother, all of them count as the first kind.
-        """
-        if self.count > sizing.MAX_BROADCAST_KEYS or sizing.estimated_bytes(stored) < sizing.NEGLIGIBLE_BYTES:
-            return stored, None
-        hashes = F.broadcast(self.rows.select(F.xxhash64(*key).alias("batch_hash")))
-        same_hash = F.xxhash64(*key) == F.col("batch_hash")
-        return stored.join(hashes, same_hash, "left_semi"), stored.join(hashes, same_hash, "left_anti")
+        """The stored rows that may share a key with the batch, and those that surely do not."""
+        return split_by_keys(stored, self.rows, self.count, key)
 
     def candidates(self, table: Table) -> DataFrame:
         """The rows of a table that may share a key with the batch."""

@@ -68,25 +68,30 @@ def batch_lineage(audit: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
-def cursor_backlog(cursors: DataFrame, audit: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Per feed: its strict cursor against its latest audit row, the source's total and the landed pages."""
-    saved = cursors.groupBy("feed_name").agg(F.expr("max(if(ingest_mode = 'strict', last_offset, null)) as saved"))
-    audited = audit.groupBy("feed_name").agg(F.expr("max_by(offset_start + raw_records, batch_id) as audited_offset"))
-    offsets = classify_fetches(fetches).groupBy(*PAGE).agg(
+def landed_offsets(fetches: DataFrame) -> DataFrame:
+    """Per offset asked for: its page's `record_count`, and the last positive `total` with its `total_fetch` id."""
+    return classify_fetches(fetches).groupBy(*PAGE).agg(
         F.expr(f"min_by(record_count, if({GOOD_FETCH}, fetch_id, null)) as record_count"),
         F.expr("max_by(total, if(total > 0, fetch_id, null)) as total"),
         F.expr("max(if(total > 0, fetch_id, null)) as total_fetch"),
     )
-    feeds = (
-        offsets.join(saved, "feed_name", "full")
-        .groupBy("feed_name", F.expr("coalesce(saved, 0) as last_offset"))
+
+
+def cursor_backlog(cursors: DataFrame, audit: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Per feed: its strict cursor against its latest audit row, the source's total and the landed pages."""
+    strict_offset = F.expr("max(if(ingest_mode = 'strict', last_offset, null)) as last_offset")
+    saved = cursors.groupBy("feed_name").agg(strict_offset)
+    audited = audit.groupBy("feed_name").agg(F.expr("max_by(offset_start + raw_records, batch_id) as audited_offset"))
+    landed = (
+        join_summary(landed_offsets(fetches), saved, ["feed_name"], "left")
+        .groupBy("feed_name")
         .agg(
             F.expr("max_by(total, total_fetch) as source_total"),
-            F.expr("sum(if(offset_start >= coalesce(saved, 0), record_count, 0)) as landed_records"),
+            F.expr("sum(if(offset_start >= coalesce(last_offset, 0), record_count, 0)) as landed_records"),
         )
-        .join(audited, "feed_name", "full")
-        .fillna(0, ["last_offset", "audited_offset", "landed_records"])
     )
+    feeds = landed.join(saved, "feed_name", "full").join(audited, "feed_name", "full")
+    feeds = feeds.fillna(0, ["last_offset", "audited_offset", "landed_records"])
     return feeds.selectExpr(
         "feed_name",
         "last_offset",

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.operators.key_filters import possible_repeats
 from pricelake.operators.records import invalid_sql, typed, valid_records, without_copies
 from pricelake.schema import (
     AUDIT,
@@ -24,6 +25,7 @@ from pricelake.schema import (
     TableSpec,
 )
 from pricelake.sources.lakehouse import Lakehouse
+from pricelake.sources.scratch import materialize
 
 # The condition under which a typed record breaks each of bronze's rules, by column and rule.
 COLUMN_RULES = {
@@ -92,10 +94,10 @@ def check_columns(records: DataFrame, lake: Lakehouse) -> DataFrame:
 
 def repeated_price_keys(records: DataFrame) -> DataFrame:
     """The price keys that more than one valid raw row holds, redelivered copies included."""
-    once = records.groupBy("src_offset", "offset_start", *FIELDS).agg(F.count("*").alias("copies"))
-    keys = valid_records(once).groupBy(*PRICE_KEY).agg(
-        F.sum("copies").alias("row_count"),
-        F.count("*").alias("record_count"),
+    valid = materialize(valid_records(records).select(*PRICE_KEY, "src_offset", "offset_start", "grade"))
+    keys = possible_repeats(valid, PRICE_KEY).groupBy(*PRICE_KEY).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("src_offset").alias("record_count"),
         F.count_distinct("offset_start").alias("page_count"),
         F.count_distinct("grade").alias("grade_count"),
         F.min("src_offset").alias("first_offset"),

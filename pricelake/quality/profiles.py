@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from pricelake.functions.dates import month_start, utc_date
 from pricelake.functions.json_text import json_type, json_value
 from pricelake.functions.values import is_blank, prices_differ
+from pricelake.operators.key_filters import possible_matches, possible_repeats
 from pricelake.operators.medians import median_of_counts
 from pricelake.operators.pages import ALL_FIELDS, good_pages, page_elements
+from pricelake.operators.records import first_per_key
+from pricelake.operators.skew import join_summary
 from pricelake.schema import FIELDS, MARKET, PRICE_KEY, PRICES, WIRE_FIELDS
 from pricelake.sources.scratch import materialize
 
@@ -61,16 +64,15 @@ def column_profile(records: DataFrame) -> DataFrame:
 
 
 def dropped_duplicates(valid: DataFrame) -> DataFrame:
-    """The records that lose to an earlier one of their page and price key, and what is lost with them."""
+    """The records that lose to an earlier one of their page and price key, and what is lost with them.
+
+    Redelivered copies of a record are not its duplicates.
+    """
     in_page = ["offset_start", *PRICE_KEY]
-    kept = (
-        valid.groupBy(*in_page)
-        .agg(F.min(F.struct("src_offset", "grade", *PRICES)).alias("first"), F.count("*").alias("records"))
-        .where("records > 1")
-        .select(*in_page, "first.*")
-    )
-    # Few keys repeat. Once they are written out Spark can see that, and need not shuffle all records again.
-    pairs = valid.alias("lost").join(materialize(kept).alias("kept"), in_page)
+    records = materialize(valid.select(*in_page, "src_offset", "grade", *PRICES))
+    repeats = possible_repeats(records, in_page).distinct()
+    kept = first_per_key(repeats, in_page, "src_offset")
+    pairs = join_summary(repeats.alias("lost"), kept.alias("kept"), in_page)
     return pairs.where("lost.src_offset > kept.src_offset").select(
         "lost.src_offset",
         "offset_start",
@@ -83,11 +85,12 @@ def dropped_duplicates(valid: DataFrame) -> DataFrame:
 
 def late_arrivals(valid: DataFrame, bronze: DataFrame) -> DataFrame:
     """Per state and arrival month: how many days late records come, and how many concern a stored price."""
-    stored = bronze.selectExpr(*PRICE_KEY, "true as is_stored")
     delay = F.datediff(utc_date("received_at"), "arrival_date").alias("delay")
+    records = materialize(valid.select("src_offset", *PRICE_KEY, delay).distinct())
+    stored = possible_matches(bronze, records, PRICE_KEY).selectExpr(*PRICE_KEY, "true as is_stored")
     delays = (
-        valid.join(stored, list(PRICE_KEY), "left")
-        .groupBy("state", month_start(), delay)
+        records.join(stored, list(PRICE_KEY), "left")
+        .groupBy("state", month_start(), "delay")
         .agg(F.count("*").alias("occurrences"), F.count("is_stored").alias("stored"))
     )
     profile = median_of_counts(

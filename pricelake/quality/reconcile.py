@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.dates import month_start
 from pricelake.functions.values import prices_differ
+from pricelake.operators.key_filters import possible_matches
 from pricelake.schema import NAME_KEY, PRICE_KEY, PRICES
 
 
@@ -27,7 +28,8 @@ def bronze_against_facts(bronze: DataFrame, facts: DataFrame) -> DataFrame:
 
 def lenient_against_strict(lenient: DataFrame, strict: DataFrame) -> DataFrame:
     """The lenient rows that have no code, no strict row with their price key, or other prices than that row."""
-    matches = strict.selectExpr(*PRICE_KEY, *PRICES, "true as matched").alias("strict")
+    candidates = possible_matches(strict, lenient, PRICE_KEY)
+    matches = candidates.selectExpr(*PRICE_KEY, *PRICES, "true as matched").alias("strict")
     finding = (
         F.when(F.isnull("commodity_code"), "no_code")
         .when(F.isnull("matched"), "not_in_strict")

@@ -8,6 +8,7 @@ from pricelake.operators.sizing import spread
 from pricelake.plans import record_load
 from pricelake.plans.bootstrap import bootstrap, inventory
 from pricelake.plans.lenient_ingest import ingest_lenient
+from pricelake.plans.repair import recover_quarantined
 from pricelake.plans.strict_ingest import StrictRun, ingest_strict
 from pricelake.queries.views import bronze_with_pages, new_audit_rows
 from pricelake.schema import (
@@ -117,6 +118,13 @@ def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     return first.union(repeat).select(*RECORD, "src_offset")
 
 
+def quarantine_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that an upsert quarantines and that safe repairs then bring into bronze after all."""
+    lake = Lakehouse.temporary(spark, folder)
+    record_load.upsert_records(read_table(spark, folder, FEED_RECORDS), lake)
+    return recover_quarantined(lake).select(*RECORD, "src_offset", "repaired_fields")
+
+
 def table_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
     """Complete a lakehouse that has only its control tables, ask again, and take stock of every table."""
     lake = Lakehouse.temporary(spark)

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.operators.records import page_survivors, valid_records, without_copies
-from pricelake.operators.revisions import page_count, revision_history
-from pricelake.quality import audit_trail, constraints, names, profiles, reconcile
+from pricelake.operators.revisions import revision_history
+from pricelake.plans.cursors import STRICT
+from pricelake.quality import audit_trail, constraints, landing, names, profiles, reconcile
 from pricelake.queries.views import stored_facts
 from pricelake.schema import AUDIT, BRONZE, BRONZE_LENIENT, CURSOR, DIM_COMMODITY, FEED_PAGES, FEED_RECORDS
 from pricelake.sources.lakehouse import Lakehouse, read_table
 
 
 def _valid_records(spark: SparkSession, folder: str) -> DataFrame:
-    return valid_records(without_copies(read_table(spark, folder, FEED_RECORDS)))
+    return valid_records(read_table(spark, folder, FEED_RECORDS))
 
 
 def column_contract_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,6 +50,17 @@ def cursor_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return audit_trail.cursor_backlog(*(read_table(spark, folder, spec) for spec in (CURSOR, AUDIT, FEED_PAGES)))
 
 
+def download_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches beyond each feed's strict cursor that no landed page holds, and so are still to download."""
+    cursors = read_table(spark, folder, CURSOR).where(f"ingest_mode = '{STRICT}'")
+    return landing.missing_stretches(read_table(spark, folder, FEED_PAGES), cursors)
+
+
+def refetch_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a page that was fetched again still had the same records, as resuming by offset assumes."""
+    return landing.refetch_changes(read_table(spark, folder, FEED_PAGES))
+
+
 def bronze_fact_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Missing, stale, surplus and equal facts, month by month."""
     return reconcile.bronze_against_facts(read_table(spark, folder, BRONZE), stored_facts(spark, folder))
@@ -62,8 +74,7 @@ def strict_lenient_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_revision_history(spark: SparkSession, folder: str) -> DataFrame:
     """The versions of every price that the raw records correct."""
-    raw = read_table(spark, folder, FEED_RECORDS)
-    return revision_history(page_survivors(valid_records(raw)), read_table(spark, folder, BRONZE), page_count(raw))
+    return revision_history(page_survivors(_valid_records(spark, folder)), read_table(spark, folder, BRONZE))
 
 
 def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,6 +83,11 @@ def robust_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return series.robust_outliers(read_table(spark, folder, BRONZE))
 
 
+def unit_slip_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The outliers that a slipped decimal point explains, with the price that was probably meant."""
+    return series.unit_slips(read_table(spark, folder, BRONZE))
+
+
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated price bands per commodity, by month and overall."""
     return summaries.price_quantiles(read_table(spark, folder, BRONZE))

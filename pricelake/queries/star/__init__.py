@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricelake.operators import star
 from pricelake.plans import dimensions, silver
 from pricelake.plans.fact import load_fact, number_facts
+from pricelake.plans.record_load import upsert_records
 from pricelake.plans.run_log import logged_run
 from pricelake.queries.views import stored_dimensions
 from pricelake.schema import (
@@ -152,6 +153,15 @@ def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     return facts.select(*PRICE_KEY, "commodity_name", *PRICES, "source_batch_id", "action", "arrival_id")
 
 
+def star_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+    """The star after a full load, an upsert of the raw records, and a load of only the months that this changed."""
+    lake = Lakehouse.temporary(spark, folder)
+    silver.catch_up_star(lake)
+    upsert_records(read_table(spark, folder, FEED_RECORDS), lake)
+    silver.catch_up_star(lake)
+    return silver.read_star(lake).select(*PRICE_KEY, *PRICES, "source_batch_id")
+
+
 def silver_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: the log rows of a load that fails before the fact, its restart, and an idle rerun."""
     lake = Lakehouse.temporary(spark, folder)

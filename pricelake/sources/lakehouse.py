@@ -132,10 +132,10 @@ class Table:
         """The partitions of a partitioned table that were written under a tag."""
         return {partition for write in self._writes() if write.tag == tag for partition in write.paths}
 
-    def fragmented_partitions(self) -> set[str | None]:
-        """The partitions that are read from more than one folder. None stands for an unpartitioned table."""
+    def fragmented_partitions(self, min_folders: int) -> set[str | None]:
+        """The partitions that are read from at least so many folders. None stands for an unpartitioned table."""
         folders = Counter(partition for _, partition in self._current(None)[0])
-        return {partition for partition, count in folders.items() if count > 1}
+        return {partition for partition, count in folders.items() if count >= min_folders}
 
     def superseded_paths(self) -> list[str]:
         """Folders that neither new reads nor restarted jobs use, for the storage's retention policy to expire."""
