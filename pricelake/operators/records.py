@@ -37,15 +37,12 @@ def typed(records: DataFrame) -> DataFrame:
 
 
 def parse_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Type some fields of each distinct record, counting in `invalid_values` those that did not parse.
-
-    Copies are dropped after typing, when the rows to shuffle are a few numbers instead of text.
-    """
-    parsed = spread(records).select(
+    """Type some fields of each distinct record, counting in `invalid_values` those that did not parse."""
+    parsed = without_copies(records).select(
         "src_offset", F.struct(*fields).alias("raw"), *(PARSERS[name](F.col(name)).alias(name) for name in fields)
     )
     invalid = " + ".join(f"int({invalid_sql(name)})" for name in fields)
-    return parsed.selectExpr("src_offset", *fields, f"{invalid} as invalid_values").distinct()
+    return parsed.selectExpr("src_offset", *fields, f"{invalid} as invalid_values")
 
 
 def invalid_sql(field: str, lenient: bool = False) -> str:

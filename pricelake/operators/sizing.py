@@ -18,8 +18,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input that is too small to keep the cores busy parsing it; leave any larger one as it is."""
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal out an input that is too small to keep the cores busy parsing it; leave any larger one as it is.
+
+    With the key of the next grouping this costs no extra shuffle: it only moves that one ahead of the parsing.
+    """
     if rows.isStreaming or estimated_bytes(rows) >= _FEW_SPLITS_BYTES:
         return rows
-    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SPREAD))
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SPREAD), *key)

@@ -175,7 +175,8 @@ def _audit(draw: random.Random) -> list[dict]:
         raw = draw.choice([-1, 0, 3, 10, 10, 25])
         page_of = {"feed_name": draw.choice(["main", "b", "retired"]), "offset_start": 5 * draw.randrange(30)}
         counts = {"raw_records": raw, "duplicate_records": 0, "ingested_records": draw.choice([raw, raw, 0])}
-        rows.append({"batch_id": batch_id, "source_api": "api", "limit_used": 25, "ingested_at": NOON} | page_of | counts)
+        batch = {"batch_id": batch_id, "source_api": "api", "limit_used": 25, "ingested_at": NOON}
+        rows.append(batch | page_of | counts)
     return rows
 
 

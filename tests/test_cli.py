@@ -1,6 +1,7 @@
 from pricelake import cli
-from pricelake.schema import FACT
+from pricelake.schema import BRONZE, FACT
 from pricelake.sources.download import LANDED_PAGES
+from pricelake.sources.lakehouse import read_table
 from pricelake.sources.record_files import write_record_files
 from pricelake.streaming.pages import FETCH_HEALTH
 from tests.builders import fetches, page, raw_records, raw_row, record, rows_of
@@ -15,7 +16,10 @@ def test_from_pages_and_record_files_to_the_star_and_a_database(spark, lake, tmp
         ["init"],
         ["ingest", "--pages", pages],
         ["load-records", files],
+        ["recover"],
         ["star"],
+        ["star", "--full"],
+        ["compact", "--min-folders", "2"],
         ["check"],
         ["stream", "fetch-health", pages],
         ["publish", "jdbc:derby:memory:cli;create=true"],
@@ -37,3 +41,9 @@ def test_ingest_reads_what_was_downloaded_and_reports_a_failing_feed(lake, monke
 def test_a_query_writes_its_whole_result(spark, odd_tables, tmp_path):
     assert cli.main(["query", "date_spine", odd_tables, "--output", f"{tmp_path}/days"]) == 0
     assert spark.read.parquet(f"{tmp_path}/days").count() == 130
+
+
+def test_sql_finds_the_tables_by_name(spark, lake, odd_tables, tmp_path):
+    statement = "select count(*) from bronze_prices left anti join fact_rejects using (batch_id)"
+    assert cli.main(["sql", lake.root, statement, "--seed", odd_tables, "--output", f"{tmp_path}/count"]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/count")) == [(read_table(spark, odd_tables, BRONZE).count(),)]

@@ -43,7 +43,9 @@ def test_unrelated_walks_are_rejected_at_about_the_nominal_rate():
     assert 0.03 < np.mean([test[-1] < 0.05 for test in tests]) < 0.075
 
 
-@pytest.mark.parametrize("fit", [regressions.engle_granger, regressions.error_correction, regressions.augmented_engle_granger])
+@pytest.mark.parametrize(
+    "fit", [regressions.engle_granger, regressions.error_correction, regressions.augmented_engle_granger]
+)
 def test_constant_and_proportional_prices_are_not_tested(fit):
     walk, constant = random_walk(np.random.default_rng(0)), np.full(300, 0.1)
     assert [*fit(walk, constant), *fit(constant, walk), *fit(2 * walk + 1, walk)] == []
@@ -54,7 +56,8 @@ def test_q_values_match_the_textbook_procedure_across_blocks(spark):
     rank = np.array([(p <= value).sum() for value in p])
     expected = [min(p[p >= value] * len(p) / rank[p >= value]) for value in p]
     tests = table(spark, "id int, p_value double", enumerate(p))
-    assert [q for _, q in rows_of(cointegration.with_q_values(tests, block_size=7), "id", "q_value")] == pytest.approx(expected)
+    corrected = cointegration.with_q_values(tests, block_size=7)
+    assert [q for _, q in rows_of(corrected, "id", "q_value")] == pytest.approx(expected)
 
 
 def test_a_follower_is_found_to_be_tied_to_its_leader(spark):

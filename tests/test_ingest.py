@@ -120,7 +120,8 @@ def test_a_record_upsert_rewrites_only_the_months_it_touches(spark, lake):
 
     assert (written.inserted, written.updated) == (0, 1)
     assert lake.table(BRONZE).read(["202402"]).inputFiles() == february
-    assert rows_of(lake.read(record_load.RECORD_QUARANTINE), "commodity_code", "bad_fields") == [("x", "commodity_code")]
+    quarantined = lake.read(record_load.RECORD_QUARANTINE)
+    assert rows_of(quarantined, "commodity_code", "bad_fields") == [("x", "commodity_code")]
 
 
 def test_a_backfill_appends_one_audited_batch_and_changes_no_stored_row(spark, lake):

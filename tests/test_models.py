@@ -67,7 +67,8 @@ def test_the_forest_scores_every_price_and_finds_gross_errors(prices, sample_tab
     )
     assert 0.9 <= result.value(
         """select avg((place <= 0.1)::int) from (
-            select series_ratio not between 0.2 and 5 as gross, cume_dist() over (code order by anomaly_score desc) as place
+            select series_ratio not between 0.2 and 5 as gross,
+                cume_dist() over (code order by anomaly_score desc) as place
             from result window code as (partition by commodity_code)
             qualify gross and count(*) over code >= 256 and avg(gross::int) over code < 0.02)"""
     )
@@ -101,7 +102,8 @@ def test_the_stream_scores_each_valid_record_once(spark, sample_tables):
     result.assert_has(
         f"""select src_offset, {KEY}, modal_price, modal_price::double / usual as series_ratio
         from ({duckdb_sql(stamp_provenance)})
-        left join (select {SERIES_KEY}, median(modal_price::double) as usual from priced group by all) using ({SERIES_KEY})
+        left join (select {SERIES_KEY}, median(modal_price::double) as usual from priced group by all)
+            using ({SERIES_KEY})
         where modal_price > 0"""
     )
     assert result.value(
@@ -143,8 +145,10 @@ def test_coverage_estimates_are_close(spark, prices, sample_tables):
 def test_the_sample_is_exact_in_size_and_unbiased(prices, sample_tables):
     result = Result(summaries.stratified_sample(prices), sample_tables)
     assert result.value("select sum(weight) from result") == pytest.approx(prices.count())
-    assert result.value(f"select count(distinct ({KEY})) from result semi join bronze_prices using ({KEY})") == len(result.rows)
-    strata = "(select commodity_code, date_trunc('month', arrival_date) as month_start, count(*) as n, avg((day(arrival_date) <= 15)::int) as early from bronze_prices group by all)"
+    stored_keys = result.value(f"select count(distinct ({KEY})) from result semi join bronze_prices using ({KEY})")
+    assert stored_keys == len(result.rows)
+    strata = """(select commodity_code, date_trunc('month', arrival_date) as month_start, count(*) as n,
+        avg((day(arrival_date) <= 15)::int) as early from bronze_prices group by all)"""
     assert result.value(f"select sum(least(n, 20)) from {strata}") == len(result.rows)
     assert 2 > result.value(
         f"""select abs(avg((day(arrival_date) <= 15)::int - early)) * sqrt(count(*))
@@ -159,7 +163,8 @@ def test_segments_are_tight(spark, request, tables):
     result.assert_has(
         """select state, district, market, count(*) as price_rows, count(distinct commodity_code) as commodities,
             exp(avg(ln(modal_price) - usual)) as price_level
-        from (select *, avg(ln(modal_price)) over (partition by commodity_code, date_trunc('month', arrival_date)) as usual
+        from (select *,
+            avg(ln(modal_price)) over (partition by commodity_code, date_trunc('month', arrival_date)) as usual
             from priced)
         group by all"""
     )
@@ -180,7 +185,8 @@ def test_the_forecast_beats_the_last_price(spark, large_tables):
             lag(modal_price) over (partition by {SERIES_KEY} order by arrival_date) as last_price
         from priced qualify last_price is not null and arrival_date > (select max(arrival_date) from priced) - 28"""
     )
-    assert forecast.model_error == pytest.approx(result.value("select avg(abs(ln(predicted_price / actual_price))) from result"))
+    error = result.value("select avg(abs(ln(predicted_price / actual_price))) from result")
+    assert forecast.model_error == pytest.approx(error)
     assert forecast.model_error < 0.95 * forecast.baseline_error
 
 
@@ -200,7 +206,8 @@ def test_imputation_beats_the_midpoint(prices, sample_tables):
     result.assert_has(
         f"""select {KEY}, min_price, max_price, modal_price, if(modal_price > 0, 'holdout', 'missing') as row_kind
         from bronze_prices
-        where min_price > 0 and max_price >= min_price and (row_kind = 'missing' or day(arrival_date) in (10, 20, 30))"""
+        where min_price > 0 and max_price >= min_price
+            and (row_kind = 'missing' or day(arrival_date) in (10, 20, 30))"""
     )
     assert result.value("select bool_and((estimated_price between min_price and max_price) is true) from result")
     error = "select median(abs(estimated_price / modal_price - 1)) from result where row_kind = 'holdout'"

@@ -97,7 +97,8 @@ def test_components_match_flooding(spark, draw, max_links_per_task):
         for scope, a, b in links:
             label[scope, a] = label[scope, b] = min(label[scope, a], label[scope, b])
 
-    found = connected_components(table(spark, "scope string, node int, other int", links), ["scope"], max_links_per_task)
+    graph = table(spark, "scope string, node int, other int", links)
+    found = connected_components(graph, ["scope"], max_links_per_task)
     assert rows_of(found, "scope", "node", "component") == sorted((*node, low) for node, low in label.items())
 
 
@@ -119,4 +120,5 @@ def test_one_merge_equals_applying_versions_one_by_one(spark, draw):
 
     rule = MergeRule(("key",), update=("price",), keep=("label",))
     changes = rule.collapse(table(spark, f"{ddl}, turn int", versions).repartition(5), F.col("turn"))
-    assert rows_of(rule.upsert(table(spark, ddl, stored), changes)) == [(key, *expected[key]) for key in sorted(expected)]
+    merged = rule.upsert(table(spark, ddl, stored), changes)
+    assert rows_of(merged) == [(key, *expected[key]) for key in sorted(expected)]

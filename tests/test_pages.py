@@ -61,7 +61,8 @@ def test_the_first_good_fetch_is_the_page(spark):
 
 
 def test_values_keep_their_exact_text(spark):
-    sent = ["1.50", "12e2", "-0", "12345678901234567890.1", "true", '[1.0,"[x]"]', '{"a":-1}', '"[1]"', '"a\\"\\u00e9: 1,"']
+    sent = ["1.50", "12e2", "-0", "12345678901234567890.1", "true", '[1.0,"[x]"]', '{"a":-1}']
+    sent += ['"[1]"', '"a\\"\\u00e9: 1,"']
     elements = elements_of(spark, *(f'{{"Grade" : {value} }}' for value in sent), '{"Grade":"\\ufdd07"}')
     grades = [grade for _, grade in rows_of(pages.raw_fields(elements), "src_offset", "grade")]
     assert grades == [*sent[:7], "[1]", 'a"é: 1,', chr(0xFDD0) + "7"]

@@ -1,10 +1,16 @@
 """The physical plans keep the shapes that make them scale."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from pricelake.operators.skew import join_summary
 from pricelake.queries import feed, quality, reports, star
+from pricelake.schema import ARRIVAL_MONTH, BRONZE
+from pricelake.sources.lakehouse import Lakehouse
+from tests.builders import rows_of
 
 
 @pytest.fixture
@@ -22,7 +28,13 @@ def operators(plan: str) -> list[str]:
 
 @pytest.mark.parametrize(
     "query",
-    [feed.normalize_strict, feed.parse_record_values, reports.rolling_price_stats, reports.stale_price_runs, reports.robust_price_outliers],
+    [
+        feed.normalize_strict,
+        feed.parse_record_values,
+        reports.rolling_price_stats,
+        reports.stale_price_runs,
+        reports.robust_price_outliers,
+    ],
 )
 def test_one_shuffle_and_no_python(plan_of, query):
     steps = operators(plan_of(query))
@@ -46,10 +58,25 @@ def test_ordered_calculations_never_gather_rows_in_one_task(plan_of, query):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan_of(query))
 
 
-def test_dimensions_are_broadcast_only_while_they_are_small(spark, plan_of):
+def test_dimensions_are_broadcast_only_while_they_are_small(plan_of, setting):
     assert operators(plan_of(star.dimension_key_lookup)).count("BroadcastHashJoin") == 4
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
-    try:
-        assert "BroadcastHashJoin" not in operators(plan_of(star.dimension_key_lookup))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    setting("spark.sql.autoBroadcastJoinThreshold", 1)
+    assert "BroadcastHashJoin" not in operators(plan_of(star.dimension_key_lookup))
+
+
+def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_summary(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(90_000, numPartitions=16).selectExpr("if(id % 2 = 0, -1, id) as key", "md5(string(id)) as text")
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"]).withColumn("task", F.spark_partition_id())
+    rows_per_task = Counter(joined.toArrow()["task"].to_pylist())
+    assert rows_per_task.total() == 90_000 and max(rows_per_task.values()) < 45_000
+
+
+def test_months_of_a_seed_are_selected_by_ranges_that_reach_the_scan(spark, sample_tables, capsys, setting):
+    setting("spark.sql.maxMetadataStringLength", 1_000)
+    rows = Lakehouse.temporary(spark, sample_tables).table(BRONZE).read(["202312", "202401", "202403"])
+    rows.explain("formatted")
+    assert "GreaterThanOrEqual(arrival_date,2023-12-01),LessThan(arrival_date,2024-02-01)" in capsys.readouterr().out
+    assert rows_of(rows.selectExpr(ARRIVAL_MONTH.sql).distinct()) == [(202312,), (202401,), (202403,)]

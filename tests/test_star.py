@@ -1,9 +1,12 @@
+from pathlib import Path
+
 import pytest
 
 from pricelake.operators.star import with_commodity_sk
+from pricelake.plans.dimensions import load_markets
 from pricelake.plans.fact import FACT_REJECTS
 from pricelake.plans.run_log import MAX_ERROR_LENGTH, logged_run
-from pricelake.plans.silver import build_star, load_record_files, read_star
+from pricelake.plans.silver import build_star, catch_up_star, load_record_files, read_star
 from pricelake.quality.constraints import check_foreign_keys, check_unique_keys
 from pricelake.schema import (
     BRONZE,
@@ -28,7 +31,8 @@ def test_loads_insert_then_correct_then_idle(spark, lake):
     lake.table(BRONZE).replace(bronze(spark, [bronze_row(0, 1), bronze_row(1, 2, commodity="Allium"), unnamed]))
     build_star(lake)
     ids = rows_of(lake.read(FACT), "date_id", "arrival_id")
-    assert rows_of(lake.read(FACT_REJECTS), "commodity_code", "missing_dimensions") == [(99, "dim_commodity,dim_variety")]
+    rejects = rows_of(lake.read(FACT_REJECTS), "commodity_code", "missing_dimensions")
+    assert rejects == [(99, "dim_commodity,dim_variety")]
 
     newer, same_batch = bronze_row(0, None, batch_id=2, commodity="Allium"), bronze_row(1, 7)
     lake.table(BRONZE).replace(bronze(spark, [newer, same_batch, unnamed]))
@@ -48,7 +52,8 @@ def test_stored_ids_stay_and_new_ones_are_distinct_and_higher(spark, odd_tables)
     lake = Lakehouse.temporary(spark, odd_tables)
     build_star(lake)
     for spec, column in IDS.items():
-        before, after = (rows_of(rows, column, *spec.key) for rows in (read_table(spark, odd_tables, spec), lake.read(spec)))
+        before = rows_of(read_table(spark, odd_tables, spec), column, *spec.key)
+        after = rows_of(lake.read(spec), column, *spec.key)
         assert after[: len(before)] == before
         assert len({row[0] for row in after}) == len(after) > len(before)
 
@@ -79,3 +84,26 @@ def test_a_repeated_member_is_reported_and_multiplies_no_rows(spark, lake):
     lake.table(DIM_COMMODITY).append(table(spark, DIM_COMMODITY.ddl, [(8, "Onion", 23), (4, "Allium", 23)]))
     assert rows_of(with_commodity_sk(bronze(spark, [bronze_row()]), lake.read(DIM_COMMODITY)), "commodity_sk") == [(4,)]
     assert rows_of(check_unique_keys(lake).where("surplus_rows > 0")) == [("dim_commodity", "commodity_code", 2, 1)]
+
+
+def test_a_new_member_does_not_take_the_key_of_a_lost_one(spark, lake):
+    lake.table(BRONZE).replace(bronze(spark, [bronze_row()]))
+    build_star(lake)
+    lake.table(DIM_MARKET).replace(lake.read(DIM_MARKET).limit(0))
+    load_markets(bronze(spark, [bronze_row(market="East")]), lake)
+    assert rows_of(lake.read(DIM_MARKET), "market_sk") == [(2,)] and read_star(lake).isEmpty()
+
+
+def test_a_catch_up_reads_only_changed_months_and_retries_waiting_rows(spark, lake):
+    prices = lake.table(BRONZE)
+    prices.replace(bronze(spark, [bronze_row(0, 1), bronze_row(1, 2, commodity_code=99, commodity=None)]))
+    catch_up_star(lake)
+
+    # January's files are corrupted on purpose, so that reading them again would fail.
+    for file in prices.read().inputFiles():
+        Path(file.removeprefix("file://")).write_bytes(b"unreadable")
+    prices.replace(bronze(spark, [bronze_row(70, 3, commodity_code=99, commodity="Leek")]))
+    assert catch_up_star(lake).inserted == 2
+    assert catch_up_star(lake).version is None
+    assert rows_of(read_star(lake), "commodity_name", "modal_price") == [("Leek", 2), ("Leek", 3), ("Onion", 1)]
+    assert rows_of(lake.read(SILVER_RUNS), "run_id", "rows_dim_date") == [(1, 2), (2, 69), (3, 0)]

@@ -75,7 +75,8 @@ def test_a_correction_leaves_no_trace_in_the_daily_summary(lake):
 def test_each_alert_is_raised_once_even_if_its_batch_is_replayed(spark, lake):
     lake.table(BRONZE).append(bronze(spark, [bronze_row(0, 100)]))
     inbox = Inbox(lake, FEED_RECORDS, records.alert_on_revisions)
-    corrections = [raw_row(4 * n, Arrival_Date="1/1/2024", Modal_Price=price) for n, price in enumerate(["120", "300", None, "1"])]
+    prices = ["120", "300", None, "1"]
+    corrections = [raw_row(4 * n, Arrival_Date="1/1/2024", Modal_Price=price) for n, price in enumerate(prices)]
     deliver_with_crash(inbox, records, corrections[:3])
     inbox.deliver(corrections[3:])
     assert rows_of(lake.read(records.REVISION_ALERTS), "old_price", "new_price") == [(120, 300)]
