@@ -19,7 +19,7 @@ from pricelake.plans import cursors, record_load, silver
 from pricelake.plans.bootstrap import inventory
 from pricelake.plans.lenient_ingest import ingest_lenient
 from pricelake.plans.repair import recover_quarantined
-from pricelake.plans.strict_ingest import FEED_STATUS, ingest_strict
+from pricelake.plans.strict_ingest import ingest_strict, stopped_feeds
 from pricelake.quality.constraints import check_foreign_keys, check_unique_keys
 from pricelake.queries import all_queries
 from pricelake.schema import BRONZE, FEED_PAGES, FEED_RECORDS, STORED_TABLES
@@ -112,7 +112,8 @@ def ingest(args: Arguments) -> bool:
     if args.mode == cursors.LENIENT:
         print(ingest_lenient(_fetches(args, lake), lake))
         return False
-    return _needs_attention(ingest_strict(_fetches(args, lake), lake).feeds.where("stop_reason = 'failing'"))
+    ingest_strict(_fetches(args, lake), lake)
+    return _needs_attention(stopped_feeds(lake))
 
 
 @command(
@@ -150,7 +151,7 @@ def refresh(args: Arguments) -> bool:
     """Ingest landed pages, load the star and show its monthly prices."""
     lake = _lake(args)
     _deliver(silver.refresh_and_report(_fetches(args, lake), lake), args)
-    return _needs_attention(lake.read(FEED_STATUS).where("stop_reason = 'failing'"))
+    return _needs_attention(stopped_feeds(lake))
 
 
 @command(*LAKE)

@@ -12,7 +12,7 @@ from pricelake.plans.fact import FACT_REJECTS
 from pricelake.plans.lenient_ingest import ACCEPTED_RECORDS, PAGE_QUARANTINE
 from pricelake.plans.record_load import RECORD_QUARANTINE
 from pricelake.plans.silver import STAR_PROGRESS
-from pricelake.plans.strict_ingest import FEED_STATUS
+from pricelake.plans.strict_ingest import FAILED_PAGES
 from pricelake.quality.constraints import ORPHAN_ROWS, RULE_VIOLATIONS
 from pricelake.schema import BRONZE, STORED_TABLES
 from pricelake.sources.download import DOWNLOAD_STATUS, LANDED_PAGES
@@ -27,7 +27,7 @@ ALL_TABLES = (
     *STORED_TABLES,
     LANDED_PAGES,
     DOWNLOAD_STATUS,
-    FEED_STATUS,
+    FAILED_PAGES,
     PAGE_QUARANTINE,
     ACCEPTED_RECORDS,
     RECORD_QUARANTINE,

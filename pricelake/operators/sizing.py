@@ -8,8 +8,8 @@ MAX_BROADCAST_KEYS = 2_000_000
 # Below this size, shuffling a table costs less than any measure against it.
 NEGLIGIBLE_BYTES = 2**20
 
-# Spark splits files no finer than 4 MiB by default, so an input below this size gets very few tasks.
-_FEW_SPLITS_BYTES = 16 * 2**20
+# Spark splits files no finer than 4 MiB by default, so an input below this size gets one or two tasks.
+_FEW_SPLITS_BYTES = 8 * 2**20
 _MAX_SPREAD = 32
 
 

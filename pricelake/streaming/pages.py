@@ -57,10 +57,10 @@ def ingest_pages(fetches: DataFrame, options: StreamOptions, lake: Lakehouse) ->
     def apply(batch: DataFrame, tag: str) -> None:
         answers = materialize(batch.where("http_status < 400").select(*FEED_PAGES.columns))
         moving = placed(answers).where("offset_start = start_offset").select("feed_name").distinct()
-        run = StrictRun(answers.unionByName(waiting.read().join(moving, "feed_name", "left_semi")), lake)
-        run.write_audit()
-        run.write_bronze(RANKED_BRONZE)
-        run.save_cursors()
+        due = answers
+        if waiting.version():
+            due = due.unionByName(waiting.read().join(materialize(moving), "feed_name", "left_semi"))
+        StrictRun(due, lake).publish(RANKED_BRONZE)
         if waiting.read_tagged(tag) is None:
             waiting.append(placed(answers).where("offset_start >= start_offset"), tag)
 

@@ -5,7 +5,7 @@ import pytest
 
 from pricelake.plans import record_load
 from pricelake.plans.lenient_ingest import ACCEPTED_RECORDS, PAGE_QUARANTINE, ingest_lenient, triage_pages
-from pricelake.plans.strict_ingest import StrictRun, ingest_strict
+from pricelake.plans.strict_ingest import StrictRun, ingest_strict, stopped_feeds
 from pricelake.schema import AUDIT, BRONZE, BRONZE_LENIENT, CURSOR
 from pricelake.sources.lakehouse import Lakehouse
 from tests.builders import bronze, bronze_row, fetches, frame, page, raw_records, raw_row, record, rows_of
@@ -71,6 +71,9 @@ def test_a_failing_page_holds_back_only_its_own_feed(spark, lake):
         ("main", 1, "failing", 2),
         ("other", 1, "empty", None),
     ]
+    noted = rows_of(stopped_feeds(lake))
+    ingest_strict(landed, lake)
+    assert [row[:3] for row in noted] == [("main", 1, 2)] and rows_of(stopped_feeds(lake)) == noted
 
 
 @pytest.mark.parametrize("steps", [[StrictRun.write_audit], [StrictRun.write_audit, StrictRun.write_bronze]])
