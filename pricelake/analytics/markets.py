@@ -11,7 +11,7 @@ from pricelake.operators.skew import join_summary
 from pricelake.schema import MARKET
 from pricelake.sources.scratch import materialize, materialize_observing
 
-_MARKETS_PER_TASK = 1_000_000
+_MARKETS_PER_TASK = 50_000
 _CONSTANT_FEATURE = 1e-9
 
 

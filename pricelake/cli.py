@@ -49,6 +49,7 @@ STREAMS = {
     "star": (BRONZE, refresh_star),
 }
 
+_STOPPED = "feeds stopped by a failing page"
 _COMMANDS: dict[Command, Sequence[Argument]] = {}
 
 
@@ -102,7 +103,7 @@ def download(args: Arguments) -> bool:
     options = FetchOptions(**{option.name: getattr(args, option.name) for option in fields(FetchOptions)})
     transport = HttpTransport(args.url, os.environ.get("PRICELAKE_API_KEY", ""))
     download_feeds(starts, transport, lake, options, args.passes, args.cool_off)
-    return _needs_attention(lake.read(DOWNLOAD_STATUS).where("not complete"))
+    return _needs_attention("incomplete downloads", lake.read(DOWNLOAD_STATUS).where("not complete"))
 
 
 @command(*LAKE, PAGES, MODE)
@@ -113,7 +114,13 @@ def ingest(args: Arguments) -> bool:
         print(ingest_lenient(_fetches(args, lake), lake))
         return False
     ingest_strict(_fetches(args, lake), lake)
-    return _needs_attention(stopped_feeds(lake))
+    return _needs_attention(_STOPPED, stopped_feeds(lake))
+
+
+@command(*LAKE, argument("feed"), argument("offset", type=int, help="the next record to ingest"), MODE)
+def move_cursor(args: Arguments) -> None:
+    """Set where a feed resumes, such as past a page that keeps failing."""
+    cursors.move_cursor(_lake(args), args.feed, args.offset, args.mode)
 
 
 @command(
@@ -151,15 +158,15 @@ def refresh(args: Arguments) -> bool:
     """Ingest landed pages, load the star and show its monthly prices."""
     lake = _lake(args)
     _deliver(silver.refresh_and_report(_fetches(args, lake), lake), args)
-    return _needs_attention(stopped_feeds(lake))
+    return _needs_attention(_STOPPED, stopped_feeds(lake))
 
 
 @command(*LAKE)
 def check(args: Arguments) -> bool:
     """Check the unique and foreign keys of the stored tables."""
     lake = _lake(args)
-    repeated = _needs_attention(check_unique_keys(lake).where("surplus_rows > 0"))
-    return _needs_attention(check_foreign_keys(lake).where("orphan_rows > 0")) or repeated
+    repeated = _needs_attention("repeated keys", check_unique_keys(lake).where("surplus_rows > 0"))
+    return _needs_attention("rows without a parent", check_foreign_keys(lake).where("orphan_rows > 0")) or repeated
 
 
 @command(
@@ -167,13 +174,17 @@ def check(args: Arguments) -> bool:
     argument("jdbc_url"),
     argument("--table", default="prices"),
     argument("--connections", type=int, default=Database.connections),
+    argument("--after-batch", type=int, help="send only the rows that later batches wrote"),
 )
 def publish(args: Arguments) -> None:
     """Upsert bronze into a table of a relational database."""
     lake = _lake(args)
     secrets = {name: os.environ.get(f"PRICELAKE_DB_{name.upper()}") for name in ("user", "password")}
     database = Database(args.jdbc_url, {name: value for name, value in secrets.items() if value}, args.connections)
-    print("rows published:", PriceTable(lake.spark, database, args.table).upsert(lake.read(BRONZE)))
+    rows = lake.read(BRONZE)
+    if args.after_batch is not None:
+        rows = rows.where(F.col("batch_id") > args.after_batch)
+    print("rows published:", PriceTable(lake.spark, database, args.table).upsert(rows))
 
 
 @command(*LAKE)
@@ -237,9 +248,10 @@ def _fetches(args: Arguments, lake: Lakehouse) -> DataFrame:
     return lake.spark.read.schema(FEED_PAGES.schema).parquet(args.pages) if args.pages else lake.read(LANDED_PAGES)
 
 
-def _needs_attention(findings: DataFrame) -> bool:
+def _needs_attention(heading: str, findings: DataFrame) -> bool:
     if findings.isEmpty():
         return False
+    print(f"{heading}:")
     findings.show(truncate=False)
     return True
 

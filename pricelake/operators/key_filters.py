@@ -20,7 +20,8 @@ def split_by_keys(
     They are told apart by broadcasting one hash for each of the other rows. If `row_count` is too large
     for that, or the stored rows too few to bother, all of them count as the first kind.
     """
-    if row_count > sizing.MAX_BROADCAST_KEYS or sizing.estimated_bytes(stored) < sizing.NEGLIGIBLE_BYTES:
+    worthwhile = sizing.estimated_bytes(stored) >= sizing.NEGLIGIBLE_BYTES
+    if not (worthwhile and sizing.may_broadcast_keys(stored.sparkSession, row_count)):
         return stored, None
     hashes = F.broadcast(rows.select(F.xxhash64(*key).alias("key_hash")))
     same_hash = F.xxhash64(*key) == F.col("key_hash")

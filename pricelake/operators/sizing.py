@@ -1,9 +1,6 @@
 """Choices that depend on how large an input is."""
 
-from pyspark.sql import DataFrame
-
-# The most 64-bit ids or hashes that a job broadcasts, 16 MB of them. Beyond that it shuffles.
-MAX_BROADCAST_KEYS = 2_000_000
+from pyspark.sql import DataFrame, SparkSession
 
 # Below this size, shuffling a table costs less than any measure against it.
 NEGLIGIBLE_BYTES = 2**20
@@ -11,6 +8,7 @@ NEGLIGIBLE_BYTES = 2**20
 # Spark splits files no finer than 4 MiB by default, so an input below this size gets one or two tasks.
 _FEW_SPLITS_BYTES = 8 * 2**20
 _MAX_SPREAD = 32
+_KEY_BYTES = 8
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -18,6 +16,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def may_broadcast_keys(spark: SparkSession, count: int) -> bool:
+    """Whether so many 64-bit ids or hashes stay within `spark.sql.autoBroadcastJoinThreshold`.
+
+    Spark's own check goes by the size of the files that they come from, which says little about them.
+    """
+    return count * _KEY_BYTES <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal out an input that is too small to keep the cores busy parsing it; leave any larger one as it is.
 

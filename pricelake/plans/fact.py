@@ -76,7 +76,7 @@ def _write_changes(changes: DataFrame, fact: Table, months: Collection[str], upd
         return Written()
     stored = fact.read(months)
     updated_ids = changes.where("stored_id is not null").selectExpr("stored_id as arrival_id")
-    if updates <= sizing.MAX_BROADCAST_KEYS:
+    if sizing.may_broadcast_keys(fact.spark, updates):
         return fact.replace(changes, unchanged=stored.join(F.broadcast(updated_ids), "arrival_id", "left_anti"))
     kept = stored.join(updated_ids, "arrival_id", "left_anti").withColumn("action", F.lit("kept"))
     return fact.replace(kept.unionByName(changes.select(*kept.columns)))

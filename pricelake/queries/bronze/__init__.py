@@ -29,14 +29,20 @@ _LENIENT_RECORD = (*NAME_KEY, "commodity_code", "grade", *PRICES)
 
 
 def bronze_ingest_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze after strict ingest has applied every feed's unread pages."""
+    """Bronze after strict ingest has applied every feed's unread pages.
+
+    A page with a bad record is refused whole. Rows that the run wrote name their feed and page.
+    """
     lake = Lakehouse.temporary(spark, folder)
     ingest_strict(read_table(spark, folder, FEED_PAGES), lake)
     return bronze_with_pages(lake)
 
 
 def bronze_ingest_lenient(spark: SparkSession, folder: str) -> DataFrame:
-    """The lenient table after lenient ingest, telling which rows the run wrote."""
+    """The lenient table after lenient ingest, telling which rows the run wrote.
+
+    This mode keeps a dirty feed moving: a bad record is quarantined and the rest of its page loads.
+    """
     lake = Lakehouse.temporary(spark, folder)
     result = ingest_lenient(read_table(spark, folder, FEED_PAGES), lake)
     rows = lake.table(BRONZE_LENIENT).read_actions(result.bronze)
@@ -44,7 +50,10 @@ def bronze_ingest_lenient(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """A recovery drill: the audit rows left by a run that stops short of its cursors, and by its restart."""
+    """A recovery drill: the audit rows left by a run that stops short of its cursors, and by its restart.
+
+    There is one per page, which shows that a crash neither doubles nor loses a batch.
+    """
     fetches = read_table(spark, folder, FEED_PAGES)
     lake = Lakehouse.temporary(spark, folder)
     interrupted = StrictRun(fetches, lake)
@@ -59,7 +68,10 @@ def bronze_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def failed_page_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each feed stands, and why, after strict ingest and a retry from the saved cursors."""
+    """Where each feed stands, and why, after strict ingest and a retry from the saved cursors.
+
+    The retry applies nothing. `bad_offset` points an operator at the record that blocks a feed.
+    """
     fetches = read_table(spark, folder, FEED_PAGES)
     lake = Lakehouse.temporary(spark, folder)
     first = ingest_strict(fetches, lake).feeds.alias("first")
@@ -76,7 +88,10 @@ def failed_page_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The audit rows appended for the pages of the raw records."""
+    """The audit rows appended for the pages of the raw records.
+
+    Raw records equal rejected plus duplicate plus ingested ones, so none can vanish unnoticed.
+    """
     raw = read_table(spark, folder, FEED_RECORDS)
     lake = Lakehouse.temporary(spark, folder)
     batch_ids = record_load.page_batch_ids(raw, lake.read(AUDIT))
@@ -95,14 +110,20 @@ def batch_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze after the raw records' pages are merged in, with what happened to each row."""
+    """Bronze after the raw records' pages are merged in, with what happened to each row.
+
+    A later page corrects the prices of a key, but its commodity name and grade stay as first seen.
+    """
     lake = Lakehouse.temporary(spark, folder)
     written = record_load.upsert_records(read_table(spark, folder, FEED_RECORDS), lake)
     return lake.table(BRONZE).read_actions(written).select(*RECORD, "batch_id", "action")
 
 
 def restamp_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The lenient table after the raw records are merged in by name, with what happened to each row."""
+    """The lenient table after the raw records are merged in by name, with what happened to each row.
+
+    `ingested_at` follows the last record applied, so it tells how fresh a price is.
+    """
     lake = Lakehouse.temporary(spark, folder)
     written = record_load.restamp_records(read_table(spark, folder, FEED_RECORDS), lake)
     rows = lake.table(BRONZE_LENIENT).read_actions(written)
@@ -110,7 +131,10 @@ def restamp_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw records that a backfill of bronze appends. It is run twice; the repeat finds nothing to add."""
+    """The raw records that a backfill of bronze appends. It is run twice; the repeat finds nothing to add.
+
+    This is the way to load old dumps, which must not undo corrections that bronze already has.
+    """
     lake = Lakehouse.temporary(spark, folder)
     staged = record_load.StagedRecords.of(read_table(spark, folder, FEED_RECORDS))
     first = record_load.backfill_bronze(staged, lake)
@@ -126,7 +150,10 @@ def quarantine_recovery(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
-    """Complete a lakehouse that has only its control tables, ask again, and take stock of every table."""
+    """Complete a lakehouse that has only its control tables, ask again, and take stock of every table.
+
+    Set-up is safe to run at every deployment: the second request creates nothing and loses nothing.
+    """
     lake = Lakehouse.temporary(spark)
     bootstrap(lake, folder, [AUDIT, CURSOR])
     first = bootstrap(lake, folder)

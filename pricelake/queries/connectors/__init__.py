@@ -11,14 +11,17 @@ from pricelake.schema import BRONZE, FEED_PAGES, FEED_RECORDS, LABELS, PAGE, PRI
 from pricelake.sources.database import Database, PriceTable
 from pricelake.sources.download import DOWNLOAD_STATUS, download_feeds
 from pricelake.sources.lakehouse import Lakehouse, read_table
-from pricelake.sources.scratch import ScratchFolder, is_single_process
+from pricelake.sources.scratch import ScratchFolder
 from pricelake.sources.transports import RecordedTransport
 
 DATABASE_URL_SETTING = "spark.pricelake.database.url"
 
 
 def paged_feed_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The requests made by a scan of every recorded feed from its lowest offset, with their outcomes."""
+    """The requests made by a scan of every recorded feed from its lowest offset, with their outcomes.
+
+    Only unanswered requests are retried. Each response is landed once, so later jobs never ask the API again.
+    """
     recording = read_table(spark, folder, FEED_PAGES)
     starts = recording.groupBy("feed_name").agg(F.min("offset_start").alias("start_offset"))
     requests = download_feeds(starts, RecordedTransport(recording), Lakehouse.temporary(spark))
@@ -27,7 +30,10 @@ def paged_feed_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_feed_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """How far each feed gets when it is downloaded from its cursor, with a second pass after outages."""
+    """How far each feed gets when it is downloaded from its cursor, with a second pass after outages.
+
+    The landed responses stand in for the remote API; the `download` command runs the same job over HTTP.
+    """
     lake = Lakehouse.temporary(spark, folder)
     recording, cursors = lake.read(FEED_PAGES), read_cursors(lake, STRICT)
     feeds = cursors.select("feed_name").union(recording.select("feed_name")).distinct()
@@ -43,7 +49,7 @@ def database_upsert_sink(spark: SparkSession, folder: str) -> DataFrame:
     """
     url = spark.conf.get(DATABASE_URL_SETTING, None)
     if url is None:
-        if not is_single_process(spark):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"set {DATABASE_URL_SETTING} to a database that every executor can reach")
         url = f"jdbc:derby:{ScratchFolder(spark).path.removeprefix('file:')}/database;create=true"
     table = PriceTable(spark, Database(url))

@@ -20,37 +20,55 @@ def _distinct_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_validate(spark: SparkSession, folder: str) -> DataFrame:
-    """The outcome of every landed response, with its total and record count or its error message."""
+    """The outcome of every landed response, with its total and record count or its error message.
+
+    It tells outages, refusals and garbled bodies from real pages before any record is trusted.
+    """
     fetches = pages.classify_fetches(read_table(spark, folder, FEED_PAGES))
     return fetches.select("fetch_id", *PAGE, "outcome", "total", "record_count", "message")
 
 
 def page_explode(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of every page as untyped text, with its position in the feed."""
+    """Every record of every page as untyped text, with its position in the feed.
+
+    Nothing is typed, trimmed or dropped, so this shows exactly what the source sent.
+    """
     return pages.raw_fields(_page_elements(spark, folder)).select(*PAGE, "src_offset", "fetch_id", *FIELDS)
 
 
 def normalize_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of every page, typed, with its breaches of the strict rules."""
+    """Every record of every page, typed, with its breaches of the strict rules.
+
+    `problems` reads like `grade:absent,modal_price:invalid`, which is how a failing page is diagnosed.
+    """
     return pages.strict_records(_page_elements(spark, folder)).select(*PAGE, "src_offset", *RECORD, "problems")
 
 
 def normalize_lenient(spark: SparkSession, folder: str) -> DataFrame:
-    """The page records without an invalid field, typed tolerantly and stamped with source and time."""
+    """The page records without an invalid field, typed tolerantly and stamped with source and time.
+
+    Absent fields, empty prices and a bare zero price become null instead of counting as faults.
+    """
     rows = records.typed(pages.raw_fields(_page_elements(spark, folder), zero_is_missing=True))
     invalid = " or ".join(records.invalid_sql(field, lenient=True) for field in FIELDS)
     return records.with_provenance(rows.where(f"not ({invalid})").select(*PAGE, "src_offset", *RECORD), now())
 
 
 def malformed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """The page records that lenient ingest cannot load, with their bad fields and original JSON."""
+    """The page records that lenient ingest cannot load, with their bad fields and original JSON.
+
+    The others are written to `accepted_records`, so every record is accounted for.
+    """
     lake = Lakehouse.temporary(spark)
     triage_pages(read_table(spark, folder, FEED_PAGES), lake)
     return lake.read(PAGE_QUARANTINE)
 
 
 def parse_record_values(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed date, code and prices of every raw record, and how many of the five were invalid."""
+    """The typed date, code and prices of every raw record, and how many of the five were invalid.
+
+    Bad text gives null, so one stray value cannot fail a job.
+    """
     return records.parse_fields(read_table(spark, folder, FEED_RECORDS), ["arrival_date", "commodity_code", *PRICES])
 
 
@@ -83,7 +101,10 @@ def attach_batch_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """The first valid record per page and price key, with its page's batch id."""
+    """The first valid record per page and price key, with its page's batch id.
+
+    An upsert takes one row per key, and a page repeats a key whenever it lists two grades of a variety.
+    """
     raw = read_table(spark, folder, FEED_RECORDS)
     survivors = records.page_survivors(records.valid_records(raw))
     tagged = survivors.join(page_batch_ids(raw, read_table(spark, folder, AUDIT)), "offset_start")

@@ -12,69 +12,108 @@ log = logging.getLogger(__name__)
 
 
 def unit_root_screen(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each price series is stationary."""
+    """Whether each price series is stationary.
+
+    A cointegration test means something only for series that are not, so this Dickey-Fuller test comes first.
+    """
     return cointegration.unit_roots(read_table(spark, folder, BRONZE))
 
 
 def market_cointegration(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether two markets of a district share a long-run price for a variety."""
+    """Whether two markets of a district share a long-run price for a variety.
+
+    This is the Engle-Granger test on log prices, for pairs with at least 30 days in common.
+    """
     return cointegration.pair_tests(read_table(spark, folder, BRONZE))
 
 
 def cointegration_pvalues(spark: SparkSession, folder: str) -> DataFrame:
-    """The augmented test of each market pair in both directions, with p-values corrected for their number."""
+    """The augmented test of each market pair in both directions, with p-values corrected for their number.
+
+    Among thousands of pairs, one in twenty unrelated ones would pass an uncorrected test.
+    """
     return cointegration.augmented_pair_tests(read_table(spark, folder, BRONZE))
 
 
 def national_cointegration(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each series is tied in the long run to its commodity's price in all other markets."""
+    """Whether each series is tied in the long run to its commodity's price in all other markets.
+
+    It finds markets cut off from the wider trade, with one test per series instead of one per pair.
+    """
     return cointegration.national_tests(read_table(spark, folder, BRONZE))
 
 
 def price_error_correction(spark: SparkSession, folder: str) -> DataFrame:
-    """Which market of a pair adjusts when their prices drift apart, and how fast."""
+    """Which market of a pair adjusts when their prices drift apart, and how fast.
+
+    The side that hardly adjusts sets the price. `persistence` is the share of a gap left after one step.
+    """
     return cointegration.adjustment_speeds(read_table(spark, folder, BRONZE))
 
 
 def market_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """Which of two neighbouring markets moves first."""
+    """Which of two neighbouring markets moves first.
+
+    Day-to-day changes are correlated at lags of up to three days; at a positive lag `market_a` leads.
+    """
     return cointegration.lead_lag(read_table(spark, folder, BRONZE))
 
 
 def cointegrated_market_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The groups of a district's markets that share one long-run price."""
+    """The groups of a district's markets that share one long-run price.
+
+    A group of one is a market whose price goes its own way.
+    """
     return cointegration.market_groups(read_table(spark, folder, BRONZE))
 
 
 def price_anomaly_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The ratios by which a price can stand out."""
+    """The ratios by which a price can stand out.
+
+    They are free of units, so one rule or model can serve cheap and dear goods alike.
+    """
     return anomalies.price_features(read_table(spark, folder, BRONZE)).drop("modal_price")
 
 
 def isolation_forest_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """An anomaly score for every price, and a flag on each commodity's most unusual percent."""
+    """An anomaly score for every price, and a flag on each commodity's most unusual percent.
+
+    One isolation forest per commodity weighs a price against its own series and its peers of that day.
+    """
     return anomalies.flag_anomalies(read_table(spark, folder, BRONZE))
 
 
 def market_price_effects(spark: SparkSession, folder: str) -> DataFrame:
-    """How dear each market is, like for like."""
+    """How dear each market is, like for like.
+
+    A plain mean would call a market dear merely for trading dear goods, or in dear months.
+    """
     return markets.price_effects(read_table(spark, folder, BRONZE))
 
 
 def market_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Clusters of markets by size, breadth and price level."""
+    """Clusters of markets by size, breadth and price level.
+
+    They give each market a peer group to be compared with.
+    """
     return markets.segments(read_table(spark, folder, BRONZE))
 
 
 def next_price_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Forecasts of each price of the last four weeks from the prices before it."""
+    """Forecasts of each price of the last four weeks from the prices before it.
+
+    The error is logged beside that of repeating the last price, which is the forecast to beat.
+    """
     result = estimates.forecast_next_prices(read_table(spark, folder, BRONZE))
     log.info("forecast error %s, against %s for the last price", result.model_error, result.baseline_error)
     return result.rows
 
 
 def modal_price_imputation(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimates of the missing modal prices, and of held-out ones as a check."""
+    """Estimates of the missing modal prices, and of held-out ones as a check.
+
+    The held-out error is logged beside that of the midpoint of the quoted range.
+    """
     result = estimates.impute_modal_prices(read_table(spark, folder, BRONZE))
     log.info("holdout error %s, against %s for the midpoint", result.model_error, result.baseline_error)
     return result.rows

@@ -16,94 +16,148 @@ def _valid_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_contract_check(spark: SparkSession, folder: str) -> DataFrame:
-    """How many raw records break each of bronze's not-null, length and type rules."""
+    """How many raw records break each of bronze's not-null, length and type rules.
+
+    Parquet enforces none of these, so they are checked up front. Offenders go to `rule_violations`.
+    """
     return constraints.check_columns(read_table(spark, folder, FEED_RECORDS), Lakehouse.temporary(spark))
 
 
 def unique_key_check(spark: SparkSession, folder: str) -> DataFrame:
-    """The price keys that occur more than once in the raw records."""
+    """The price keys that occur more than once in the raw records.
+
+    The counts tell redelivered copies from second grades and from corrections on later pages.
+    """
     return constraints.repeated_price_keys(read_table(spark, folder, FEED_RECORDS))
 
 
 def stored_key_check(spark: SparkSession, folder: str) -> DataFrame:
-    """How many rows repeat a value, for each primary and unique key of the stored tables."""
+    """How many rows repeat a value, for each primary and unique key of the stored tables.
+
+    Anything above zero means that some writer bypassed the merge.
+    """
     return constraints.check_unique_keys(Lakehouse.temporary(spark, folder))
 
 
 def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
-    """How many rows lack their parent, for each foreign key of bronze and the star."""
+    """How many rows lack their parent, for each foreign key of bronze and the star.
+
+    Joins drop such rows without a word, so they are kept for inspection in `orphan_rows`.
+    """
     return constraints.check_foreign_keys(Lakehouse.temporary(spark, folder))
 
 
 def audit_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The stretches of each feed that ingest skipped or read more than once."""
+    """The stretches of each feed that ingest skipped or read more than once.
+
+    A skipped stretch is lost prices; a reread one points to a crash or a rewound cursor.
+    """
     return audit_trail.offset_gaps(read_table(spark, folder, AUDIT))
 
 
 def batch_lineage(spark: SparkSession, folder: str) -> DataFrame:
-    """Each batch against the bronze rows that it still owns."""
+    """Each batch against the bronze rows that it still owns.
+
+    The finding marks batches that were never audited, never closed, replayed or since overwritten.
+    """
     return audit_trail.batch_lineage(read_table(spark, folder, AUDIT), read_table(spark, folder, BRONZE))
 
 
 def cursor_backlog(spark: SparkSession, folder: str) -> DataFrame:
-    """How far each feed's strict cursor lags its source, and whether the audit agrees with it."""
+    """How far each feed's strict cursor lags its source, and whether the audit agrees with it.
+
+    Beside the backlog stands what is landed already, which tells a slow download from a stuck ingest.
+    """
     return audit_trail.cursor_backlog(*(read_table(spark, folder, spec) for spec in (CURSOR, AUDIT, FEED_PAGES)))
 
 
 def download_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The stretches beyond each feed's strict cursor that no landed page holds, and so are still to download."""
+    """The stretches beyond each feed's strict cursor that no landed page holds, and so are still to download.
+
+    Ingest stops at the first of them, however much is landed behind it.
+    """
     cursors = read_table(spark, folder, CURSOR).where(f"ingest_mode = '{STRICT}'")
     return landing.missing_stretches(read_table(spark, folder, FEED_PAGES), cursors)
 
 
 def refetch_consistency(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether a page that was fetched again still had the same records, as resuming by offset assumes."""
+    """Whether a page that was fetched again still had the same records, as resuming by offset assumes.
+
+    A `changed` or `shrunk` page means that the source rewrites history, and the feed should be read anew.
+    """
     return landing.refetch_changes(read_table(spark, folder, FEED_PAGES))
 
 
 def bronze_fact_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    """Missing, stale, surplus and equal facts, month by month."""
+    """Missing, stale, surplus and equal facts, month by month.
+
+    It shows how far the star has fallen behind bronze, and whether anyone has edited it.
+    """
     return reconcile.bronze_against_facts(read_table(spark, folder, BRONZE), stored_facts(spark, folder))
 
 
 def strict_lenient_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """The lenient rows that would be lost or changed if that table were retired in favour of strict bronze."""
+    """The lenient rows that would be lost or changed if that table were retired in favour of strict bronze.
+
+    Rows are matched by commodity code, since that is what strict bronze is keyed by.
+    """
     lenient = read_table(spark, folder, BRONZE_LENIENT)
     return reconcile.lenient_against_strict(lenient, read_table(spark, folder, BRONZE))
 
 
 def price_revision_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The versions of every price that the raw records correct."""
+    """The versions of every price that the raw records correct.
+
+    Bronze keeps only the last one; this tells what was believed between which pages.
+    """
     return revision_history(page_survivors(_valid_records(spark, folder)), read_table(spark, folder, BRONZE))
 
 
 def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The records that in-page de-duplication drops."""
+    """The records that in-page de-duplication drops.
+
+    Grade is not part of the price key, so a dropped record can carry real prices of another grade.
+    """
     return profiles.dropped_duplicates(_valid_records(spark, folder))
 
 
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """How late records arrive, and how many reopen a stored price, per state and month."""
+    """How late records arrive, and how many reopen a stored price, per state and month.
+
+    It tells how long a month's figures keep moving, and which partitions an upsert rewrites.
+    """
     return profiles.late_arrivals(_valid_records(spark, folder), read_table(spark, folder, BRONZE))
 
 
 def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The fields and JSON types that each feed really sends."""
+    """The fields and JSON types that each feed really sends.
+
+    Ingest ignores unknown fields, so a renamed or added one shows up only here.
+    """
     return profiles.schema_drift(read_table(spark, folder, FEED_PAGES))
 
 
 def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """A profile of each of the eleven raw fields."""
+    """A profile of each of the eleven raw fields.
+
+    Nulls, blanks, distinct values, length and the commonest value give a first look at a new feed.
+    """
     return profiles.column_profile(without_copies(read_table(spark, folder, FEED_RECORDS)))
 
 
 def price_sanity_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each market's count of implausible prices."""
+    """Each market's count of implausible prices.
+
+    Ingest loads null, non-positive and inverted prices as sent; this finds who sends them.
+    """
     return profiles.price_sanity(read_table(spark, folder, BRONZE))
 
 
 def commodity_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The commodity codes that shared names tangle together, across both bronze tables and the dimension."""
+    """The commodity codes that shared names tangle together, across both bronze tables and the dimension.
+
+    Within such a group, the table keyed by code and the table keyed by name count prices differently.
+    """
     strict, lenient, dimension = (read_table(spark, folder, spec) for spec in (BRONZE, BRONZE_LENIENT, DIM_COMMODITY))
     return names.commodity_aliases(
         dimension.selectExpr("commodity_code", "commodity_name as name")
@@ -113,5 +167,8 @@ def commodity_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def market_spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """A proposed single name for markets that differ only by case, spaces or a typo."""
+    """A proposed single name for markets that differ only by case, spaces or a typo.
+
+    Keys compare exactly, so each spelling splits a market's history. The busiest spelling is proposed.
+    """
     return names.market_spellings(read_table(spark, folder, BRONZE))

@@ -9,97 +9,154 @@ from pricelake.sources.lakehouse import Lakehouse, read_table
 
 
 def regional_price_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarterly prices per commodity at market, district, state and national level."""
+    """Quarterly prices per commodity at market, district, state and national level.
+
+    Every level is taken over the facts themselves, so a small market does not weigh as much as a large one.
+    """
     return star_reports.regional_rollup(stored_facts(spark, folder))
 
 
 def weekly_price_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly open, high, low and close prices per market and variety."""
+    """Weekly open, high, low and close prices per market and variety.
+
+    Weeks start on Monday and stay whole across New Year.
+    """
     return star_reports.weekly_bars(read_table(spark, folder, FACT), read_table(spark, folder, DIM_DATE))
 
 
 def variety_premium(spark: SparkSession, folder: str) -> DataFrame:
-    """How much dearer each variety is than the others sold beside it."""
+    """How much dearer each variety is than the others sold beside it.
+
+    Comparing within one market and day takes place and season out of the ratio.
+    """
     return star_reports.variety_premium(stored_facts(spark, folder))
 
 
 def cheapest_markets(spark: SparkSession, folder: str) -> DataFrame:
-    """The five cheapest markets per commodity and month."""
+    """The five cheapest markets per commodity and month.
+
+    Markets are ranked by median price, so one mistyped price cannot put a market on the list.
+    """
     return star_reports.cheapest_markets(stored_facts(spark, folder))
 
 
 def daily_market_spread(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's gap between a state's cheapest and dearest market for a variety."""
+    """Each day's gap between a state's cheapest and dearest market for a variety.
+
+    A gap that persists beyond the cost of transport points to poorly connected markets.
+    """
     return trends.daily_spread(read_table(spark, folder, BRONZE))
 
 
 def monthly_price_trends(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly mean prices per state and commodity, against a month and a year before."""
+    """Monthly mean prices per state and commodity, against a month and a year before.
+
+    A ratio is null if that very month has no prices; no older month stands in.
+    """
     return trends.monthly_trends(read_table(spark, folder, BRONZE))
 
 
 def chained_price_index(spark: SparkSession, folder: str) -> DataFrame:
-    """A monthly price index per commodity."""
+    """A monthly price index per commodity.
+
+    Each month is compared with the last on the series that both have, so changing coverage does not move it.
+    """
     return trends.chained_index(read_table(spark, folder, BRONZE))
 
 
 def seasonal_price_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """The months of the year in which each commodity is reported most and priced highest."""
+    """The months of the year in which each commodity is reported most and priced highest.
+
+    Prices count relative to their own series, so dear and cheap markets can be pooled.
+    """
     return trends.seasonal_profile(read_table(spark, folder, BRONZE))
 
 
 def latest_price_board(spark: SparkSession, folder: str) -> DataFrame:
-    """Each series' latest price, its age, and earlier prices to compare it with."""
+    """Each series' latest price, its age, and earlier prices to compare it with.
+
+    The age warns of a quote that only looks current because its market has gone quiet.
+    """
     return series.latest_prices(read_table(spark, folder, BRONZE))
 
 
 def daily_price_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """Gap-free daily series, with prices carried forward for at most a week."""
+    """Gap-free daily series, with prices carried forward for at most a week.
+
+    Most time-series methods need a regular grid. No value is ever taken from a later day.
+    """
     return series.daily_panel(read_table(spark, folder, BRONZE))
 
 
 def rolling_price_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Every price with its trailing averages and range."""
+    """Every price with its trailing averages and range.
+
+    The windows span 7 and 30 calendar days, however many reports fall in them.
+    """
     return series.rolling_stats(read_table(spark, folder, BRONZE))
 
 
 def price_volatility(spark: SparkSession, folder: str) -> DataFrame:
-    """How sharply prices move between reports, per state, commodity and month."""
+    """How sharply prices move between reports, per state, commodity and month.
+
+    Reports more than a week apart make no move, since a long silence would pass for a jump.
+    """
     return series.volatility(read_table(spark, folder, BRONZE))
 
 
 def market_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The silences of a week or more of each market."""
+    """The silences of a week or more of each market.
+
+    An ongoing one is a market that has dropped out of the feed.
+    """
     return series.reporting_gaps(read_table(spark, folder, BRONZE))
 
 
 def stale_price_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """The runs of ten or more reports with one and the same modal price."""
+    """The runs of ten or more reports with one and the same modal price.
+
+    Real prices rarely stand that still, so these are likely copied from day to day.
+    """
     return series.stale_runs(read_table(spark, folder, BRONZE))
 
 
 def robust_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """The prices that lie far from their neighbours in time."""
+    """The prices that lie far from their neighbours in time.
+
+    The yardstick is the median and the median deviation within 15 days, which outliers cannot drag along.
+    """
     return series.robust_outliers(read_table(spark, folder, BRONZE))
 
 
 def unit_slip_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """The outliers that a slipped decimal point explains, with the price that was probably meant."""
+    """The outliers that a slipped decimal point explains, with the price that was probably meant.
+
+    They are proposals for review; bronze is not changed.
+    """
     return series.unit_slips(read_table(spark, folder, BRONZE))
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated price bands per commodity, by month and overall."""
+    """Estimated price bands per commodity, by month and overall.
+
+    A sketch of bounded size replaces sorting a commodity, which may hold much of the table.
+    """
     return summaries.price_quantiles(read_table(spark, folder, BRONZE))
 
 
 def approx_market_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated numbers of reporting markets and series, merged from stored monthly sketches."""
+    """Estimated numbers of reporting markets and series, merged from stored monthly sketches.
+
+    Distinct counts of months cannot be added up, but their sketches can be merged without reading bronze.
+    """
     sketches = Lakehouse.temporary(spark).table(summaries.COVERAGE_SKETCHES)
     sketches.replace(summaries.coverage_sketches(read_table(spark, folder, BRONZE)))
     return summaries.market_coverage(sketches.read())
 
 
 def commodity_stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """A repeatable, weighted sample of twenty rows per commodity and month."""
+    """A repeatable, weighted sample of twenty rows per commodity and month.
+
+    A plain random sample would hardly show the rare commodities.
+    """
     return summaries.stratified_sample(read_table(spark, folder, BRONZE))

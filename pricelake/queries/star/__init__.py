@@ -91,7 +91,10 @@ def lookup_variety(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dimension_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every bronze price key with its four dimension keys, and whether all were found."""
+    """Every bronze price key with its four dimension keys, and whether all were found.
+
+    The unresolved rows are those that a fact load would reject until the dimensions are extended.
+    """
     rows = stored_dimensions(spark, folder).attach_keys(read_table(spark, folder, BRONZE))
     return rows.select(*PRICE_KEY, *GRAIN, "resolved")
 
@@ -101,20 +104,29 @@ def _members(lake: Lakehouse, spec: TableSpec, written: Written, *columns: str)
 
 
 def dim_commodity_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The commodity dimension after bronze's new codes are added."""
+    """The commodity dimension after bronze's new codes are added.
+
+    A new code takes its earliest name. Stored members never change, since facts refer to them.
+    """
     lake = Lakehouse.temporary(spark, folder)
     written = dimensions.load_commodities(lake.read(BRONZE), lake)
     return _members(lake, DIM_COMMODITY, written, "commodity_name", "commodity_sk")
 
 
 def dim_market_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The market dimension after bronze's new markets are added."""
+    """The market dimension after bronze's new markets are added.
+
+    One name in two districts is two markets. Stored members keep their keys.
+    """
     lake = Lakehouse.temporary(spark, folder)
     return _members(lake, DIM_MARKET, dimensions.load_markets(lake.read(BRONZE), lake), "market_sk")
 
 
 def dim_variety_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The variety dimension after bronze's new varieties of known commodities are added."""
+    """The variety dimension after bronze's new varieties of known commodities are added.
+
+    Varieties whose commodity is not in its dimension yet are listed in `unplaced_varieties`.
+    """
     lake = Lakehouse.temporary(spark, folder)
     bronze = lake.read(BRONZE)
     written, _ = concurrently(
@@ -126,27 +138,39 @@ def dim_variety_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_date_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The days appended to the calendar so that it covers bronze's date range."""
+    """The days appended to the calendar so that it covers bronze's date range.
+
+    Days without prices are added too, so reports can tell a quiet day from a missing one.
+    """
     lake = Lakehouse.temporary(spark, folder)
     written = dimensions.load_dates(lake.read(BRONZE), lake)
     return lake.table(DIM_DATE).read_actions(written).where("action = 'inserted'").drop("action")
 
 
 def fact_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact after bronze is merged in through the dimensions as stored, with what happened to each row."""
+    """The fact after bronze is merged in through the dimensions as stored, with what happened to each row.
+
+    A fact takes new prices only from a newer batch. Rows that miss a dimension go to `fact_rejects`.
+    """
     lake = Lakehouse.temporary(spark, folder)
     facts = lake.table(FACT).read_actions(load_fact(lake.read(BRONZE), lake))
     return facts.select(*GRAIN, *PRICES, "source_batch_id", "action", "arrival_id", "loaded_at")
 
 
 def fact_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Every bronze price key with its stored fact id, or else the next of a gap-free sequence."""
+    """Every bronze price key with its stored fact id, or else the next of a gap-free sequence.
+
+    New ids follow date and series, so they come out the same however the input is split.
+    """
     bronze, fact = read_table(spark, folder, BRONZE), read_table(spark, folder, FACT)
     return number_facts(bronze, fact, stored_dimensions(spark, folder))
 
 
 def silver_build(spark: SparkSession, folder: str) -> DataFrame:
-    """The star after a full load from bronze, with what happened to each fact."""
+    """The star after a full load from bronze, with what happened to each fact.
+
+    The dimensions are extended first, so only rows of codes that never got a name are rejected.
+    """
     lake = Lakehouse.temporary(spark, folder)
     written = silver.build_star(lake)
     facts = dimensions.read_dimensions(lake).describe(lake.table(FACT).read_actions(written))
@@ -154,7 +178,10 @@ def silver_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_catch_up(spark: SparkSession, folder: str) -> DataFrame:
-    """The star after a full load, an upsert of the raw records, and a load of only the months that this changed."""
+    """The star after a full load, an upsert of the raw records, and a load of only the months that this changed.
+
+    This is the routine load: its cost follows what changed, not the length of the history.
+    """
     lake = Lakehouse.temporary(spark, folder)
     silver.catch_up_star(lake)
     upsert_records(read_table(spark, folder, FEED_RECORDS), lake)
@@ -163,7 +190,10 @@ def star_catch_up(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_run_log(spark: SparkSession, folder: str) -> DataFrame:
-    """A recovery drill: the log rows of a load that fails before the fact, its restart, and an idle rerun."""
+    """A recovery drill: the log rows of a load that fails before the fact, its restart, and an idle rerun.
+
+    The counts show that the restart does only the work left over, and the rerun none.
+    """
     lake = Lakehouse.temporary(spark, folder)
     earlier = lake.read(SILVER_RUNS)
     with suppress(PlannedFailure), logged_run(lake) as counts:
@@ -179,12 +209,18 @@ def silver_run_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_to_star_report(spark: SparkSession, folder: str) -> DataFrame:
-    """From landed pages through bronze and the star to the average price per state, commodity and month."""
+    """From landed pages through bronze and the star to the average price per state, commodity and month.
+
+    This is the whole daily run in one call; the report is read back from the star that it wrote.
+    """
     return silver.refresh_and_report(read_table(spark, folder, FEED_PAGES), Lakehouse.temporary(spark, folder))
 
 
 def first_load_to_star(spark: SparkSession, folder: str) -> DataFrame:
-    """The star built from nothing out of the raw records as JSON files, with the page behind each price."""
+    """The star built from nothing out of the raw records as JSON files, with the page behind each price.
+
+    This is how a new lakehouse starts from an export, with every table created on the way.
+    """
     lake = Lakehouse.temporary(spark)
     landing = f"{lake.root}/record_files"
     write_record_files(read_table(spark, folder, FEED_RECORDS), landing)

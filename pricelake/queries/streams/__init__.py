@@ -13,21 +13,30 @@ _AS_RECEIVED = "unix_seconds(received_at)"
 
 
 def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze after the responses have been ingested in the order in which they landed."""
+    """Bronze after the responses have been ingested in the order in which they landed.
+
+    Pages that come early wait for their turn, so the prices end as after the batch job.
+    """
     lake = Lakehouse.temporary(spark, folder)
     replay(FEED_PAGES, "fetch_id", pages.ingest_pages, lake)
     return bronze_with_pages(lake)
 
 
 def stream_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
-    """Each feed's requests per hour, by what became of them."""
+    """Each feed's requests per hour, by what became of them.
+
+    Timeouts and throttling show here before they show as missing prices.
+    """
     lake = Lakehouse.temporary(spark, folder)
     replay(FEED_PAGES, "fetch_id", pages.watch_fetch_health, lake)
     return lake.read(pages.FETCH_HEALTH)
 
 
 def stream_record_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The current prices after the records have arrived, with the first and last page of each key."""
+    """The current prices after the records have arrived, with the first and last page of each key.
+
+    Position in the feed decides, not arrival, so a late page never undoes a newer one.
+    """
     lake = Lakehouse.temporary(spark, folder)
     replay(FEED_RECORDS, _AS_RECEIVED, records.keep_current_prices, lake)
     current = lake.read(records.CURRENT_PRICES)
@@ -35,28 +44,40 @@ def stream_record_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily price summaries per commodity, after all corrections."""
+    """Daily price summaries per commodity, after all corrections.
+
+    A corrected price leaves no trace, not even in the day's low or high.
+    """
     lake = Lakehouse.temporary(spark, folder)
     replay(FEED_RECORDS, _AS_RECEIVED, records.keep_daily_prices, lake)
     return lake.read(records.DAILY_PRICES)
 
 
 def stream_revision_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The alerts raised by pages that moved a known modal price by more than a fifth."""
+    """The alerts raised by pages that moved a known modal price by more than a fifth.
+
+    The upsert applies such a change silently, although it is often a mistake or the repair of one.
+    """
     lake = Lakehouse.temporary(spark, folder)
     replay(FEED_RECORDS, "offset_start", records.alert_on_revisions, lake)
     return lake.read(records.REVISION_ALERTS)
 
 
 def stream_silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The star after bronze's rows have arrived in date order."""
+    """The star after bronze's rows have arrived in date order.
+
+    Each micro-batch is loaded by itself, so the star stays current without a scan of all of bronze.
+    """
     lake = Lakehouse.temporary(spark, folder)
     replay(BRONZE, "unix_date(arrival_date)", silver.refresh_star, lake)
     return read_star(lake).select(*PRICE_KEY, *PRICES, "source_batch_id", "arrival_id")
 
 
 def stream_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The anomaly score that each incoming price got from forests learned on bronze."""
+    """The anomaly score that each incoming price got from forests learned on bronze.
+
+    The models are saved first and stay fixed, so a score does not depend on when its record arrives.
+    """
     lake = Lakehouse.temporary(spark, folder)
     anomalies.train_models(lake.read(BRONZE), lake)
     replay(FEED_RECORDS, _AS_RECEIVED, anomalies.score_records, lake)

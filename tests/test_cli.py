@@ -36,6 +36,7 @@ def test_ingest_reads_what_was_downloaded_and_reports_a_failing_feed(lake, monke
     assert rows_of(lake.read(LANDED_PAGES), "offset_start", "record_count") == [(0, 3), (3, 2)]
     assert cli.main(["ingest", lake.root]) == 1
     assert "failing" in capsys.readouterr().out
+    assert cli.main(["move-cursor", lake.root, "main", "5"]) == cli.main(["ingest", lake.root]) == 0
 
 
 def test_a_query_writes_its_whole_result(spark, odd_tables, tmp_path):

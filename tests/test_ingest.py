@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 
 from pricelake.plans import record_load
+from pricelake.plans.cursors import move_cursor
 from pricelake.plans.lenient_ingest import ACCEPTED_RECORDS, PAGE_QUARANTINE, ingest_lenient, triage_pages
 from pricelake.plans.strict_ingest import StrictRun, ingest_strict, stopped_feeds
 from pricelake.schema import AUDIT, BRONZE, BRONZE_LENIENT, CURSOR
@@ -75,6 +76,9 @@ def test_a_failing_page_holds_back_only_its_own_feed(spark, lake):
     ingest_strict(landed, lake)
     assert [row[:3] for row in noted] == [("main", 1, 2)] and rows_of(stopped_feeds(lake)) == noted
 
+    move_cursor(lake, "main", 3)
+    assert ingest_strict(landed, lake).pages_applied == 1 and stopped_feeds(lake).isEmpty()
+
 
 @pytest.mark.parametrize("steps", [[StrictRun.write_audit], [StrictRun.write_audit, StrictRun.write_bronze]])
 def test_a_restart_after_a_crash_ends_like_an_undisturbed_run(spark, lake, steps):
