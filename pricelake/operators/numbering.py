@@ -10,7 +10,7 @@ from pricelake.sources.scratch import materialize_observing
 
 
 def highest(rows: DataFrame, column: str) -> int:
-    """The largest id in use, or 0 if there is none."""
+    """The largest id or count in a column, or 0 if there is none."""
     return rows.agg(F.max(column)).first()[0] or 0
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricelake.operators.key_filters import possible_matches
 from pricelake.operators.ordered import KeyOrder
+from pricelake.operators.skew import join_summary
 from pricelake.schema import PRICE_KEY, PRICES
 from pricelake.sources.scratch import materialize
 
@@ -22,7 +23,7 @@ def with_replaced_prices(survivors: DataFrame, stored: DataFrame, pages: int) ->
     rows = survivors.withColumn("prices", F.struct(*PRICES))
     rows = KeyOrder(PRICE_KEY, "offset_start", longest=pages).with_previous(rows, "prices", "previous")
     return (
-        rows.join(stored.select(*PRICE_KEY, F.struct(*PRICES).alias("stored")), list(PRICE_KEY), "left")
+        join_summary(rows, stored.select(*PRICE_KEY, F.struct(*PRICES).alias("stored")), PRICE_KEY, "left")
         .withColumn("replaced", F.coalesce("previous", "stored"))
         .withColumn("replaces_stored", F.expr("previous is null and stored is not null"))
         .drop("previous", "stored")

@@ -1,5 +1,6 @@
 """The guarantees a database would enforce, checked as jobs: column rules, unique keys and foreign keys."""
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
@@ -122,33 +123,50 @@ def check_unique_keys(lake: Lakehouse) -> DataFrame:
 
 
 def check_foreign_keys(lake: Lakehouse) -> DataFrame:
-    """Write the rows without a parent to `orphan_rows`, and count them for every foreign key."""
+    """Write the rows without a parent to `orphan_rows`, and count them for every foreign key.
+
+    Only the distinct values of each key are compared with the parents. The few without one are then
+    looked up in a second scan, so the child rows are not shuffled however large a parent is.
+    """
     children = {child: list(keys) for child, keys in groupby(FOREIGN_KEYS, lambda key: key.child)}
-    orphans = (_orphans(lake, child, keys) for child, keys in children.items())
-    lake.table(ORPHAN_ROWS).replace(reduce(DataFrame.unionByName, orphans))
 
-    found = lake.read(ORPHAN_ROWS).groupBy("child_table", "child_column").agg(
-        F.count("*").alias("orphan_rows"),
-        F.count_distinct("orphan_key").alias("orphan_keys"),
+    def of_all_children(rows_of: Callable[..., DataFrame], *more: DataFrame) -> DataFrame:
+        return reduce(DataFrame.union, (rows_of(lake, child, keys, *more) for child, keys in children.items()))
+
+    lost = materialize(of_all_children(_lost_values))
+    lake.table(ORPHAN_ROWS).replace(of_all_children(_orphans, lost))
+    found = lost.groupBy("child_table", "child_column").agg(
+        F.sum("count").alias("orphan_rows"),
+        F.count("*").alias("orphan_keys"),
         F.min("orphan_key").alias("smallest_orphan"),
     )
-    sizes = reduce(DataFrame.union, (_key_sizes(lake, child, keys) for child, keys in children.items()))
-    return sizes.join(found, ["child_table", "child_column"], "left").fillna(0, ["orphan_rows", "orphan_keys"])
+    report = of_all_children(_key_sizes).join(found, ["child_table", "child_column"], "left")
+    return report.fillna(0, ["orphan_rows", "orphan_keys"])
+
+
+def _lost_values(lake: Lakehouse, child: TableSpec, keys: list[ForeignKey]) -> DataFrame:
+    """The values of a table's foreign keys that no parent has, with the `count` of rows holding each."""
+    value = ["child_column", "orphan_key"]
+    held = lake.read(child).unpivot([], [key.column for key in keys], *value).groupBy(*value).count()
+    parents = (lake.read(key.parent).select(F.lit(key.column), key.parent_column).toDF(*value) for key in keys)
+    lost = held.join(reduce(DataFrame.union, parents), value, "left_anti")
+    return lost.withColumn("child_table", F.lit(child.name))
 
 
-def _orphans(lake: Lakehouse, child: TableSpec, keys: list[ForeignKey]) -> DataFrame:
-    """Check all of a table's foreign keys in one scan of it."""
+def _orphans(lake: Lakehouse, child: TableSpec, keys: list[ForeignKey], lost: DataFrame) -> DataFrame:
+    """A table's rows that hold a lost value, as JSON and once for each key that they break."""
     rows = lake.read(child)
     for key in keys:
-        parents = lake.read(key.parent).selectExpr(f"{key.parent_column} as {key.column}", f"true as has_{key.column}")
-        rows = rows.join(parents, key.column, "left")
-    lost = ", ".join(f"'{key.column}', if(has_{key.column}, null, {key.column})" for key in keys)
-    return (
-        rows.where(" or ".join(f"has_{key.column} is null" for key in keys))
-        .select(F.lit(child.name).alias("child_table"), F.to_json(F.struct(*child.columns)).alias("child_row"), "*")
-        .selectExpr("child_table", "child_row", f"stack({len(keys)}, {lost}) as (child_column, orphan_key)")
-        .where("orphan_key is not null")
+        values = lost.where(f"child_table = '{child.name}' and child_column = '{key.column}'")
+        is_lost = F.expr(f"{key.column} = lost_{key.column}")
+        rows = rows.join(values.selectExpr(f"orphan_key as lost_{key.column}"), is_lost, "left")
+    broken = ", ".join(f"'{key.column}', lost_{key.column}" for key in keys)
+    orphans = rows.where(" or ".join(f"lost_{key.column} is not null" for key in keys)).select(
+        F.lit(child.name).alias("child_table"),
+        F.to_json(F.struct(*child.columns)).alias("child_row"),
+        F.expr(f"stack({len(keys)}, {broken}) as (child_column, orphan_key)"),
     )
+    return orphans.where("orphan_key is not null")
 
 
 def _key_sizes(lake: Lakehouse, child: TableSpec, keys: list[ForeignKey]) -> DataFrame:

@@ -1,7 +1,8 @@
 """Starting streams, and replaying a stored table through one.
 
 No stream here has a watermark. A correction can concern a price of any age, so nothing may be dropped
-for lateness, and the state that must be remembered forever is kept in tables rather than in memory.
+for lateness. What must be remembered per price is therefore kept in tables; Spark's state store holds
+only the fetch counts, one row per feed and hour.
 """
 
 from collections.abc import Callable
