@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators import sizing
-from pricelake.sources.scratch import materialize
+from pricelake.sources.scratch import materialize, materialize_observing
 
 
 def split_by_keys(
@@ -17,14 +17,20 @@ def split_by_keys(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The stored rows that may share a key with some other rows, and those that surely do not.
 
-    They are told apart by broadcasting one hash for each of the other rows. If `row_count` is too large
-    for that, or the stored rows too few to bother, all of them count as the first kind.
+    They are told apart by broadcasting the hashes of the other rows' keys. If `row_count` is too large for
+    that, hashes alone are shuffled to find those that both sides have, which are few where most keys are
+    new. If these are too many as well, or the stored rows too few to bother, all count as the first kind.
     """
-    worthwhile = sizing.estimated_bytes(stored) >= sizing.NEGLIGIBLE_BYTES
-    if not (worthwhile and sizing.may_broadcast_keys(stored.sparkSession, row_count)):
+    spark, key_hash = stored.sparkSession, F.xxhash64(*key)
+    if sizing.estimated_bytes(stored) < sizing.NEGLIGIBLE_BYTES or not sizing.may_broadcast_keys(spark, 1):
         return stored, None
-    hashes = F.broadcast(rows.select(F.xxhash64(*key).alias("key_hash")))
-    same_hash = F.xxhash64(*key) == F.col("key_hash")
+    hashes = rows.select(key_hash.alias("key_hash"))
+    if not sizing.may_broadcast_keys(spark, row_count):
+        shared = hashes.distinct().join(stored.select(key_hash.alias("key_hash")).distinct(), "key_hash")
+        hashes, seen = materialize_observing(shared, count=F.count("*"))
+        if not sizing.may_broadcast_keys(spark, seen["count"]):
+            return stored, None
+    hashes, same_hash = F.broadcast(hashes), key_hash == F.col("key_hash")
     return stored.join(hashes, same_hash, "left_semi"), stored.join(hashes, same_hash, "left_anti")
 
 

@@ -69,10 +69,15 @@ def accepted(checked_records: DataFrame) -> DataFrame:
 
 
 def valid_records(records: DataFrame) -> DataFrame:
-    """The raw records that meet the strict rules, typed."""
+    """The raw records that meet the strict rules, typed. Redelivered copies stay."""
     return accepted(checked(spread(records)))
 
 
+def distinct_valid_records(records: DataFrame) -> DataFrame:
+    """The same without copies, for uses that do not group the records anyway."""
+    return accepted(checked(without_copies(records)))
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
     """The first row of each key. Each task keeps only its own first, so a hot key shuffles little."""
     position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))

@@ -1,4 +1,8 @@
-"""The load of the price fact from bronze."""
+"""The load of the price fact from bronze.
+
+A new grain is inserted. A stored one takes a row's prices if the row's batch is newer, and keeps its id.
+Rows that miss a dimension replace the contents of `fact_rejects`.
+"""
 
 from collections.abc import Collection
 
@@ -11,10 +15,10 @@ from pricelake.operators.numbering import highest, materialize_numbered, number_
 from pricelake.operators.records import first_per_key
 from pricelake.operators.star import Dimensions
 from pricelake.plans.dimensions import read_dimensions
-from pricelake.schema import BRONZE, FACT, GRAIN, LABELS, PRICE_KEY, PRICES, SERIES, TableSpec
+from pricelake.schema import BRONZE, FACT, GRAIN, PRICE_KEY, PRICES, SERIES, TableSpec
 from pricelake.session import concurrently
 from pricelake.sources.lakehouse import Lakehouse, Table, Written
-from pricelake.sources.scratch import scratch_scope
+from pricelake.sources.scratch import materialize, scratch_scope
 
 FACT_REJECTS = TableSpec("fact_rejects", f"{BRONZE.ddl}, missing_dimensions string not null", key=PRICE_KEY)
 
@@ -23,63 +27,73 @@ _MISSING_DIMENSIONS = """concat_ws(',', if(date_id is null, 'dim_date', null),
     if(variety_sk is null, 'dim_variety', null))"""
 
 
+def load_fact(bronze: DataFrame, lake: Lakehouse) -> Written:
+    """Merge all of bronze into the fact through the stored dimensions."""
+    keyed, fact = read_dimensions(lake).attach_keys(bronze), lake.table(FACT)
+    written, _ = concurrently(
+        lake.spark,
+        lambda: _apply(_changes(keyed, fact.read()), fact),
+        lambda: lake.table(FACT_REJECTS).replace(_rejects(keyed)),
+    )
+    return written
+
+
 @scratch_scope()
-def load_fact(
-    bronze: DataFrame, lake: Lakehouse, months: Collection[str] | None = None, keys_repeat: bool = False
-) -> Written:
-    """Merge bronze rows into the fact through the stored dimensions.
-
-    A new grain is inserted. A stored one takes the row's prices if the row's batch is newer, and keeps
-    its id. `fact_rejects` is replaced by the rows that miss a dimension. A caller whose rows all fall
-    in a few `months` can name them, so that only those are compared. If `keys_repeat`, as they can in
-    a stream, the newest batch of each counts.
+def load_fact_increment(rows: DataFrame, months: Collection[str], lake: Lakehouse) -> Written:
+    """Merge bronze rows that all fall in the given months. Of a price key that repeats, the newest batch counts.
+
+    The rejects are written last, because a row that was waiting among them must reach the fact first.
     """
-    fact = lake.table(FACT)
-    pending = _pending(read_dimensions(lake).attach_keys(bronze), fact.read(months))
-    if keys_repeat:
-        pending = first_per_key(pending, [*GRAIN, *PRICE_KEY], F.desc("batch_id"))
-    # Staging tells which months really change, so that no others are rewritten.
-    changed_months = F.collect_set(F.when(F.col("resolved"), fact.partition))
-    (pending, seen), last_id = concurrently(
+    keyed, fact = read_dimensions(lake).attach_keys(rows), lake.table(FACT)
+    changes = first_per_key(_changes(keyed, fact.read(months)), GRAIN, F.desc("source_batch_id"))
+    written, rejects = concurrently(
         lake.spark,
-        lambda: materialize_numbered(pending, "number", months=changed_months, updates=F.count("stored_id")),
-        lambda: highest(fact.read(), "arrival_id"),
-    )
-    rejects = pending.where("not resolved").withColumn("missing_dimensions", F.expr(_MISSING_DIMENSIONS))
-    changes = pending.where("resolved").withColumns(
-        {
-            "arrival_id": F.coalesce("stored_id", F.col("number") + last_id),
-            "source_batch_id": F.col("batch_id"),
-            "loaded_at": F.lit(now()),
-            "action": F.expr("if(stored_id is null, 'inserted', 'updated')"),
-        }
+        lambda: _apply(changes, fact),
+        lambda: materialize(first_per_key(_rejects(keyed), PRICE_KEY, F.desc("batch_id"))),
     )
-    # The rejects go last: a waiting row must not leave that table before it has reached the fact.
-    written = _write_changes(changes, fact, **seen)
     lake.table(FACT_REJECTS).replace(rejects)
     return written
 
 
-def _pending(keyed: DataFrame, facts: DataFrame) -> DataFrame:
-    """The rows that update the fact with their `stored_id`, insert one, or are not `resolved`.
+def _rejects(keyed: DataFrame) -> DataFrame:
+    return keyed.where("not resolved").withColumn("missing_dimensions", F.expr(_MISSING_DIMENSIONS))
 
-    Only the last kind keeps its names, so the others go through the join as a few numbers.
-    """
-    names = (f"if(resolved, null, {name}) as {name}" for name in (*PRICE_KEY, *LABELS))
-    rows = keyed.selectExpr(*GRAIN, *PRICES, "batch_id", "resolved", *names)
+
+def _changes(keyed: DataFrame, facts: DataFrame) -> DataFrame:
+    """The rows that update the fact with their `stored_id`, or that have none and insert one."""
     known = facts.selectExpr(*GRAIN, "arrival_id as stored_id", "source_batch_id as stored_batch_id")
-    return rows.join(known, list(GRAIN), "left").where("stored_id is null or batch_id > stored_batch_id")
+    return (
+        keyed.where("resolved")
+        .join(known, list(GRAIN), "left")
+        .where("stored_id is null or batch_id > stored_batch_id")
+        .selectExpr("stored_id", *GRAIN, *PRICES, "batch_id as source_batch_id")
+    )
 
 
-def _write_changes(changes: DataFrame, fact: Table, months: Collection[str], updates: int) -> Written:
-    if not months:
+@scratch_scope()
+def _apply(changes: DataFrame, fact: Table) -> Written:
+    """Stage the changes first, so that months without any are not rewritten."""
+    metrics = {"months": F.collect_set(fact.partition), "updates": F.count("stored_id")}
+    (staged, seen), last_id = concurrently(
+        fact.spark,
+        lambda: materialize_numbered(changes, "number", **metrics),
+        lambda: highest(fact.read(), "arrival_id"),
+    )
+    if not seen["months"]:
         return Written()
-    stored = fact.read(months)
-    updated_ids = changes.where("stored_id is not null").selectExpr("stored_id as arrival_id")
-    if sizing.may_broadcast_keys(fact.spark, updates):
-        return fact.replace(changes, unchanged=stored.join(F.broadcast(updated_ids), "arrival_id", "left_anti"))
+    changed = staged.withColumns(
+        {
+            "arrival_id": F.coalesce("stored_id", F.col("number") + last_id),
+            "loaded_at": F.lit(now()),
+            "action": F.expr("if(stored_id is null, 'inserted', 'updated')"),
+        }
+    )
+    stored = fact.read(seen["months"])
+    updated_ids = staged.where("stored_id is not null").selectExpr("stored_id as arrival_id")
+    if sizing.may_broadcast_keys(fact.spark, seen["updates"]):
+        return fact.replace(changed, unchanged=stored.join(F.broadcast(updated_ids), "arrival_id", "left_anti"))
     kept = stored.join(updated_ids, "arrival_id", "left_anti").withColumn("action", F.lit("kept"))
-    return fact.replace(kept.unionByName(changes.select(*kept.columns)))
+    return fact.replace(kept.unionByName(changed.select(*kept.columns)))
 
 
 def number_facts(bronze: DataFrame, fact: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricelake.analytics.star_reports import monthly_state_prices
 from pricelake.operators.numbering import highest
 from pricelake.plans.dimensions import load_dimensions, read_dimensions
-from pricelake.plans.fact import FACT_REJECTS, load_fact
+from pricelake.plans.fact import FACT_REJECTS, load_fact, load_fact_increment
 from pricelake.plans.record_load import DEFAULT_FEED, upsert_records
 from pricelake.plans.run_log import logged_run
 from pricelake.plans.strict_ingest import ingest_strict
@@ -51,7 +51,7 @@ def load_increment(bronze_rows: DataFrame, lake: Lakehouse, counts: dict[str, in
         lambda: rows.agg(F.collect_set(lake.table(BRONZE).partition)).first()[0],
         lambda: load_dimensions(rows, lake, counts, dates),
     )
-    written = load_fact(rows, lake, months, keys_repeat=True)
+    written = load_fact_increment(rows, months, lake)
     counts[FACT.name] = written.affected
     return written
 

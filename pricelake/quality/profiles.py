@@ -86,7 +86,7 @@ def dropped_duplicates(valid: DataFrame) -> DataFrame:
 def late_arrivals(valid: DataFrame, bronze: DataFrame) -> DataFrame:
     """Per state and arrival month: how many days late records come, and how many concern a stored price."""
     delay = F.datediff(utc_date("received_at"), "arrival_date").alias("delay")
-    records = materialize(valid.select("src_offset", *PRICE_KEY, delay).distinct())
+    records = materialize(valid.select(*PRICE_KEY, delay))
     stored = possible_matches(bronze, records, PRICE_KEY).selectExpr(*PRICE_KEY, "true as is_stored")
     delays = (
         records.join(stored, list(PRICE_KEY), "left")

@@ -15,10 +15,6 @@ def _page_elements(spark: SparkSession, folder: str) -> DataFrame:
     return pages.page_elements(pages.good_pages(read_table(spark, folder, FEED_PAGES)))
 
 
-def _distinct_records(spark: SparkSession, folder: str) -> DataFrame:
-    return records.without_copies(read_table(spark, folder, FEED_RECORDS))
-
-
 def page_validate(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of every landed response, with its total and record count or its error message.
 
@@ -89,14 +85,15 @@ def parse_price(spark: SparkSession, folder: str) -> DataFrame:
 
 def stamp_provenance(spark: SparkSession, folder: str) -> DataFrame:
     """The valid raw records, stamped with their source and the time they were received."""
-    stamped = records.with_provenance(records.valid_records(_distinct_records(spark, folder)), F.col("received_at"))
+    valid = records.distinct_valid_records(read_table(spark, folder, FEED_RECORDS))
+    stamped = records.with_provenance(valid, F.col("received_at"))
     return stamped.select("src_offset", *RECORD, "source_api", "ingested_at")
 
 
 def attach_batch_id(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw record with the batch id that its page is next in line for."""
-    batch_ids = page_batch_ids(read_table(spark, folder, FEED_RECORDS), read_table(spark, folder, AUDIT))
-    tagged = _distinct_records(spark, folder).join(batch_ids, "offset_start")
+    raw = read_table(spark, folder, FEED_RECORDS)
+    tagged = records.without_copies(raw).join(page_batch_ids(raw, read_table(spark, folder, AUDIT)), "offset_start")
     return tagged.select("src_offset", "offset_start", "batch_id", *FIELDS)
 
 

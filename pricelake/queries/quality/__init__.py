@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.operators.records import page_survivors, valid_records, without_copies
+from pricelake.operators.records import distinct_valid_records, page_survivors, valid_records, without_copies
 from pricelake.operators.revisions import revision_history
 from pricelake.plans.cursors import STRICT
 from pricelake.quality import audit_trail, constraints, landing, names, profiles, reconcile
@@ -126,7 +126,8 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
 
     It tells how long a month's figures keep moving, and which partitions an upsert rewrites.
     """
-    return profiles.late_arrivals(_valid_records(spark, folder), read_table(spark, folder, BRONZE))
+    valid = distinct_valid_records(read_table(spark, folder, FEED_RECORDS))
+    return profiles.late_arrivals(valid, read_table(spark, folder, BRONZE))
 
 
 def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:

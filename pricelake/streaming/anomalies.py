@@ -9,7 +9,7 @@ from pricelake.analytics.forest import FORESTS, TREE_ROWS, train_forests, with_a
 from pricelake.analytics.prices import priced
 from pricelake.functions.values import cents
 from pricelake.operators.merge import absent_from
-from pricelake.operators.records import valid_records, without_copies
+from pricelake.operators.records import distinct_valid_records
 from pricelake.schema import PRICE_KEY, PRICE_KEY_DDL, PRICE_TYPE, SERIES, SERIES_DDL, TableSpec
 from pricelake.sources.lakehouse import Lakehouse
 from pricelake.sources.scratch import materialize_observing
@@ -45,7 +45,7 @@ def score_records(records: DataFrame, options: StreamOptions, lake: Lakehouse) -
     medians, forests, scores = lake.read(SERIES_MEDIANS), lake.read(FORESTS), lake.table(ANOMALY_SCORES)
 
     def apply(batch: DataFrame, tag: str) -> None:
-        rows = _with_ratio(valid_records(without_copies(batch)), medians)
+        rows = _with_ratio(distinct_valid_records(batch), medians)
         rows, span = materialize_observing(
             rows.select("src_offset", *PRICE_KEY, "modal_price", "series_ratio", *_FEATURES),
             first=F.min("src_offset"),
