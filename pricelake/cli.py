@@ -26,7 +26,7 @@ from pricelake.schema import BRONZE, FEED_PAGES, FEED_RECORDS, STORED_TABLES
 from pricelake.session import build_session
 from pricelake.sources.client import FetchOptions
 from pricelake.sources.database import Database, PriceTable
-from pricelake.sources.download import DOWNLOAD_STATUS, LANDED_PAGES, download_feeds
+from pricelake.sources.download import DOWNLOAD_STATUS, download_feeds, pages_to_ingest
 from pricelake.sources.lakehouse import Lakehouse
 from pricelake.sources.record_files import read_record_files
 from pricelake.sources.transports import HttpTransport
@@ -245,7 +245,7 @@ def _lake(args: Arguments) -> Lakehouse:
 
 
 def _fetches(args: Arguments, lake: Lakehouse) -> DataFrame:
-    return lake.spark.read.schema(FEED_PAGES.schema).parquet(args.pages) if args.pages else lake.read(LANDED_PAGES)
+    return lake.spark.read.schema(FEED_PAGES.schema).parquet(args.pages) if args.pages else pages_to_ingest(lake)
 
 
 def _needs_attention(heading: str, findings: DataFrame) -> bool:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators import sizing
+from pricelake.operators.skew import join_summary
 from pricelake.sources.scratch import materialize, materialize_observing
 
 
@@ -26,7 +27,7 @@ def split_by_keys(
         return stored, None
     hashes = rows.select(key_hash.alias("key_hash"))
     if not sizing.may_broadcast_keys(spark, row_count):
-        shared = hashes.distinct().join(stored.select(key_hash.alias("key_hash")).distinct(), "key_hash")
+        shared = join_summary(stored.select(key_hash.alias("key_hash")), hashes.distinct(), ["key_hash"], "left_semi")
         hashes, seen = materialize_observing(shared, count=F.count("*"))
         if not sizing.may_broadcast_keys(spark, seen["count"]):
             return stored, None
@@ -34,9 +35,14 @@ def split_by_keys(
     return stored.join(hashes, same_hash, "left_semi"), stored.join(hashes, same_hash, "left_anti")
 
 
-def possible_matches(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows that may share a key with other rows, which must be cheap to count and to read again."""
-    return split_by_keys(stored, rows, rows.count(), key)[0]
+def possible_matches(stored: DataFrame, rows: DataFrame, row_count: int, key: Sequence[str]) -> DataFrame:
+    """The stored rows that may share a key with some other rows, for a lookup.
+
+    A lookup shuffles few columns, so an extra pass would not pay: without a direct broadcast all rows stay.
+    """
+    if not sizing.may_broadcast_keys(stored.sparkSession, row_count):
+        return stored
+    return split_by_keys(stored, rows, row_count, key)[0]
 
 
 def possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:

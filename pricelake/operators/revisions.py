@@ -37,8 +37,8 @@ def revision_history(survivors: DataFrame, stored: DataFrame) -> DataFrame:
     and the current ones no `to_offset`.
     """
     survivors = materialize(survivors.select("offset_start", *PRICE_KEY, *PRICES))
-    stored = possible_matches(stored, survivors, PRICE_KEY)
-    pages = survivors.select("offset_start").distinct().count()
+    count, pages = survivors.selectExpr("count(*)", "count(distinct offset_start)").first()
+    stored = possible_matches(stored, survivors, count, PRICE_KEY)
     # A key's first survivor also brings in the stored version, placed just before it.
     entries = """inline(array(
         struct(replaces_stored as counts, true as is_first, offset_start - 1 as place,

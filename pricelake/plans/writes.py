@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.operators.key_filters import split_by_keys
+from pricelake.operators.key_filters import possible_matches, split_by_keys
 from pricelake.operators.merge import MergeRule, absent_from
 from pricelake.sources.lakehouse import Table, Written
 from pricelake.sources.scratch import materialize_observing
@@ -24,13 +24,9 @@ class Batch:
     count: int
     partitions: Collection[str]
 
-    def split(self, stored: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-        """The stored rows that may share a key with the batch, and those that surely do not."""
-        return split_by_keys(stored, self.rows, self.count, key)
-
-    def candidates(self, table: Table) -> DataFrame:
-        """The rows of a table that may share a key with the batch."""
-        return self.split(table.read(self.partitions), table.spec.key)[0]
+    def possible_matches(self, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows that may share a key with the batch."""
+        return possible_matches(stored, self.rows, self.count, key)
 
 
 def stage_for(table: Table, rows: DataFrame) -> Batch:
@@ -44,7 +40,7 @@ def merge_into(table: Table, batch: Batch, rule: MergeRule, *order: Column) -> W
     if not batch.partitions:
         return Written()
     changes = rule.collapse(batch.rows, *order) if order else batch.rows
-    candidates, unchanged = batch.split(table.read(batch.partitions), rule.key)
+    candidates, unchanged = split_by_keys(table.read(batch.partitions), batch.rows, batch.count, rule.key)
     return table.replace(rule.upsert(candidates, changes), unchanged)
 
 

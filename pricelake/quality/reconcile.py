@@ -28,7 +28,7 @@ def bronze_against_facts(bronze: DataFrame, facts: DataFrame) -> DataFrame:
 
 def lenient_against_strict(lenient: DataFrame, strict: DataFrame) -> DataFrame:
     """The lenient rows that have no code, no strict row with their price key, or other prices than that row."""
-    candidates = possible_matches(strict, lenient, PRICE_KEY)
+    candidates = possible_matches(strict, lenient, lenient.count(), PRICE_KEY)
     matches = candidates.selectExpr(*PRICE_KEY, *PRICES, "true as matched").alias("strict")
     finding = (
         F.when(F.isnull("commodity_code"), "no_code")

@@ -12,6 +12,11 @@ class Folder:
         self._path = self._to_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def absolute_path(self) -> str:
+        """The path with its file system, so that it means the same from any working directory."""
+        return self._fs.makeQualified(self._path).toString()
+
     def _child(self, name: str):
         return self._to_path(self._path, name) if name else self._path
 
@@ -24,6 +29,14 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._child(child)))
 
+    def read_text(self, child: str) -> str:
+        """The content of a small file."""
+        stream = self._fs.open(self._child(child))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def write_text(self, child: str, text: str) -> None:
         """Create a small file, and the folder with it. Fails if the file exists."""
         stream = self._fs.create(self._child(child), False)

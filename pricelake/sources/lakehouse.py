@@ -26,6 +26,7 @@ from pricelake.sources.scratch import ScratchFolder
 _WRITE_FOLDER = re.compile(r"(\d+)\.(append|replace)(?:\.(.+))?")
 _PARTITION_PREFIX = "part="
 _SCHEMA_FILE = "_schema.json"
+_SEED_FILE = "_seed"
 
 
 class SchemaMismatch(ValueError):
@@ -83,6 +84,7 @@ class Table:
         self._finished: dict[str, _Write] = {}
 
     def exists(self) -> bool:
+        """Whether the table has been seeded, created or written to."""
         return self._seed is not None or self._folder.exists(_SCHEMA_FILE) or self.version() > 0
 
     def create(self, rows: DataFrame | None = None) -> bool:
@@ -235,13 +237,14 @@ class Lakehouse:
     """A catalog of tables under one root folder.
 
     `seed` names a folder of existing `<table>.parquet` data. Tables start from it without copying or
-    ever changing it, which makes adopting a large table, or trying a job out on it, free.
+    ever changing it, which makes adopting a large table, or trying a job out on it, free. Only a new
+    lakehouse can be given a seed, and it remembers it from then on.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
         self.spark = spark
         self.root = root
-        self.seed = seed
+        self.seed = _settle_seed(Folder(spark, root), seed and Folder(spark, seed).absolute_path)
         self._tables: dict[TableSpec, Table] = {}
 
     @classmethod
@@ -250,6 +253,7 @@ class Lakehouse:
         return cls(spark, ScratchFolder(spark).path, seed)
 
     def table(self, spec: TableSpec) -> Table:
+        """The table of that name, whether or not it exists yet."""
         if spec not in self._tables:
             seed = f"{self.seed}/{spec.name}.parquet"
             seeded = self.seed is not None and Folder(self.spark, seed).exists()
@@ -257,6 +261,7 @@ class Lakehouse:
         return self._tables[spec]
 
     def read(self, spec: TableSpec) -> DataFrame:
+        """A table's rows as of now; none if it does not exist."""
         return self.table(spec).read()
 
     def create_missing(self, *specs: TableSpec) -> list[str]:
@@ -267,3 +272,17 @@ class Lakehouse:
         """Make the tables, as of now, available by name to `spark.table` and Spark SQL."""
         for spec in specs:
             self.read(spec).createOrReplaceTempView(prefix + spec.name)
+
+
+def _settle_seed(root: Folder, seed: str | None) -> str | None:
+    """The seed to use. Writes build on it, so opening the tables with another one would lose or double rows."""
+    if root.exists(_SEED_FILE):
+        saved = root.read_text(_SEED_FILE)
+        if seed not in (None, saved):
+            raise ValueError(f"{root.path} was started from {saved}, not from {seed}")
+        return saved
+    if seed is not None:
+        if root.names():
+            raise ValueError(f"{root.path} is in use already and cannot be given a seed")
+        root.write_text(_SEED_FILE, seed)
+    return seed

@@ -47,7 +47,8 @@ def ingest_pages(fetches: DataFrame, options: StreamOptions, lake: Lakehouse) ->
     """Run strict ingest on responses as they land, ending with the same prices as the batch job.
 
     A response that cannot be applied yet goes to `waiting_pages`. A feed's waiting responses are read
-    again only when the page at its cursor arrives, since nothing else can move it.
+    again only when the page at its cursor arrives. So after moving a cursor by hand, run the batch job
+    once on the stream's input.
     """
     waiting = lake.table(WAITING_PAGES)
 

@@ -88,7 +88,7 @@ def keep_daily_prices(records: DataFrame, options: StreamOptions, lake: Lakehous
     def apply(batch: DataFrame, tag: str) -> None:
         logged = append_once(log, valid_records(batch), tag)
         if logged.partitions:
-            touched, _ = logged.split(log.read(logged.partitions), rule.key)
+            touched = logged.possible_matches(log.read(logged.partitions), rule.key)
             summary.replace(rule.upsert(summary.read(logged.partitions), _daily_summary(touched)))
 
     return for_each_batch(records, apply, options)
@@ -128,5 +128,5 @@ def _prices_before(survivors: Batch, lake: Lakehouse) -> DataFrame:
     first_page = survivors.rows.agg(F.min("offset_start")).scalar()
     watched = lake.table(WATCHED_PRICES).read(survivors.partitions).where(F.col("offset_start") < first_page)
     stored = lake.table(BRONZE).read(survivors.partitions).withColumn("offset_start", F.lit(-(2**63)))
-    known, _ = survivors.split(watched.unionByName(stored, allowMissingColumns=True), PRICE_KEY)
+    known = survivors.possible_matches(watched.unionByName(stored, allowMissingColumns=True), PRICE_KEY)
     return known.groupBy(*PRICE_KEY).agg(*(F.max_by(price, "offset_start").alias(price) for price in PRICES))

@@ -80,3 +80,16 @@ def test_scratch_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spa
         file = materialize(spark.range(3)).inputFiles()[0].removeprefix("file://")
         assert Path(file).exists() and file.startswith(checkpoint_root(spark).removeprefix("file:"))
     assert not Path(file).exists() and lasting.count() == 3
+
+
+def test_a_lakehouse_remembers_its_seed_and_refuses_another(spark, prices, tmp_path):
+    root = str(tmp_path / "lake")
+    assert Lakehouse(spark, root).read(BRONZE).count() == 2
+    with pytest.raises(ValueError, match="was started from"):
+        Lakehouse(spark, root, seed=f"{tmp_path}/other")
+
+
+def test_a_lakehouse_in_use_cannot_be_given_a_seed(spark, lake, odd_tables):
+    lake.create_missing(BRONZE)
+    with pytest.raises(ValueError, match="in use already"):
+        Lakehouse(spark, lake.root, seed=odd_tables)
