@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.analytics.star_reports import monthly_state_prices
+from pricelake.functions.dates import month_start
 from pricelake.operators.numbering import highest
 from pricelake.plans.dimensions import load_dimensions, read_dimensions
 from pricelake.plans.fact import FACT_REJECTS, load_fact, load_fact_increment
 from pricelake.plans.record_load import DEFAULT_FEED, upsert_records
 from pricelake.plans.run_log import logged_run
 from pricelake.plans.strict_ingest import ingest_strict
-from pricelake.schema import BRONZE, DIM_DATE, DIMENSIONS, FACT, SILVER_RUNS, STORED_TABLES, TableSpec
-from pricelake.session import concurrently
+from pricelake.plans.writes import stage_for
+from pricelake.schema import BRONZE, DIM_DATE, DIMENSIONS, FACT, SERIES, SILVER_RUNS, STORED_TABLES, TableSpec
 from pricelake.sources.lakehouse import Lakehouse, Written
 from pricelake.sources.record_files import read_record_files
 from pricelake.sources.scratch import scratch_scope
@@ -38,6 +39,7 @@ def build_star(lake: Lakehouse) -> Written:
     return written
 
 
+@scratch_scope()
 def load_increment(bronze_rows: DataFrame, lake: Lakehouse, counts: dict[str, int]) -> Written:
     """Load some bronze rows into the star, comparing only the months of the fact that they fall in.
 
@@ -45,13 +47,14 @@ def load_increment(bronze_rows: DataFrame, lake: Lakehouse, counts: dict[str, in
     The calendar grows outward from its stored days, so it has no gaps whatever the order of the rows.
     """
     rows = bronze_rows.select(*BRONZE.columns).union(lake.read(FACT_REJECTS).select(*BRONZE.columns))
-    dates = rows.select("arrival_date").union(lake.read(DIM_DATE).select("full_date"))
-    months, _ = concurrently(
-        lake.spark,
-        lambda: rows.agg(F.collect_set(lake.table(BRONZE).partition)).first()[0],
-        lambda: load_dimensions(rows, lake, counts, dates),
+    # One pass condenses the rows to all that the dimensions need of them.
+    spans = rows.groupBy(*SERIES, "commodity", month_start()).agg(
+        F.min("arrival_date").alias("arrival_date"), F.max("arrival_date").alias("last_date")
     )
-    written = load_fact_increment(rows, months, lake)
+    members = stage_for(lake.table(BRONZE), spans)
+    dates = members.rows.selectExpr("explode(array(arrival_date, last_date)) as arrival_date")
+    load_dimensions(members.rows, lake, counts, dates.union(lake.read(DIM_DATE).select("full_date")))
+    written = load_fact_increment(rows, members.partitions, lake)
     counts[FACT.name] = written.affected
     return written
 

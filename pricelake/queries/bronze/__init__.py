@@ -92,11 +92,8 @@ def batch_audit(spark: SparkSession, folder: str) -> DataFrame:
 
     Raw records equal rejected plus duplicate plus ingested ones, so none can vanish unnoticed.
     """
-    raw = read_table(spark, folder, FEED_RECORDS)
-    lake = Lakehouse.temporary(spark, folder)
-    batch_ids = record_load.page_batch_ids(raw, lake.read(AUDIT))
-    written = record_load.audit_pages(checked(spread(raw)), batch_ids, lake)
-    appended = lake.table(AUDIT).read_actions(written).where("action = 'inserted'")
+    records = checked(spread(read_table(spark, folder, FEED_RECORDS)))
+    appended = record_load.audit_pages(records, Lakehouse.temporary(spark, folder))
     return appended.selectExpr(
         "offset_start",
         "batch_id",

@@ -9,8 +9,6 @@ from pricelake.sources.lakehouse import Lakehouse
 from pricelake.streaming import anomalies, pages, records, silver
 from pricelake.streaming.runner import replay
 
-_AS_RECEIVED = "unix_seconds(received_at)"
-
 
 def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze after the responses have been ingested in the order in which they landed.
@@ -38,7 +36,7 @@ def stream_record_upsert(spark: SparkSession, folder: str) -> DataFrame:
     Position in the feed decides, not arrival, so a late page never undoes a newer one.
     """
     lake = Lakehouse.temporary(spark, folder)
-    replay(FEED_RECORDS, _AS_RECEIVED, records.keep_current_prices, lake)
+    replay(FEED_RECORDS, "received_at", records.keep_current_prices, lake)
     current = lake.read(records.CURRENT_PRICES)
     return current.selectExpr(*RECORD, "first_rank.page as first_page", "last_rank.page as last_page")
 
@@ -49,7 +47,7 @@ def stream_daily_prices(spark: SparkSession, folder: str) -> DataFrame:
     A corrected price leaves no trace, not even in the day's low or high.
     """
     lake = Lakehouse.temporary(spark, folder)
-    replay(FEED_RECORDS, _AS_RECEIVED, records.keep_daily_prices, lake)
+    replay(FEED_RECORDS, "received_at", records.keep_daily_prices, lake)
     return lake.read(records.DAILY_PRICES)
 
 
@@ -69,7 +67,7 @@ def stream_silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
     Each micro-batch is loaded by itself, so the star stays current without a scan of all of bronze.
     """
     lake = Lakehouse.temporary(spark, folder)
-    replay(BRONZE, "unix_date(arrival_date)", silver.refresh_star, lake)
+    replay(BRONZE, "arrival_date", silver.refresh_star, lake)
     return read_star(lake).select(*PRICE_KEY, *PRICES, "source_batch_id", "arrival_id")
 
 
@@ -80,5 +78,5 @@ def stream_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     lake = Lakehouse.temporary(spark, folder)
     anomalies.train_models(lake.read(BRONZE), lake)
-    replay(FEED_RECORDS, _AS_RECEIVED, anomalies.score_records, lake)
+    replay(FEED_RECORDS, "received_at", anomalies.score_records, lake)
     return lake.read(anomalies.ANOMALY_SCORES)

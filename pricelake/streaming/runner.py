@@ -56,11 +56,11 @@ def for_each_batch(
 def replay(spec: TableSpec, order: str, job: StreamJob, lake: Lakehouse, deliveries: int = 3) -> None:
     """Feed all rows of a table to a streaming job in `deliveries` parts of about equal size.
 
-    Parts follow the integer expression `order` and never split one of its values. After each part the
+    Parts follow the column `order` and never split one of its values. After each part the
     job is started from its checkpoint, takes the part as one micro-batch, and stops.
     """
     spark, rows = lake.spark, lake.read(spec)
-    position = F.expr(order)
+    position = F.col(order)
     shares = [part / deliveries for part in range(1, deliveries + 1)]
     ends = rows.agg(F.percentile_approx(position, shares, 1_000)).first()[0] or []
     with scratch_scope():
