@@ -6,7 +6,7 @@ that fall out of use are listed, for the storage's retention policy to expire on
 
 import logging
 
-from pricelake.plans.cursors import STRICT, read_cursors, with_start
+from pricelake.plans.cursors import STRICT, read_cursors, unread
 from pricelake.plans.dimensions import UNPLACED_VARIETIES
 from pricelake.plans.fact import FACT_REJECTS
 from pricelake.plans.lenient_ingest import ACCEPTED_RECORDS, PAGE_QUARANTINE
@@ -71,7 +71,7 @@ def _rewrite(table: Table, partitions: set[str | None], lake: Lakehouse) -> None
         return
     rows = table.read()
     if table.spec == pages.WAITING_PAGES:
-        rows = with_start(rows, read_cursors(lake, STRICT)).where("offset_start >= start_offset")
+        rows = unread(rows, read_cursors(lake, STRICT))
     table.replace(rows.hint("rebalance"))
 
 

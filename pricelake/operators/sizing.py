@@ -16,6 +16,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether an input would be read by only one or two tasks."""
+    return not rows.isStreaming and estimated_bytes(rows) < _FEW_SPLITS_BYTES
+
+
 def may_broadcast_keys(spark: SparkSession, count: int) -> bool:
     """Whether so many 64-bit ids or hashes stay within `spark.sql.autoBroadcastJoinThreshold`.
 
@@ -29,6 +34,6 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
     With the key of the next grouping this costs no extra shuffle: it only moves that one ahead of the parsing.
     """
-    if rows.isStreaming or estimated_bytes(rows) >= _FEW_SPLITS_BYTES:
+    if not is_small(rows):
         return rows
     return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SPREAD), *key)

@@ -27,6 +27,7 @@ class ByMonth:
 
     @property
     def sql(self) -> str:
+        """SQL for a row's month as a number like 202501."""
         return f"{self.column} div 100" if self.numeric else f"year({self.column}) * 100 + month({self.column})"
 
     def condition(self, partitions: Collection[str]) -> str:

@@ -51,6 +51,8 @@ UNIQUE_KEYS = (
 
 
 class ForeignKey(NamedTuple):
+    """A column whose every value must occur in a column of another table."""
+
     child: TableSpec
     column: str
     parent: TableSpec

@@ -21,6 +21,7 @@ class Folder:
         return self._to_path(self._path, name) if name else self._path
 
     def exists(self, child: str = "") -> bool:
+        """Whether the folder, or an entry in it, exists."""
         return self._fs.exists(self._child(child))
 
     def names(self, child: str = "") -> list[str]:

@@ -54,6 +54,8 @@ class _Feed:
 
 
 class PagedFeedSource(DataSource):
+    """The format `paged_feed`, for batch and streaming reads."""
+
     @classmethod
     def name(cls) -> str:
         return "paged_feed"

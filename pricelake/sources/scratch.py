@@ -43,6 +43,7 @@ class ScratchFolder(Folder):
             scope.append(self)
 
     def discard(self) -> None:
+        """Remove the folder that this object made."""
         self._fs.delete(self._path, True)
 
 

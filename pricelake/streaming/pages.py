@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricelake.operators.merge import MergeRule
 from pricelake.operators.pages import GOOD_FETCH, classify_fetches
 from pricelake.partitioning import ByValue
-from pricelake.plans.cursors import STRICT, read_cursors, with_start
+from pricelake.plans.cursors import STRICT, read_cursors, unread, with_start
 from pricelake.plans.strict_ingest import StrictRun
 from pricelake.plans.writes import merge_into, stage_for
 from pricelake.schema import BRONZE, FEED_PAGES, TableSpec
@@ -52,18 +52,16 @@ def ingest_pages(fetches: DataFrame, options: StreamOptions, lake: Lakehouse) ->
     """
     waiting = lake.table(WAITING_PAGES)
 
-    def placed(answers: DataFrame) -> DataFrame:
-        return with_start(answers, read_cursors(lake, STRICT))
+    def released_by(answers: DataFrame) -> DataFrame:
+        at_cursor = with_start(answers, read_cursors(lake, STRICT)).where("offset_start = start_offset")
+        return waiting.read().join(materialize(at_cursor.select("feed_name")), "feed_name", "left_semi")
 
     def apply(batch: DataFrame, tag: str) -> None:
         answers = materialize(batch.where("http_status < 400").select(*FEED_PAGES.columns))
-        moving = placed(answers).where("offset_start = start_offset").select("feed_name").distinct()
-        due = answers
-        if waiting.version():
-            due = due.unionByName(waiting.read().join(materialize(moving), "feed_name", "left_semi"))
+        due = answers.unionByName(released_by(answers)) if waiting.version() else answers
         StrictRun(due, lake).publish(RANKED_BRONZE)
         if waiting.read_tagged(tag) is None:
-            waiting.append(placed(answers).where("offset_start >= start_offset"), tag)
+            waiting.append(unread(answers, read_cursors(lake, STRICT)), tag)
 
     return for_each_batch(fetches, apply, options)
 
