@@ -66,11 +66,11 @@ def column_profile(records: DataFrame) -> DataFrame:
 def dropped_duplicates(valid: DataFrame) -> DataFrame:
     """The records that lose to an earlier one of their page and price key, and what is lost with them.
 
-    Redelivered copies of a record are not its duplicates.
+    `valid` holds each record once: redelivered copies are not duplicates.
     """
     in_page = ["offset_start", *PRICE_KEY]
     records = materialize(valid.select(*in_page, "src_offset", "grade", *PRICES))
-    repeats = possible_repeats(records, in_page).distinct()
+    repeats = possible_repeats(records, in_page)
     kept = first_per_key(repeats, in_page, "src_offset")
     pairs = join_summary(repeats.alias("lost"), kept.alias("kept"), in_page)
     return pairs.where("lost.src_offset > kept.src_offset").select(

@@ -12,7 +12,7 @@ from pricelake.sources.lakehouse import Lakehouse, read_table
 
 
 def _valid_records(spark: SparkSession, folder: str) -> DataFrame:
-    return valid_records(read_table(spark, folder, FEED_RECORDS))
+    return distinct_valid_records(read_table(spark, folder, FEED_RECORDS))
 
 
 def column_contract_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +110,8 @@ def price_revision_history(spark: SparkSession, folder: str) -> DataFrame:
 
     Bronze keeps only the last one; this tells what was believed between which pages.
     """
-    return revision_history(page_survivors(_valid_records(spark, folder)), read_table(spark, folder, BRONZE))
+    survivors = page_survivors(valid_records(read_table(spark, folder, FEED_RECORDS)))
+    return revision_history(survivors, read_table(spark, folder, BRONZE))
 
 
 def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,8 +127,7 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
 
     It tells how long a month's figures keep moving, and which partitions an upsert rewrites.
     """
-    valid = distinct_valid_records(read_table(spark, folder, FEED_RECORDS))
-    return profiles.late_arrivals(valid, read_table(spark, folder, BRONZE))
+    return profiles.late_arrivals(_valid_records(spark, folder), read_table(spark, folder, BRONZE))
 
 
 def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
