@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.llm.embedding_dedup import embedding_groups
 from pricelake.llm.frames import or_empty, word_count
+from pricelake.llm.line_dedup import dedup_lines
 from pricelake.llm.mixing import cycled_weights, mix_sources
 from pricelake.llm.packing import cut_pieces, pack_pieces
 from pricelake.llm.quality_rules import apply_quality_rules
 from pricelake.llm.secret_scan import BASE_RULES, scan_secrets
 from pricelake.llm.sharding import write_shards
+from pricelake.llm.simhash import simhash_groups
+from pricelake.llm.substring_dedup import dedup_substrings
 from pricelake.operators.sizing import spread
 from pricelake.sources.scratch import ScratchFolder, materialize
 
@@ -21,6 +25,34 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For each embedding, how many of its label have a cosine of 0.93 or more with it, and the group they form."""
+    return embedding_groups(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles, in hex, and its group at two differing bits or fewer."""
+    groups = simhash_groups(read_documents(spark, folder))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 100 or more earlier bytes, and a digest of what remains."""
+    removed = F.aggregate("removed", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    return dedup_substrings(read_documents(spark, folder).select("doc_id", "text")).select(
+        "doc_id",
+        F.octet_length(or_empty("text")).cast("long").alias("n_bytes"),
+        removed.cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the lines that repeat earlier ones, exactly or nearly, and how many went."""
+    return dedup_lines(read_documents(spark, folder).select("doc_id", "text"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, with sources weighing 5, 2, 1 in turn."""
     docs = materialize(read_documents(spark, folder).select("doc_id", "source", word_count("text").alias("size")))
