@@ -1,7 +1,7 @@
 """Packing documents into training sequences without cutting any that fit one (Ding et al., 2024).
 
-`cut_pieces` tokenizes, `pack_pieces` decides from the lengths alone where each piece goes, and
-`assemble_sequences` moves the token ids there.
+`cut_pieces` tokenizes, and `pack_pieces` decides from the lengths alone where each piece goes. `pack_documents`
+does both, and `assemble_sequences` turns its pieces into one row per sequence.
 """
 
 import math
@@ -19,8 +19,7 @@ from pricelake.llm.frames import boxed, or_empty, stored_result, unboxed
 from pricelake.llm.tokens import broadcast_tokenizer, encode_texts, load_tokenizer
 from pricelake.operators.numbering import number_rows
 from pricelake.operators.sizing import spread
-from pricelake.operators.skew import join_summary
-from pricelake.sources.scratch import materialize_observing
+from pricelake.sources.scratch import materialize, materialize_observing
 
 CAPACITY = 1024
 END_ID = 2
@@ -117,15 +116,16 @@ def pack_pieces(
     return unboxed(placed.union(alone), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
-def assemble_sequences(
-    placements: DataFrame, pieces: DataFrame, key: Sequence[str] = ("doc_id", "piece", "ids_crc32")
-) -> DataFrame:
-    """The sequences that `pack_pieces` planned, from pieces that have their `ids`.
+def pack_documents(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id", **cutting) -> DataFrame:
+    """The pieces of `cut_pieces`, ids included, each with its place from `pack_pieces`. The ids are shuffled once."""
+    pieces = cut_pieces(docs, capacity=capacity, id_col=id_col, **cutting)
+    pieces = materialize(pieces.withColumn("serial", F.monotonically_increasing_id()))
+    placed = pack_pieces(pieces.drop("ids"), capacity, key=(id_col, "piece", "ids_crc32"))
+    return placed.join(pieces.select("serial", "ids"), "serial").drop("serial")
 
-    Returns `sequence_id`, its unpadded `ids`, and the `lengths` of its pieces, for masking attention between them.
-    """
-    contents = pieces.select(F.struct(*key).alias("piece"), "ids").dropDuplicates(["piece"])
-    filled = join_summary(placements.select(F.struct(*key).alias("piece"), "sequence_id", "offset"), contents, ["piece"])
-    parts = filled.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
+
+def assemble_sequences(packed: DataFrame) -> DataFrame:
+    """One row per sequence of `pack_documents`: its unpadded `ids`, and its pieces' `lengths` for attention masks."""
+    parts = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
     lengths = F.transform("parts.ids", lambda ids: F.size(ids))
     return parts.select("sequence_id", F.flatten("parts.ids").alias("ids"), lengths.alias("lengths"))

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from pricelake.llm import queries
 from pricelake.llm.bins import best_fit, improve
-from pricelake.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from pricelake.llm.packing import assemble_sequences, cut_pieces, pack_documents, pack_pieces
 from pricelake.llm.tokens import encode_texts
 from tests.llm.corpora import documents, plain_tokenizer, prose, with_clashing_columns
 
@@ -67,19 +67,19 @@ def test_exchanges_empty_bins_that_best_fit_leaves():
 def test_sequences_hold_exactly_the_tokens_of_odd_documents(spark):
     rows = [(1, None), (2, ""), (None, prose(9, 1), None, None), (None, prose(5, 2)), (3, prose(20_000, 3))]
     rows += [(4, prose(30, 4))] * 3 + [(5, " a" * 63), (6, " a" * 64), (7, " a" * 127)]
-    pieces = cut_pieces(with_clashing_columns(documents(spark, rows)), capacity=64)
+    packed = pack_documents(with_clashing_columns(documents(spark, rows)), capacity=64)
     expected = Counter()
     for doc_id, text, *_ in rows:
         start = 0
         for number, ids in enumerate(plain_pieces(text, 64)):
             expected[doc_id, number, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)), tuple(ids)] += 1
             start += len(ids)
-    assert Counter((*row[:-1], tuple(row.ids)) for row in pieces.collect()) == expected
+    assert Counter((*row[:5], tuple(row.ids)) for row in packed.collect()) == expected
+    sequence_fills(packed.collect(), 64)
+    sequence_fills(pack_pieces(with_clashing_columns(packed), capacity=64).collect(), 64)
 
-    placements = pack_pieces(with_clashing_columns(pieces.drop("ids")), capacity=64)
-    sequence_fills(placements.collect(), 64)
     unpacked = Counter()
-    for sequence in assemble_sequences(placements, pieces).collect():
+    for sequence in assemble_sequences(packed).collect():
         ids = iter(sequence.ids)
         unpacked.update(tuple(next(ids) for _ in range(length)) for length in sequence.lengths)
     assert unpacked == Counter(piece[-1] for piece in expected.elements())
