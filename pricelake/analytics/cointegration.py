@@ -3,14 +3,13 @@
 All of them work on log modal prices in date order and, apart from the leads, ignore calendar gaps.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.analytics import regressions
-from pricelake.analytics.pairs import NEIGHBOURHOOD, PAIR, fitted, log_price_series, market_pairs, pack_series
+from pricelake.analytics.pairs import NEIGHBOURHOOD, fit_pairs, log_price_series, market_pairs, pack_series
 from pricelake.analytics.prices import by_date, priced, snap_to_zero
 from pricelake.functions.values import cents
 from pricelake.operators.components import connected_components
@@ -25,7 +24,6 @@ MIN_OBSERVATIONS = 30
 DICKEY_FULLER_CRITICAL = -2.86
 ENGLE_GRANGER_CRITICAL = -3.34
 
-_PAIR_ARRAYS = ("days_a", "values_a", "days_b", "values_b")
 _ENGLE_GRANGER = "alpha double, beta double, gamma double, df_stat double"
 
 
@@ -37,15 +35,9 @@ def _with_verdict(tests: DataFrame) -> DataFrame:
     return _snapped(tests).withColumn("cointegrated", F.col("df_stat") < ENGLE_GRANGER_CRITICAL)
 
 
-def _fit_pairs(series: DataFrame, fit: Callable[..., Iterator[tuple]], columns: str) -> DataFrame:
-    """Run a fit on the shared days of every pair that has enough of them."""
-
-    def on_enough_days(*arrays: np.ndarray) -> Iterator[tuple]:
-        a, b = regressions.on_shared_days(*arrays)
-        if len(a) >= MIN_OBSERVATIONS:
-            yield from fit(a, b)
-
-    return market_pairs(series, MIN_OBSERVATIONS).select(*PAIR, fitted(on_enough_days, columns, *_PAIR_ARRAYS))
+def _fit_pairs(series: DataFrame, fit: Callable[[regressions.Pairs], regressions.Fit], columns: str) -> DataFrame:
+    pairs = market_pairs(series, MIN_OBSERVATIONS)
+    return fit_pairs(pairs, fit, columns, MIN_OBSERVATIONS).drop("lag_days", "exchanged")
 
 
 def _series(bronze: DataFrame) -> DataFrame:
@@ -85,16 +77,12 @@ def augmented_pair_tests(bronze: DataFrame, false_discovery_rate: float = 0.05)
 
     `q_value` is the p-value corrected for the number of tests, and decides `cointegrated`.
     """
-
-    def both_ways(a: np.ndarray, b: np.ndarray) -> Iterator[tuple]:
-        yield from ((True, *row) for row in regressions.augmented_engle_granger(a, b))
-        yield from ((False, *row) for row in regressions.augmented_engle_granger(b, a))
-
-    columns = "a_on_b boolean, shared_days int, beta double, lags int, adf_stat double, p_value double"
-    tests = _fit_pairs(_series(bronze), both_ways, columns).selectExpr(
+    pairs = market_pairs(_series(bronze), MIN_OBSERVATIONS)
+    columns = "shared_days int, beta double, lags int, adf_stat double, p_value double"
+    tests = fit_pairs(pairs, regressions.augmented_engle_granger, columns, MIN_OBSERVATIONS, both_ways=True).selectExpr(
         *NEIGHBOURHOOD,
-        "if(a_on_b, market_a, market_b) as dependent_market",
-        "if(a_on_b, market_b, market_a) as other_market",
+        "if(exchanged, market_b, market_a) as dependent_market",
+        "if(exchanged, market_a, market_b) as other_market",
         "shared_days",
         "beta",
         "lags",
@@ -134,13 +122,30 @@ def national_tests(bronze: DataFrame) -> DataFrame:
     elsewhere = F.try_divide(F.col("total") - F.sum("a").over(own), F.col("quotes") - F.count("*").over(own))
     rows = logs.join(nation, day).withColumn("b", elsewhere).where("b is not null")
 
-    def test(a: np.ndarray, b: np.ndarray) -> Iterator[tuple]:
-        if min(a.var(), b.var()) >= regressions.PERFECT_FIT:
-            yield from regressions.engle_granger(a, b)
-
-    series = pack_series(rows, MIN_OBSERVATIONS, a=F.col("a"), b=F.col("b"))
-    tests = series.select(*SERIES, fitted(test, f"observations int, {_ENGLE_GRANGER}", "a", "b"))
-    return _with_verdict(tests.drop("gamma"))
+    whole_series = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    long_run = {"mean_a": F.avg("a"), "mean_b": F.avg("b"), "beta": F.regr_slope("a", "b")}
+    steps = (
+        rows.withColumns({name: value.over(whole_series) for name, value in long_run.items()})
+        .withColumn("residual", F.expr("a - mean_a - beta * (b - mean_b)"))
+        .withColumn("level", F.lag("residual").over(by_date()))
+        .withColumn("change", F.expr("residual - level"))
+    )
+    sums = steps.groupBy(*SERIES).agg(
+        F.expr("int(count(*)) as observations"),
+        F.expr("max(mean_a - beta * mean_b) as alpha"),
+        F.expr("max(beta) as beta"),
+        F.expr("least(var_pop(a), var_pop(b), avg(residual * residual)) as least_variance"),
+        F.expr("sum(level * level) as sxx"),
+        F.expr("sum(level * change) as sxy"),
+        F.expr("sum(change * change) as syy"),
+    )
+    fits = sums.withColumn("gamma", F.try_divide("sxy", "sxx")).withColumn("squares", F.expr("syy - gamma * sxy"))
+    tests = fits.where(
+        f"""observations >= {MIN_OBSERVATIONS} and least_variance >= {regressions.PERFECT_FIT}
+        and squares >= {regressions.PERFECT_FIT} * (observations - 1)"""
+    )
+    statistic = "gamma / sqrt(squares / (observations - 2) / sxx) as df_stat"
+    return _with_verdict(tests.selectExpr(*SERIES, "observations", "alpha", "beta", statistic))
 
 
 def adjustment_speeds(bronze: DataFrame) -> DataFrame:
@@ -156,14 +161,9 @@ def lead_lag(bronze: DataFrame, max_lag: int = 3, min_matches: int = 20) -> Data
     changes = priced(bronze).withColumns({"gap": F.datediff("arrival_date", previous), "change": change})
     series = materialize(pack_series(changes.where("gap = 1"), min_matches, values=F.col("change")))
 
-    def at_each_lag(days_a: np.ndarray, a: np.ndarray, days_b: np.ndarray, b: np.ndarray) -> Iterator[tuple]:
-        for lag in range(-max_lag, max_lag + 1):
-            leading, following = regressions.on_shared_days(days_a + lag, a, days_b, b)
-            if len(leading) >= min_matches:
-                yield lag, len(leading), regressions.correlation(leading, following)
-
-    correlations = fitted(at_each_lag, "lag_days int, matched_days int, correlation double", *_PAIR_ARRAYS)
-    return _snapped(market_pairs(series, min_matches - max_lag).select(*PAIR, correlations))
+    pairs, lags = market_pairs(series, min_matches - max_lag), range(-max_lag, max_lag + 1)
+    correlations = fit_pairs(pairs, regressions.correlation, "matched_days int, correlation double", min_matches, lags)
+    return _snapped(correlations.drop("exchanged"))
 
 
 def market_groups(bronze: DataFrame) -> DataFrame:

@@ -3,12 +3,16 @@
 Each series is first packed into one row, so a pair costs one joined row instead of one per day.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator, Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from pricelake.analytics.regressions import Fit, Pairs
 from pricelake.operators.skew import join_summary
 from pricelake.schema import SERIES
 from pricelake.sources.scratch import materialize
@@ -17,6 +21,8 @@ NEIGHBOURHOOD = ("state", "district", "commodity_code", "variety")
 PAIR = (*NEIGHBOURHOOD, "market_a", "market_b")
 TILE_SIZE = 32
 
+_PAIRS_PER_STEP = 256
+
 
 def pack_series(rows: DataFrame, min_rows: int, **values: Column) -> DataFrame:
     """One row per series of at least `min_rows` rows, with its `days` and each of the values as arrays."""
@@ -56,11 +62,57 @@ def log_price_series(prices: DataFrame, min_rows: int) -> DataFrame:
     return materialize(pack_series(prices, min_rows, values=F.log("modal_price")))
 
 
-def fitted(fit: Callable[..., Iterable[tuple]], columns: str, *arrays: str) -> Column:
-    """The rows, with the given columns (DDL), that a NumPy fit yields for each row's arrays."""
-
-    @F.pandas_udf(f"array<struct<{columns}>>")
-    def apply(*batches: pd.Series) -> pd.Series:
-        return pd.Series([list(fit(*row)) for row in zip(*batches)])
+def fit_pairs(
+    pairs: DataFrame,
+    fit: Callable[[Pairs], Fit],
+    columns: str,
+    min_days: int,
+    lags: Sequence[int] = (0,),
+    both_ways: bool = False,
+) -> DataFrame:
+    """Run a fit on the shared days of the pairs that have `min_days` of them, a few hundred pairs at a time.
 
-    return F.inline(apply(*arrays))
+    It is repeated for each of the `lags` by which side a is moved later, and, with `both_ways`, with the sides
+    exchanged. Each sound fit gives the pair, `lag_days`, `exchanged` and the fit's own columns (DDL).
+    """
+    results = StructType.fromDDL(f"lag_days int, exchanged boolean, {columns}")
+    schema = StructType([*pairs.select(*PAIR).schema, *results])
+    arrow_schema = to_arrow_schema(schema)
+
+    def fit_some(some: pa.RecordBatch, lag: int) -> Iterator[pa.RecordBatch]:
+        rows, (a, b, counts) = _on_shared_days(some, lag, min_days)
+        if not len(rows):
+            return
+        for exchanged in (False, True) if both_ways else (False,):
+            with np.errstate(divide="ignore", invalid="ignore"):
+                sound, values = fit(Pairs(b, a, counts) if exchanged else Pairs(a, b, counts))
+            values = [np.full(len(rows), lag), np.full(len(rows), exchanged), *values]
+            fitted = [pa.array(column[sound], from_pandas=True) for column in values]
+            yield pa.record_batch([*some.select(PAIR).take(rows[sound]).columns, *fitted], schema=arrow_schema)
+
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _PAIRS_PER_STEP):
+                for lag in lags:
+                    yield from fit_some(batch.slice(start, _PAIRS_PER_STEP), lag)
+
+    return pairs.mapInArrow(fit_all, schema)
+
+
+def _on_shared_days(pairs: pa.RecordBatch, lag: int, min_days: int) -> tuple[np.ndarray, Pairs]:
+    """The rows whose two series share enough days, and their values on those days."""
+
+    def points(side: str, shift: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        days = pairs[f"days_{side}"]
+        row = np.repeat(np.arange(len(pairs)), days.value_lengths().to_numpy())
+        return row, (row << 32) + days.flatten().to_numpy() + shift, pairs[f"values_{side}"].flatten().to_numpy()
+
+    (row, keys_a, a), (_, keys_b, b) = points("a", lag), points("b", 0)
+    places = np.searchsorted(keys_b, keys_a).clip(max=len(keys_b) - 1)
+    shared = keys_b[places] == keys_a
+    counts = np.bincount(row[shared], minlength=len(pairs))
+    shared &= counts[row] >= min_days
+    rows = np.flatnonzero(counts >= min_days)
+    aligned = Pairs(*np.zeros((2, len(rows), counts.max())), counts[rows])
+    aligned.a[aligned.filled()], aligned.b[aligned.filled()] = a[shared], b[places[shared]]
+    return rows, aligned

@@ -1,10 +1,10 @@
-"""The small least-squares fits that are run on one series or one pair of series, inside a task.
+"""The least-squares fits of market pairs, run inside a task for hundreds of pairs at once.
 
-Each takes NumPy arrays in date order and yields result rows, or nothing if the fit is degenerate.
+Each takes the pairs as padded matrices and returns which of them have a sound fit, and its result columns.
 """
 
 import math
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -18,91 +18,106 @@ _P_LARGE = (2.1945, 0.64695, -0.29198, -0.042377)
 _P_SWITCH = -2.62
 _P_RANGE = (-18.86, 0.92)
 
+Fit = tuple[np.ndarray, list[np.ndarray]]
 
-def on_shared_days(
-    days_a: np.ndarray, a: np.ndarray, days_b: np.ndarray, b: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The values of two series on the days that both have."""
-    places = np.searchsorted(days_b, days_a).clip(max=len(days_b) - 1)
-    shared = days_b[places] == days_a
-    return a[shared], b[places[shared]]
 
+class Pairs(NamedTuple):
+    """One row per pair: the values of its two sides in date order, `counts` of them, and then zeros."""
 
-def _slope(x: np.ndarray, y: np.ndarray) -> float:
-    x = x - x.mean()
-    return x @ (y - y.mean()) / (x @ x)
+    a: np.ndarray
+    b: np.ndarray
+    counts: np.ndarray
 
+    def filled(self, skip: int = 0) -> np.ndarray:
+        """Which cells hold a value, from column `skip` on."""
+        return np.arange(skip, self.a.shape[1]) < self.counts[:, None]
 
-def _long_run(a: np.ndarray, b: np.ndarray) -> tuple[float, float, np.ndarray] | None:
-    """Alpha, beta and the residuals of a = alpha + beta * b."""
-    if np.ptp(a) == 0 or np.ptp(b) == 0:
-        return None
-    beta = _slope(b, a)
-    residuals = a - a.mean() - beta * (b - b.mean())
-    if residuals @ residuals < PERFECT_FIT * len(a):
-        return None
-    return a.mean() - beta * b.mean(), beta, residuals
+    def both_vary(self) -> np.ndarray:
+        """Whether neither side is constant."""
+        return np.all([((side != side[:, :1]) & self.filled()).any(axis=1) for side in (self.a, self.b)], axis=0)
 
 
-def engle_granger(a: np.ndarray, b: np.ndarray) -> Iterator[tuple]:
+def _centred(values: np.ndarray, filled: np.ndarray) -> np.ndarray:
+    return (values - values.mean(axis=1, keepdims=True, where=filled)) * filled
+
+
+def _slope(x: np.ndarray, y: np.ndarray, filled: np.ndarray) -> np.ndarray:
+    x = _centred(x, filled)
+    return np.vecdot(x, _centred(y, filled)) / np.vecdot(x, x)
+
+
+def _long_run(pairs: Pairs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether a = alpha + beta * b is a sound fit, its beta, and its residuals."""
+    filled = pairs.filled()
+    beta = _slope(pairs.b, pairs.a, filled)
+    residuals = _centred(pairs.a, filled) - beta[:, None] * _centred(pairs.b, filled)
+    return pairs.both_vary() & (np.vecdot(residuals, residuals) >= PERFECT_FIT * pairs.counts), beta, residuals
+
+
+def engle_granger(pairs: Pairs) -> Fit:
     """The count, alpha and beta of the long-run fit, then gamma and the Dickey-Fuller statistic of its residuals."""
-    if fit := _long_run(a, b):
-        alpha, beta, residuals = fit
-        level, change = residuals[:-1], np.diff(residuals)
-        gamma = level @ change / (level @ level)
-        squares = np.sum((change - gamma * level) ** 2)
-        if squares >= PERFECT_FIT * len(change):
-            yield len(a), alpha, beta, gamma, gamma / math.sqrt(squares / (len(a) - 2) / (level @ level))
+    sound, beta, residuals = _long_run(pairs)
+    alpha = (pairs.a.sum(axis=1) - beta * pairs.b.sum(axis=1)) / pairs.counts
+    level, change = residuals[:, :-1] * pairs.filled(1), np.diff(residuals) * pairs.filled(1)
+    gamma = np.vecdot(level, change) / np.vecdot(level, level)
+    squares = np.sum((change - gamma[:, None] * level) ** 2, axis=1)
+    statistic = gamma / np.sqrt(squares / (pairs.counts - 2) / np.vecdot(level, level))
+    return sound & (squares >= PERFECT_FIT * (pairs.counts - 1)), [pairs.counts, alpha, beta, gamma, statistic]
 
 
-def error_correction(a: np.ndarray, b: np.ndarray) -> Iterator[tuple]:
+def error_correction(pairs: Pairs) -> Fit:
     """The count, beta, each side's speed of adjustment, and the share of a gap left after one step."""
-    if fit := _long_run(a, b):
-        _, beta, residuals = fit
-        speed_a, speed_b = (_slope(residuals[:-1], np.diff(side)) for side in (a, b))
-        yield len(a), beta, speed_a, speed_b, 1 + speed_a - beta * speed_b
+    sound, beta, residuals = _long_run(pairs)
+    speed_a, speed_b = (_slope(residuals[:, :-1], np.diff(side), pairs.filled(1)) for side in (pairs.a, pairs.b))
+    return sound, [pairs.counts, beta, speed_a, speed_b, 1 + speed_a - beta * speed_b]
 
 
-def correlation(a: np.ndarray, b: np.ndarray) -> float | None:
-    """Pearson's correlation, or None if either side is constant."""
-    if np.ptp(a) == 0 or np.ptp(b) == 0:
-        return None
-    a, b = a - a.mean(), b - b.mean()
-    return a @ b / math.sqrt((a @ a) * (b @ b))
+def correlation(pairs: Pairs) -> Fit:
+    """The count and Pearson's correlation, which is missing if either side is constant."""
+    a, b = (_centred(side, pairs.filled()) for side in (pairs.a, pairs.b))
+    values = np.vecdot(a, b) / np.sqrt(np.vecdot(a, a) * np.vecdot(b, b))
+    return np.ones(len(values), bool), [pairs.counts, np.where(pairs.both_vary(), values, np.nan)]
 
 
-def _lagged_regression(residuals: np.ndarray, lags: int) -> np.ndarray:
-    """The R of a QR factorisation of: the previous level, `lags` previous changes, and the change."""
-    changes = np.lib.stride_tricks.sliding_window_view(np.diff(residuals), lags + 1)[:, ::-1]
-    return np.linalg.qr(np.column_stack([residuals[lags:-1], changes[:, 1:], changes[:, 0]]), mode="r")
+def _lagged_regressions(residuals: np.ndarray, counts: np.ndarray, lags: int) -> np.ndarray:
+    """For each pair, the R of a QR factorisation of: the previous level, `lags` previous changes, and the change."""
+    changes = np.lib.stride_tricks.sliding_window_view(np.diff(residuals), lags + 1, axis=1)[:, :, ::-1]
+    terms = np.concatenate([residuals[:, lags:-1, None], changes[:, :, 1:], changes[:, :, :1]], axis=2)
+    filled = np.arange(lags + 1, residuals.shape[1]) < counts[:, None]
+    return np.linalg.qr(terms * filled[:, :, None], mode="r")
 
 
-def augmented_engle_granger(a: np.ndarray, b: np.ndarray) -> Iterator[tuple]:
+def augmented_engle_granger(pairs: Pairs) -> Fit:
     """The count, beta, lag order, augmented Dickey-Fuller statistic and p-value.
 
     The lag order is the one with the lowest AIC, up to the cube root of the count, on a common sample.
     """
-    if not (fit := _long_run(a, b)):
-        return
-    _, beta, residuals = fit
-    most = int(np.cbrt(len(a) - 1))
-    steps = len(a) - 1 - most
-    # What a regression leaves unexplained lies below its last regressor in the factor's last column.
-    unexplained = np.cumsum(_lagged_regression(residuals, most)[:0:-1, -1] ** 2)[::-1]
-    lags = int(np.argmin(steps * np.log(np.maximum(unexplained / steps, PERFECT_FIT)) + 2 * np.arange(most + 1)))
-
-    factor = _lagged_regression(residuals, lags)
-    steps = len(a) - 1 - lags
-    if np.min(np.diag(factor) ** 2) < PERFECT_FIT * steps:
-        return
-    level_row = np.linalg.inv(factor[:-1, :-1])[0]
-    standard_error = abs(factor[-1, -1]) * math.sqrt(level_row @ level_row / (steps - lags - 1))
-    statistic = level_row @ factor[:-1, -1] / standard_error
-    yield len(a), beta, lags, statistic, cointegration_p_value(statistic)
-
-
-def cointegration_p_value(statistic: float) -> float:
-    """The asymptotic p-value of an Engle-Granger statistic for two series."""
-    statistic = np.clip(statistic, *_P_RANGE)
-    quantile = np.polynomial.polynomial.polyval(statistic, _P_SMALL if statistic <= _P_SWITCH else _P_LARGE)
-    return math.erfc(-quantile / math.sqrt(2)) / 2
+    sound, beta, residuals = _long_run(pairs)
+    limits = np.cbrt(pairs.counts - 1).astype(int)
+    lags, statistics = np.zeros_like(limits), np.zeros(len(limits))
+    for most in np.unique(limits[sound]):
+        some = sound & (limits == most)
+        steps = pairs.counts[some, None] - 1 - most
+        factors = _lagged_regressions(residuals[some], pairs.counts[some], most)
+        # What a regression leaves unexplained lies below its last regressor in the factor's last column.
+        unexplained = np.cumsum(factors[:, :0:-1, -1] ** 2, axis=1)[:, ::-1]
+        criteria = steps * np.log(np.maximum(unexplained / steps, PERFECT_FIT)) + 2 * np.arange(most + 1)
+        lags[some] = criteria.argmin(axis=1)
+
+    for order in np.unique(lags[sound]):
+        some = np.flatnonzero(sound & (lags == order))
+        factors, steps = _lagged_regressions(residuals[some], pairs.counts[some], order), pairs.counts[some] - 1 - order
+        sound[some] = regular = np.min(np.diagonal(factors, axis1=1, axis2=2) ** 2, axis=1) >= PERFECT_FIT * steps
+        factors, freedom = factors[regular], steps[regular] - order - 1
+        level_rows = np.linalg.inv(factors[:, :-1, :-1])[:, 0]
+        standard_errors = np.abs(factors[:, -1, -1]) * np.sqrt(np.vecdot(level_rows, level_rows) / freedom)
+        statistics[some[regular]] = np.vecdot(level_rows, factors[:, :-1, -1]) / standard_errors
+    return sound, [pairs.counts, beta, lags, statistics, cointegration_p_value(statistics)]
+
+
+def cointegration_p_value(statistics: np.ndarray | float) -> np.ndarray:
+    """The asymptotic p-values of Engle-Granger statistics for two series."""
+    statistics = np.clip(statistics, *_P_RANGE)
+    small, large = (np.polynomial.polynomial.polyval(statistics, powers) for powers in (_P_SMALL, _P_LARGE))
+    quantiles = np.where(statistics <= _P_SWITCH, small, large)
+    return np.vectorize(math.erfc, otypes=[float])(-quantiles / math.sqrt(2)) / 2

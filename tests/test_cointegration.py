@@ -11,6 +11,15 @@ def random_walk(random, days=300):
     return np.cumsum(random.normal(0, 0.03, days))
 
 
+def fitted(fit, *pairs) -> list[tuple]:
+    """The results of the sound fits among pairs of any lengths, fitted together."""
+    counts = np.array([len(a) for a, _ in pairs])
+    a, b = (np.array([np.pad(one, (0, counts.max() - len(one))) for one in side]) for side in zip(*pairs))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        sound, columns = fit(regressions.Pairs(a, b, counts))
+    return list(zip(*(column[sound] for column in columns)))
+
+
 def least_squares_adf(residuals, lags, skip):
     """The AIC and test statistic for a lag order, leaving out the first `skip` changes."""
     changes = np.diff(residuals)
@@ -28,7 +37,7 @@ def test_the_augmented_test_matches_plain_least_squares(seed):
     residuals = a - np.polyval(np.polyfit(b, a, 1), b)
     best = min(range(6), key=lambda lags: least_squares_adf(residuals, lags, skip=5)[0])
 
-    ((_, _, lags, statistic, _),) = regressions.augmented_engle_granger(a, b)
+    ((_, _, lags, statistic, _),) = fitted(regressions.augmented_engle_granger, (a, b))
     assert (lags, statistic) == (best, pytest.approx(least_squares_adf(residuals, best, skip=best)[1]))
 
 
@@ -39,7 +48,8 @@ def test_p_values_match_the_published_critical_values():
 
 def test_unrelated_walks_are_rejected_at_about_the_nominal_rate():
     random = np.random.default_rng(0)
-    tests = [next(regressions.augmented_engle_granger(random_walk(random), random_walk(random))) for _ in range(1_500)]
+    walks = [(random_walk(random), random_walk(random)) for _ in range(1_500)]
+    tests = fitted(regressions.augmented_engle_granger, *walks)
     assert 0.03 < np.mean([test[-1] < 0.05 for test in tests]) < 0.075
 
 
@@ -48,7 +58,14 @@ def test_unrelated_walks_are_rejected_at_about_the_nominal_rate():
 )
 def test_constant_and_proportional_prices_are_not_tested(fit):
     walk, constant = random_walk(np.random.default_rng(0)), np.full(300, 0.1)
-    assert [*fit(walk, constant), *fit(constant, walk), *fit(2 * walk + 1, walk)] == []
+    assert fitted(fit, (walk, constant), (constant[:40], walk[:40]), (2 * walk + 1, walk)) == []
+
+
+@pytest.mark.parametrize("name", ["engle_granger", "error_correction", "augmented_engle_granger", "correlation"])
+def test_pairs_fitted_together_get_what_each_gets_alone(name):
+    random, fit = np.random.default_rng(1), getattr(regressions, name)
+    pairs = [(random_walk(random, days), random_walk(random, days)) for days in (30, 31, 64, 66, 200)]
+    assert fitted(fit, *pairs) == [pytest.approx(fitted(fit, pair)[0]) for pair in pairs]
 
 
 def test_q_values_match_the_textbook_procedure_across_blocks(spark):
