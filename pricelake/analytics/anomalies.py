@@ -45,7 +45,7 @@ def flag_anomalies(bronze: DataFrame, one_in: int = 100) -> DataFrame:
     features = {"log_series": F.log("series_ratio"), "log_peer": F.log("peer_ratio")}
     rows = materialize(price_features(bronze).select(*columns)).withColumns(features)
     forests = materialize(train_forests(rows, list(features), PRICE_KEY))
-    scored = materialize(with_anomaly_score(rows, forests, list(features), PRICE_KEY).drop(*features))
+    scored = materialize(with_anomaly_score(rows, forests, list(features), PRICE_KEY, sizes=forests).drop(*features))
     return _with_top_flag(scored, one_in)
 
 

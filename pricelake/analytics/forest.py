@@ -4,14 +4,14 @@ A forest is three flat arrays. All its trees are complete binary trees stored le
 tree takes its next step in one NumPy operation; a node that does not split sends everything left.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.operators.skew import without_partitioning
+from pricelake.operators.numbering import number_rows
 from pricelake.schema import TableSpec
 from pricelake.sources.scratch import materialize
 
@@ -22,8 +22,8 @@ _ROWS_PER_STEP = 512
 
 FORESTS = TableSpec(
     "anomaly_forests",
-    """commodity_code bigint not null, tree_rows bigint not null, features binary not null,
-    thresholds binary not null, path_lengths binary not null""",
+    """commodity_code bigint not null, population bigint not null, tree_rows bigint not null,
+    features binary not null, thresholds binary not null, path_lengths binary not null""",
     key=("commodity_code",),
 )
 
@@ -31,34 +31,51 @@ FORESTS = TableSpec(
 def train_forests(
     rows: DataFrame, features: Sequence[str], key: Sequence[str], min_rows: int = 1, seed: int = 0
 ) -> DataFrame:
-    """One forest for each commodity with at least `min_rows` rows.
+    """One forest for each commodity with at least `min_rows` rows, whose number it gives as `population`.
 
-    By design a tree sees only TREE_ROWS rows, so a task gets a uniform pool of about as many rows as all
-    trees draw together, however large the commodity. A hash of `key` picks and orders the pool, which
-    makes training repeatable.
+    Each tree draws its TREE_ROWS rows from the whole commodity. The rows are numbered in the order of a hash of
+    `key` and joined to the seeded positions that the trees drew, so only drawn rows reach the task that trains.
     """
-    sizes = materialize(rows.groupBy("commodity_code").count().where(F.col("count") >= min_rows))
     lots = rows.select("commodity_code", *features, F.xxhash64(F.lit(seed), *key).alias("lot"))
-    pool = lots.join(sizes, "commodity_code").where(f"pmod(lot, count) < {TREES * TREE_ROWS}")
+    numbered = number_rows(lots, ["commodity_code", "lot"], "number")
+    sizes = numbered.groupBy("commodity_code").agg(F.count("*").alias("population"), F.min("number").alias("first"))
 
-    def train(rows: pa.Table) -> pa.Table:
-        code = rows["commodity_code"][0].as_py()
-        random = np.random.default_rng([seed, code % 2**64])
-        forest = _grow(_points(rows.sort_by("lot"), features), random)
-        return pa.Table.from_pylist([{"commodity_code": code, **forest}])
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, size in enumerate(batch.to_pylist()):
+                positions = np.unique(_draws(size["commodity_code"], size["population"], seed)[0])
+                numbers = pa.array(size["first"] + positions)
+                yield batch.take(np.full_like(positions, at)).append_column("number", numbers)
 
-    return without_partitioning(pool).groupBy("commodity_code").applyInArrow(train, FORESTS.ddl)
+    def train(drawn: pa.Table) -> pa.Table:
+        code, population, first = (drawn[name][0].as_py() for name in ("commodity_code", "population", "first"))
+        positions, random = _draws(code, population, seed)
+        drawn = drawn.sort_by("number")
+        samples = _points(drawn, features)[np.searchsorted(drawn["number"].to_numpy(), first + positions)]
+        return pa.Table.from_pylist([{"commodity_code": code, "population": population, **_grow(samples, random)}])
+
+    wanted = sizes.where(F.col("population") >= min_rows).mapInArrow(draw, f"{sizes.schema.toDDL()}, number bigint")
+    drawn = wanted.join(numbered.drop("commodity_code", "lot"), "number")
+    return drawn.groupBy("commodity_code").applyInArrow(train, FORESTS.ddl)
 
 
 def with_anomaly_score(
-    rows: DataFrame, forests: DataFrame, features: Sequence[str], key: Sequence[str], shard_rows: int = SHARD_ROWS
+    rows: DataFrame,
+    forests: DataFrame,
+    features: Sequence[str],
+    key: Sequence[str],
+    shard_rows: int = SHARD_ROWS,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add the `anomaly_score` in (0, 1] of each row, or null if it lacks a feature or its commodity a forest.
 
     Forests are not broadcast, as their number is unbounded. Each commodity is cut by `key` into shards
-    of about `shard_rows` rows, and every shard is sent its own copy of the forest.
+    of about `shard_rows` rows, and every shard is sent its own copy of the forest. The rows are counted
+    for that, unless `sizes` has the `population` of each of their commodities.
     """
-    shards = materialize(rows.groupBy("commodity_code").agg(F.ceil(F.count("*") / shard_rows).alias("shards")))
+    if sizes is None:
+        sizes = materialize(rows.groupBy("commodity_code").agg(F.count("*").alias("population")))
+    shards = sizes.select("commodity_code", F.ceil(F.col("population") / shard_rows).alias("shards"))
     sharded = rows.join(shards, "commodity_code").select(
         *rows.columns, F.pmod(F.xxhash64(*key), "shards").alias("shard")
     )
@@ -91,14 +108,20 @@ def _expected_path(rows: np.ndarray | int) -> np.ndarray:
     return np.where(rows > 2, 2 * (np.log(many - 1) + np.euler_gamma - (many - 1) / many), rows == 2)
 
 
-def _grow(points: np.ndarray, random: np.random.Generator) -> dict:
-    tree_rows = min(TREE_ROWS, len(points))
-    sample = points[np.concatenate([random.choice(len(points), tree_rows, replace=False) for _ in range(TREES)])]
+def _draws(code: int, population: int, seed: int) -> tuple[np.ndarray, np.random.Generator]:
+    """The positions of each tree's rows among a commodity's, and the generator to go on with."""
+    random = np.random.default_rng([seed, code % 2**64])
+    tree_rows = min(TREE_ROWS, population)
+    return np.array([random.choice(population, tree_rows, replace=False) for _ in range(TREES)]), random
+
+
+def _grow(samples: np.ndarray, random: np.random.Generator) -> dict:
+    tree_rows, sample = samples.shape[1], np.concatenate(samples)
     node = np.repeat(np.arange(TREES), tree_rows)
     splits_above = np.zeros(TREES)
     features, thresholds = [], []
     for level in range(_depth(tree_rows)):
-        shape = (points.shape[1], TREES << level)
+        shape = (sample.shape[1], TREES << level)
         low, high = np.full(shape, np.inf, np.float32), np.full(shape, -np.inf, np.float32)
         for column, values in enumerate(sample.T):
             np.minimum.at(low[column], node, values)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricelake.analytics import anomalies, estimates, markets, summaries
+from pricelake.analytics import anomalies, estimates, forest, markets, summaries
 from pricelake.analytics.forest import train_forests, with_anomaly_score
 from pricelake.queries.feed import stamp_provenance
 from pricelake.queries.models import price_anomaly_features
@@ -97,6 +97,15 @@ def test_forest_scores_match_recursively_grown_trees(spark):
     assert [score for _, score in scored] == pytest.approx([*expected, 0.5, 0.5, 0.5], abs=0.04)
 
 
+def test_trees_draw_from_all_rows_of_a_large_commodity(spark):
+    rows = spark.range(200_000).selectExpr("7L as commodity_code", "id", "double(id) as x")
+    in_order = rows.selectExpr("x", "xxhash64(0, id) as lot").toArrow().sort_by("lot")["x"].to_numpy()
+    positions, random = forest._draws(7, len(in_order), seed=0)
+    expected = forest._grow(in_order.astype(np.float32)[positions, None], random)
+    assert len(np.unique(positions)) > 23_000
+    assert train_forests(rows, ["x"], ["id"]).first().thresholds == expected["thresholds"]
+
+
 def test_the_stream_scores_each_valid_record_once(spark, sample_tables):
     result = Result(stream_anomaly_scores(spark, sample_tables), sample_tables)
     result.assert_has(
