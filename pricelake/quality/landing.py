@@ -46,16 +46,19 @@ def refetch_changes(fetches: DataFrame) -> DataFrame:
 
 
 def missing_stretches(fetches: DataFrame, cursors: DataFrame) -> DataFrame:
-    """The stretches of each landed feed that are still to be downloaded.
+    """The stretches of each feed, landed or only known by its cursor, that are still to be downloaded.
 
-    They lie between the feed's cursor (`last_offset`, else 0) and its last landed record or its latest
-    reported total, whichever is further, and no page holds them.
+    They lie between the feed's cursor (`last_offset`, else 0) and its last landed record or its total, whichever is
+    further, and no page holds them. The total is the latest reported, or else the cursor's `total_records`.
     """
     offsets = materialize(landed_offsets(fetches))
-    totals = offsets.groupBy("feed_name").agg(F.max_by("total", "total_fetch").alias("total"))
-    feeds = totals.join(cursors, "feed_name", "left")
+    landed = offsets.groupBy("feed_name").agg(
+        F.max_by("total", "total_fetch").alias("total"),
+        F.expr("max(offset_start + nullif(record_count, 0)) as landed_end"),
+    )
+    feeds = landed.join(cursors, "feed_name", "full")
     # Two stand-in pages bound the search: all that lies before the cursor, and one record past the end.
     behind = feeds.selectExpr("feed_name", "-1L", "coalesce(last_offset, 0) + 1")
-    beyond = feeds.where("total is not null").selectExpr("feed_name", "total", "1L")
+    beyond = feeds.selectExpr("feed_name", "greatest(coalesce(total, total_records), landed_end, -1L)", "1L")
     covered = offsets.selectExpr(*PAGE, "record_count as raw_records").union(behind).union(beyond)
     return offset_gaps(covered).where("kind = 'skipped'").drop("kind", "max_reads")

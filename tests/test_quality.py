@@ -29,7 +29,7 @@ def test_refetches_are_compared_with_the_first_good_fetch(spark):
 
 def test_only_stretches_between_the_cursor_and_the_total_are_missing(spark):
     landed = fetches(spark, *(page(offset, [record()] * 2, total=20) for offset in (0, 8, 9, 14)))
-    cursors = table(spark, "feed_name string, last_offset bigint", [("main", 5)])
+    cursors = table(spark, "feed_name string, last_offset bigint, total_records bigint", [("main", 5, 99)])
     missing = landing.missing_stretches(landed, cursors)
     assert rows_of(missing, "first_offset", "last_offset") == [(5, 7), (11, 13), (16, 19)]
 
