@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from pricelake import maintenance
 from pricelake.plans import cursors, record_load, silver
+from pricelake.plans.api_ingest import ingest_from_api
 from pricelake.plans.bootstrap import inventory
 from pricelake.plans.lenient_ingest import ingest_lenient
+from pricelake.plans.migration import migrate_lenient
 from pricelake.plans.repair import recover_quarantined
+from pricelake.plans.star_repair import repair_star
 from pricelake.plans.strict_ingest import ingest_strict, stopped_feeds
 from pricelake.quality.constraints import check_foreign_keys, check_unique_keys
 from pricelake.queries import all_queries
@@ -72,6 +75,13 @@ LAKE = (
     argument("lake", help="the lakehouse's root folder"),
     argument("--seed", help="a folder of <table>.parquet data that the tables start from"),
 )
+API = (
+    argument("url", help="the API's base address"),
+    argument("feeds", nargs="+", help="the resources under that address"),
+    argument("--passes", type=int, default=1, help="how often to try feeds that end refused or unanswered"),
+    argument("--cool-off", type=float, default=60.0, help="seconds between passes"),
+    *(argument(f"--{one.name.replace('_', '-')}", type=one.type, default=one.default) for one in fields(FetchOptions)),
+)
 PAGES = argument("--pages", help="Parquet data of landed responses; by default the lakehouse's own")
 MODE = argument("--mode", choices=(cursors.STRICT, cursors.LENIENT), default=cursors.STRICT)
 FEED = argument("--feed", default=record_load.DEFAULT_FEED, help="the feed's name in the audit and the quarantine")
@@ -86,23 +96,21 @@ def init(args: Arguments) -> None:
     inventory(lake).show(truncate=False)
 
 
-@command(
-    *LAKE,
-    argument("url", help="the API's base address"),
-    argument("feeds", nargs="+", help="the resources under that address"),
-    MODE,
-    argument("--passes", type=int, default=1, help="how often to try feeds that end refused or unanswered"),
-    argument("--cool-off", type=float, default=60.0, help="seconds between passes"),
-    *(argument(f"--{one.name.replace('_', '-')}", type=one.type, default=one.default) for one in fields(FetchOptions)),
-)
+@command(*LAKE, *API)
+def pull(args: Arguments) -> bool:
+    """Run from the API to audited bronze, committing each wave of pages before fetching the next."""
+    lake = _lake(args)
+    pace = _fetch_options(args), args.passes, args.cool_off
+    asked = ingest_from_api(args.url, _api_key(), lake, _feeds(args, lake), *pace)
+    return _needs_attention("feeds that stopped early", asked.where("outcome not in ('applied', 'empty')"))
+
+
+@command(*LAKE, *API, MODE)
 def download(args: Arguments) -> bool:
-    """Land feeds from the API, each from its cursor."""
+    """Land feeds from the API, each from its cursor, without ingesting them."""
     lake = _lake(args)
-    feeds = lake.spark.range(1).select(F.explode(F.lit(sorted(set(args.feeds)))).alias("feed_name"))
-    starts = cursors.with_start(feeds, cursors.read_cursors(lake, args.mode))
-    options = FetchOptions(**{option.name: getattr(args, option.name) for option in fields(FetchOptions)})
-    transport = HttpTransport(args.url, os.environ.get("PRICELAKE_API_KEY", ""))
-    download_feeds(starts, transport, lake, options, args.passes, args.cool_off)
+    starts = cursors.with_start(_feeds(args, lake), cursors.read_cursors(lake, args.mode))
+    download_feeds(starts, HttpTransport(args.url, _api_key()), lake, _fetch_options(args), args.passes, args.cool_off)
     return _needs_attention("incomplete downloads", lake.read(DOWNLOAD_STATUS).where("not complete"))
 
 
@@ -146,13 +154,25 @@ def recover(args: Arguments) -> None:
     print("rows recovered:", recover_quarantined(_lake(args), args.feed).count())
 
 
-@command(*LAKE, argument("--full", action="store_true", help="read all of bronze, not only the months that changed"))
+@command(*LAKE, argument("--full", action="store_true", help="read all of bronze, not only what changed"))
 def star(args: Arguments) -> None:
     """Bring the star up to date from bronze."""
     load = silver.build_star if args.full else silver.catch_up_star
     print(load(_lake(args)))
 
 
+@command(*LAKE)
+def repair(args: Arguments) -> None:
+    """Make the star agree with bronze again, keeping a copy of every fact that this removes or changes."""
+    repair_star(_lake(args)).groupBy("action").count().show()
+
+
+@command(*LAKE)
+def migrate(args: Arguments) -> None:
+    """Move the rows that only the lenient table holds into bronze."""
+    migrate_lenient(_lake(args)).groupBy("outcome").count().show()
+
+
 @command(*LAKE, PAGES, OUTPUT)
 def refresh(args: Arguments) -> bool:
     """Ingest landed pages, load the star and show its monthly prices."""
@@ -173,6 +193,7 @@ def check(args: Arguments) -> bool:
     *LAKE,
     argument("jdbc_url"),
     argument("--table", default="prices"),
+    argument("--driver", help="the JDBC class, if its jar does not announce it"),
     argument("--connections", type=int, default=Database.connections),
     argument("--after-batch", type=int, help="send only the rows that later batches wrote"),
 )
@@ -180,7 +201,8 @@ def publish(args: Arguments) -> None:
     """Upsert bronze into a table of a relational database."""
     lake = _lake(args)
     secrets = {name: os.environ.get(f"PRICELAKE_DB_{name.upper()}") for name in ("user", "password")}
-    database = Database(args.jdbc_url, {name: value for name, value in secrets.items() if value}, args.connections)
+    properties = {name: value for name, value in {**secrets, "driver": args.driver}.items() if value}
+    database = Database(args.jdbc_url, properties, args.connections)
     rows = lake.read(BRONZE)
     if args.after_batch is not None:
         rows = rows.where(F.col("batch_id") > args.after_batch)
@@ -244,6 +266,18 @@ def _lake(args: Arguments) -> Lakehouse:
     return Lakehouse(build_session(args.master), args.lake, args.seed)
 
 
+def _api_key() -> str:
+    return os.environ.get("PRICELAKE_API_KEY", "")
+
+
+def _feeds(args: Arguments, lake: Lakehouse) -> DataFrame:
+    return lake.spark.range(1).select(F.explode(F.lit(sorted(set(args.feeds)))).alias("feed_name"))
+
+
+def _fetch_options(args: Arguments) -> FetchOptions:
+    return FetchOptions(**{option.name: getattr(args, option.name) for option in fields(FetchOptions)})
+
+
 def _fetches(args: Arguments, lake: Lakehouse) -> DataFrame:
     return lake.spark.read.schema(FEED_PAGES.schema).parquet(args.pages) if args.pages else pages_to_ingest(lake)
 

@@ -28,7 +28,7 @@ _AFTER_WHOLE_TOKENS = rf'\G((?:[^"0-9n-]++|"(?!{_LOOKALIKE}){_STRING_BODY}"|-(?!
 # One delimiter. Most precede an ordinary string and are passed over before anything is captured.
 _AFTER_DELIMITER = rf'[:,\[{{](?!"[A-Z0-9])(?<=(.)){_SPACE}'
 
-_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
 def mark(document: Column) -> Column:

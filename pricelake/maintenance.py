@@ -6,13 +6,16 @@ that fall out of use are listed, for the storage's retention policy to expire on
 
 import logging
 
-from pricelake.plans.cursors import STRICT, read_cursors, unread
+from pricelake.plans.cursors import INGEST_EPOCHS, STRICT, read_cursors, unread
 from pricelake.plans.dimensions import UNPLACED_VARIETIES
 from pricelake.plans.fact import FACT_REJECTS
+from pricelake.plans.id_marks import ID_MARKS
 from pricelake.plans.lenient_ingest import ACCEPTED_RECORDS, PAGE_QUARANTINE
+from pricelake.plans.migration import UNMIGRATED_ROWS
 from pricelake.plans.record_load import RECORD_QUARANTINE
 from pricelake.plans.silver import STAR_PROGRESS
-from pricelake.plans.strict_ingest import FAILED_PAGES
+from pricelake.plans.star_repair import FACT_BACKUP
+from pricelake.plans.strict_ingest import FAILED_PAGES, RANKED_BRONZE
 from pricelake.quality.constraints import ORPHAN_ROWS, RULE_VIOLATIONS
 from pricelake.schema import BRONZE, STORED_TABLES
 from pricelake.sources.download import DOWNLOAD_STATUS, LANDED_PAGES
@@ -33,7 +36,11 @@ ALL_TABLES = (
     RECORD_QUARANTINE,
     UNPLACED_VARIETIES,
     FACT_REJECTS,
+    FACT_BACKUP,
     STAR_PROGRESS,
+    ID_MARKS,
+    INGEST_EPOCHS,
+    UNMIGRATED_ROWS,
     ORPHAN_ROWS,
     RULE_VIOLATIONS,
     pages.WAITING_PAGES,
@@ -57,7 +64,7 @@ def compact(lake: Lakehouse, min_folders: int = MIN_FOLDERS) -> list[str]:
     compacted = []
     for spec in ALL_TABLES:
         # Bronze is rewritten with the columns that only the ingest stream reads.
-        table = lake.table(pages.RANKED_BRONZE if spec == BRONZE else spec)
+        table = lake.table(RANKED_BRONZE if spec == BRONZE else spec)
         if partitions := table.fragmented_partitions(min_folders):
             _rewrite(table, partitions, lake)
             compacted.append(spec.name)
@@ -67,7 +74,10 @@ def compact(lake: Lakehouse, min_folders: int = MIN_FOLDERS) -> list[str]:
 
 def _rewrite(table: Table, partitions: set[str | None], lake: Lakehouse) -> None:
     if table.spec.partition_by:
-        table.replace(table.read(partitions))
+        months = {partition for partition in partitions if partition == table.month_of(partition)}
+        days = {partition for partition in partitions if table.month_of(partition) not in months}
+        for some in filter(None, (months, days)):
+            table.replace(table.read(some), only=some, by_day=some is days)
         return
     rows = table.read()
     if table.spec == pages.WAITING_PAGES:

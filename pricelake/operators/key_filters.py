@@ -9,40 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators import sizing
-from pricelake.operators.skew import join_summary
-from pricelake.sources.scratch import materialize, materialize_observing
-
-
-def split_by_keys(
-    stored: DataFrame, rows: DataFrame, row_count: int, key: Sequence[str]
-) -> tuple[DataFrame, DataFrame | None]:
-    """The stored rows that may share a key with some other rows, and those that surely do not.
-
-    They are told apart by broadcasting the hashes of the other rows' keys. If `row_count` is too large for
-    that, hashes alone are shuffled to find those that both sides have, which are few where most keys are
-    new. If these are too many as well, or the stored rows too few to bother, all count as the first kind.
-    """
-    spark, key_hash = stored.sparkSession, F.xxhash64(*key)
-    if sizing.estimated_bytes(stored) < sizing.NEGLIGIBLE_BYTES or not sizing.may_broadcast_keys(spark, 1):
-        return stored, None
-    hashes = rows.select(key_hash.alias("key_hash"))
-    if not sizing.may_broadcast_keys(spark, row_count):
-        shared = join_summary(stored.select(key_hash.alias("key_hash")), hashes.distinct(), ["key_hash"], "left_semi")
-        hashes, seen = materialize_observing(shared, count=F.count("*"))
-        if not sizing.may_broadcast_keys(spark, seen["count"]):
-            return stored, None
-    hashes, same_hash = F.broadcast(hashes), key_hash == F.col("key_hash")
-    return stored.join(hashes, same_hash, "left_semi"), stored.join(hashes, same_hash, "left_anti")
+from pricelake.sources.scratch import materialize
 
 
 def possible_matches(stored: DataFrame, rows: DataFrame, row_count: int, key: Sequence[str]) -> DataFrame:
     """The stored rows that may share a key with some other rows, for a lookup.
 
-    A lookup shuffles few columns, so an extra pass would not pay: without a direct broadcast all rows stay.
+    They are found by broadcasting the hashes of the other rows' keys. If `row_count` is too large for that, or the
+    stored rows too few to bother, all of them stay.
     """
+    if sizing.estimated_bytes(stored) < sizing.NEGLIGIBLE_BYTES:
+        return stored
     if not sizing.may_broadcast_keys(stored.sparkSession, row_count):
         return stored
-    return split_by_keys(stored, rows, row_count, key)[0]
+    hashes = F.broadcast(rows.select(F.xxhash64(*key).alias("key_hash")))
+    return stored.join(hashes, F.xxhash64(*key) == F.col("key_hash"), "left_semi")
 
 
 def possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:

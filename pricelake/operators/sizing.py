@@ -29,6 +29,11 @@ def may_broadcast_keys(spark: SparkSession, count: int) -> bool:
     return count * _KEY_BYTES <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """At most `count` 64-bit ids or hashes, marked for broadcast if so many may be."""
+    return keys.hint("broadcast") if may_broadcast_keys(keys.sparkSession, count) else keys
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal out an input that is too small to keep the cores busy parsing it; leave any larger one as it is.
 

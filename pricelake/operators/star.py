@@ -25,6 +25,17 @@ def complete_rows(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
     return rows.where(" and ".join(f"{name} is not null" for name in attributes))
 
 
+def condensed(bronze: DataFrame) -> DataFrame:
+    """All that the four dimensions need of bronze, from one pass: its markets, its products and its days.
+
+    A row describes one of these and is null in the others' columns. `arrival_date` is the first day it was seen.
+    """
+    products = ["commodity_code", "commodity", "variety"]
+    rows = bronze.withColumn("day", F.col("arrival_date"))
+    members = rows.groupingSets([MARKET, products, ["day"]], *MARKET, *products, "day")
+    return members.agg(F.min("arrival_date").alias("arrival_date")).drop("day")
+
+
 def commodity_members(bronze: DataFrame) -> DataFrame:
     """One name per named commodity code: the earliest reported, then the smallest."""
     names = (

@@ -1,4 +1,4 @@
-"""How a table's rows are divided into partitions. A partition is named by text, such as `202501`."""
+"""How a table's rows are divided into partitions. A partition is named by text, such as `202501-31`."""
 
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -12,6 +12,15 @@ class ByValue:
 
     sql: str
 
+    @property
+    def coarse_sql(self) -> str:
+        """There is nothing coarser to group the partitions by."""
+        return self.sql
+
+    def coarse(self, partition: str) -> str:
+        """The partition itself."""
+        return partition
+
     def condition(self, partitions: Collection[str]) -> str:
         """SQL that is true for the rows of some partitions."""
         quoted = ", ".join(f"'{partition}'" for partition in sorted(partitions))
@@ -19,33 +28,61 @@ class ByValue:
 
 
 @dataclass(frozen=True)
-class ByMonth:
-    """One partition for each month of a column that holds dates, or with `numeric` numbers like 20250131."""
+class ByDay:
+    """One partition for each day of a column that holds dates, or with `numeric` numbers like 20250131.
+
+    Where very many days would each get a tiny file, they are stored by month. A month, such as `202501`, can stand
+    wherever a partition is named, and means all of its days.
+    """
 
     column: str
     numeric: bool = False
 
     @property
     def sql(self) -> str:
+        """SQL for the name of a row's day, like `202501-31`."""
+        return f"concat({self.coarse_sql}, '-', lpad({self._day_sql}, 2, '0'))"
+
+    @property
+    def coarse_sql(self) -> str:
         """SQL for a row's month as a number like 202501."""
         return f"{self.column} div 100" if self.numeric else f"year({self.column}) * 100 + month({self.column})"
 
+    def coarse(self, partition: str) -> str:
+        """The month of a day or month."""
+        return partition.rpartition("-")[0] or partition
+
     def condition(self, partitions: Collection[str]) -> str:
-        """SQL that is true for the rows of some months, as ranges so that Parquet statistics can skip the rest."""
+        """SQL that is true for the rows of some days and months, with ranges that let Parquet skip the rest."""
+        whole = {partition for partition in partitions if partition == self.coarse(partition)}
+        days = [self.coarse(day) + day[-2:] for day in set(partitions) - whole]
+        months = sorted({int(self.coarse(partition)) for partition in partitions})
         spans: list[list[int]] = []
-        for month in sorted(map(int, partitions)):
+        for month in months:
             if spans and spans[-1][1] == month:
                 spans[-1][1] = self._following(month)
             else:
                 spans.append([month, self._following(month)])
-        if len(spans) > _MAX_RANGES:
-            return ByValue(self.sql).condition(partitions)
-        return " or ".join(
+        within = " or ".join(
             f"{self.column} >= {self._start(first)} and {self.column} < {self._start(end)}" for first, end in spans
         )
+        if len(spans) > _MAX_RANGES:
+            within = _among(self.coarse_sql, months)
+        if not days:
+            return within
+        day_number = self.column if self.numeric else f"({self.coarse_sql}) * 100 + {self._day_sql}"
+        return f"({within}) and ({_among(day_number, days)} or {_among(self.coarse_sql, whole)})"
+
+    @property
+    def _day_sql(self) -> str:
+        return f"abs({self.column} % 100)" if self.numeric else f"day({self.column})"
 
     def _following(self, month: int) -> int:
         return (month // 100 + 1) * 100 + 1 if month % 100 == 12 and not self.numeric else month + 1
 
     def _start(self, month: int) -> str:
         return f"{month * 100}" if self.numeric else f"make_date({month // 100}, {month % 100}, 1)"
+
+
+def _among(sql: str, numbers: Collection[int | str]) -> str:
+    return f"({sql}) in ({', '.join(sorted(map(str, numbers)))})" if numbers else "false"

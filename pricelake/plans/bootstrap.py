@@ -1,14 +1,19 @@
 """Setting a lakehouse up from existing data, and taking stock of it."""
 
+import uuid
 from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from pricelake.operators.sizing import estimated_bytes
+from pricelake.plans.writes import MIN_DAY_BYTES
 from pricelake.schema import STORED_TABLES, TableSpec
 from pricelake.session import concurrently
 from pricelake.sources.lakehouse import Lakehouse
 
+_DAYS_OF_HISTORY = 1_000
+
 
 def bootstrap(lake: Lakehouse, folder: str, specs: Sequence[TableSpec] = STORED_TABLES) -> list[str]:
     """Create the missing tables, fill each from `<folder>/<name>.parquet`, and return their names.
@@ -18,19 +23,22 @@ def bootstrap(lake: Lakehouse, folder: str, specs: Sequence[TableSpec] = STORED_
     """
 
     def load(spec: TableSpec) -> str:
-        lake.table(spec).create(lake.spark.read.parquet(f"{folder}/{spec.name}.parquet"))
+        rows = lake.spark.read.parquet(f"{folder}/{spec.name}.parquet")
+        lake.table(spec).create(rows, by_day=estimated_bytes(rows) >= _DAYS_OF_HISTORY * MIN_DAY_BYTES)
         return spec.name
 
     return concurrently(lake.spark, *(partial(load, spec) for spec in specs if not lake.table(spec).exists()))
 
 
 def inventory(lake: Lakehouse, specs: Sequence[TableSpec] = STORED_TABLES) -> DataFrame:
-    """The number of columns, rows and null cells of each table."""
+    """The number of columns, rows and null cells of each table, scanned by its name in Spark's catalog."""
+    prefix = f"lake_{uuid.uuid5(uuid.NAMESPACE_URL, lake.root).hex}_"
+    lake.register_views(*specs, prefix=prefix)
 
     def describe(spec: TableSpec) -> DataFrame:
         width = len(spec.columns)
         filled = " + ".join(f"count({name})" for name in spec.columns)
-        return lake.read(spec).selectExpr(
+        return lake.spark.table(prefix + spec.name).selectExpr(
             f"'{spec.name}' as table_name",
             f"{width} as column_count",
             "count(*) as row_count",

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pricelake.operators import star
 from pricelake.operators.merge import absent_from
 from pricelake.operators.numbering import highest, materialize_numbered
+from pricelake.plans.id_marks import marks_source
 from pricelake.plans.writes import append_absent
-from pricelake.schema import DIM_COMMODITY, DIM_DATE, DIM_MARKET, DIM_VARIETY, DIMENSIONS, FACT, TableSpec
+from pricelake.schema import DIM_COMMODITY, DIM_DATE, DIM_MARKET, DIM_VARIETY, DIMENSIONS, TableSpec
 from pricelake.session import concurrently
 from pricelake.sources.lakehouse import Lakehouse, Written
 from pricelake.sources.scratch import scratch_scope
@@ -38,7 +39,8 @@ def _add_members(lake: Lakehouse, spec: TableSpec, members: DataFrame, surrogate
     new, seen = materialize_numbered(new, surrogate, count=F.count("*"))
     if not seen["count"]:
         return Written()
-    holders = (lake.read(other).select(surrogate) for other in (*DIMENSIONS, FACT) if surrogate in other.columns)
+    specs = (*DIMENSIONS, marks_source(lake))
+    holders = (lake.read(other).select(surrogate) for other in specs if surrogate in other.columns)
     last_key = highest(reduce(DataFrame.union, holders), surrogate)
     return table.append(new.withColumn(surrogate, F.col(surrogate) + last_key))
 

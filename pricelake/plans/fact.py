@@ -15,10 +15,12 @@ from pricelake.operators.numbering import highest, materialize_numbered, number_
 from pricelake.operators.records import first_per_key
 from pricelake.operators.star import Dimensions
 from pricelake.plans.dimensions import read_dimensions
+from pricelake.plans.id_marks import ID_COLUMNS, read_marks, save_marks
+from pricelake.plans.writes import worth_daily_files
 from pricelake.schema import BRONZE, FACT, GRAIN, PRICE_KEY, PRICES, SERIES, TableSpec
 from pricelake.session import concurrently
-from pricelake.sources.lakehouse import Lakehouse, Table, Written
-from pricelake.sources.scratch import materialize, scratch_scope
+from pricelake.sources.lakehouse import Lakehouse, Written
+from pricelake.sources.scratch import scratch_scope
 
 FACT_REJECTS = TableSpec("fact_rejects", f"{BRONZE.ddl}, missing_dimensions string not null", key=PRICE_KEY)
 
@@ -28,72 +30,69 @@ _MISSING_DIMENSIONS = """concat_ws(',', if(date_id is null, 'dim_date', null),
 
 
 def load_fact(bronze: DataFrame, lake: Lakehouse) -> Written:
-    """Merge all of bronze into the fact through the stored dimensions."""
-    keyed, fact = read_dimensions(lake).attach_keys(bronze), lake.table(FACT)
-    written, _ = concurrently(
-        lake.spark,
-        lambda: _apply(_changes(keyed, fact.read()), fact),
-        lambda: lake.table(FACT_REJECTS).replace(_rejects(keyed)),
-    )
-    return written
-
+    """Merge all of bronze, in one pass over it, into the fact through the stored dimensions."""
+    return apply_changes(_newer(read_dimensions(lake).attach_keys(bronze), lake.read(FACT)), lake)
 
-@scratch_scope()
-def load_fact_increment(rows: DataFrame, months: Collection[str], lake: Lakehouse) -> Written:
-    """Merge bronze rows that all fall in the given months. Of a price key that repeats, the newest batch counts.
 
-    The rejects are written last, because a row that was waiting among them must reach the fact first.
-    """
-    keyed, fact = read_dimensions(lake).attach_keys(rows), lake.table(FACT)
-    changes = first_per_key(_changes(keyed, fact.read(months)), GRAIN, F.desc("source_batch_id"))
-    written, rejects = concurrently(
-        lake.spark,
-        lambda: _apply(changes, fact),
-        lambda: materialize(first_per_key(_rejects(keyed), PRICE_KEY, F.desc("batch_id"))),
-    )
-    lake.table(FACT_REJECTS).replace(rejects)
-    return written
+def load_fact_increment(rows: DataFrame, partitions: Collection[str], lake: Lakehouse) -> Written:
+    """Merge bronze rows that all fall in the given partitions. Of a price key that repeats, the newest batch counts."""
+    changes = _newer(read_dimensions(lake).attach_keys(rows), lake.table(FACT).read(partitions))
+    same_row = [*GRAIN, *(f"rejected.{name}" for name in PRICE_KEY)]
+    return apply_changes(first_per_key(changes, same_row, F.desc("source_batch_id")), lake)
 
 
-def _rejects(keyed: DataFrame) -> DataFrame:
-    return keyed.where("not resolved").withColumn("missing_dimensions", F.expr(_MISSING_DIMENSIONS))
+def as_facts(keyed: DataFrame, *extra: str) -> DataFrame:
+    """Bronze rows with their keys in the columns of the fact. One that misses a dimension is whole in `rejected`."""
+    rejected = f"if(resolved, null, struct({', '.join(BRONZE.columns)}, {_MISSING_DIMENSIONS} as missing_dimensions))"
+    return keyed.selectExpr(*GRAIN, *PRICES, "batch_id as source_batch_id", f"{rejected} as rejected", *extra)
 
 
-def _changes(keyed: DataFrame, facts: DataFrame) -> DataFrame:
-    """The rows that update the fact with their `stored_id`, or that have none and insert one."""
+def _newer(keyed: DataFrame, facts: DataFrame) -> DataFrame:
     known = facts.selectExpr(*GRAIN, "arrival_id as stored_id", "source_batch_id as stored_batch_id")
-    return (
-        keyed.where("resolved")
-        .join(known, list(GRAIN), "left")
-        .where("stored_id is null or batch_id > stored_batch_id")
-        .selectExpr("stored_id", *GRAIN, *PRICES, "batch_id as source_batch_id")
-    )
+    compared = as_facts(keyed).join(known, list(GRAIN), "left")
+    changes = compared.where("stored_id is null or source_batch_id > stored_batch_id")
+    return changes.drop("stored_batch_id").withColumn("removes", F.lit(False))
 
 
 @scratch_scope()
-def _apply(changes: DataFrame, fact: Table) -> Written:
-    """Stage the changes first, so that months without any are not rewritten."""
-    metrics = {"months": F.collect_set(fact.partition), "updates": F.count("stored_id")}
-    (staged, seen), last_id = concurrently(
-        fact.spark,
-        lambda: materialize_numbered(changes, "number", **metrics),
-        lambda: highest(fact.read(), "arrival_id"),
-    )
-    if not seen["months"]:
-        return Written()
-    changed = staged.withColumns(
-        {
-            "arrival_id": F.coalesce("stored_id", F.col("number") + last_id),
-            "loaded_at": F.lit(now()),
-            "action": F.expr("if(stored_id is null, 'inserted', 'updated')"),
-        }
+def apply_changes(changes: DataFrame, lake: Lakehouse) -> Written:
+    """Write rows of `as_facts`. One with a `stored_id` updates or `removes` that fact, and one without inserts one.
+
+    The changes are staged first, so only partitions in which a stored fact changes are rewritten. The rejects are
+    written last, because a row that was waiting among them must reach the fact first.
+    """
+    fact = lake.table(FACT)
+    metrics = {
+        "days": F.collect_set(F.when(F.col("rejected").isNull(), fact.partition)),
+        "edited_days": F.collect_set(F.when(F.col("stored_id").isNotNull(), fact.partition)),
+        "edits": F.count("stored_id"),
+        "count": F.count("*"),
+        **{name: F.max(name) for name in ID_COLUMNS if name in GRAIN},
+    }
+    (staged, seen), marks = concurrently(
+        lake.spark, lambda: materialize_numbered(changes, "number", **metrics), lambda: read_marks(lake)
     )
-    stored = fact.read(seen["months"])
-    updated_ids = staged.where("stored_id is not null").selectExpr("stored_id as arrival_id")
-    if sizing.may_broadcast_keys(fact.spark, seen["updates"]):
-        return fact.replace(changed, unchanged=stored.join(F.broadcast(updated_ids), "arrival_id", "left_anti"))
-    kept = stored.join(updated_ids, "arrival_id", "left_anti").withColumn("action", F.lit("kept"))
-    return fact.replace(kept.unionByName(changed.select(*kept.columns)))
+    written = Written()
+    if seen["days"]:
+        seen["arrival_id"] = marks["arrival_id"] + seen["count"]
+        save_marks(lake, {name: max(mark, seen[name]) for name, mark in marks.items()})
+        changed = staged.where("rejected is null and not removes").withColumns(
+            {
+                "arrival_id": F.coalesce("stored_id", F.col("number") + marks["arrival_id"]),
+                "loaded_at": F.lit(now()),
+                "action": F.expr("if(stored_id is null, 'inserted', 'updated')"),
+            }
+        )
+        by_day = worth_daily_files(seen["days"], fact.read(seen["days"]), staged)
+        rewritten = set(seen["edited_days"] if by_day else map(fact.month_of, seen["edited_days"]))
+        edited = staged.where("stored_id is not null").selectExpr("stored_id as arrival_id")
+        kept = fact.read(rewritten).join(sizing.broadcast_if_few(edited, seen["edits"]), "arrival_id", "left_anti")
+        if not sizing.may_broadcast_keys(lake.spark, seen["edits"]):
+            changed = changed.select(*kept.columns, "action").union(kept.withColumn("action", F.lit("kept")))
+            kept = None
+        written = fact.replace(changed, kept, rewritten, by_day=by_day)
+    lake.table(FACT_REJECTS).replace(staged.where("rejected is not null").select("rejected.*"))
+    return written
 
 
 def number_facts(bronze: DataFrame, fact: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -10,12 +10,10 @@ from pricelake.operators.numbering import highest
 from pricelake.schema import SILVER_RUNS
 from pricelake.sources.lakehouse import Lakehouse
 
-MAX_ERROR_LENGTH = 4_000
-
 
 @contextmanager
 def logged_run(lake: Lakehouse) -> Iterator[dict[str, int]]:
-    """Log the block as a run: RUNNING first, then SUCCESS, or FAILED with the error, which is passed on.
+    """Log the block as a run: RUNNING first, then SUCCESS, or FAILED with the whole error, which is passed on.
 
     The block puts the number of rows it wrote to each table into the dictionary it is given. Tables it
     did not get to are logged as null.
@@ -34,7 +32,6 @@ def logged_run(lake: Lakehouse) -> Iterator[dict[str, int]]:
     try:
         yield counts
     except Exception as error:
-        message = f"{type(error).__name__}: {error}"
-        log(status="FAILED", run_finished_at=now(), error_message=message[:MAX_ERROR_LENGTH])
+        log(status="FAILED", run_finished_at=now(), error_message=f"{type(error).__name__}: {error}")
         raise
     log(status="SUCCESS", run_finished_at=now())

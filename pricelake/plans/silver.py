@@ -6,33 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.analytics.star_reports import monthly_state_prices
-from pricelake.functions.dates import month_start
 from pricelake.operators.numbering import highest
+from pricelake.operators.star import condensed
 from pricelake.plans.dimensions import load_dimensions, read_dimensions
 from pricelake.plans.fact import FACT_REJECTS, load_fact, load_fact_increment
 from pricelake.plans.record_load import DEFAULT_FEED, upsert_records
 from pricelake.plans.run_log import logged_run
 from pricelake.plans.strict_ingest import ingest_strict
-from pricelake.plans.writes import stage_for
-from pricelake.schema import BRONZE, DIM_DATE, DIMENSIONS, FACT, SERIES, SILVER_RUNS, STORED_TABLES, TableSpec
+from pricelake.schema import BRONZE, DIM_DATE, DIMENSIONS, FACT, SILVER_RUNS, STORED_TABLES, TableSpec
 from pricelake.sources.lakehouse import Lakehouse, Written
 from pricelake.sources.record_files import read_record_files
-from pricelake.sources.scratch import scratch_scope
+from pricelake.sources.scratch import materialize, materialize_observing, scratch_scope
 
 log = logging.getLogger(__name__)
 
 STAR_PROGRESS = TableSpec("star_progress", "bronze_version bigint not null", key=())
 
 
+@scratch_scope()
 def build_star(lake: Lakehouse) -> Written:
     """Bring the dimensions and then the fact up to date from all of bronze, under a logged run.
 
+    Bronze is read twice, once for all the dimensions and once for the fact.
     Every step adds only what is missing, so after a failure the load is simply run again.
     """
     lake.create_missing(*DIMENSIONS, FACT, FACT_REJECTS, SILVER_RUNS)
     with logged_run(lake) as counts:
         bronze = lake.read(BRONZE)
-        load_dimensions(bronze, lake, counts)
+        load_dimensions(materialize(condensed(bronze)), lake, counts)
         written = load_fact(bronze, lake)
         counts[FACT.name] = written.affected
     log.info("star load wrote %s", counts)
@@ -41,36 +42,32 @@ def build_star(lake: Lakehouse) -> Written:
 
 @scratch_scope()
 def load_increment(bronze_rows: DataFrame, lake: Lakehouse, counts: dict[str, int]) -> Written:
-    """Load some bronze rows into the star, comparing only the months of the fact that they fall in.
+    """Load some bronze rows into the star, comparing only the days of the fact that they fall in.
 
     A row whose commodity has no name yet waits in `fact_rejects` and is tried again with every increment.
     The calendar grows outward from its stored days, so it has no gaps whatever the order of the rows.
     """
     rows = bronze_rows.select(*BRONZE.columns).union(lake.read(FACT_REJECTS).select(*BRONZE.columns))
-    # One pass condenses the rows to all that the dimensions need of them.
-    spans = rows.groupBy(*SERIES, "commodity", month_start()).agg(
-        F.min("arrival_date").alias("arrival_date"), F.max("arrival_date").alias("last_date")
-    )
-    members = stage_for(lake.table(BRONZE), spans)
-    dates = members.rows.selectExpr("explode(array(arrival_date, last_date)) as arrival_date")
-    load_dimensions(members.rows, lake, counts, dates.union(lake.read(DIM_DATE).select("full_date")))
-    written = load_fact_increment(rows, members.partitions, lake)
+    members, seen = materialize_observing(condensed(rows), days=F.collect_set(lake.table(BRONZE).partition))
+    dates = members.select("arrival_date").union(lake.read(DIM_DATE).select("full_date"))
+    load_dimensions(members, lake, counts, dates)
+    written = load_fact_increment(rows, seen["days"], lake)
     counts[FACT.name] = written.affected
     return written
 
 
 def catch_up_star(lake: Lakehouse) -> Written:
-    """Like `build_star`, but read only the months of bronze that were written since the last catch-up.
+    """Like `build_star`, but read only the partitions of bronze that were written since the last catch-up.
 
     The table `star_progress` remembers how far that got. It is saved last, so a run that dies is repeated.
     """
     bronze, progress = lake.table(BRONZE), lake.table(STAR_PROGRESS)
     version = bronze.version()
     if progress.version():
-        months = bronze.partitions_since(highest(progress.read(), "bronze_version"))
+        changed = bronze.partitions_since(highest(progress.read(), "bronze_version"))
         with logged_run(lake) as counts:
-            written = load_increment(bronze.read(months), lake, counts)
-        log.info("star load of %d months wrote %s", len(months), counts)
+            written = load_increment(bronze.read(changed), lake, counts)
+        log.info("star load of %d partitions wrote %s", len(changed), counts)
     else:
         written = build_star(lake)
     progress.replace(lake.spark.range(version, version + 1, numPartitions=1).toDF("bronze_version"))

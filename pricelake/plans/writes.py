@@ -1,7 +1,7 @@
-"""The ways jobs change a table: upsert, insert-if-absent, and an append that is safe to repeat.
+"""The ways jobs change a table: upsert and insert-if-absent.
 
-An upsert rewrites only the partitions that its batch falls in. A batch is usually far smaller than those,
-and then the stored rows that it cannot concern go from file to file without being shuffled.
+An upsert costs what it changes. New keys are appended, and only partitions that hold an updated key are rewritten.
+Within those, the stored rows that the batch cannot concern go from file to file without being shuffled.
 """
 
 from collections.abc import Collection, Sequence
@@ -10,11 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.operators.key_filters import possible_matches, split_by_keys
+from pricelake.operators import sizing
+from pricelake.operators.key_filters import possible_matches
 from pricelake.operators.merge import MergeRule, absent_from
 from pricelake.sources.lakehouse import Table, Written
 from pricelake.sources.scratch import materialize_observing
 
+FEW_DAYS = 16
+MIN_DAY_BYTES = 2**20
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -35,22 +39,34 @@ def stage_for(table: Table, rows: DataFrame) -> Batch:
     return Batch(staged, **seen)
 
 
-def merge_into(table: Table, batch: Batch, rule: MergeRule, *order: Column) -> Written:
-    """Upsert a batch. With an `order` (see `MergeRule.collapse`) it may hold many versions of a key."""
+def worth_daily_files(days: Collection[str], *contents: DataFrame) -> bool:
+    """Whether to write these days one by one. The exception is very many days with next to nothing in each."""
+    return len(days) <= FEW_DAYS or sum(map(sizing.estimated_bytes, contents)) >= len(days) * MIN_DAY_BYTES
+
+
+def merge_into(table: Table, batch: Batch, rule: MergeRule, *order: Column, tag: str | None = None) -> Written:
+    """Upsert a batch. With an `order` (see `MergeRule.collapse`) it may hold many versions of a key.
+
+    Hashes of the keys tell which stored rows the batch may concern. A collision only adds a row to those.
+    """
     if not batch.partitions:
         return Written()
+    stored, key_hash = table.read(batch.partitions), F.xxhash64(*rule.key)
+    same_hash = key_hash == F.col("key_hash")
+    sent = sizing.broadcast_if_few(batch.rows.select(key_hash.alias("key_hash")), batch.count)
+    found = stored.join(sent, same_hash, "left_semi").select(key_hash.alias("key_hash"), table.partition.alias("part"))
+    known, seen = materialize_observing(found, count=F.count("*"), days=F.collect_set("part"))
+
+    by_day = worth_daily_files(batch.partitions, stored, batch.rows)
+    rewritten = set(seen["days"] if by_day else map(table.month_of, seen["days"]))
+    candidates, unchanged = table.read(rewritten), None
+    if rewritten and sizing.may_broadcast_keys(table.spark, seen["count"]):
+        known = F.broadcast(known.select("key_hash"))
+        candidates, unchanged = (candidates.join(known, same_hash, how) for how in ("left_semi", "left_anti"))
     changes = rule.collapse(batch.rows, *order) if order else batch.rows
-    candidates, unchanged = split_by_keys(table.read(batch.partitions), batch.rows, batch.count, rule.key)
-    return table.replace(rule.upsert(candidates, changes), unchanged)
+    return table.replace(rule.upsert(candidates, changes) if rewritten else changes, unchanged, rewritten, tag, by_day)
 
 
 def append_absent(table: Table, rows: DataFrame) -> Written:
     """Append the rows whose key the table lacks."""
     return table.append(absent_from(rows, table.read(), table.spec.key))
-
-
-def append_once(table: Table, rows: DataFrame, tag: str) -> Batch:
-    """Append rows unless an earlier attempt has done so under the same tag, and return them as stored."""
-    stored = table.read_tagged(tag)
-    count = table.append(rows, tag).inserted if stored is None else stored.count()
-    return Batch(table.read_tagged(tag), count, table.partitions_tagged(tag))

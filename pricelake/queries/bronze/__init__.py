@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.operators.numbering import highest
 from pricelake.operators.records import checked
 from pricelake.operators.sizing import spread
 from pricelake.plans import record_load
 from pricelake.plans.bootstrap import bootstrap, inventory
 from pricelake.plans.lenient_ingest import ingest_lenient
+from pricelake.plans.migration import migrate_lenient
 from pricelake.plans.repair import recover_quarantined
 from pricelake.plans.strict_ingest import StrictRun, ingest_strict
 from pricelake.queries.views import bronze_with_pages, new_audit_rows
@@ -20,6 +22,7 @@ from pricelake.schema import (
     FEED_RECORDS,
     NAME_KEY,
     PAGE,
+    PRICE_KEY,
     PRICES,
     RECORD,
 )
@@ -93,7 +96,8 @@ def batch_audit(spark: SparkSession, folder: str) -> DataFrame:
     Raw records equal rejected plus duplicate plus ingested ones, so none can vanish unnoticed.
     """
     records = checked(spread(read_table(spark, folder, FEED_RECORDS)))
-    appended = record_load.audit_pages(records, Lakehouse.temporary(spark, folder))
+    lake = Lakehouse.temporary(spark, folder)
+    appended = record_load.audit_pages(records, lake, after=highest(lake.read(AUDIT), "batch_id"))
     return appended.selectExpr(
         "offset_start",
         "batch_id",
@@ -112,7 +116,8 @@ def bronze_upsert(spark: SparkSession, folder: str) -> DataFrame:
     A later page corrects the prices of a key, but its commodity name and grade stay as first seen.
     """
     lake = Lakehouse.temporary(spark, folder)
-    written = record_load.upsert_records(read_table(spark, folder, FEED_RECORDS), lake)
+    last_audited = highest(lake.read(AUDIT), "batch_id")
+    written = record_load.upsert_records(read_table(spark, folder, FEED_RECORDS), lake, after=last_audited)
     return lake.table(BRONZE).read_actions(written).select(*RECORD, "batch_id", "action")
 
 
@@ -146,6 +151,19 @@ def quarantine_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return recover_quarantined(lake).select(*RECORD, "src_offset", "repaired_fields")
 
 
+def lenient_table_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every row of the lenient table when it was retired, with its price key's bronze row afterwards.
+
+    Rows are re-keyed from commodity name to code. Bronze gains only the keys it lacks, so no strict price changes.
+    """
+    lake = Lakehouse.temporary(spark, folder)
+    outcomes = migrate_lenient(lake).select(*NAME_KEY, "commodity_code", "outcome")
+    stored = lake.read(BRONZE).withColumnRenamed("commodity", "bronze_commodity")
+    return outcomes.join(stored, list(PRICE_KEY), "left").select(
+        *outcomes.columns, "bronze_commodity", "grade", *PRICES, "batch_id"
+    )
+
+
 def table_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
     """Complete a lakehouse that has only its control tables, ask again, and take stock of every table.
 

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from pricelake.operators.merge import MergeRule
 from pricelake.operators.records import valid_records
-from pricelake.plans.cursors import STRICT, read_cursors, with_start
+from pricelake.plans.api_ingest import ingest_from_api
+from pricelake.plans.cursors import STRICT, read_cursors
 from pricelake.plans.record_load import current_last, earliest_first
+from pricelake.queries.views import describe_pages
 from pricelake.schema import BRONZE, FEED_PAGES, FEED_RECORDS, LABELS, PAGE, PRICE_KEY, PRICES
+from pricelake.sources.client import FetchOptions
 from pricelake.sources.database import Database, PriceTable
 from pricelake.sources.download import DOWNLOAD_STATUS, download_feeds
 from pricelake.sources.lakehouse import Lakehouse, read_table
@@ -15,6 +18,9 @@ from pricelake.sources.scratch import ScratchFolder
 from pricelake.sources.transports import RecordedTransport
 
 DATABASE_URL_SETTING = "spark.pricelake.database.url"
+API_ADDRESS = "https://prices.example/resource/"
+# Four workers that together send at most 1,000 requests a second.
+BACKFILL_PACE = FetchOptions(workers=4, pause=0.001, retry_wait=0.002, max_retry_wait=0.008)
 
 
 def paged_feed_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,15 +36,30 @@ def paged_feed_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_feed_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """How far each feed gets when it is downloaded from its cursor, with a second pass after outages.
+    """How far each feed is landed, and ingested, by several workers within one request rate and over two passes.
 
-    The landed responses stand in for the remote API; the `download` command runs the same job over HTTP.
+    The landed responses stand in for the remote API; the `pull` command runs the same job over HTTP.
     """
     lake = Lakehouse.temporary(spark, folder)
-    recording, cursors = lake.read(FEED_PAGES), read_cursors(lake, STRICT)
-    feeds = cursors.select("feed_name").union(recording.select("feed_name")).distinct()
-    download_feeds(with_start(feeds, cursors), RecordedTransport(recording), lake, passes=2, cool_off=0)
-    return lake.read(DOWNLOAD_STATUS)
+    stand_in = RecordedTransport(lake.read(FEED_PAGES), paced=True)
+    ingest_from_api(API_ADDRESS, "", lake, _known_feeds(lake), BACKFILL_PACE, passes=2, cool_off=0, transport=stand_in)
+    saved = read_cursors(lake, STRICT).selectExpr("feed_name", "last_offset as saved_offset")
+    return lake.read(DOWNLOAD_STATUS).join(saved, "feed_name", "left").fillna(0, "saved_offset")
+
+
+def api_to_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page that one run from the API to bronze asked for: what it left in bronze, or why its feed stopped.
+
+    Every wave of pages is committed before the next is fetched. The landed responses stand in for the API.
+    """
+    lake = Lakehouse.temporary(spark, folder)
+    recording = RecordedTransport(lake.read(FEED_PAGES))
+    return describe_pages(ingest_from_api(API_ADDRESS, "", lake, _known_feeds(lake), transport=recording), lake)
+
+
+def _known_feeds(lake: Lakehouse) -> DataFrame:
+    with_cursor = read_cursors(lake, STRICT).select("feed_name")
+    return with_cursor.union(lake.read(FEED_PAGES).select("feed_name")).distinct()
 
 
 def database_upsert_sink(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ names AS (
 ),
 stored AS (
     SELECT state, district, market_name AS market, commodity_code, variety_name AS variety,
-        full_date AS arrival_date, ${prices}, source_batch_id
+        full_date AS arrival_date, ${prices}, source_batch_id, arrival_id
     FROM fact_prices
     JOIN all_days USING (date_id)
     JOIN dim_market USING (market_sk)

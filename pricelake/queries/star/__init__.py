@@ -10,6 +10,7 @@ from pricelake.plans import dimensions, silver
 from pricelake.plans.fact import load_fact, number_facts
 from pricelake.plans.record_load import upsert_records
 from pricelake.plans.run_log import logged_run
+from pricelake.plans.star_repair import repair_star
 from pricelake.queries.views import stored_dimensions
 from pricelake.schema import (
     AUDIT,
@@ -178,7 +179,7 @@ def silver_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_catch_up(spark: SparkSession, folder: str) -> DataFrame:
-    """The star after a full load, an upsert of the raw records, and a load of only the months that this changed.
+    """The star after a full load, an upsert of the raw records, and a load of only what this changed.
 
     This is the routine load: its cost follows what changed, not the length of the history.
     """
@@ -189,6 +190,21 @@ def star_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     return silver.read_star(lake).select(*PRICE_KEY, *PRICES, "source_batch_id")
 
 
+def star_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fact that a repair of the star removed, restored or inserted, as it was and as it is now.
+
+    Routine loads never remove a fact or go back to an older batch, so edits and orphans last until a repair.
+    """
+    return repair_star(Lakehouse.temporary(spark, folder)).selectExpr(
+        "old.arrival_id as stored_arrival_id",
+        *PRICE_KEY,
+        "action",
+        "old.modal_price as old_modal_price",
+        "old.source_batch_id as old_batch_id",
+        *(f"new.{name}" for name in ("arrival_id", *PRICES, "source_batch_id")),
+    )
+
+
 def silver_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: the log rows of a load that fails before the fact, its restart, and an idle rerun.
 

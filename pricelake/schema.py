@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql.types import StructType
 
-from pricelake.partitioning import ByMonth, ByValue
+from pricelake.partitioning import ByDay, ByValue
 
 # The fields of a record as the API spells them. Columns use the lower-case names.
 WIRE_FIELDS = (
@@ -43,7 +43,7 @@ RAW_FIELDS_DDL = ", ".join(f"{name} string" for name in FIELDS)
 SERIES_DDL = """state string not null, district string not null, market string not null,
     commodity_code bigint not null, variety string not null"""
 PRICE_KEY_DDL = f"{SERIES_DDL}, arrival_date date not null"
-ARRIVAL_MONTH = ByMonth("arrival_date")
+ARRIVAL_DAY = ByDay("arrival_date")
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,7 @@ class TableSpec:
     name: str
     ddl: str
     key: tuple[str, ...]
-    partition_by: ByMonth | ByValue | None = None
+    partition_by: ByDay | ByValue | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -88,7 +88,7 @@ BRONZE = TableSpec(
     variety string not null, grade string, arrival_date date not null, {PRICES_DDL},
     commodity_code bigint not null, batch_id bigint not null""",
     key=PRICE_KEY,
-    partition_by=ARRIVAL_MONTH,
+    partition_by=ARRIVAL_DAY,
 )
 
 BRONZE_LENIENT = TableSpec(
@@ -97,7 +97,7 @@ BRONZE_LENIENT = TableSpec(
     variety string not null, grade string, arrival_date date not null, {PRICES_DDL}, commodity_code bigint,
     ingested_at timestamp not null, source_api string not null""",
     key=NAME_KEY,
-    partition_by=ARRIVAL_MONTH,
+    partition_by=ARRIVAL_DAY,
 )
 
 AUDIT = TableSpec(
@@ -149,7 +149,7 @@ FACT = TableSpec(
     commodity_sk bigint not null, variety_sk bigint not null, {PRICES_DDL},
     source_batch_id bigint not null, loaded_at timestamp not null""",
     key=GRAIN,
-    partition_by=ByMonth("date_id", numeric=True),
+    partition_by=ByDay("date_id", numeric=True),
 )
 
 SILVER_RUNS = TableSpec(

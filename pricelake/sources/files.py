@@ -1,5 +1,7 @@
 """The few file-system calls the library needs, on whatever storage the session can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._to_path = self._jvm.org.apache.hadoop.fs.Path
         self._path = self._to_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,11 +27,23 @@ class Folder:
         """Whether the folder, or an entry in it, exists."""
         return self._fs.exists(self._child(child))
 
-    def names(self, child: str = "") -> list[str]:
-        """The sorted entries of the folder or of a subfolder; none if it does not exist."""
-        if not self.exists(child):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._child(child)))
+    def names(self) -> list[str]:
+        """The sorted entries of the folder; none if it does not exist."""
+        return self.glob("*")
+
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted paths, relative to the folder, that match a pattern.
+
+        They cross from the JVM as one string, since a call for each would take longer than the listing.
+        """
+        root, apache = f"{self.absolute_path}/", self._jvm.org.apache
+        matches = self._fs.globStatus(self._to_path(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root) + pattern))
+        listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(matches))
+        return sorted(f",{listing[1:-1]}".split(f",{root}")[1:])
+
+    def make(self, child: str) -> None:
+        """Create an empty subfolder."""
+        self._fs.mkdirs(self._child(child))
 
     def read_text(self, child: str) -> str:
         """The content of a small file."""

@@ -1,30 +1,32 @@
 """Parquet tables with declared schemas.
 
-Every write goes to a new numbered subfolder and counts once Spark has put `_SUCCESS` there:
+A table is an ordinary partitioned Parquet folder. Each write is one `DataFrameWriter.parquet` call into a new
+subfolder, and counts once Spark has put `_SUCCESS` there:
 
-    bronze_prices/000001.replace/part=202412/...
-    bronze_prices/000001.replace/part=202501/...
-    bronze_prices/000002.replace/part=202501/...    supersedes January only
-    bronze_prices/000003.append/part=202501/...
+    bronze_prices/write=000001.append/rewritten=false/part=202501/...
+    bronze_prices/write=000002.replace/rewritten=true/part=202501-07/...     supersedes 7 January only
+    bronze_prices/write=000002.replace/rewritten=false/part=202502-01/...    adds to 1 February
 
-Nothing is overwritten in place. A crash therefore leaves a table as it was, and a job can read the
-table it is replacing. Each table expects one writer at a time.
+Nothing is overwritten or deleted. A crash therefore leaves a table as it was, and a job can read the table it
+is changing. `spark.read.parquet` on the folder gives every row ever written, with these three columns;
+`Table.read` leaves out what is superseded. Each table expects one writer at a time.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.partitioning import ByValue
 from pricelake.schema import TableSpec
 from pricelake.sources.files import Folder
 from pricelake.sources.scratch import ScratchFolder
 
-_WRITE_FOLDER = re.compile(r"(\d+)\.(append|replace)(?:\.(.+))?")
-_PARTITION_PREFIX = "part="
+_WRITE_FOLDER = re.compile(r"write=(\d+)\.(append|replace)(?:\.(.+))?")
 _SCHEMA_FILE = "_schema.json"
 _SEED_FILE = "_seed"
 
@@ -47,12 +49,14 @@ class Written:
 
 
 @dataclass(frozen=True)
-class _Write:
+class _Part:
+    """A folder of data files. `partition` is None in an unpartitioned table."""
+
     version: int
-    replaces: bool
     tag: str | None
-    folder: str
-    paths: dict[str | None, str]  # by partition, which is None in an unpartitioned table
+    partition: str | None
+    rewritten: bool
+    path: str
 
 
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
@@ -81,18 +85,18 @@ class Table:
         self.spec = spec
         self._folder = Folder(spark, path)
         self._seed = seed
-        self._finished: dict[str, _Write] = {}
+        self._finished: dict[str, list[_Part]] = {}
 
     def exists(self) -> bool:
         """Whether the table has been seeded, created or written to."""
         return self._seed is not None or self._folder.exists(_SCHEMA_FILE) or self.version() > 0
 
-    def create(self, rows: DataFrame | None = None) -> bool:
+    def create(self, rows: DataFrame | None = None, by_day: bool = False) -> bool:
         """Create the table, empty or with all the rows, unless it exists. Tell whether it was created."""
         if self.exists():
             return False
         if rows is not None:
-            self.append(rows)
+            self.append(rows, by_day=by_day)
         self._folder.write_text(_SCHEMA_FILE, self.spec.schema.json())
         return True
 
@@ -101,130 +105,152 @@ class Table:
         """The partition of a row, as the text that `read` selects by."""
         return F.expr(f"cast({self.spec.partition_by.sql} as string)")
 
+    def month_of(self, partition: str | None) -> str | None:
+        """The month that holds a day. Any other partition is its own."""
+        return partition and self.spec.partition_by.coarse(partition)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, optionally of some partitions only. Later writes do not affect the result."""
-        in_use, superseded = self._current(partitions)
-        return self._with_seed([write.paths[partition] for write, partition in in_use], superseded, partitions)
+        return self._read(partitions)
 
     def read_actions(self, written: Written) -> DataFrame:
-        """All rows, with an `action` telling whether that write `inserted`, `updated` or `kept` them."""
-        in_use, superseded = self._current(None)
-        own = [write.paths[partition] for write, partition in in_use if write.version == written.version]
-        others = [write.paths[partition] for write, partition in in_use if write.version != written.version]
-        kept = self._with_seed(others, superseded, None).withColumn("action", F.lit("kept"))
-        if not own:
-            return kept
-        return kept.unionByName(self.spark.read.schema(f"{self.spec.ddl}, action string").parquet(*own))
+        """All rows, with an `action` telling whether the latest write `inserted`, `updated` or `kept` them."""
+        kept = self._read(None, without=written.version).withColumn("action", F.lit("kept"))
+        if own := [part.path for part in self._parts() if part.version == written.version]:
+            return kept.unionByName(self.spark.read.schema(f"{self.spec.ddl}, action string").parquet(*own))
+        return kept
 
     def read_tagged(self, tag: str) -> DataFrame | None:
         """The rows written under a tag, or None if no finished write carries it."""
-        writes = [write for write in self._writes() if write.tag == tag]
-        return self._scan(path for write in writes for path in write.paths.values()) if writes else None
+        if not any(_WRITE_FOLDER.fullmatch(name)[3] == tag for name in self._writes()):
+            return None
+        return self._scan(part.path for part in self._parts() if part.tag == tag)
 
     def version(self, partition: str | None = None) -> int:
-        """The number of the last write, or of the last one to a partition; 0 if there is none."""
-        versions = (write.version for write in self._writes() if partition in (None, *write.paths))
-        return max(versions, default=0)
+        """The number of the last write that left data, or of the last one to a partition; 0 if there is none."""
+        return max((part.version for part in self._parts() if partition in (None, part.partition)), default=0)
 
     def partitions_since(self, version: int) -> set[str]:
         """The partitions of a partitioned table that were written after a version."""
-        return {partition for write in self._writes() if write.version > version for partition in write.paths}
-
-    def partitions_tagged(self, tag: str) -> set[str]:
-        """The partitions of a partitioned table that were written under a tag."""
-        return {partition for write in self._writes() if write.tag == tag for partition in write.paths}
+        return {part.partition for part in self._parts() if part.version > version}
 
     def fragmented_partitions(self, min_folders: int) -> set[str | None]:
         """The partitions that are read from at least so many folders. None stands for an unpartitioned table."""
-        folders = Counter(partition for _, partition in self._current(None)[0])
+        folders = Counter(part.partition for part in self._current()[0])
         return {partition for partition, count in folders.items() if count >= min_folders}
 
     def superseded_paths(self) -> list[str]:
         """Folders that neither new reads nor restarted jobs use, for the storage's retention policy to expire."""
-        writes = self._writes()
-        in_use = {write.paths[partition] for write, partition in self._current(None)[0]}
-        latest_tag = next((write.tag for write in writes if write.tag), "")
+        in_use, newest = self._current()[0], self.version()
+        latest_tag = next((part.tag for part in self._parts() if part.tag), "")
         paths = []
-        for write in writes[1:]:
-            if write.tag != latest_tag:
-                unused = [path for path in write.paths.values() if path not in in_use]
-                paths += [write.folder] if len(unused) == len(write.paths) else unused
+        for name, parts in self._writes().items():
+            unused = [p.path for p in parts if p not in in_use and p.version != newest and p.tag != latest_tag]
+            paths += [f"{self._folder.path}/{name}"] if unused and len(unused) == len(parts) else unused
         return paths
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> Written:
+    def append(self, rows: DataFrame, tag: str | None = None, by_day: bool = False) -> Written:
         """Add rows. A tag lets a restarted job find out that it has written them already."""
-        return self._write(rows.drop("action"), f"append.{tag}" if tag else "append")
-
-    def replace(self, rows: DataFrame, unchanged: DataFrame | None = None) -> Written:
-        """Replace the partitions that the rows fall in, or all of an unpartitioned table.
-
-        An `action` column, if present, is counted and stored for `read_actions`. Stored rows that stay
-        can be passed as `unchanged`; they are laid out by partition already, so they are not shuffled.
+        return self._write(rows.drop("action"), None, "append", tag, by_day, rewritten=())
+
+    def replace(
+        self,
+        rows: DataFrame,
+        unchanged: DataFrame | None = None,
+        only: Collection[str] | None = None,
+        tag: str | None = None,
+        by_day: bool = False,
+    ) -> Written:
+        """Replace the months, or with `by_day` the days, that the rows fall in, or all of an unpartitioned table.
+
+        With `only`, just those partitions are replaced, even by nothing, and rows of other partitions are added.
+        An `action` column, if present, is counted and stored for `read_actions`. Stored rows that stay can be
+        passed as `unchanged`; they are laid out by partition already, so they are not shuffled.
         """
-        return self._write(rows, "replace", unchanged)
-
-    def _write(self, rows: DataFrame, kind: str, unchanged: DataFrame | None = None) -> Written:
-        layout = {"part": self.partition} if self.spec.partition_by else {}
+        return self._write(rows, unchanged, "replace", tag, by_day, only)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        unchanged: DataFrame | None,
+        kind: str,
+        tag: str | None,
+        by_day: bool,
+        rewritten: Collection[str] | None,
+    ) -> Written:
         rows = conform(rows, self.spec, "action" if "action" in rows.columns else "'inserted' as action")
-        if layout:
+        metrics = [F.expr(f"count_if(action = '{action}') as {action}") for action in ("inserted", "updated")]
+        layout = []
+        if partitioning := self.spec.partition_by:
+            part = F.expr(f"cast({partitioning.sql if by_day else partitioning.coarse_sql} as string)")
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = rows.withColumns(layout).hint("rebalance", "part")
-        if unchanged is not None:
-            rows = rows.unionByName(unchanged.withColumns({"action": F.lit("kept"), **layout}))
+            rows = rows.withColumn("part", part).hint("rebalance", "part")
+            if unchanged is not None:
+                rows = rows.unionByName(unchanged.withColumns({"action": F.lit("kept"), "part": part}))
+            replaces = F.expr(ByValue("part").condition(rewritten)) if rewritten else F.lit(rewritten is None)
+            rows, layout = rows.withColumn("rewritten", replaces), ["rewritten", "part"]
         counts = Observation()
-        rows = rows.observe(
-            counts,
-            F.expr("count_if(action = 'inserted') as inserted"),
-            F.expr("count_if(action = 'updated') as updated"),
-        )
-        version = 1 + max((int(match[1]) for match in self._write_folders()), default=0)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._folder.path}/{version:06d}.{kind}", partitionBy=list(layout))
+        taken = (int(match[1]) for match in map(_WRITE_FOLDER.fullmatch, self._folder.names()) if match)
+        version = 1 + max(taken, default=0)
+        name = f"write={version:06d}.{kind}" + (f".{tag}" if tag else "")
+        for partition in rewritten or ():
+            self._folder.make(f"{name}/rewritten=true/part={partition}")
+        writer = rows.observe(counts, *metrics).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self._folder.path}/{name}", mode="append", partitionBy=layout)
         return Written(version, **counts.get)
 
-    def _write_folders(self) -> list[re.Match]:
-        return [match for match in map(_WRITE_FOLDER.fullmatch, self._folder.names()) if match]
-
-    def _writes(self) -> list[_Write]:
-        """The finished writes, newest first."""
-        for match in self._write_folders():
-            name = match[0]
-            if name not in self._finished and self._folder.exists(f"{name}/_SUCCESS"):
-                version, kind, tag = match.groups()
-                folder = f"{self._folder.path}/{name}"
-                self._finished[name] = _Write(int(version), kind == "replace", tag, folder, self._paths(name))
-        return sorted(self._finished.values(), key=lambda write: -write.version)
-
-    def _paths(self, name: str) -> dict[str | None, str]:
-        path = f"{self._folder.path}/{name}"
-        if not self.spec.partition_by:
-            return {None: path}
-        children = [child for child in self._folder.names(name) if child.startswith(_PARTITION_PREFIX)]
-        return {child.removeprefix(_PARTITION_PREFIX): f"{path}/{child}" for child in children}
-
-    def _current(self, partitions: Collection[str] | None) -> tuple[list[tuple[_Write, str | None]], set[str | None]]:
-        """The partitions of each write that are in use, and those in which the seed is superseded."""
-        in_use, superseded = [], set()
-        for write in self._writes():
-            for partition in write.paths:
-                if partition not in superseded and (partitions is None or partition in partitions):
-                    in_use.append((write, partition))
-            if write.replaces:
-                superseded.update(write.paths)
-        return in_use, superseded
-
-    def _with_seed(
-        self, paths: list[str], superseded: set[str | None], partitions: Collection[str] | None
-    ) -> DataFrame:
-        wanted = None if partitions is None else set(partitions) - superseded
-        if self._seed is None or None in superseded or wanted == set():
-            return self._scan(paths)
-        seed = self._scan([self._seed])
-        if wanted is not None:
-            seed = seed.where(self.spec.partition_by.condition(wanted))
-        elif superseded:
-            seed = seed.where(f"not ({self.spec.partition_by.condition(superseded)})")
-        return seed.unionByName(self._scan(paths)) if paths else seed
+    def _writes(self) -> dict[str, list[_Part]]:
+        """The finished writes by name. However many are new to this object, two listings find them."""
+        new = [name for name in self._folder.names() if name not in self._finished and _WRITE_FOLDER.fullmatch(name)]
+        pattern = new[0] if len(new) == 1 else "write=*"
+        found = {marker.split("/")[0]: [] for marker in self._folder.glob(f"{pattern}/_SUCCESS")} if new else {}
+        partitioned = found and self.spec.partition_by
+        for path in self._folder.glob(f"{pattern}/rewritten=*/part=*") if partitioned else found:
+            name, *levels = path.split("/")
+            if name in found:
+                version, kind, tag = _WRITE_FOLDER.fullmatch(name).groups()
+                partition = levels[1].removeprefix("part=") if levels else None
+                rewritten = levels[0] == "rewritten=true" if levels else kind == "replace"
+                found[name].append(_Part(int(version), tag, partition, rewritten, f"{self._folder.path}/{path}"))
+        self._finished = self._finished | found
+        return self._finished
+
+    def _parts(self) -> list[_Part]:
+        """The folders of all finished writes, newest first."""
+        return sorted((part for parts in self._writes().values() for part in parts), key=lambda part: -part.version)
+
+    def _current(self) -> tuple[dict[_Part, frozenset[str]], set[str | None]]:
+        """The folders in use, each with those of its days that are superseded, and all rewritten partitions."""
+        in_use, rewritten, days_of = {}, set(), defaultdict(frozenset)
+        for part in self._parts():
+            month = self.month_of(part.partition)
+            if not rewritten & {part.partition, month}:
+                in_use[part] = days_of[part.partition]
+                if part.rewritten:
+                    rewritten.add(part.partition)
+                    days_of[month] |= {part.partition}
+        return in_use, rewritten
+
+    def _read(self, partitions: Collection[str] | None, without: int | None = None) -> DataFrame:
+        in_use, rewritten = self._current()
+        wanted = None if partitions is None else set(partitions)
+        months = set(map(self.month_of, wanted or ()))
+        paths_by_hidden = defaultdict(list)
+        for part, hidden in in_use.items():
+            names = {part.partition, self.month_of(part.partition)}
+            if part.version != without and (wanted is None or part.partition in months or wanted & names):
+                paths_by_hidden[hidden].append(part.path)
+        sources = list(paths_by_hidden.items())
+        in_seed = (not rewritten & {partition, self.month_of(partition)} for partition in wanted or [None])
+        if self._seed is not None and wanted != set() and any(in_seed):
+            sources.insert(0, (rewritten, [self._seed]))
+
+        def visible(hidden: Collection[str], paths: list[str]) -> DataFrame:
+            rows = self._scan(paths)
+            return rows.where(f"not ({self.spec.partition_by.condition(hidden)})") if hidden else rows
+
+        rows = reduce(DataFrame.union, [visible(*source) for source in sources] or [self._scan([])])
+        return rows.where(self.spec.partition_by.condition(wanted)) if wanted else rows
 
     def _scan(self, paths: Iterable[str]) -> DataFrame:
         if paths := list(paths):

@@ -7,7 +7,7 @@ Rows have the columns of `feed_pages`. Further options are `start_offset` and th
 `FetchOptions`. Every action on a batch read asks the API again; `sources.download` lands pages once.
 """
 
-import sys
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields, replace
 
@@ -19,7 +19,7 @@ from pricelake.sources.client import Fetch, FetchOptions, HttpEndpoint, Send, St
 
 
 class FetchFailed(RuntimeError):
-    """The API refused a request, or left it unanswered on every attempt."""
+    """The API refused a request, left it unanswered on every attempt, or withheld records that it has."""
 
 
 @dataclass(frozen=True)
@@ -30,15 +30,33 @@ class _Feed:
     options: FetchOptions
 
     def fetches(self, start: int, stop: int, options: FetchOptions | None = None) -> Iterator[Fetch]:
-        for fetch in fetch_stretch(self.send, Stretch(self.name, start, stop), options or self.options):
+        for fetch in fetch_stretch(self.send, Stretch(self.name, start, stop, total=0), options or self.options):
             yield fetch
         if fetch.outcome in ("refused", "unanswered"):
-            cause = fetch.fetch_error or f"HTTP {fetch.http_status}"
-            raise FetchFailed(f"{self.name} at offset {fetch.offset_start}: {fetch.outcome} ({cause})")
-
-    def total(self) -> int:
-        """Ask for one record to learn the feed's length; 0 if the API does not tell."""
-        return list(self.fetches(0, 1, replace(self.options, workers=1)))[-1].total
+            cause = f"HTTP {fetch.refusal}" if fetch.cause == "http_error" else fetch.refusal or fetch.cause
+            raise FetchFailed(
+                f"{self.name} at offset {fetch.offset_start}: {fetch.outcome} ({cause or fetch.fetch_error})"
+            )
+
+    def length(self, known: int) -> int:
+        """Where the feed ends, at `known` or later. If the API tells no total, single records are asked for.
+
+        Their offsets double and then halve, so that takes a few dozen requests at most.
+        """
+        first = self._ask_one(known)
+        if first.total or not first.record_count:
+            return max(first.total, known)
+        reach = 1
+        while not self._is_past_the_end(known + reach):
+            reach *= 2
+        offsets = range(known + reach + 1)
+        return bisect_left(offsets, True, known + reach // 2 + 1, offsets[-1], key=self._is_past_the_end)
+
+    def _is_past_the_end(self, offset: int) -> bool:
+        return not self._ask_one(offset).record_count
+
+    def _ask_one(self, offset: int) -> Fetch:
+        return list(self.fetches(offset, offset + 1, replace(self.options, workers=1)))[-1]
 
     def split(self, start: int, stop: int) -> list[InputPartition]:
         """Cut the offsets into one range of whole pages per worker, or fewer."""
@@ -47,7 +65,10 @@ class _Feed:
         return [InputPartition((low, min(low + width, stop))) for low in range(start, stop, width)]
 
     def rows(self, partition: InputPartition | None) -> Iterator[tuple]:
+        """The responses for a range. It fails if it ends early, or Spark would take the rest as read."""
         for fetch in self.fetches(*partition.value) if partition else ():
+            if fetch.outcome == "empty":
+                raise FetchFailed(f"{self.name} at offset {fetch.offset_start}: empty before its end")
             fetch_id = fetch.offset_start * self.options.attempts + fetch.attempt
             asked = (fetch.feed_name, fetch.offset_start, fetch.limit_used, fetch.fetched_at)
             yield fetch_id, *asked, fetch.http_status, fetch.fetch_error, fetch.body
@@ -84,16 +105,14 @@ class _BatchReader(DataSourceReader):
         self._feed = feed
 
     def partitions(self) -> Sequence[InputPartition]:
-        if total := self._feed.total():
-            return self._feed.split(self._feed.start, total)
-        return [InputPartition((self._feed.start, sys.maxsize))]
+        return self._feed.split(self._feed.start, self._feed.length(self._feed.start))
 
     def read(self, partition: InputPartition | None) -> Iterator[tuple]:
         return self._feed.rows(partition)
 
 
 class _StreamReader(DataSourceStreamReader):
-    """Each micro-batch reads the records that the feed has gained, going by the total that it reports."""
+    """Each micro-batch reads the records that the feed has gained."""
 
     def __init__(self, feed: _Feed):
         self._feed = feed
@@ -103,10 +122,11 @@ class _StreamReader(DataSourceStreamReader):
         return {"offset": self._feed.start}
 
     def latestOffset(self) -> dict:
-        self._latest = max(self._latest, self._feed.total())
+        self._latest = self._feed.length(self._latest)
         return {"offset": self._latest}
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
+        self._latest = max(self._latest, start["offset"], end["offset"])
         return self._feed.split(start["offset"], end["offset"])
 
     def read(self, partition: InputPartition | None) -> Iterator[tuple]:

@@ -10,20 +10,15 @@ from pricelake.operators.merge import MergeRule
 from pricelake.operators.pages import GOOD_FETCH, classify_fetches
 from pricelake.partitioning import ByValue
 from pricelake.plans.cursors import STRICT, read_cursors, unread, with_start
-from pricelake.plans.strict_ingest import StrictRun
+from pricelake.plans.strict_ingest import RANKED_BRONZE, StrictRun
 from pricelake.plans.writes import merge_into, stage_for
-from pricelake.schema import BRONZE, FEED_PAGES, TableSpec
+from pricelake.schema import FEED_PAGES, TableSpec
 from pricelake.sources.lakehouse import Lakehouse
 from pricelake.sources.scratch import materialize
 from pricelake.streaming.runner import StreamOptions, for_each_batch
 
 WAITING_PAGES = replace(FEED_PAGES, name="waiting_pages")
 
-# Bronze itself, with two more columns that only the stream reads: the pages that gave a row its labels
-# and its prices. They let a page of a later micro-batch take its place in feed and offset order.
-_PAGE_TYPE = "struct<feed_name: string, offset_start: bigint>"
-RANKED_BRONZE = replace(BRONZE, ddl=f"{BRONZE.ddl}, first_rank {_PAGE_TYPE}, last_rank {_PAGE_TYPE}")
-
 _HEALTH_COUNTS = {
     "requests": "count(*)",
     "unanswered": "count_if(http_status is null)",
@@ -67,17 +62,20 @@ def ingest_pages(fetches: DataFrame, options: StreamOptions, lake: Lakehouse) ->
 
 
 def watch_fetch_health(fetches: DataFrame, options: StreamOptions, lake: Lakehouse) -> StreamingQuery:
-    """Keep `fetch_health` current: each feed's requests per UTC hour, by what became of them."""
-    hourly = (
-        classify_fetches(fetches)
-        .groupBy("feed_name", F.window("fetched_at", "1 hour"))
-        .agg(*(F.expr(count).alias(name) for name, count in _HEALTH_COUNTS.items()))
-        .withColumn("hour_start", F.col("window.start"))
-        .drop("window")
-    )
-    health = lake.table(FETCH_HEALTH)
-
-    def apply(changed_hours: DataFrame, tag: str) -> None:
-        merge_into(health, stage_for(health, changed_hours), MergeRule.replacing_all(FETCH_HEALTH))
-
-    return for_each_batch(hourly, apply, options, output_mode="update")
+    """Keep `fetch_health` current: each feed's requests per UTC hour, by what became of them.
+
+    A micro-batch's counts are added to the stored ones in one tagged write, so a replay adds nothing, and no state
+    piles up in Spark however late a response may be.
+    """
+    health, rule = lake.table(FETCH_HEALTH), MergeRule.replacing_all(FETCH_HEALTH)
+
+    def apply(batch: DataFrame, tag: str) -> None:
+        if health.read_tagged(tag) is not None:
+            return
+        hours = classify_fetches(batch).groupBy("feed_name", F.window("fetched_at", "1 hour").start.alias("hour_start"))
+        added = stage_for(health, hours.agg(*(F.expr(count).alias(name) for name, count in _HEALTH_COUNTS.items())))
+        before = health.read(added.partitions).join(added.rows, list(rule.key), "left_semi")
+        totals = added.rows.unionByName(before).groupBy(*rule.key).sum(*_HEALTH_COUNTS).toDF(*FETCH_HEALTH.columns)
+        merge_into(health, replace(added, rows=materialize(totals)), rule, tag=tag)
+
+    return for_each_batch(fetches, apply, options)

@@ -8,9 +8,9 @@ from pricelake.operators.merge import MergeRule
 from pricelake.operators.records import page_survivors, valid_records
 from pricelake.operators.revisions import large_revisions
 from pricelake.plans.record_load import StagedRecords, current_last, earliest_first
-from pricelake.plans.writes import Batch, append_once, merge_into
+from pricelake.plans.writes import Batch, merge_into, stage_for
 from pricelake.schema import (
-    ARRIVAL_MONTH,
+    ARRIVAL_DAY,
     BRONZE,
     LABELS,
     PRICE_KEY,
@@ -33,13 +33,14 @@ CURRENT_PRICES = TableSpec(
     f"""{PRICE_KEY_DDL}, commodity string, grade string, {PRICES_DDL},
     first_rank {_RANK_TYPE} not null, last_rank {_RANK_TYPE} not null""",
     key=PRICE_KEY,
-    partition_by=ARRIVAL_MONTH,
+    partition_by=ARRIVAL_DAY,
 )
 
-# What a stream remembers: the prices it has seen, as a log that is only ever appended to.
-_LOG_DDL = f"{_POSITION_DDL}, {PRICE_KEY_DDL}, {PRICES_DDL}"
-SUMMARIZED_PRICES = TableSpec("summarized_prices", _LOG_DDL, (*PRICE_KEY, "src_offset"), ARRIVAL_MONTH)
-WATCHED_PRICES = TableSpec("watched_prices", _LOG_DDL, (*PRICE_KEY, "src_offset"), ARRIVAL_MONTH)
+# What a stream remembers: the current prices of each key that it has seen, and the record that they came from.
+_MEMORY_DDL = f"{PRICE_KEY_DDL}, {PRICES_DDL}, last_rank {_RANK_TYPE} not null"
+_MEMORY_RULE = MergeRule(PRICE_KEY, update=PRICES)
+SUMMARIZED_PRICES = TableSpec("summarized_prices", _MEMORY_DDL, PRICE_KEY, ARRIVAL_DAY)
+WATCHED_PRICES = TableSpec("watched_prices", _MEMORY_DDL, PRICE_KEY, ARRIVAL_DAY)
 
 DAILY_PRICES = TableSpec(
     "daily_prices",
@@ -47,7 +48,7 @@ DAILY_PRICES = TableSpec(
     priced_keys bigint not null, avg_modal_price double, low_modal_price {PRICE_TYPE},
     high_modal_price {PRICE_TYPE}""",
     key=("commodity_code", "arrival_date"),
-    partition_by=ARRIVAL_MONTH,
+    partition_by=ARRIVAL_DAY,
 )
 
 REVISION_ALERTS = TableSpec(
@@ -79,23 +80,22 @@ def keep_current_prices(records: DataFrame, options: StreamOptions, lake: Lakeho
 def keep_daily_prices(records: DataFrame, options: StreamOptions, lake: Lakehouse) -> StreamingQuery:
     """Keep `daily_prices` up to date: each commodity's count, mean, low and high of current prices per day.
 
-    A running low or high cannot forget a corrected price, so the records are logged in
-    `summarized_prices`, and the days that a micro-batch touches are summarised afresh from the log.
+    A running low or high cannot forget a corrected price, so each key's current price is kept in
+    `summarized_prices`, and the days that a micro-batch touches are summarised afresh from there.
     """
-    log, summary = lake.table(SUMMARIZED_PRICES), lake.table(DAILY_PRICES)
+    memory, summary = lake.table(SUMMARIZED_PRICES), lake.table(DAILY_PRICES)
     rule = MergeRule.replacing_all(DAILY_PRICES)
 
     def apply(batch: DataFrame, tag: str) -> None:
-        logged = append_once(log, valid_records(batch), tag)
-        if logged.partitions:
-            touched = logged.possible_matches(log.read(logged.partitions), rule.key)
-            summary.replace(rule.upsert(summary.read(logged.partitions), _daily_summary(touched)))
+        staged = stage_for(memory, valid_records(batch))
+        if merge_into(memory, staged, _MEMORY_RULE, current_last()).affected:
+            touched = staged.possible_matches(memory.read(staged.partitions), rule.key)
+            merge_into(summary, stage_for(summary, _daily_summary(touched)), rule)
 
     return for_each_batch(records, apply, options)
 
 
-def _daily_summary(records: DataFrame) -> DataFrame:
-    current = MergeRule(PRICE_KEY, update=("modal_price",)).collapse(records, current_last())
+def _daily_summary(current: DataFrame) -> DataFrame:
     price = F.expr("if(modal_price > 0, modal_price, null)")
     return current.groupBy(*DAILY_PRICES.key).agg(
         F.count("*").alias("price_keys"),
@@ -110,23 +110,24 @@ def alert_on_revisions(records: DataFrame, options: StreamOptions, lake: Lakehou
     """Append to `revision_alerts` whenever a page moves a known modal price by more than a fifth.
 
     Whole pages must arrive by rising offset. A key's known price is the last that the stream has seen,
-    logged in `watched_prices`, or else bronze's. Both writes carry the micro-batch's tag, so a replay
-    repeats neither.
+    kept in `watched_prices`, or else bronze's. The alerts are written first and under the micro-batch's tag,
+    so a replay does not raise them again.
     """
-    alerts = lake.table(REVISION_ALERTS)
+    alerts, memory = lake.table(REVISION_ALERTS), lake.table(WATCHED_PRICES)
 
     def apply(batch: DataFrame, tag: str) -> None:
-        survivors = append_once(lake.table(WATCHED_PRICES), page_survivors(valid_records(batch)), tag)
+        survivors = stage_for(memory, page_survivors(valid_records(batch)))
         if alerts.read_tagged(tag) is None:
-            alerts.append(large_revisions(survivors.rows, _prices_before(survivors, lake), survivors.count), tag)
+            alerts.append(large_revisions(survivors.rows, _known_prices(survivors, lake), survivors.count), tag)
+        merge_into(memory, survivors, _MEMORY_RULE, current_last())
 
     return for_each_batch(records, apply, options)
 
 
-def _prices_before(survivors: Batch, lake: Lakehouse) -> DataFrame:
-    """The prices that held for the survivors' keys before the first of their pages."""
-    first_page = survivors.rows.agg(F.min("offset_start")).scalar()
-    watched = lake.table(WATCHED_PRICES).read(survivors.partitions).where(F.col("offset_start") < first_page)
-    stored = lake.table(BRONZE).read(survivors.partitions).withColumn("offset_start", F.lit(-(2**63)))
-    known = survivors.possible_matches(watched.unionByName(stored, allowMissingColumns=True), PRICE_KEY)
-    return known.groupBy(*PRICE_KEY).agg(*(F.max_by(price, "offset_start").alias(price) for price in PRICES))
+def _known_prices(survivors: Batch, lake: Lakehouse) -> DataFrame:
+    watched, stored = (
+        lake.table(spec).read(survivors.partitions).select(*PRICE_KEY, *PRICES, F.lit(spec != BRONZE).alias("newer"))
+        for spec in (WATCHED_PRICES, BRONZE)
+    )
+    known = survivors.possible_matches(watched.union(stored), PRICE_KEY)
+    return known.groupBy(*PRICE_KEY).agg(*(F.max_by(price, "newer").alias(price) for price in PRICES))

@@ -1,8 +1,7 @@
 """Starting streams, and replaying a stored table through one.
 
 No stream here has a watermark. A correction can concern a price of any age, so nothing may be dropped
-for lateness. What must be remembered per price is therefore kept in tables; Spark's state store holds
-only the fetch counts, one row per feed and hour.
+for lateness. What must be remembered is therefore kept in partitioned tables, and nothing in Spark's state store.
 """
 
 from collections.abc import Callable
@@ -39,7 +38,7 @@ def read_stream(spark: SparkSession, path: str, spec: TableSpec, files_per_batch
 
 
 def for_each_batch(
-    stream: DataFrame, apply: Callable[[DataFrame, str], None], options: StreamOptions, output_mode: str = "append"
+    stream: DataFrame, apply: Callable[[DataFrame, str], None], options: StreamOptions
 ) -> StreamingQuery:
     """Start a stream that passes each micro-batch to `apply`, with a tag that is the same if it is replayed."""
 
@@ -49,7 +48,7 @@ def for_each_batch(
             apply(batch, f"{query_id}-{number}")
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", options.checkpoint)
+    writer = stream.writeStream.option("checkpointLocation", options.checkpoint)
     return writer.trigger(**trigger).foreachBatch(run).start()
 
 

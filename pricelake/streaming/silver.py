@@ -11,7 +11,7 @@ from pricelake.streaming.runner import StreamOptions, for_each_batch
 
 
 def refresh_star(bronze: DataFrame, options: StreamOptions, lake: Lakehouse) -> StreamingQuery:
-    """Load each micro-batch into the dimensions and then the fact, comparing only the months it touches.
+    """Load each micro-batch into the dimensions and then the fact, comparing only the days it touches.
 
     Rows may come in any order. Every step adds only what is missing, which makes a replay harmless.
     """

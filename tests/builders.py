@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricelake.schema import BRONZE, FEED_PAGES, FEED_RECORDS, TableSpec
+from pricelake.sources.lakehouse import Lakehouse, Written
 
 NOON = datetime(2025, 3, 10, 12, tzinfo=timezone.utc)
 DAY_ONE = date(2024, 1, 1)
@@ -110,3 +111,8 @@ def series_rows(prices: Iterable[float | None], **changes) -> list[dict]:
 
 def bronze(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return frame(spark, BRONZE, rows)
+
+
+def rows_written(lake: Lakehouse, spec: TableSpec, written: Written) -> int:
+    """How many rows a write put on disk, copies of unchanged ones included."""
+    return lake.spark.read.parquet(f"{lake.root}/{spec.name}/write={written.version:06d}.*").count()

@@ -2,6 +2,7 @@
 
 import json
 import sys
+import time
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
@@ -15,20 +16,33 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(frozen=True)
 class FakeApi:
-    """Serves the numbers below `length` as records, at most `most` at a time."""
+    """Serves the numbers below `length` as records, at most `most` at a time.
+
+    With a `template`, a number is sent as the modal price of such a record. The time of each request can be logged.
+    """
 
     length: int
     most: int = 1_000
     tells_total: bool = True
     silent_attempts: int = 0
     refuses: int | None = None
+    empty_at: int | None = None
+    template: dict | None = None
+    log: str | None = None
 
     def __call__(self, request: Request) -> Reply:
+        if self.log:
+            with open(self.log, "a") as log:
+                print(time.time(), file=log)
         if request.attempt <= self.silent_attempts:
             return Reply(fetch_error="timeout")
         if request.offset == self.refuses:
             return Reply(503, "unavailable")
         records = list(range(self.length))[request.offset :][: min(request.limit, self.most)]
+        if request.offset == self.empty_at:
+            records = []
+        if self.template:
+            records = [self.template | {"Grade": request.feed_name, "Modal_Price": str(number)} for number in records]
         total = {"total": self.length} if self.tells_total else {}
         return Reply(200, json.dumps({"status": "ok", "records": records, **total}))
 

@@ -1,4 +1,5 @@
 from pricelake import cli
+from pricelake.plans import api_ingest
 from pricelake.schema import BRONZE, FACT
 from pricelake.sources.download import LANDED_PAGES
 from pricelake.sources.lakehouse import read_table
@@ -19,6 +20,8 @@ def test_from_pages_and_record_files_to_the_star_and_a_database(spark, lake, tmp
         ["recover"],
         ["star"],
         ["star", "--full"],
+        ["migrate"],
+        ["repair"],
         ["compact", "--min-folders", "2"],
         ["check"],
         ["stream", "fetch-health", pages],
@@ -39,6 +42,12 @@ def test_ingest_reads_what_was_downloaded_and_reports_a_failing_feed(lake, monke
     assert cli.main(["move-cursor", lake.root, "main", "5"]) == cli.main(["ingest", lake.root]) == 0
 
 
+def test_one_command_runs_from_the_api_to_bronze(lake, monkeypatch):
+    monkeypatch.setattr(api_ingest, "HttpTransport", lambda url, key: FakeTransport(api=FakeApi(5, template=record())))
+    assert cli.main(["pull", lake.root, "https://api.invalid", "main", "--pause", "0", "--page-size", "3"]) == 0
+    assert rows_of(lake.read(BRONZE), "modal_price") == [(3,)]
+
+
 def test_a_query_writes_its_whole_result(spark, odd_tables, tmp_path):
     assert cli.main(["query", "date_spine", odd_tables, "--output", f"{tmp_path}/days"]) == 0
     assert spark.read.parquet(f"{tmp_path}/days").count() == 130

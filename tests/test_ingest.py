@@ -1,15 +1,28 @@
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
-from pricelake.plans import record_load
+from pricelake.plans import cursors, record_load
 from pricelake.plans.cursors import move_cursor
 from pricelake.plans.lenient_ingest import ACCEPTED_RECORDS, PAGE_QUARANTINE, ingest_lenient, triage_pages
+from pricelake.plans.migration import UNMIGRATED_ROWS, migrate_lenient
 from pricelake.plans.strict_ingest import StrictRun, ingest_strict, stopped_feeds
 from pricelake.schema import AUDIT, BRONZE, BRONZE_LENIENT, CURSOR
 from pricelake.sources.lakehouse import Lakehouse
-from tests.builders import bronze, bronze_row, fetches, frame, page, raw_records, raw_row, record, rows_of
+from tests.builders import (
+    NOON,
+    bronze,
+    bronze_row,
+    fetches,
+    frame,
+    page,
+    raw_records,
+    raw_row,
+    record,
+    rows_of,
+    rows_written,
+)
 
 POTATO = {"Commodity": "Potato", "Commodity_Code": "24"}
 TWO_PAGES = (
@@ -138,3 +151,57 @@ def test_a_backfill_appends_one_audited_batch_and_changes_no_stored_row(spark, l
         record_load.backfill_bronze(record_load.StagedRecords.of(records), lake)
     assert rows_of(lake.read(BRONZE), "modal_price", "batch_id") == [(None, 5), (1200, 6)]
     assert rows_of(lake.read(AUDIT), "batch_id", "ingested_records") == [(6, 1)]
+
+
+def test_a_new_key_rewrites_nothing_and_a_correction_only_its_day(spark, lake):
+    lake.table(BRONZE).append(bronze(spark, [bronze_row(day, market=market) for day in range(60) for market in "ABC"]))
+    new_key = record_load.upsert_records(raw_records(spark, raw_row(0, Arrival_Date="7/1/2024")), lake)
+    assert (new_key.inserted, rows_written(lake, BRONZE, new_key)) == (1, 1)
+    correction = record_load.upsert_records(raw_records(spark, raw_row(4, Arrival_Date="8/1/2024", Market="A")), lake)
+    assert (correction.updated, rows_written(lake, BRONZE, correction)) == (1, 3)
+    assert rows_of(lake.read(BRONZE), "count(*)", "count_if(modal_price = 1200)") == [(181, 2)]
+
+
+def test_a_restarted_record_load_audits_each_page_once(spark, lake):
+    records = raw_records(spark, raw_row(0), raw_row(4, Modal_Price="7"))
+    record_load.audit_pages(record_load.StagedRecords.of(records).rows, lake)
+    restarted = Lakehouse(spark, lake.root)
+    record_load.upsert_records(records, restarted)
+    assert rows_of(restarted.read(AUDIT), "offset_start", "batch_id") == [(0, 1), (4, 2)]
+    assert rows_of(restarted.read(BRONZE), "modal_price", "batch_id") == [(7, 2)]
+
+
+def test_a_rerun_stages_one_page_of_a_blocked_feed_and_all_of_one_that_moves(spark, lake, monkeypatch):
+    blocked = [page(0, [record(State=None)]), *(page(offset, [record()]) for offset in range(1, 9))]
+    ingest_strict(fetches(spark, *blocked), lake)
+    staged, advance = [], cursors.advance
+
+    def watched(records, *others):
+        staged.extend(rows_of(records, "feed_name", "offset_start"))
+        return advance(records, *others)
+
+    monkeypatch.setattr(cursors, "advance", watched)
+    moving = [page(offset, [record()], feed="other") for offset in range(2)]
+    assert ingest_strict(fetches(spark, *blocked, *moving), lake).pages_applied == 2
+    assert staged == [("main", 0), ("other", 0), ("other", 1)]
+
+
+def test_a_migration_accounts_for_every_lenient_row_and_a_rerun_appends_nothing(spark, lake):
+    leeks = [bronze_row(9, commodity="Leek", commodity_code=code, batch_id=7) for code in (1, 2)]
+    lake.table(BRONZE).append(bronze(spark, [bronze_row(0, None), *leeks]))
+    rows = [
+        bronze_row(0, 1),
+        bronze_row(1, 2, commodity_code=None),
+        bronze_row(1, 3, commodity="onion"),
+        bronze_row(1, 4, commodity="Allium", ingested_at=NOON - timedelta(1)),
+        bronze_row(1, 5, commodity="Leek", commodity_code=None),
+    ]
+    stamp = {"ingested_at": NOON, "source_api": "old"}
+    lake.table(BRONZE_LENIENT).append(frame(spark, BRONZE_LENIENT, [stamp | row for row in rows]))
+    outcomes = [outcome for _, outcome in rows_of(migrate_lenient(lake), "modal_price", "outcome")]
+    assert outcomes == ["already_stored", "migrated", "superseded", "superseded", "no_code"]
+
+    migrate_lenient(lake)
+    assert rows_of(lake.read(BRONZE).where("commodity_code = 23"), "modal_price", "batch_id") == [(None, 1), (2, 8)]
+    assert rows_of(lake.read(AUDIT), "batch_id", "ingested_records") == [(8, 1)]
+    assert rows_of(lake.read(UNMIGRATED_ROWS), "modal_price") == [(3,), (4,), (5,)]

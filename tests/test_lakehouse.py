@@ -35,10 +35,28 @@ def test_replacing_touches_only_the_partitions_written(spark, prices):
     assert (written.inserted, written.updated) == (0, 1)
     assert rows_of(prices.read_actions(written), "modal_price", "action") == [(1, "kept"), (4, "updated")]
     assert rows_of(before, "modal_price") == [(1,), (2,)]
-    assert [Path(path).name for path in prices.superseded_paths()] == ["000001.append"]
+    assert [Path(path).name for path in prices.superseded_paths()] == ["write=000001.append"]
     assert all("000002.replace" in path for path in prices.read(["202402"]).inputFiles())
 
 
+def test_days_and_months_supersede_each_other_and_a_day_can_be_emptied(spark, prices):
+    prices.append(bronze(spark, [bronze_row(day, 3) for day in (1, 2, FEBRUARY + 1)]))
+    prices.replace(bronze(spark, [bronze_row(1, 4), bronze_row(3, 5)]), only=["202401-01", "202401-02"], by_day=True)
+    assert rows_of(prices.read(["202401"]), "day(arrival_date)", "modal_price") == [(2, 4), (3, 3), (4, 5)]
+    assert rows_of(prices.read(["202401-03", "202402-10"]), "modal_price") == [(2,), (3,)]
+    prices.replace(bronze(spark, [bronze_row(9, 6)]))
+    assert rows_of(prices.read(), "modal_price") == [(2,), (3,), (6,)]
+
+
+def test_plain_parquet_readers_see_every_write_of_a_table(spark, tmp_path):
+    lake = Lakehouse(spark, str(tmp_path / "the lake"))
+    for price in (1, 2):
+        lake.table(BRONZE).replace(bronze(spark, [bronze_row(JANUARY, price)]))
+    history = spark.read.parquet(f"{lake.root}/bronze_prices")
+    assert rows_of(history, "write", "modal_price") == [("000001.replace", 1), ("000002.replace", 2)]
+    assert rows_of(Lakehouse(spark, lake.root).read(BRONZE), "modal_price") == [(2,)]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, prices):
     with pytest.raises(SparkRuntimeException, match="state must not be null"):
         prices.replace(bronze(spark, [bronze_row(JANUARY, 5), bronze_row(FEBRUARY, 5, state=None)]).repartition(2))
@@ -47,7 +65,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, prices):
 
 
 def test_an_unfinished_write_is_ignored_and_its_number_skipped(spark, lake):
-    unfinished = f"{lake.root}/bronze_prices/000007.replace/part=202401"
+    unfinished = f"{lake.root}/bronze_prices/write=000007.replace/rewritten=true/part=202401"
     bronze(spark, [bronze_row(JANUARY, 1)]).write.parquet(unfinished)
     assert lake.table(BRONZE).append(bronze(spark, [bronze_row(JANUARY, 2)])).version == 8
     assert rows_of(lake.read(BRONZE), "modal_price") == [(2,)]

@@ -25,7 +25,8 @@ def test_only_fragmented_months_are_rewritten_and_no_row_changes(spark, lake):
     assert maintenance.compact(lake, min_folders=3) == ["bronze_prices"]
     assert maintenance.compact(lake, min_folders=3) == []
     assert len(table.read(["202401"]).inputFiles()) == 1 and table.read(["202402"]).inputFiles() == february
-    assert sorted(Path(path).name for path in maintenance.unused_folders(lake)) == [f"00000{n}.append" for n in "123"]
+    unused = sorted(Path(path).name for path in maintenance.unused_folders(lake))
+    assert unused == [f"write=00000{n}.append" for n in "123"]
     assert rows_of(after_expiry(lake).read(BRONZE)) == before
 
 

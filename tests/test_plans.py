@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelake.operators.skew import join_summary
-from pricelake.queries import feed, quality, reports, star
-from pricelake.schema import ARRIVAL_MONTH, BRONZE
+from pricelake.queries import feed, models, quality, reports, star
+from pricelake.schema import ARRIVAL_DAY, BRONZE
 from pricelake.sources.lakehouse import Lakehouse
 from tests.builders import rows_of
 
@@ -42,6 +42,10 @@ def test_one_shuffle_and_no_python(plan_of, query):
     assert not [step for step in steps if re.search("Python|Arrow|Pandas", step)]
 
 
+def test_the_national_test_needs_no_python(plan_of):
+    assert not re.search("Python|Arrow|Pandas", plan_of(models.national_cointegration))
+
+
 def test_scans_are_pruned_and_filtered(plan_of):
     plan = plan_of(reports.monthly_price_trends)
     assert "GreaterThan(modal_price,0.00)" in plan
@@ -79,4 +83,4 @@ def test_months_of_a_seed_are_selected_by_ranges_that_reach_the_scan(spark, samp
     rows = Lakehouse.temporary(spark, sample_tables).table(BRONZE).read(["202312", "202401", "202403"])
     rows.explain("formatted")
     assert "GreaterThanOrEqual(arrival_date,2023-12-01),LessThan(arrival_date,2024-02-01)" in capsys.readouterr().out
-    assert rows_of(rows.selectExpr(ARRIVAL_MONTH.sql).distinct()) == [(202312,), (202401,), (202403,)]
+    assert rows_of(rows.selectExpr(ARRIVAL_DAY.coarse_sql).distinct()) == [(202312,), (202401,), (202403,)]

@@ -5,8 +5,10 @@ import pytest
 from pricelake.operators.star import with_commodity_sk
 from pricelake.plans.dimensions import load_markets
 from pricelake.plans.fact import FACT_REJECTS
-from pricelake.plans.run_log import MAX_ERROR_LENGTH, logged_run
+from pricelake.plans.record_load import upsert_records
+from pricelake.plans.run_log import logged_run
 from pricelake.plans.silver import build_star, catch_up_star, load_record_files, read_star
+from pricelake.plans.star_repair import FACT_BACKUP, repair_star
 from pricelake.quality.constraints import check_foreign_keys, check_unique_keys
 from pricelake.schema import (
     BRONZE,
@@ -20,7 +22,7 @@ from pricelake.schema import (
 )
 from pricelake.sources.lakehouse import Lakehouse, read_table
 from pricelake.sources.record_files import read_record_files, write_record_files
-from tests.builders import bronze, bronze_row, rows_of, table
+from tests.builders import bronze, bronze_row, raw_records, raw_row, rows_of, rows_written, table
 
 ROW_COUNTS = [f"rows_{spec.name}" for spec in (*DIMENSIONS, FACT)]
 IDS = {DIM_COMMODITY: "commodity_sk", DIM_MARKET: "market_sk", DIM_VARIETY: "variety_sk", FACT: "arrival_id"}
@@ -65,7 +67,7 @@ def test_a_run_is_logged_as_running_and_then_as_failed(lake):
         raise OSError("disk full " * 1_000)
     run = lake.read(SILVER_RUNS).first()
     assert (run.status, run.rows_dim_market, run.rows_fact_prices) == ("FAILED", 3, None)
-    assert run.error_message.startswith("OSError: disk full") and len(run.error_message) == MAX_ERROR_LENGTH
+    assert run.error_message == "OSError: " + "disk full " * 1_000
     assert run.run_finished_at >= run.run_started_at
 
 
@@ -107,3 +109,49 @@ def test_a_catch_up_reads_only_changed_months_and_retries_waiting_rows(spark, la
     assert catch_up_star(lake).version is None
     assert rows_of(read_star(lake), "commodity_name", "modal_price") == [("Leek", 2), ("Leek", 3), ("Onion", 1)]
     assert rows_of(lake.read(SILVER_RUNS), "run_id", "rows_dim_date") == [(1, 2), (2, 69), (3, 0)]
+
+
+def test_an_increment_reads_no_other_day_of_the_fact_and_rewrites_only_corrected_days(spark, lake):
+    days = [raw_row(n, Arrival_Date=f"{n // 2 + 1}/1/2024", Market=f"M{n % 2}") for n in range(6)]
+    upsert_records(raw_records(spark, *days), lake)
+    catch_up_star(lake)
+
+    # The facts of 3 January are corrupted on purpose, so that reading them would fail.
+    for file in lake.table(FACT).read(["202401-03"]).inputFiles():
+        Path(file.removeprefix("file://")).write_bytes(b"unreadable")
+    changes = raw_row(8, Arrival_Date="1/1/2024", Market="M0"), raw_row(9, Arrival_Date="2/1/2024", Market="New")
+    upsert_records(raw_records(spark, *changes), lake)
+    written = catch_up_star(lake)
+    assert (written.inserted, written.updated, rows_written(lake, FACT, written)) == (1, 1, 3)
+
+
+def test_a_correction_of_an_unaudited_row_reaches_the_star(spark, lake):
+    lake.table(BRONZE).append(bronze(spark, [bronze_row(0, 100, batch_id=50)]))
+    catch_up_star(lake)
+    upsert_records(raw_records(spark, raw_row(0, Arrival_Date="1/1/2024")), lake)
+    catch_up_star(lake)
+    assert rows_of(read_star(lake), "modal_price", "source_batch_id") == [(1200, 51)]
+
+
+def test_a_repair_follows_bronze_even_to_an_older_batch_and_keeps_what_it_changes(spark, lake):
+    stored = [bronze_row(0, 1), bronze_row(1, 2, batch_id=9), bronze_row(2, 3), bronze_row(3, 4, market="Lost")]
+    lake.table(BRONZE).replace(bronze(spark, stored))
+    build_star(lake)
+    ids = dict(rows_of(lake.read(FACT), "modal_price", "arrival_id"))
+    lake.table(DIM_MARKET).replace(lake.read(DIM_MARKET).where("market_name != 'Lost'"))
+    truth = [stored[0], bronze_row(1, None), bronze_row(4, 5), bronze_row(4, commodity_code=99, commodity=None)]
+    lake.table(BRONZE).replace(bronze(spark, truth))
+
+    changes = repair_star(lake)
+    assert rows_of(changes, "action", "day(arrival_date)", "old.modal_price", "new.modal_price") == [
+        ("inserted", 5, None, 5),
+        ("orphan", None, 4, None),
+        ("restored", 2, 2, None),
+        ("surplus", 3, 3, None),
+    ]
+    facts = rows_of(lake.read(FACT), "date_id", "modal_price", "arrival_id")
+    assert facts[:2] == [(20240101, 1, ids[1]), (20240102, None, ids[2])]
+    assert len(facts) == 3 and facts[2][2] > max(ids.values())
+    assert rows_of(lake.read(FACT_BACKUP), "modal_price", "finding") == [(2, "restored"), (3, "surplus"), (4, "orphan")]
+    assert rows_of(lake.read(FACT_REJECTS), "commodity_code") == [(99,)]
+    assert repair_star(lake).isEmpty() and lake.table(FACT).version() == 2

@@ -2,6 +2,7 @@ from pathlib import Path
 
 import pytest
 
+from pricelake.plans.cursors import move_cursor
 from pricelake.plans.fact import FACT_REJECTS
 from pricelake.plans.record_load import RECORD_QUARANTINE
 from pricelake.plans.silver import read_star
@@ -56,6 +57,21 @@ def test_early_pages_wait_and_feeds_merge_in_name_order_whenever_they_land(lake)
     assert rows_of(lake.read(CURSOR), "feed_name", "last_offset") == [("a", 1), ("b", 3)]
 
 
+def test_a_page_read_again_after_a_rewind_is_applied(lake):
+    inbox = Inbox(lake, FEED_PAGES, pages.ingest_pages)
+    inbox.deliver(fetch_rows([page(0, [record(Grade="first")])]))
+    move_cursor(lake, "main", 0)
+    inbox.deliver(fetch_rows([page(0, [record(Grade="second", Modal_Price="7")])], first_id=10))
+    assert rows_of(lake.read(BRONZE), "grade", "modal_price", "batch_id") == [("first", 7, 2)]
+
+
+def test_fetch_counts_add_up_across_batches_and_a_replay_adds_nothing(lake):
+    inbox = Inbox(lake, FEED_PAGES, pages.watch_fetch_health)
+    inbox.deliver(fetch_rows([page(0, [record()])]))
+    deliver_with_crash(inbox, pages, fetch_rows([page(1, [record()] * 2)], first_id=10))
+    assert rows_of(lake.read(pages.FETCH_HEALTH), "requests", "record_count") == [(2, 3)]
+
+
 def test_late_split_and_replayed_pages_give_the_same_prices(lake):
     inbox, bad = Inbox(lake, FEED_RECORDS, records.keep_current_prices), raw_row(7, State=None)
     inbox.deliver([raw_row(6, Grade="late", Modal_Price="6"), bad])
