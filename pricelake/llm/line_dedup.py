@@ -180,7 +180,7 @@ def _candidates_across_groups(grouped: DataFrame, match: LineMatch) -> DataFrame
     labels = materialize(labels.withColumn("label", F.coalesce("component", F.xxhash64("fingerprint"))))
     close = near_pairs(labels.select("fingerprint", "label"), match.max_distance, False, match.bucket_size)
     mixed = labels.where("component is null").select("fingerprint", "fingerprint")
-    apart = "if(node.fingerprint = other.fingerprint, node.component > other.component, node.component != other.component)"
+    apart = "node.component != other.component and (node.fingerprint != other.fingerprint or node > other)"
     return _looked_up(_looked_up(close.union(mixed), cells).where(apart), members)
 
 

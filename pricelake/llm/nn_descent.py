@@ -22,7 +22,7 @@ from pricelake.sources.scratch import materialize, materialize_observing
 
 _EDGES = "node long, other long, cosine double"
 _CODE_BITS = 48
-_AUDIT_BLOCK_ROWS = 2**10
+_AUDIT_ROWS = 2**10
 _COSINES_PER_STEP = 2**20
 
 
@@ -146,9 +146,8 @@ def _enlarged_neighbourhoods(lists: DataFrame, number: int, settings: Descent) -
         "pivot", "other as node", f"ceil(links / {settings.block_size}) as blocks"
     )
     tiles = members.selectExpr("*", "pmod(xxhash64(node), blocks) as own", "explode(sequence(0, blocks - 1)) as met")
-    return tiles.selectExpr(
-        "pivot", "xxhash64('block', least(own, met), greatest(own, met)) as tile", "int(sign(own - met)) as side", "node"
-    )
+    tile = "xxhash64('block', least(own, met), greatest(own, met)) as tile"
+    return tiles.selectExpr("pivot", tile, "int(sign(own - met)) as side", "node")
 
 
 def _local_joins(members: DataFrame, points: DataFrame, settings: Descent) -> DataFrame:
@@ -186,7 +185,7 @@ def _exact_links_of_sample(points: DataFrame, settings: Descent) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole_sample = sample.value.combine_chunks().to_batches()
         by_length = {vectors.shape[1]: (batch, vectors) for batch, vectors in _unit_vectors(whole_sample)}
-        blocks = (batch.slice(at, _AUDIT_BLOCK_ROWS) for batch in batches for at in range(0, len(batch), _AUDIT_BLOCK_ROWS))
+        blocks = (batch.slice(at, _AUDIT_ROWS) for batch in batches for at in range(0, len(batch), _AUDIT_ROWS))
         for block, vectors in _unit_vectors(blocks):
             if vectors.shape[1] in by_length:
                 queries, asked = by_length[vectors.shape[1]]

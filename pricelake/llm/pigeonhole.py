@@ -41,7 +41,8 @@ def near_pairs(
 
     buckets = _into_buckets(prints, max_distance + 1, bucket_size)
     buckets = buckets.select(F.xxhash64(*_BUCKET).alias("bucket"), *prints.columns)
-    return buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(join, "node long, other long").distinct()
+    gathered = buckets.repartition("bucket").sortWithinPartitions("bucket")
+    return gathered.mapInArrow(join, "node long, other long").distinct()
 
 
 def _into_buckets(prints: DataFrame, blocks: int, bucket_size: int) -> DataFrame:
@@ -66,7 +67,8 @@ def _wider_masks(mask: Column, varying: Column, blocks: int) -> Column:
     bits = F.filter(F.lit(_SINGLE_BITS), lambda bit: bit.bitwiseAND(varying) != 0)
 
     def wider(block: Column) -> Column:
-        return F.aggregate(F.filter(bits, lambda _, at: at % blocks == block), mask, lambda some, bit: some.bitwiseOR(bit))
+        dealt = F.filter(bits, lambda _, at: at % blocks == block)
+        return F.aggregate(dealt, mask, lambda so_far, bit: so_far.bitwiseOR(bit))
 
     return F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), wider)
 

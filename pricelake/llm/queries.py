@@ -91,7 +91,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """The secrets in each document, scanned into a new ledger: counts and a digest for the base rules, and all spans."""
+    """Each document's secrets, scanned into a new ledger: counts and a digest for the base rules, and all spans."""
     scanned = scan_secrets(read_documents(spark, folder), f"{ScratchFolder(spark).path}/ledger")
     kinds = [rule.kind for rule in BASE_RULES]
 

@@ -41,12 +41,19 @@ class Rule:
         return f"{self.kind}@{hashlib.sha256(definition.encode()).hexdigest()[:12]}"
 
 
+# A value assigned to a telling name, a cloud access key id, and a long run of hex digits.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
+# Those, and credentials whose published formats give them away.
 RULES = (
     *BASE_RULES,
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,31}-----)?"),

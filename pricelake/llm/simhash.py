@@ -101,12 +101,13 @@ def _shingle_hashes(content: bytes, shingle_words: int) -> np.ndarray:
 def _groups(
     docs: DataFrame, shingle_words: int, max_distance: int, shard_size: int, id_col: str, text_col: str
 ) -> DataFrame:
-    columns = {"id": F.col(id_col), **corpus_order(id_col, text_col), "fingerprint": fingerprint(text_col, shingle_words)}
+    order = corpus_order(id_col, text_col)
+    columns = {"id": F.col(id_col), **order, "fingerprint": fingerprint(text_col, shingle_words)}
     prints = materialize(boxed(docs, **columns).drop("row"))
     linked = components(near_pairs(prints, max_distance, spanning=True, shard_size=shard_size))
     labelled = prints.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "fingerprint"))
-    place = F.struct("doc", "tag")
+    place = F.struct(*order)
     firsts = labelled.groupBy("component").agg(F.min("id").alias("component_id"), F.min(place).alias("first"))
     return join_summary(labelled, firsts, ["component"]).select(
         *columns, "component_id", (place == F.col("first")).alias("kept")

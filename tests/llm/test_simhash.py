@@ -18,7 +18,8 @@ def plain_fingerprint(text: str | None) -> int:
 
 
 def plain_groups(prints: dict) -> dict:
-    return lowest_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() < 3])
+    links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
+    return lowest_reachable(prints, links)
 
 
 def test_fingerprints_and_groups_equal_brute_force(spark):

@@ -77,7 +77,8 @@ def test_the_result_equals_brute_force_also_when_keys_are_crowded(spark, window,
     texts += ["é" + stock[50:250], "ũ" + stock[50:250], prose(90_000, 1) + prose(85_000, 1)[-50_000:]]
     for seed in range(300):
         start = chance.randrange(100)
-        texts.append(prose(5, seed) + stock[start : start + chance.randrange(300)] + prose(chance.randrange(40), seed % 50))
+        shared = stock[start : start + chance.randrange(300)]
+        texts.append(prose(5, seed) + shared + prose(chance.randrange(40), seed % 50))
     cut = dedup_substrings(documents(spark, enumerate(texts)), window, group_bytes).orderBy("doc_id").collect()
     assert [(list(map(tuple, row.removed)), row.kept_bytes) for row in cut] == plain_dedup(texts, window)
     assert cut[9].kept_text == "�"
