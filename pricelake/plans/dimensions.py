@@ -36,13 +36,14 @@ def _add_members(lake: Lakehouse, spec: TableSpec, members: DataFrame, surrogate
     """
     table = lake.table(spec)
     new = absent_from(members, table.read(), spec.key).sortWithinPartitions(*spec.key)
-    new, seen = materialize_numbered(new, surrogate, count=F.count("*"))
-    if not seen["count"]:
-        return Written()
     specs = (*DIMENSIONS, marks_source(lake))
     holders = (lake.read(other).select(surrogate) for other in specs if surrogate in other.columns)
-    last_key = highest(reduce(DataFrame.union, holders), surrogate)
-    return table.append(new.withColumn(surrogate, F.col(surrogate) + last_key))
+    (numbered, seen), last_key = concurrently(
+        lake.spark,
+        lambda: materialize_numbered(new, surrogate, count=F.count("*")),
+        lambda: highest(reduce(DataFrame.union, holders), surrogate),
+    )
+    return table.append(numbered.withColumn(surrogate, F.col(surrogate) + last_key)) if seen["count"] else Written()
 
 
 def load_commodities(bronze: DataFrame, lake: Lakehouse) -> Written:

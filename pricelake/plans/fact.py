@@ -83,8 +83,8 @@ def apply_changes(changes: DataFrame, lake: Lakehouse) -> Written:
                 "action": F.expr("if(stored_id is null, 'inserted', 'updated')"),
             }
         )
-        by_day = worth_daily_files(seen["days"], fact.read(seen["days"]), staged)
-        rewritten = set(seen["edited_days"] if by_day else map(fact.month_of, seen["edited_days"]))
+        by_day = worth_daily_files(fact, seen["days"], seen["count"])
+        rewritten = fact.holding(seen["edited_days"], by_day)
         edited = staged.where("stored_id is not null").selectExpr("stored_id as arrival_id")
         kept = fact.read(rewritten).join(sizing.broadcast_if_few(edited, seen["edits"]), "arrival_id", "left_anti")
         if not sizing.may_broadcast_keys(lake.spark, seen["edits"]):

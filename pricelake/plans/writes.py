@@ -19,6 +19,8 @@ from pricelake.sources.scratch import materialize_observing
 FEW_DAYS = 16
 MIN_DAY_BYTES = 2**20
 
+_ROW_BYTES = 16
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -39,9 +41,12 @@ def stage_for(table: Table, rows: DataFrame) -> Batch:
     return Batch(staged, **seen)
 
 
-def worth_daily_files(days: Collection[str], *contents: DataFrame) -> bool:
+def worth_daily_files(table: Table, days: Collection[str], new_rows: int) -> bool:
     """Whether to write these days one by one. The exception is very many days with next to nothing in each."""
-    return len(days) <= FEW_DAYS or sum(map(sizing.estimated_bytes, contents)) >= len(days) * MIN_DAY_BYTES
+    if len(days) <= FEW_DAYS:
+        return True
+    stored_bytes = sizing.estimated_bytes(table.read(table.holding(days, by_day=False)))
+    return stored_bytes + new_rows * _ROW_BYTES >= len(days) * MIN_DAY_BYTES
 
 
 def merge_into(table: Table, batch: Batch, rule: MergeRule, *order: Column, tag: str | None = None) -> Written:
@@ -51,14 +56,14 @@ def merge_into(table: Table, batch: Batch, rule: MergeRule, *order: Column, tag:
     """
     if not batch.partitions:
         return Written()
-    stored, key_hash = table.read(batch.partitions), F.xxhash64(*rule.key)
+    by_day = worth_daily_files(table, batch.partitions, batch.count)
+    stored, key_hash = table.read(table.holding(batch.partitions, by_day)), F.xxhash64(*rule.key)
     same_hash = key_hash == F.col("key_hash")
     sent = sizing.broadcast_if_few(batch.rows.select(key_hash.alias("key_hash")), batch.count)
     found = stored.join(sent, same_hash, "left_semi").select(key_hash.alias("key_hash"), table.partition.alias("part"))
     known, seen = materialize_observing(found, count=F.count("*"), days=F.collect_set("part"))
 
-    by_day = worth_daily_files(batch.partitions, stored, batch.rows)
-    rewritten = set(seen["days"] if by_day else map(table.month_of, seen["days"]))
+    rewritten = table.holding(seen["days"], by_day)
     candidates, unchanged = table.read(rewritten), None
     if rewritten and sizing.may_broadcast_keys(table.spark, seen["count"]):
         known = F.broadcast(known.select("key_hash"))

@@ -3,9 +3,9 @@
 A table is an ordinary partitioned Parquet folder. Each write is one `DataFrameWriter.parquet` call into a new
 subfolder, and counts once Spark has put `_SUCCESS` there:
 
-    bronze_prices/write=000001.append/rewritten=false/part=202501/...
-    bronze_prices/write=000002.replace/rewritten=true/part=202501-07/...     supersedes 7 January only
-    bronze_prices/write=000002.replace/rewritten=false/part=202502-01/...    adds to 1 February
+    bronze_prices/write=000001.append/part=202501/rewritten=false/...
+    bronze_prices/write=000002.replace/part=202501-07/rewritten=true/...     supersedes 7 January only
+    bronze_prices/write=000002.replace/part=202502-01/rewritten=false/...    adds to 1 February
 
 Nothing is overwritten or deleted. A crash therefore leaves a table as it was, and a job can read the table it
 is changing. `spark.read.parquet` on the folder gives every row ever written, with these three columns;
@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.operators import sizing
 from pricelake.partitioning import ByValue
 from pricelake.schema import TableSpec
 from pricelake.sources.files import Folder
@@ -77,6 +78,20 @@ def conform(rows: DataFrame, spec: TableSpec, *extra: str) -> DataFrame:
     return rows.selectExpr(*columns, *extra)
 
 
+def _spread_by_partition(rows: DataFrame, unchanged: DataFrame | None, part: Column) -> DataFrame:
+    """Rebalance the rows, which gives a small partition one file and spreads a large one over many tasks.
+
+    Unchanged rows are laid out already, and are left where they are unless one task would write them all.
+    """
+    rows = rows.withColumn("part", part)
+    if unchanged is None:
+        return rows.hint("rebalance", "part")
+    kept = unchanged.withColumns({"action": F.lit("kept"), "part": part})
+    if sizing.is_small(unchanged):
+        return rows.unionByName(kept).hint("rebalance", "part")
+    return rows.hint("rebalance", "part").unionByName(kept)
+
+
 class Table:
     """One table: the writes in its own folder, on top of an optional read-only seed."""
 
@@ -109,6 +124,10 @@ class Table:
         """The month that holds a day. Any other partition is its own."""
         return partition and self.spec.partition_by.coarse(partition)
 
+    def holding(self, days: Collection[str], by_day: bool) -> set[str]:
+        """The partitions in which a write by day, or else by month, puts the rows of these days."""
+        return set(days if by_day else map(self.month_of, days))
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, optionally of some partitions only. Later writes do not affect the result."""
         return self._read(partitions)
@@ -165,7 +184,7 @@ class Table:
 
         With `only`, just those partitions are replaced, even by nothing, and rows of other partitions are added.
         An `action` column, if present, is counted and stored for `read_actions`. Stored rows that stay can be
-        passed as `unchanged`; they are laid out by partition already, so they are not shuffled.
+        passed as `unchanged`; that spares a large table their shuffle.
         """
         return self._write(rows, unchanged, "replace", tag, by_day, only)
 
@@ -183,18 +202,15 @@ class Table:
         layout = []
         if partitioning := self.spec.partition_by:
             part = F.expr(f"cast({partitioning.sql if by_day else partitioning.coarse_sql} as string)")
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = rows.withColumn("part", part).hint("rebalance", "part")
-            if unchanged is not None:
-                rows = rows.unionByName(unchanged.withColumns({"action": F.lit("kept"), "part": part}))
+            rows = _spread_by_partition(rows, unchanged, part)
             replaces = F.expr(ByValue("part").condition(rewritten)) if rewritten else F.lit(rewritten is None)
-            rows, layout = rows.withColumn("rewritten", replaces), ["rewritten", "part"]
+            rows, layout = rows.withColumn("rewritten", replaces), ["part", "rewritten"]
         counts = Observation()
         taken = (int(match[1]) for match in map(_WRITE_FOLDER.fullmatch, self._folder.names()) if match)
         version = 1 + max(taken, default=0)
         name = f"write={version:06d}.{kind}" + (f".{tag}" if tag else "")
         for partition in rewritten or ():
-            self._folder.make(f"{name}/rewritten=true/part={partition}")
+            self._folder.make(f"{name}/part={partition}/rewritten=true")
         writer = rows.observe(counts, *metrics).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self._folder.path}/{name}", mode="append", partitionBy=layout)
         return Written(version, **counts.get)
@@ -205,12 +221,12 @@ class Table:
         pattern = new[0] if len(new) == 1 else "write=*"
         found = {marker.split("/")[0]: [] for marker in self._folder.glob(f"{pattern}/_SUCCESS")} if new else {}
         partitioned = found and self.spec.partition_by
-        for path in self._folder.glob(f"{pattern}/rewritten=*/part=*") if partitioned else found:
+        for path in self._folder.glob(f"{pattern}/part=*/rewritten=*") if partitioned else found:
             name, *levels = path.split("/")
             if name in found:
                 version, kind, tag = _WRITE_FOLDER.fullmatch(name).groups()
-                partition = levels[1].removeprefix("part=") if levels else None
-                rewritten = levels[0] == "rewritten=true" if levels else kind == "replace"
+                partition = levels[0].removeprefix("part=") if levels else None
+                rewritten = levels[1] == "rewritten=true" if levels else kind == "replace"
                 found[name].append(_Part(int(version), tag, partition, rewritten, f"{self._folder.path}/{path}"))
         self._finished = self._finished | found
         return self._finished

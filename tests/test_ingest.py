@@ -205,3 +205,9 @@ def test_a_migration_accounts_for_every_lenient_row_and_a_rerun_appends_nothing(
     assert rows_of(lake.read(BRONZE).where("commodity_code = 23"), "modal_price", "batch_id") == [(None, 1), (2, 8)]
     assert rows_of(lake.read(AUDIT), "batch_id", "ingested_records") == [(8, 1)]
     assert rows_of(lake.read(UNMIGRATED_ROWS), "modal_price") == [(3,), (4,), (5,)]
+
+
+def test_a_small_batch_over_very_many_days_is_written_by_month(spark, lake):
+    rows = [raw_row(number, Arrival_Date=f"{number % 20 + 1}/{number // 20 + 1}/2024") for number in range(40)]
+    record_load.upsert_records(raw_records(spark, *rows), lake)
+    assert lake.table(BRONZE).partitions_since(0) == {"202401", "202402"}

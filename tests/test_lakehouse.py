@@ -65,7 +65,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, prices):
 
 
 def test_an_unfinished_write_is_ignored_and_its_number_skipped(spark, lake):
-    unfinished = f"{lake.root}/bronze_prices/write=000007.replace/rewritten=true/part=202401"
+    unfinished = f"{lake.root}/bronze_prices/write=000007.replace/part=202401/rewritten=true"
     bronze(spark, [bronze_row(JANUARY, 1)]).write.parquet(unfinished)
     assert lake.table(BRONZE).append(bronze(spark, [bronze_row(JANUARY, 2)])).version == 8
     assert rows_of(lake.read(BRONZE), "modal_price") == [(2,)]
