@@ -9,24 +9,40 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from pricelake.llm.arrays import common_prefixes, opens_run, runs, words_at_each_byte
+from pricelake.llm.arrays import (
+    binaries,
+    bytes_and_offsets,
+    common_prefixes,
+    opens_run,
+    ranges,
+    runs,
+    words_at_each_byte,
+)
 
 MAX_BLOCK_BYTES = 2**21 - 1
 
 
-def suffix_array(data: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-    """The positions in order of their suffixes, each of which has `remaining` bytes. Equal ones go by position.
+def suffix_array(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The positions in order of their suffixes, which end with their passages. Equal ones go by position.
 
-    Each step packs the ranks of several adjacent prefixes and the position into one word, and sorts the words.
+    Copies of a passage have the same suffixes, so only the distinct passages are ranked.
     """
+    passages = binaries(data, offsets).dictionary_encode()
+    distinct, bounds = bytes_and_offsets(passages.dictionary)
+    ranks = _suffix_ranks(distinct, bytes_remaining(bounds)).astype(np.min_scalar_type(len(distinct)))
+    return np.argsort(ranks[ranges(bounds[passages.indices.to_numpy()], np.diff(offsets))], kind="stable")
+
+
+def _suffix_ranks(data: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+    """Rank ever longer prefixes. Each step packs several adjacent ranks and the position into a word, and sorts."""
     size = len(data)
     if size > MAX_BLOCK_BYTES:
-        raise ValueError(f"a block may have {MAX_BLOCK_BYTES} bytes, not {size}")
+        raise ValueError(f"a block may have {MAX_BLOCK_BYTES} bytes of distinct passages, not {size}")
     position_bits = size.bit_length()
     positions = np.arange(size, dtype=np.uint64)
     ranks = np.cumsum(np.bincount(data) > 0, dtype=np.uint32)[data]
     width, longest = 1, remaining.max()
-    while True:
+    while width < longest:
         rank_bits = int(ranks.max()).bit_length()
         fields = (64 - position_bits) // rank_bits
         keys = ranks.astype(np.uint64)
@@ -35,10 +51,9 @@ def suffix_array(data: np.ndarray, remaining: np.ndarray) -> np.ndarray:
             keys[:-ahead] |= ranks[ahead:] * (remaining[:-ahead] > ahead)
         keys = np.sort(keys << position_bits | positions)
         order = (keys & ((1 << position_bits) - 1)).view(np.int64)
-        width *= fields
-        if width >= longest:
-            return order
         ranks[order] = np.cumsum(opens_run(keys >> position_bits), dtype=np.uint32)
+        width *= fields
+    return ranks
 
 
 @dataclass(frozen=True)
@@ -56,7 +71,7 @@ class RunIndex:
     @classmethod
     def build(cls, data: np.ndarray, offsets: np.ndarray) -> "RunIndex":
         """Index the non-empty passages that lie between the offsets."""
-        order = suffix_array(data, bytes_remaining(offsets))
+        order = suffix_array(data, offsets)
         preceding = np.roll(data, 1).astype(np.int32)
         preceding[offsets[:-1]] = ~np.arange(len(offsets) - 1)
         transform = preceding[order]
