@@ -7,18 +7,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from pricelake.llm.arrays import binaries, bytes_and_offsets, offsets_of, ranges
+from pricelake.llm.arrays import binaries, bytes_and_offsets, offsets_of, ranges, spans_within
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENIZER_BYTES = 64 * 2**20
 
-_WORDS_PER_CALL = 2**10
+_BYTES_PER_CALL = 2**13
+_WORDS_PER_STRING = 32
 _WORDS_PER_LOOKUP = 2**16
 
 
@@ -46,31 +47,56 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.
     They equal those of `tokenizer.encode` without special tokens. But where no token can cross the end of a word,
     each distinct word of the batch is encoded only once, which saves most of the work.
     """
-    data, offsets = bytes_and_offsets(texts)
-    is_cut = _word_ends(data) if _stays_within_words(tokenizer) else np.zeros(len(data) + 1, bool)
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pc.dictionary_encode(binaries(data, cuts))
-    known_ids, known_lengths = _encode_each(tokenizer, words.dictionary.cast(pa.string()))
-    known_starts = offsets_of(known_lengths)
+    if not _stays_within_words(tokenizer):
+        return _encode_each(tokenizer, texts)
+    words, first_words = _into_words(texts)
+    known_ids, known_starts = _encode_words(tokenizer, words.dictionary)
+    known_lengths = np.diff(known_starts).astype(np.int32)
 
     which = words.indices.to_numpy()
-    starts = offsets_of(known_lengths[which])
+    starts = np.zeros(len(which) + 1, np.int32)
+    np.cumsum(known_lengths[which], dtype=np.int32, out=starts[1:])
     ids = np.empty(starts[-1], "<u4")
     for first in range(0, len(which), _WORDS_PER_LOOKUP):
         some = which[first : first + _WORDS_PER_LOOKUP]
         ids[starts[first] : starts[first + len(some)]] = known_ids[ranges(known_starts[some], known_lengths[some])]
-    return ids, starts[np.searchsorted(cuts, offsets)]
+    return ids, starts[first_words].astype(np.int64)
+
+
+def _into_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all the texts, and the offsets between texts among them."""
+    data, offsets = bytes_and_offsets(texts)
+    is_cut = _word_ends(data)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = binaries(data, cuts).dictionary_encode()
+    pa.default_memory_pool().release_unused()
+    return words, np.searchsorted(cuts, offsets.astype(np.int32))
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Much of the tokenizer's time goes by the string. So words are joined where it is sure to split them again."""
+    data, offsets = bytes_and_offsets(words)
+    apart = ~_word_ends(data)[offsets]
+    apart[::_WORDS_PER_STRING] = True
+    ids, _ = _encode_each(tokenizer, binaries(data, offsets[apart]))
+
+    # A byte-level token has one character for each of its bytes.
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    token_bytes = np.zeros(max(sizes) + 1, np.int32)
+    token_bytes[list(sizes)] = list(sizes.values())
+    return ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets)
 
 
-def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ids, lengths = [np.empty(0, "<u4")], []
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+    for start, stop in spans_within(bytes_and_offsets(texts)[1], _BYTES_PER_CALL):
+        some = texts[start:stop].cast(pa.string()).to_pylist()
         encoded = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
         ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
         lengths.extend(map(len, encoded))
-    return np.concatenate(ids), np.array(lengths, np.int32)
+    return np.concatenate(ids), offsets_of(lengths)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
@@ -81,17 +107,21 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     """
     ends = np.zeros(len(data) + 1, bool)
     lead, before, here = data[:-2], data[1:-1], data[2:]
-    after_visible = ((before > 0x20) & (before < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
-    after_letter = (before >= ord("a")) & (before <= ord("z"))
-    ends[2:-1] = (after_visible & (here == ord(" "))) | (after_letter & ((here == ord(",")) | (here == ord("."))))
+    ends[2:-1] = (before > 0x20) & (before < 0x7F)
+    ends[2:-1] |= (lead >= 0xC3) & (lead <= 0xDF)
+    ends[2:-1] &= here == ord(" ")
+    ends[2:-1] |= ((here == ord(",")) | (here == ord("."))) & (before >= ord("a")) & (before <= ord("z"))
     return ends
 
 
 def _stays_within_words(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
+    """Whether this is a plain byte-level BPE, whose tokens spell out the text and never cross a `_word_ends`."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    bare = isinstance(model, BPE) and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+    complete = all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
     plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
     crossing = any(
         token.lstrip or token.rstrip or token.single_word or set(token.content) & set(" ,.")
         for token in tokenizer.get_added_tokens_decoder().values()
     )
-    return plain and tokenizer.normalizer is None and not crossing
+    return bare and complete and plain and tokenizer.normalizer is None and not crossing
