@@ -17,9 +17,9 @@ from pricelake.llm.frames import boxed, record, unboxed
 from pricelake.operators.ordered import KeyOrder
 from pricelake.sources.scratch import materialize
 
-BUCKET_BYTES = 8 * 2**20
+BUCKET_BYTES = 16 * 2**20
 
-_BUCKETS_PER_TASK = 8
+_MIN_BUCKETS = 8
 _ROW_OVERHEAD = 128
 _FIELD_OVERHEAD = 16
 _REPEATS_PER_ROW = 1024
@@ -41,17 +41,16 @@ def shuffle_into_shards(
     total, distinct, size = keyed.agg(F.count("*"), F.count_distinct("draw"), F.sum("size")).first()
     if distinct < total:
         keyed = _with_separate_draws(keyed)
-    buckets = math.ceil((size or 1) / bucket_bytes)
-    scattered = keyed.select("row", "draw", F.pmod("draw", F.lit(buckets)).alias("bucket"))
+    buckets = max(math.ceil((size or 0) / bucket_bytes), _MIN_BUCKETS)
+    scattered = keyed.select("row", "draw", F.pmod("draw", F.lit(buckets)).cast("int").alias("bucket"))
 
     counts = scattered.groupBy("bucket").count()
     ends = materialize(KeyOrder([], "bucket", block_size=2**12).with_running_total(counts, "count", "end"))
-    tasks = max(math.ceil(buckets / _BUCKETS_PER_TASK), 2 * rows.sparkSession.sparkContext.defaultParallelism)
     gathered = (
-        scattered.repartition(tasks, "bucket")
+        scattered.repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .agg(F.collect_list(F.struct("draw", "row")).alias("members"))
-        .join(ends.hint("shuffle_hash"), "bucket")
+        .join(ends.repartitionById(buckets, "bucket").hint("shuffle_hash"), "bucket")
     )
     shuffled = gathered.select(
         (F.col("end") - F.col("count")).alias("first"),
@@ -66,7 +65,7 @@ def shuffle_into_shards(
 def write_shards(rows: DataFrame, path: str, shards: int, **options) -> DataFrame:
     """Write the result of `shuffle_into_shards` to a new folder, one subfolder per shard, and return a scan of it.
 
-    The task that shuffles a bucket also writes it. A shard has several files, each in order of `slot`.
+    Each bucket has a task of its own, which shuffles and writes it. A shard's files are each in order of `slot`.
     """
     placed = shuffle_into_shards(rows, shards, **options)
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
