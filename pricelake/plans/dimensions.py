@@ -10,10 +10,10 @@ from pricelake.operators.merge import absent_from
 from pricelake.operators.numbering import highest, materialize_numbered
 from pricelake.plans.id_marks import marks_source
 from pricelake.plans.writes import append_absent
-from pricelake.schema import DIM_COMMODITY, DIM_DATE, DIM_MARKET, DIM_VARIETY, DIMENSIONS, TableSpec
+from pricelake.schema import BRONZE, DIM_COMMODITY, DIM_DATE, DIM_MARKET, DIM_VARIETY, DIMENSIONS, TableSpec
 from pricelake.session import concurrently
 from pricelake.sources.lakehouse import Lakehouse, Written
-from pricelake.sources.scratch import scratch_scope
+from pricelake.sources.scratch import materialize_observing, scratch_scope
 
 UNPLACED_VARIETIES = TableSpec(
     "unplaced_varieties",
@@ -73,23 +73,26 @@ def load_dates(bronze: DataFrame, lake: Lakehouse) -> Written:
     return append_absent(lake.table(DIM_DATE), star.date_members(bronze))
 
 
-def load_dimensions(
-    bronze: DataFrame, lake: Lakehouse, counts: dict[str, int], dates: DataFrame | None = None
-) -> None:
-    """Load all four dimensions, side by side except that varieties wait for commodities.
+@scratch_scope()
+def load_dimensions(bronze: DataFrame, lake: Lakehouse, counts: dict[str, int], gapless: bool = False) -> list[str]:
+    """Load all four dimensions from one pass over bronze rows, and return the days that the rows fall on.
 
-    The rows added go into `counts` by table name as each load ends, so they are known even if another
-    load fails. The calendar spans the arrival dates of `dates`, by default those of bronze.
+    The loads run side by side, except that varieties wait for commodities. The rows added go into `counts` by
+    table name as each load ends, so they are known even if another load fails. With `gapless`, the calendar
+    also gets the days between the rows and those that it has.
     """
+    members, seen = materialize_observing(star.condensed(bronze), days=F.collect_set(lake.table(BRONZE).partition))
 
     def products() -> None:
-        counts[DIM_COMMODITY.name] = load_commodities(bronze, lake).inserted
-        counts[DIM_VARIETY.name] = load_varieties(bronze, lake).inserted
+        counts[DIM_COMMODITY.name] = load_commodities(members, lake).inserted
+        counts[DIM_VARIETY.name] = load_varieties(members, lake).inserted
 
     def markets() -> None:
-        counts[DIM_MARKET.name] = load_markets(bronze, lake).inserted
+        counts[DIM_MARKET.name] = load_markets(members, lake).inserted
 
     def calendar() -> None:
-        counts[DIM_DATE.name] = load_dates(bronze if dates is None else dates, lake).inserted
+        with_stored = members.select("arrival_date").union(lake.read(DIM_DATE).select("full_date"))
+        counts[DIM_DATE.name] = load_dates(with_stored if gapless else members, lake).inserted
 
     concurrently(lake.spark, products, markets, calendar)
+    return seen["days"]

@@ -3,27 +3,24 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pricelake.analytics.star_reports import monthly_state_prices
 from pricelake.operators.numbering import highest
-from pricelake.operators.star import condensed
 from pricelake.plans.dimensions import load_dimensions, read_dimensions
 from pricelake.plans.fact import FACT_REJECTS, load_fact, load_fact_increment
 from pricelake.plans.record_load import DEFAULT_FEED, upsert_records
 from pricelake.plans.run_log import logged_run
 from pricelake.plans.strict_ingest import ingest_strict
-from pricelake.schema import BRONZE, DIM_DATE, DIMENSIONS, FACT, SILVER_RUNS, STORED_TABLES, TableSpec
+from pricelake.schema import BRONZE, DIMENSIONS, FACT, SILVER_RUNS, STORED_TABLES, TableSpec
 from pricelake.sources.lakehouse import Lakehouse, Written
 from pricelake.sources.record_files import read_record_files
-from pricelake.sources.scratch import materialize, materialize_observing, scratch_scope
+from pricelake.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
 STAR_PROGRESS = TableSpec("star_progress", "bronze_version bigint not null", key=())
 
 
-@scratch_scope()
 def build_star(lake: Lakehouse) -> Written:
     """Bring the dimensions and then the fact up to date from all of bronze, under a logged run.
 
@@ -33,14 +30,13 @@ def build_star(lake: Lakehouse) -> Written:
     lake.create_missing(*DIMENSIONS, FACT, FACT_REJECTS, SILVER_RUNS)
     with logged_run(lake) as counts:
         bronze = lake.read(BRONZE)
-        load_dimensions(materialize(condensed(bronze)), lake, counts)
+        load_dimensions(bronze, lake, counts)
         written = load_fact(bronze, lake)
         counts[FACT.name] = written.affected
     log.info("star load wrote %s", counts)
     return written
 
 
-@scratch_scope()
 def load_increment(bronze_rows: DataFrame, lake: Lakehouse, counts: dict[str, int]) -> Written:
     """Load some bronze rows into the star, comparing only the days of the fact that they fall in.
 
@@ -48,10 +44,8 @@ def load_increment(bronze_rows: DataFrame, lake: Lakehouse, counts: dict[str, in
     The calendar grows outward from its stored days, so it has no gaps whatever the order of the rows.
     """
     rows = bronze_rows.select(*BRONZE.columns).union(lake.read(FACT_REJECTS).select(*BRONZE.columns))
-    members, seen = materialize_observing(condensed(rows), days=F.collect_set(lake.table(BRONZE).partition))
-    dates = members.select("arrival_date").union(lake.read(DIM_DATE).select("full_date"))
-    load_dimensions(members, lake, counts, dates)
-    written = load_fact_increment(rows, seen["days"], lake)
+    days = load_dimensions(rows, lake, counts, gapless=True)
+    written = load_fact_increment(rows, days, lake)
     counts[FACT.name] = written.affected
     return written
 

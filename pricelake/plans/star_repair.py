@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.dates import now
-from pricelake.operators.star import condensed
 from pricelake.plans.dimensions import load_dimensions, read_dimensions
 from pricelake.plans.fact import FACT_REJECTS, apply_changes, as_facts
 from pricelake.schema import BRONZE, DIMENSIONS, FACT, GRAIN, PRICE_KEY, PRICES, TableSpec
@@ -32,7 +31,7 @@ def repair_star(lake: Lakehouse) -> DataFrame:
     """
     lake.create_missing(*DIMENSIONS, FACT, FACT_REJECTS, FACT_BACKUP)
     bronze, fact, backup = lake.read(BRONZE), lake.table(FACT), lake.table(FACT_BACKUP)
-    load_dimensions(materialize(condensed(bronze)), lake, counts={})
+    load_dimensions(bronze, lake, counts={})
     findings = materialize(_findings(bronze, fact.read(), lake))
 
     attempt = f"of-fact-{fact.version()}"

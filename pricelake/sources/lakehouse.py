@@ -217,7 +217,9 @@ class Table:
 
     def _writes(self) -> dict[str, list[_Part]]:
         """The finished writes by name. However many are new to this object, two listings find them."""
-        new = [name for name in self._folder.names() if name not in self._finished and _WRITE_FOLDER.fullmatch(name)]
+        new = [name for name in self._folder.names() if name not in self._finished and not name.startswith(("_", "."))]
+        if foreign := [name for name in new if not _WRITE_FOLDER.fullmatch(name)]:
+            raise ValueError(f"{self._folder.path} holds {foreign[0]}, whose rows would be left out of the table")
         pattern = new[0] if len(new) == 1 else "write=*"
         found = {marker.split("/")[0]: [] for marker in self._folder.glob(f"{pattern}/_SUCCESS")} if new else {}
         partitioned = found and self.spec.partition_by

@@ -71,6 +71,12 @@ def test_an_unfinished_write_is_ignored_and_its_number_skipped(spark, lake):
     assert rows_of(lake.read(BRONZE), "modal_price") == [(2,)]
 
 
+def test_data_in_another_layout_is_not_silently_passed_over(spark, lake):
+    bronze(spark, [bronze_row()]).write.parquet(f"{lake.root}/bronze_prices/000001.replace/part=202401")
+    with pytest.raises(ValueError, match="holds 000001.replace"):
+        lake.read(BRONZE)
+
+
 def test_rows_that_do_not_fit_are_refused(spark, prices):
     rows = bronze(spark, [bronze_row()])
     for misfit in (rows.drop("grade"), rows.withColumn("modal_price", F.lit(1.5))):
