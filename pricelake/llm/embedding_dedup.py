@@ -9,6 +9,8 @@ from pricelake.llm.nn_descent import Descent, threshold_links
 from pricelake.operators.skew import join_summary
 from pricelake.sources.scratch import materialize
 
+_POINT = ["hash", "point"]
+
 
 @stored_result
 def embedding_groups(
@@ -32,16 +34,18 @@ def embedding_groups(
     point = record(label=F.col(label_col), vector=F.col(vector_col))
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), point.alias("point"))
     named = materialize(rows.where("id is not null").groupBy("id").agg(F.min("point").alias("point")))
+    # Sorting and joining go by the hash, and compare whole vectors only where it is equal.
+    named = named.withColumn("hash", F.xxhash64("point"))
     usable = (
         F.col("point.label").isNotNull()
         & F.forall("point.vector", lambda value: F.abs(value) < float("inf"))
         & F.exists("point.vector", lambda value: value != 0)
     )
-    distinct = named.where(usable).groupBy("point").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+    distinct = named.where(usable).groupBy(*_POINT).agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     distinct = materialize(distinct)
     links, recall = threshold_links(materialize(_in_spaces(distinct)), settings)
 
-    judged = join_summary(named, _with_groups(distinct, links), ["point"], "left")
+    judged = join_summary(named, _with_groups(distinct, links), _POINT, "left")
     return judged.unionByName(rows.where("id is null"), allowMissingColumns=True).select(
         F.col("id").alias(id_col),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -63,7 +67,6 @@ def _with_groups(distinct: DataFrame, links: DataFrame) -> DataFrame:
     partners = weighed.groupBy("node").agg(F.sum("copies").alias("partners"))
     linked = components(links)
     linked = join_summary(linked, linked.groupBy("component").agg(F.min("node").alias("least")), ["component"])
-    return (
-        distinct.join(partners.join(linked, "node"), "node", "left")
-        .selectExpr("point", "copies - 1 + coalesce(partners, 0) as n_links", "coalesce(least, node) as least")
+    return distinct.join(partners.join(linked, "node"), "node", "left").selectExpr(
+        *_POINT, "copies - 1 + coalesce(partners, 0) as n_links", "coalesce(least, node) as least"
     )

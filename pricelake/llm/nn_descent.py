@@ -88,7 +88,8 @@ def threshold_links(points: DataFrame, settings: Descent) -> tuple[DataFrame, fl
 
 def _best_lists(edges: DataFrame, settings: Descent) -> DataFrame:
     """Each node's nearest others by `rank`, up to a `capacity` that doubles until it exceeds the node's `links`."""
-    distinct = edges.groupBy("node", "other").agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
+    by_edge = edges.repartition("node").groupBy("node", "other")
+    distinct = by_edge.agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
     nearest_first = Window.partitionBy("node").orderBy(F.desc("cosine"), "other")
     whole_list = nearest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     links = F.count_if(F.col("cosine") >= settings.threshold).over(whole_list)
@@ -162,7 +163,7 @@ def _local_joins(members: DataFrame, points: DataFrame, settings: Descent) -> Da
                 for first in range(0, len(tiles), at_once):
                     yield _proposals(batch, vectors, tiles[first : first + at_once], settings)
 
-    gathered = join_summary(members, points.select("node", "vector", "floor"), ["node"]).repartition("pivot", "tile")
+    gathered = members.join(points.select("node", "vector", "floor"), "node").repartition("pivot", "tile")
     return gathered.sortWithinPartitions("pivot", "tile", "node").mapInArrow(join, _EDGES)
 
 
