@@ -5,6 +5,7 @@ The signals and most limits follow Rae et al., "Scaling Language Models" (2021).
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from pricelake.functions.evaluation import computed_once, let
 from pricelake.llm.frames import WORD, boxed, or_empty, record, unboxed
 
 SYMBOL = r"[#*$%&|<>]"
-REPEAT_WINDOW = 8
+_WINDOW_STEPS = (1, 2, 4)
+REPEAT_WINDOW = 1 + sum(_WINDOW_STEPS)
 
 # The commonest function words of each language.
 STOP_WORDS = {
@@ -99,7 +101,8 @@ def apply_quality_rules(
 
 def _counts(text: Column, stop_words: Sequence[str], listed: Column) -> Column:
     def is_stop_word(word: Column) -> Column:
-        return F.lower(word).isin(*(stop + mark for stop in stop_words for mark in ("", ",", ".")))
+        forms = [stop + mark for stop in stop_words for mark in ("", ",", ".")]
+        return (F.length(word) <= max(map(len, forms), default=0)) & F.lower(word).isin(forms)
 
     def count(parts: Column) -> Column:
         words, lines = parts["words"], parts["lines"]
@@ -125,7 +128,7 @@ def _ends_in_ellipsis(line: Column) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting brings equal windows together, so a long text costs n log n. Most texts need no sort at all."""
+    """Hashes show that most texts repeat no window. In the others, sorting the windows themselves finds the twins."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -138,11 +141,18 @@ def _words_in_repeated_windows(words: Column) -> Column:
         steps = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW)))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda window, start: record(window=window, start=start)))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(ordered, repeated_starts), covered))
-
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    def doubled(hashes: Column, width: int) -> Column:
+        def paired(narrow: Column) -> Column:
+            halves = (F.slice(narrow, start, F.size(narrow) - width) for start in (1, 1 + width))
+            return F.zip_with(*halves, lambda left, right: F.xxhash64(left, right))
+
+        return let(hashes, paired)
+
+    window_hashes = reduce(doubled, _WINDOW_STEPS, F.transform(words, lambda word: F.xxhash64(word)))
+    count = F.size(words) - (REPEAT_WINDOW - 1)
+    windows = F.transform(
+        F.sequence(F.lit(1), count),
+        lambda start: record(window=F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)), start=start),
+    )
+    all_differ = F.size(F.array_distinct(window_hashes)) == count
+    return F.when(count < 2, 0).when(all_differ, 0).otherwise(let(let(F.sort_array(windows), repeated_starts), covered))
