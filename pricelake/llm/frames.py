@@ -7,11 +7,13 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.operators.sizing import estimated_bytes
 from pricelake.sources.scratch import ScratchFolder, scratch_scope
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SMALL_BYTES = 32 * 2**20
 _LAST_ID = 2**63 - 1
 
 
@@ -49,6 +51,13 @@ def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*(columns | {name.lower(): value.alias(name) for name, value in results.items()}).values())
 
 
+def spread_texts(rows: DataFrame) -> DataFrame:
+    """Deal out a table of a few small files, which as few tasks would read; leave any other as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_cramped = estimated_bytes(rows) <= _SMALL_BYTES and len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if is_cramped else rows
+
+
 def stored_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of a DataFrame write its result to a scratch table, and free the disk it used on the way.
 

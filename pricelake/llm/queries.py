@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm.embedding_dedup import embedding_groups
-from pricelake.llm.frames import or_empty, word_count
+from pricelake.llm.frames import or_empty, spread_texts, word_count
 from pricelake.llm.line_dedup import dedup_lines
 from pricelake.llm.mixing import cycled_weights, mix_sources
 from pricelake.llm.packing import cut_pieces, pack_pieces
@@ -13,7 +13,6 @@ from pricelake.llm.secret_scan import BASE_RULES, scan_secrets
 from pricelake.llm.sharding import write_shards
 from pricelake.llm.simhash import simhash_groups
 from pricelake.llm.substring_dedup import dedup_substrings
-from pricelake.operators.sizing import spread
 from pricelake.sources.scratch import ScratchFolder, materialize
 
 SHARDS = 24
@@ -77,7 +76,7 @@ def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's main quality counts, whether it is too short or repetitive, and the verdict of all rules."""
-    return apply_quality_rules(spread(read_documents(spark, folder))).select(
+    return apply_quality_rules(spread_texts(read_documents(spark, folder))).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         F.arrays_overlap("broken", F.lit(["n_words", "repeat_word_ratio"])).alias("base_failed"),
         "kept",
@@ -92,7 +91,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets, scanned into a new ledger: counts and a digest for the base rules, and all spans."""
-    scanned = scan_secrets(read_documents(spark, folder), f"{ScratchFolder(spark).path}/ledger")
+    scanned = scan_secrets(spread_texts(read_documents(spark, folder)), f"{ScratchFolder(spark).path}/ledger")
     kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kinds(*wanted: str) -> Column:
