@@ -21,6 +21,10 @@ class ByValue:
         """The partition itself."""
         return partition
 
+    def collected(self, where: str = "true") -> str:
+        """SQL for an aggregate: the names of the partitions of the rows that meet a condition."""
+        return f"cast(collect_set(if({where}, {self.sql}, null)) as array<string>)"
+
     def condition(self, partitions: Collection[str]) -> str:
         """SQL that is true for the rows of some partitions."""
         quoted = ", ".join(f"'{partition}'" for partition in sorted(partitions))
@@ -52,6 +56,10 @@ class ByDay:
         """The month of a day or month."""
         return partition.rpartition("-")[0] or partition
 
+    def collected(self, where: str = "true") -> str:
+        """SQL for an aggregate: the names of the days of the rows that meet a condition. Each is spelt only once."""
+        return f"transform(collect_set(if({where}, {self.column}, null)), {self.column} -> {self.sql})"
+
     def condition(self, partitions: Collection[str]) -> str:
         """SQL that is true for the rows of some days and months, with ranges that let Parquet skip the rest."""
         whole = {partition for partition in partitions if partition == self.coarse(partition)}

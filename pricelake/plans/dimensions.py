@@ -81,7 +81,7 @@ def load_dimensions(bronze: DataFrame, lake: Lakehouse, counts: dict[str, int],
     table name as each load ends, so they are known even if another load fails. With `gapless`, the calendar
     also gets the days between the rows and those that it has.
     """
-    members, seen = materialize_observing(star.condensed(bronze), days=F.collect_set(lake.table(BRONZE).partition))
+    members, seen = materialize_observing(star.condensed(bronze), days=lake.table(BRONZE).partitions_of())
 
     def products() -> None:
         counts[DIM_COMMODITY.name] = load_commodities(members, lake).inserted

@@ -5,6 +5,7 @@ Rows that miss a dimension replace the contents of `fact_rejects`.
 """
 
 from collections.abc import Collection
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,14 +32,15 @@ _MISSING_DIMENSIONS = """concat_ws(',', if(date_id is null, 'dim_date', null),
 
 def load_fact(bronze: DataFrame, lake: Lakehouse) -> Written:
     """Merge all of bronze, in one pass over it, into the fact through the stored dimensions."""
-    return apply_changes(_newer(read_dimensions(lake).attach_keys(bronze), lake.read(FACT)), lake)
+    keyed = read_dimensions(lake).attach_keys(sizing.spread(bronze, "arrival_date"))
+    return apply_changes(_newer(keyed, lake.read(FACT)), lake)
 
 
 def load_fact_increment(rows: DataFrame, partitions: Collection[str], lake: Lakehouse) -> Written:
     """Merge bronze rows that all fall in the given partitions. Of a price key that repeats, the newest batch counts."""
     changes = _newer(read_dimensions(lake).attach_keys(rows), lake.table(FACT).read(partitions))
     same_row = [*GRAIN, *(f"rejected.{name}" for name in PRICE_KEY)]
-    return apply_changes(first_per_key(changes, same_row, F.desc("source_batch_id")), lake)
+    return apply_changes(first_per_key(changes, same_row, F.desc("source_batch_id")), lake, retries_rejects=True)
 
 
 def as_facts(keyed: DataFrame, *extra: str) -> DataFrame:
@@ -55,16 +57,15 @@ def _newer(keyed: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def apply_changes(changes: DataFrame, lake: Lakehouse) -> Written:
+def apply_changes(changes: DataFrame, lake: Lakehouse, retries_rejects: bool = False) -> Written:
     """Write rows of `as_facts`. One with a `stored_id` updates or `removes` that fact, and one without inserts one.
 
-    The changes are staged first, so only partitions in which a stored fact changes are rewritten. The rejects are
-    written last, because a row that was waiting among them must reach the fact first.
+    The changes are staged first, so only partitions in which a stored fact changes are rewritten. If they include
+    the stored rejects, the new rejects are written last, because a row that was waiting must reach the fact first.
     """
-    fact = lake.table(FACT)
     metrics = {
-        "days": F.collect_set(F.when(F.col("rejected").isNull(), fact.partition)),
-        "edited_days": F.collect_set(F.when(F.col("stored_id").isNotNull(), fact.partition)),
+        "days": lake.table(FACT).partitions_of("rejected is null"),
+        "edited_days": lake.table(FACT).partitions_of("stored_id is not null"),
         "edits": F.count("stored_id"),
         "count": F.count("*"),
         **{name: F.max(name) for name in ID_COLUMNS if name in GRAIN},
@@ -72,29 +73,34 @@ def apply_changes(changes: DataFrame, lake: Lakehouse) -> Written:
     (staged, seen), marks = concurrently(
         lake.spark, lambda: materialize_numbered(changes, "number", **metrics), lambda: read_marks(lake)
     )
-    written = Written()
-    if seen["days"]:
-        seen["arrival_id"] = marks["arrival_id"] + seen["count"]
-        save_marks(lake, {name: max(mark, seen[name]) for name, mark in marks.items()})
-        changed = staged.where("rejected is null and not removes").withColumns(
-            {
-                "arrival_id": F.coalesce("stored_id", F.col("number") + marks["arrival_id"]),
-                "loaded_at": F.lit(now()),
-                "action": F.expr("if(stored_id is null, 'inserted', 'updated')"),
-            }
-        )
-        by_day = worth_daily_files(fact, seen["days"], seen["count"])
-        rewritten = fact.holding(seen["edited_days"], by_day)
-        edited = staged.where("stored_id is not null").selectExpr("stored_id as arrival_id")
-        kept = fact.read(rewritten).join(sizing.broadcast_if_few(edited, seen["edits"]), "arrival_id", "left_anti")
-        if not sizing.may_broadcast_keys(lake.spark, seen["edits"]):
-            changed = changed.select(*kept.columns, "action").union(kept.withColumn("action", F.lit("kept")))
-            kept = None
-        written = fact.replace(changed, kept, rewritten, by_day=by_day)
-    lake.table(FACT_REJECTS).replace(staged.where("rejected is not null").select("rejected.*"))
+    steps = (
+        lambda: _write_facts(staged, seen, marks, lake) if seen["days"] else Written(),
+        lambda: lake.table(FACT_REJECTS).replace(staged.where("rejected is not null").select("rejected.*")),
+    )
+    written, _ = [step() for step in steps] if retries_rejects else concurrently(lake.spark, *steps)
     return written
 
 
+def _write_facts(staged: DataFrame, seen: dict[str, Any], marks: dict[str, int], lake: Lakehouse) -> Written:
+    fact, reached = lake.table(FACT), seen | {"arrival_id": marks["arrival_id"] + seen["count"]}
+    save_marks(lake, {name: max(mark, reached[name]) for name, mark in marks.items()})
+    changed = staged.where("rejected is null and not removes").withColumns(
+        {
+            "arrival_id": F.coalesce("stored_id", F.col("number") + marks["arrival_id"]),
+            "loaded_at": F.lit(now()),
+            "action": F.expr("if(stored_id is null, 'inserted', 'updated')"),
+        }
+    )
+    by_day = worth_daily_files(fact, seen["days"], seen["count"])
+    rewritten = fact.holding(seen["edited_days"], by_day)
+    edited = staged.where("stored_id is not null").selectExpr("stored_id as arrival_id")
+    kept = fact.read(rewritten).join(sizing.broadcast_if_few(edited, seen["edits"]), "arrival_id", "left_anti")
+    if sizing.may_broadcast_keys(lake.spark, seen["edits"]):
+        return fact.replace(changed, kept, rewritten, by_day=by_day)
+    shuffled = changed.select(*kept.columns, "action").union(kept.withColumn("action", F.lit("kept")))
+    return fact.replace(shuffled, only=rewritten, by_day=by_day)
+
+
 def number_facts(bronze: DataFrame, fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Give each bronze price key its stored `arrival_id`, or else the next one in order of date and series.
 

@@ -5,7 +5,7 @@ Within those, the stored rows that the batch cannot concern go from file to file
 """
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ FEW_DAYS = 16
 MIN_DAY_BYTES = 2**20
 
 _ROW_BYTES = 16
+_MAX_AMPLIFICATION = 4
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,7 @@ class Batch:
 
 def stage_for(table: Table, rows: DataFrame) -> Batch:
     """Compute rows once, counting them and noting which partitions of the table they fall in."""
-    staged, seen = materialize_observing(rows, count=F.count("*"), partitions=F.collect_set(table.partition))
+    staged, seen = materialize_observing(rows, count=F.count("*"), partitions=table.partitions_of())
     return Batch(staged, **seen)
 
 
@@ -50,28 +51,34 @@ def worth_daily_files(table: Table, days: Collection[str], new_rows: int) -> boo
 
 
 def merge_into(table: Table, batch: Batch, rule: MergeRule, *order: Column, tag: str | None = None) -> Written:
-    """Upsert a batch. With an `order` (see `MergeRule.collapse`) it may hold many versions of a key.
-
-    Hashes of the keys tell which stored rows the batch may concern. A collision only adds a row to those.
-    """
+    """Upsert a batch. With an `order` (see `MergeRule.collapse`) it may hold many versions of a key."""
     if not batch.partitions:
         return Written()
+    changes = rule.collapse(batch.rows, *order) if order else batch.rows
     by_day = worth_daily_files(table, batch.partitions, batch.count)
-    stored, key_hash = table.read(table.holding(batch.partitions, by_day)), F.xxhash64(*rule.key)
-    same_hash = key_hash == F.col("key_hash")
-    sent = sizing.broadcast_if_few(batch.rows.select(key_hash.alias("key_hash")), batch.count)
-    found = stored.join(sent, same_hash, "left_semi").select(key_hash.alias("key_hash"), table.partition.alias("part"))
-    known, seen = materialize_observing(found, count=F.count("*"), days=F.collect_set("part"))
-
-    rewritten = table.holding(seen["days"], by_day)
+    updates = _possible_updates(table, batch, rule.key, by_day)
+    rewritten = table.holding(updates.partitions, by_day)
     candidates, unchanged = table.read(rewritten), None
-    if rewritten and sizing.may_broadcast_keys(table.spark, seen["count"]):
-        known = F.broadcast(known.select("key_hash"))
-        candidates, unchanged = (candidates.join(known, same_hash, how) for how in ("left_semi", "left_anti"))
-    changes = rule.collapse(batch.rows, *order) if order else batch.rows
+    worth_splitting = sizing.estimated_bytes(candidates) >= sizing.NEGLIGIBLE_BYTES
+    if worth_splitting and sizing.may_broadcast_keys(table.spark, updates.count):
+        hashes, same_hash = F.broadcast(updates.rows.select("key_hash")), F.xxhash64(*rule.key) == F.col("key_hash")
+        candidates, unchanged = (candidates.join(hashes, same_hash, how) for how in ("left_semi", "left_anti"))
     return table.replace(rule.upsert(candidates, changes) if rewritten else changes, unchanged, rewritten, tag, by_day)
 
 
+def _possible_updates(table: Table, batch: Batch, key: Sequence[str], by_day: bool) -> Batch:
+    """The `key_hash` of each stored row that the batch may update. A collision only adds a row.
+
+    A broad batch that is itself a large part of a small table would rewrite most of it anyway, and skips the search.
+    """
+    key_hash = F.xxhash64(*key).alias("key_hash")
+    sent, stored = batch.rows.select(key_hash), table.read(table.holding(batch.partitions, by_day))
+    if not by_day and sizing.estimated_bytes(stored) <= _MAX_AMPLIFICATION * batch.count * _ROW_BYTES:
+        return replace(batch, rows=sent)
+    found = stored.select(key_hash, *key).join(sizing.broadcast_if_few(sent, batch.count), "key_hash", "left_semi")
+    return stage_for(table, found)
+
+
 def append_absent(table: Table, rows: DataFrame) -> Written:
     """Append the rows whose key the table lacks."""
     return table.append(absent_from(rows, table.read(), table.spec.key))

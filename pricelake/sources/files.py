@@ -1,21 +1,27 @@
 """The few file-system calls the library needs, on whatever storage the session can reach."""
 
 import re
+from functools import cache, cached_property
 
 from pyspark.sql import SparkSession
 
 
+@cache
+def _java_class(jvm, name: str):
+    return getattr(jvm, name)
+
+
 class Folder:
     """A path on the session's Hadoop file system: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._jvm = spark._jvm
-        self._to_path = self._jvm.org.apache.hadoop.fs.Path
+        self._to_path = _java_class(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @property
+    @cached_property
     def absolute_path(self) -> str:
         """The path with its file system, so that it means the same from any working directory."""
         return self._fs.makeQualified(self._path).toString()
@@ -36,9 +42,10 @@ class Folder:
 
         They cross from the JVM as one string, since a call for each would take longer than the listing.
         """
-        root, apache = f"{self.absolute_path}/", self._jvm.org.apache
+        root = f"{self.absolute_path}/"
         matches = self._fs.globStatus(self._to_path(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root) + pattern))
-        listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(matches))
+        paths = _java_class(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = _java_class(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(f",{listing[1:-1]}".split(f",{root}")[1:])
 
     def make(self, child: str) -> None:

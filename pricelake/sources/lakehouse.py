@@ -115,10 +115,9 @@ class Table:
         self._folder.write_text(_SCHEMA_FILE, self.spec.schema.json())
         return True
 
-    @property
-    def partition(self) -> Column:
-        """The partition of a row, as the text that `read` selects by."""
-        return F.expr(f"cast({self.spec.partition_by.sql} as string)")
+    def partitions_of(self, where: str = "true") -> Column:
+        """An aggregate: the partitions of the rows that meet a SQL condition, as the names that `read` selects by."""
+        return F.expr(self.spec.partition_by.collected(where))
 
     def month_of(self, partition: str | None) -> str | None:
         """The month that holds a day. Any other partition is its own."""
