@@ -1,8 +1,8 @@
 """Removing lines that the corpus repeats, exactly or nearly.
 
 Lines are normalised: lower-cased, with every run of ASCII punctuation, control characters and white space as one
-space, and none at the ends. Two lines are linked if the SimHash fingerprints of their distinct five-byte grams are
-close and their edit similarity is high. Of each connected group of lines, only the first occurrence stays.
+space, and none at the ends. Two lines are linked if the SimHash fingerprints of their distinct words are close and
+their edit similarity is high. Of each connected group of lines, only the first occurrence stays.
 
 Only fingerprints and positions are shuffled for the search. Text is fetched just for lines that have a candidate.
 """
@@ -18,22 +18,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.evaluation import let
-from pricelake.llm.arrays import offsets_of, opens_run, slices_within, words_at_each_byte
+from pricelake.llm.arrays import offsets_of, opens_run, ranges, slices_within, words_at_each_byte
 from pricelake.llm.edit_distance import are_similar
 from pricelake.llm.frames import boxed, corpus_order, or_empty, stored_result, unboxed
 from pricelake.llm.graph import components
 from pricelake.llm.pigeonhole import BUCKET_SIZE, near_pairs
-from pricelake.llm.simhash import majority_bits
 from pricelake.operators.skew import join_summary
 from pricelake.sources.scratch import materialize, materialize_observing
 
 _DOCUMENT = ["doc", "tag"]
 _PLACE = [*_DOCUMENT, "number"]
 _SEPARATORS_AS_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
-_GRAM_BYTES = 5
-_GRAM_BITS = 24
-_LINES_PER_SORT = 2 ** (32 - _GRAM_BITS)
-_TEXT_BYTES_PER_STEP = 2**21
+# Chinese and Japanese are written without spaces, so the first byte of each such character parts words.
+_IDEOGRAPHS_APART = bytes(ord(" ") if 0xE3 <= byte <= 0xE9 else byte for byte in range(256))
+_VOTE_MULTIPLIERS = [np.uint32(xxhash.xxh32_intdigest(b"", bit) | 1) for bit in range(64)]
+# Under this mask, any 32 bits are a finite float of either sign, and all sizes from 2 ** -127 to 2 are equally likely.
+_FINITE_FLOAT = np.uint32(0xBFFFFFFF)
+_FINGERPRINTED_BYTES_PER_STEP = 2**19
+_VERIFIED_BYTES_PER_STEP = 2**21
 
 
 @dataclass(frozen=True)
@@ -78,36 +80,53 @@ def normalise(lines: pa.Array) -> list[bytes]:
 
 
 def line_fingerprints(lines: list[bytes]) -> np.ndarray:
-    """The SimHash of each normalised line. A line shorter than a gram is one gram."""
-    some = (lines[start : start + _LINES_PER_SORT] for start in range(0, len(lines), _LINES_PER_SORT))
-    return np.concatenate([np.empty(0, np.int64), *map(_fingerprints_of_few, some)])
-
-
-def _fingerprints_of_few(lines: list[bytes]) -> np.ndarray:
-    """A gram's hash and its line's number share 32 bits, so one fast sort finds the distinct grams of every line."""
-    lines = [line.ljust(_GRAM_BYTES) for line in lines]
-    data, offsets = np.frombuffer(b"".join(lines), np.uint8), offsets_of([len(line) for line in lines])
-    words = words_at_each_byte(data, "<u4").copy()
-    grams = _scrambled(_scrambled(words[:-1]) + words[1:]) >> (32 - _GRAM_BITS)
-    whole = np.ones(len(data), bool)
-    whole[offsets[1:, None] - np.arange(1, _GRAM_BYTES)] = False
-    line_keys = np.arange(len(lines), dtype=np.uint32) << _GRAM_BITS
-    keys = np.sort((np.repeat(line_keys, np.diff(offsets)) | grams)[whole])
+    """The SimHash of each normalised line: a bit is 1 if the signed votes of the distinct words add up to more than 0.
+
+    A word's hash gives the weight of each vote as well as its sign, and the weights are heavy-tailed (Li, "Sign Stable
+    Random Projections for Large-Scale Learning", 2015). Equal votes would flip bits with the square root of the share
+    of words that differ, which parts even close copies of short lines. These flip them in proportion to that share.
+    """
+    hashes, starts = _distinct_words(lines)
+    prints = np.zeros(len(lines), np.int64)
+    for bit, multiplier in enumerate(_VOTE_MULTIPLIERS):
+        votes = (hashes * multiplier & _FINITE_FLOAT).view(np.float32)
+        prints |= (np.add.reduceat(votes, starts) > 0).astype(np.int64) << bit
+    return prints
+
+
+def _distinct_words(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The 32-bit hashes of each line's distinct words, end to end, and where each line's start.
+
+    A hash and its line's number share 64 bits, so one sort finds the distinct words of every line.
+    """
+    data = np.frombuffer(b" ".join([*lines, b""]).translate(_IDEOGRAPHS_APART), np.uint8)
+    offsets = np.append(0, np.flatnonzero(data == ord(" ")) + 1)
+    word_counts = np.diff(np.searchsorted(offsets, offsets_of([len(line) + 1 for line in lines])))
+    line_keys = np.arange(len(lines), dtype=np.uint64) << 32
+    keys = np.sort(np.repeat(line_keys, word_counts) | _hashes_between(data, offsets) >> 32)
     keys = keys[opens_run(keys)]
-    grams = keys << (32 - _GRAM_BITS)
-    hashes = np.column_stack([_scrambled(grams | 1), _scrambled(grams | 2)]).view(np.uint64).ravel()
-    return majority_bits(hashes, np.diff(np.searchsorted(keys, line_keys), append=len(keys)))
+    return keys.astype(np.uint32), np.searchsorted(keys, line_keys)
+
+
+def _hashes_between(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A hash of the bytes between each two offsets: the sum of the hashes of their numbered chunks of eight."""
+    chunks = (np.diff(offsets) + 7) >> 3
+    numbers = ranges(np.zeros_like(chunks), chunks)
+    starts = np.repeat(offsets[:-1], chunks) + 8 * numbers
+    surplus_bits = 64 - 8 * np.diff(starts, append=len(data))
+    contents = words_at_each_byte(data)[starts] << surplus_bits.view(np.uint64)
+    return np.add.reduceat(_scrambled(_scrambled(contents) + numbers.view(np.uint64)), offsets_of(chunks)[:-1])
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:
-    """The 32-bit finalizer of MurmurHash3."""
-    values = (values ^ (values >> 16)) * np.uint32(0x85EBCA6B)
-    values = (values ^ (values >> 13)) * np.uint32(0xC2B2AE35)
-    return values ^ (values >> 16)
+    """The 64-bit finalizer of MurmurHash3."""
+    values = (values ^ (values >> 33)) * np.uint64(0xFF51AFD7ED558CCD)
+    values = (values ^ (values >> 33)) * np.uint64(0xC4CEB9FE1A85EC53)
+    return values ^ (values >> 33)
 
 
 def _describe_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices_within(batches, "text", _TEXT_BYTES_PER_STEP):
+    for batch in slices_within(batches, "text", _FINGERPRINTED_BYTES_PER_STEP):
         lines = normalise(batch["text"])
         digests = np.fromiter(map(xxhash.xxh64_intdigest, lines), np.uint64).view(np.int64)
         described = batch.drop_columns("text").append_column("fingerprint", pa.array(line_fingerprints(lines)))
@@ -192,7 +211,7 @@ def _looked_up(pairs: DataFrame, table: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, suspects: DataFrame, match: LineMatch) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices_within(batches, "both", _TEXT_BYTES_PER_STEP):
+        for batch in slices_within(batches, "both", _VERIFIED_BYTES_PER_STEP):
             lines = [line.decode() for line in normalise(pc.split_pattern(batch["both"], "\n").flatten())]
             similar = are_similar(lines[::2], lines[1::2], match.min_similarity)
             yield batch.drop_columns("both").append_column("similar", pa.array(similar))

@@ -52,6 +52,31 @@ def test_a_fingerprint_does_not_depend_on_the_other_lines():
     assert line_fingerprints(lines).tolist() == [line_fingerprints([line])[0] for line in lines]
 
 
+def distances(left: list[str], right: list[str]) -> np.ndarray:
+    one, other = (line_fingerprints(normalise(pa.array(lines))).view(np.uint64) for lines in (left, right))
+    return np.bitwise_count(one ^ other)
+
+
+@pytest.mark.parametrize("words, share", [(12, 0.35), (30, 0.8), (60, 0.95)])
+def test_lines_that_differ_in_one_word_are_close_and_unrelated_lines_are_not(words, share):
+    lines = [prose(words, seed) for seed in range(500)]
+    edited = [f"other {line.partition(' ')[2]}" for line in lines]
+    assert np.mean(distances(lines, edited) <= LineMatch().max_distance) >= share
+    assert distances(lines[1:], lines[:-1]).min() > 2 * LineMatch().max_distance
+
+
+def test_lines_without_spaces_are_compared_by_their_characters():
+    chance = random.Random(1)
+    lines = ["".join(chr(chance.randrange(0x4E00, 0x9FFF)) for _ in range(60)) for _ in range(200)]
+    assert np.mean(distances(lines, [f"{line[:30]}之{line[31:]}" for line in lines]) <= 4) >= 0.95
+    assert distances(lines[1:], lines[:-1]).min() > 8
+
+
+def test_every_byte_of_a_long_word_counts():
+    word = "abcdefghij" * 5
+    assert distances([word] * len(word), [f"{word[:at]}z{word[at + 1 :]}" for at in range(len(word))]).min() > 8
+
+
 @pytest.mark.parametrize("match", [LineMatch(), LineMatch(max_distance=5, min_similarity=0.995, bucket_size=12)])
 def test_the_result_equals_comparing_all_lines(spark, match):
     chance = random.Random(1)
@@ -63,7 +88,7 @@ def test_the_result_equals_comparing_all_lines(spark, match):
             line = chance.choice(variants)
             at = chance.randrange(len(line))
             variants.append(line[:at] + chance.choice(["", "q", "qq"]) + line[at + 1 :])
-        lines += variants
+        lines += [*variants, " ".join(reversed(variants[0].split()))]
     texts = ["\n".join(chance.choices(lines, k=chance.randint(1, 8))) for _ in range(150)]
     cleaned = [row.text for row in dedup_lines(documents(spark, enumerate(texts)), match).orderBy("doc_id").collect()]
     assert cleaned == plain_dedup(texts, match) != plain_dedup(texts, LineMatch(0, 1.0))
