@@ -9,11 +9,52 @@ from pricelake.llm.arrays import common_prefixes, offsets_of, words_at_each_byte
 _CHARACTER_BYTES = 4
 _UNREACHED = -(2**40)
 _ROUNDING_SLACK = 1e-9
+_WORDS_TO_REJOIN = 2
 
 
 def are_similar(left: Sequence[str], right: Sequence[str], min_similarity: float) -> np.ndarray:
     """For each pair, whether 1 - Levenshtein distance / greater length, in code points, reaches `min_similarity`.
 
+    A quick alignment of their words proves it for most near copies. The exact search decides all other pairs.
+    """
+    allowed = np.floor((1 - min_similarity) * np.maximum([*map(len, left)], [*map(len, right)]) + _ROUNDING_SLACK)
+    similar = np.array([*map(edits_at_most, left, right)]) <= allowed
+    undecided = np.flatnonzero(~similar)
+    similar[undecided] = within_edits(*([texts[at] for at in undecided] for texts in (left, right)), allowed[undecided])
+    return similar
+
+
+def edits_at_most(left: str, right: str) -> int:
+    """An upper bound on the Levenshtein distance, in linear time: the cost of rewriting each stretch that differs."""
+    ours, theirs = left.split(" "), right.split(" ")
+    here = there = edits = 0
+    while True:
+        while here < len(ours) and there < len(theirs) and ours[here] == theirs[there]:
+            here, there = here + 1, there + 1
+        if here == len(ours) and there == len(theirs):
+            return edits
+        our_stop, their_stop = _rejoined(ours, theirs, here, there)
+        edits += max(sum(map(len, words)) + len(words) for words in (ours[here:our_stop], theirs[there:their_stop]))
+        here, there = our_stop, their_stop
+
+
+def _rejoined(ours: list[str], theirs: list[str], here: int, there: int) -> tuple[int, int]:
+    """The nearest places from `here` and `there` on at which two lists of words agree again, or else their ends."""
+    our_places, their_places = {}, {}
+    for ahead in range(max(len(ours) - here, len(theirs) - there)):
+        our_words = tuple(ours[here + ahead : here + ahead + _WORDS_TO_REJOIN])
+        their_words = tuple(theirs[there + ahead : there + ahead + _WORDS_TO_REJOIN])
+        our_places.setdefault(our_words, here + ahead)
+        their_places.setdefault(their_words, there + ahead)
+        for words in (our_words, their_words):
+            if words and words in our_places and words in their_places:
+                return our_places[words], their_places[words]
+    return len(ours), len(theirs)
+
+
+def within_edits(left: Sequence[str], right: Sequence[str], allowed: np.ndarray) -> np.ndarray:
+    """For each pair, whether its Levenshtein distance is at most what is `allowed` for it.
+
     All pairs advance together, one edit at a time, along the diagonals of their edit matrices (Ukkonen, 1985).
     A pair costs about its length plus the square of its edits, so long lines that differ little are cheap.
     """
@@ -21,7 +62,6 @@ def are_similar(left: Sequence[str], right: Sequence[str], min_similarity: float
     words = words_at_each_byte(np.frombuffer("".join(texts).encode("utf-32-le"), np.uint8))
     lengths = np.array([len(text) for text in texts], np.int64)
     (rows, columns), (left_starts, right_starts) = lengths.reshape(2, -1), offsets_of(lengths)[:-1].reshape(2, -1)
-    allowed = np.floor((1 - min_similarity) * np.maximum(rows, columns) + _ROUNDING_SLACK)
 
     similar = np.zeros(len(left), bool)
     live = np.flatnonzero(np.abs(columns - rows) <= allowed)

@@ -8,18 +8,22 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pricelake.llm.edit_distance import are_similar
+from pricelake.llm.edit_distance import are_similar, edits_at_most
 from pricelake.llm.line_dedup import LineMatch, dedup_lines, line_fingerprints, normalise
 from tests.llm.corpora import documents, lowest_reachable, prose, with_clashing_columns
 
 
-def is_similar(left: str, right: str, min_similarity: float) -> bool:
+def levenshtein(left: str, right: str) -> int:
     steps, letters = np.arange(len(right) + 1), np.array([ord(letter) for letter in right])
     row = steps
     for number, letter in enumerate(left, 1):
         row = np.concatenate([[number], np.minimum(row[1:] + 1, row[:-1] + (letters != ord(letter)))])
         row = np.minimum.accumulate(row - steps) + steps
-    return row[-1] <= (1 - min_similarity) * max(len(left), len(right)) + 1e-9
+    return row[-1]
+
+
+def is_similar(left: str, right: str, min_similarity: float) -> bool:
+    return levenshtein(left, right) <= (1 - min_similarity) * max(len(left), len(right)) + 1e-9
 
 
 def plain_dedup(texts: list[str], match: LineMatch) -> list[str]:
@@ -39,7 +43,7 @@ def plain_dedup(texts: list[str], match: LineMatch) -> list[str]:
     return cleaned
 
 
-short_texts = st.text("ab𝔘\x00", max_size=14)
+short_texts = st.text("ab 𝔘\x00", max_size=14)
 
 
 @given(st.lists(st.tuples(short_texts, short_texts), min_size=1), st.sampled_from([0, 0.3, 0.5, 0.8, 1]))
@@ -47,6 +51,17 @@ def test_edit_similarity_equals_the_whole_matrix(pairs, min_similarity):
     assert are_similar(*zip(*pairs), min_similarity).tolist() == [is_similar(*pair, min_similarity) for pair in pairs]
 
 
+@given(st.text("ab ", max_size=30), st.text("ab ", max_size=30))
+def test_aligning_words_never_undercounts_the_edits(left, right):
+    assert edits_at_most(left, right) >= levenshtein(left, right)
+
+
+def test_aligning_words_recovers_after_each_change_in_a_long_line():
+    words = prose(50_000, 1).split()
+    edited = " ".join(word for place, word in enumerate(words) if place % 20)
+    assert edits_at_most(" ".join(words), edited) <= 1.01 * (len(" ".join(words)) - len(edited))
+
+
 def test_a_fingerprint_does_not_depend_on_the_other_lines():
     lines = [b"a", b"abcd", *(prose(seed % 90 + 1, seed).encode() for seed in range(600))]
     assert line_fingerprints(lines).tolist() == [line_fingerprints([line])[0] for line in lines]
