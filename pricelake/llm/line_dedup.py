@@ -18,7 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.evaluation import let
-from pricelake.llm.arrays import offsets_of, opens_run, ranges, slices_within, words_at_each_byte
+from pricelake.llm.arrays import (
+    binaries,
+    bytes_and_offsets,
+    offsets_of,
+    opens_run,
+    ranges,
+    slices_within,
+    words_at_each_byte,
+)
 from pricelake.llm.edit_distance import are_similar
 from pricelake.llm.frames import boxed, corpus_order, or_empty, stored_result, unboxed
 from pricelake.llm.graph import components
@@ -75,8 +83,12 @@ def dedup_lines(
 
 def normalise(lines: pa.Array) -> list[bytes]:
     """The lines in their normal form, as UTF-8."""
-    lowered = pc.utf8_lower(lines).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return [b" ".join(line.translate(_SEPARATORS_AS_SPACES).split()) for line in lowered]
+    data, offsets = bytes_and_offsets(pc.utf8_lower(lines))
+    spaced = np.frombuffer(data.tobytes().translate(_SEPARATORS_AS_SPACES), np.uint8)
+    is_space = spaced == ord(" ")
+    surplus = np.flatnonzero(is_space[1:] & is_space[:-1]) + 1
+    squeezed = binaries(np.delete(spaced, surplus), offsets - np.searchsorted(surplus, offsets))
+    return pc.ascii_trim(squeezed.view(pa.string()), " ").view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def line_fingerprints(lines: list[bytes]) -> np.ndarray:

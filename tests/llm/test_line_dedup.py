@@ -1,11 +1,12 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pricelake.llm.edit_distance import are_similar, edits_at_most
@@ -62,6 +63,13 @@ def test_aligning_words_recovers_after_each_change_in_a_long_line():
     assert edits_at_most(" ".join(words), edited) <= 1.01 * (len(" ".join(words)) - len(edited))
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aZ7É𝔘 \t\r\x00,_", max_size=8)))
+def test_normalising_a_batch_equals_normalising_each_line(lines):
+    expected = [" ".join(re.findall("[az7é𝔘]+", line.lower())).encode() for line in lines]
+    assert normalise(pa.array(lines, pa.string())) == expected
+
+
 def test_a_fingerprint_does_not_depend_on_the_other_lines():
     lines = [b"a", b"abcd", *(prose(seed % 90 + 1, seed).encode() for seed in range(600))]
     assert line_fingerprints(lines).tolist() == [line_fingerprints([line])[0] for line in lines]
