@@ -1,10 +1,11 @@
 """Removing lines that the corpus repeats, exactly or nearly.
 
 Lines are normalised: lower-cased, with every run of ASCII punctuation, control characters and white space as one
-space, and none at the ends. Two lines are linked if the SimHash fingerprints of their distinct words are close and
-their edit similarity is high. Of each connected group of lines, only the first occurrence stays.
+space, and none at the ends. Two lines are candidates if the SimHash fingerprints of their distinct words are close,
+or if they share many character grams (`gram_search`). Candidates are linked if their edit similarity is high. Of each
+connected group of lines, only the first occurrence stays.
 
-Only fingerprints and positions are shuffled for the search. Text is fetched just for lines that have a candidate.
+Only hashes and positions are shuffled for the search. Text is fetched just for lines that have a candidate.
 """
 
 from collections.abc import Iterator
@@ -29,6 +30,7 @@ from pricelake.llm.arrays import (
 )
 from pricelake.llm.edit_distance import are_similar
 from pricelake.llm.frames import boxed, corpus_order, or_empty, stored_result, unboxed
+from pricelake.llm.gram_search import SIGNATURE, bucket_members, pairs_across_groups, signatures
 from pricelake.llm.graph import components
 from pricelake.llm.pigeonhole import BUCKET_SIZE, near_pairs
 from pricelake.operators.skew import join_summary
@@ -48,7 +50,7 @@ _VERIFIED_BYTES_PER_STEP = 2**21
 
 @dataclass(frozen=True)
 class LineMatch:
-    """When two normalised lines are linked. Each further bit of distance finds looser copies, at a higher cost."""
+    """When two normalised lines are linked. `max_distance` bounds the search by words, not that by grams."""
 
     max_distance: int = 4
     min_similarity: float = 0.8
@@ -145,6 +147,19 @@ def _describe_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield described.append_column("digest", pa.array(digests)).filter(pa.array(map(bool, lines)))
 
 
+def _signed(split: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
+    """The gram signatures of each distinct `line`."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices_within(batches, "text", _FINGERPRINTED_BYTES_PER_STEP):
+            forms = [line.decode() for line in normalise(batch["text"])]
+            for rows, columns in signatures(forms, match.min_similarity):
+                yield pa.record_batch({name: batch[name].take(rows) for name in _PLACE} | columns)
+
+    signed = split.mapInArrow(sign, f"doc long, tag long, number int, {SIGNATURE}")
+    return signed.join(lines.select("first.*", "line"), _PLACE).dropDuplicates([*_PLACE, "family"]).drop(*_PLACE)
+
+
 @stored_result
 def _repeated_lines(texts: DataFrame, match: LineMatch) -> DataFrame:
     """For each document that loses lines, their numbers as `dropped`."""
@@ -156,38 +171,43 @@ def _repeated_lines(texts: DataFrame, match: LineMatch) -> DataFrame:
     lines = materialize(lines.withColumn("line", F.monotonically_increasing_id()))
     exact_repeats = occurrences.select(*_PLACE).join(lines.select("first.*"), _PLACE, "left_anti")
 
-    grouped = _group_lines(lines, texts, match)
+    members = bucket_members(_signed(split, lines, match), match.min_similarity, match.bucket_size)
+    grouped = _group_lines(lines, members, texts, match)
     firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
     near_repeats = grouped.join(firsts, "first", "left_anti").select("first.*")
     return exact_repeats.union(near_repeats).groupBy(*_DOCUMENT).agg(F.collect_set("number").alias("dropped"))
 
 
-def _group_lines(lines: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame:
+def _group_lines(lines: DataFrame, members: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame:
     """The distinct lines that have a candidate, with their `component`.
 
     A link inside a group adds nothing, so at first only a spanning forest of the candidates is verified: a group of
-    n near copies costs n comparisons. If some fail, every candidate between the groups so far is verified too.
+    n near copies costs a few times n comparisons. Then every candidate between the groups so far is verified too.
     """
     counts = materialize(lines.groupBy("fingerprint").count())
     forest = near_pairs(counts.select("fingerprint"), match.max_distance, True, match.bucket_size)
     shared = counts.where("count > 1").select("fingerprint").union(forest.selectExpr("explode(array(node, other))"))
-    suspects = materialize(_with_text(lines.join(shared, "fingerprint", "left_semi"), texts))
+    by_words, by_grams = lines.join(shared, "fingerprint", "left_semi"), lines.join(members, "line", "left_semi")
+    suspects = materialize(_with_text(by_words.unionByName(by_grams).distinct(), texts))
 
-    centres = materialize(suspects.groupBy("fingerprint").agg(F.min_by("line", "digest").alias("line")))
+    centres = materialize(suspects.groupBy("fingerprint").agg(F.min("line").alias("line")))
     spokes = suspects.join(centres.toDF("fingerprint", "other"), "fingerprint").selectExpr("line as node", "other")
     bridges = _looked_up(forest, centres)
-    tried, seen = materialize_observing(
-        _verified(spokes.where("node != other").union(bridges), suspects, match), failed=F.count_if(~F.col("similar"))
-    )
+    pairs = spokes.union(bridges).union(members.select("line", "other")).where("node != other")
+    tried = materialize(_verified(_once_each(pairs), suspects, match))
     links = tried.where("similar")
     grouped = _with_components(suspects, links)
-    if not seen["failed"]:
-        return grouped
-    across = _verified(_candidates_across_groups(grouped, match), suspects, match)
+    pairs = pairs_across_groups(members, grouped, match.min_similarity, match.bucket_size)
+    pairs = _once_each(pairs.union(_candidates_across_groups(grouped, match)))
+    across = _verified(pairs.join(tried, ["node", "other"], "left_anti"), suspects, match)
     further, seen = materialize_observing(across.where("similar"), links=F.count("*"))
     return _with_components(suspects, links.union(further)) if seen["links"] else grouped
 
 
+def _once_each(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("greatest(node, other) as node", "least(node, other) as other").distinct()
+
+
 def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
     def picked(all_lines: Column) -> Column:
         return F.transform("wanted", lambda line: line.withField("text", all_lines[line["first"]["number"]]))

@@ -30,8 +30,13 @@ def is_similar(left: str, right: str, min_similarity: float) -> bool:
 def plain_dedup(texts: list[str], match: LineMatch) -> list[str]:
     forms = [normalise(pa.array(text.split("\n"))) for text in texts]
     distinct = sorted({form for own in forms for form in own if form})
-    prints = dict(zip(distinct, line_fingerprints(distinct).view(np.uint64).tolist()))
-    close = [(a, b) for a, b in combinations(distinct, 2) if (prints[a] ^ prints[b]).bit_count() <= match.max_distance]
+    letters = {form: Counter(form.decode()) for form in distinct}
+    # Each letter that one line has more often than the other costs an edit.
+    close = [
+        (a, b)
+        for a, b in combinations(sorted(distinct, key=lambda form: letters[form].total()), 2)
+        if (letters[b] - letters[a]).total() <= (1 - match.min_similarity) * letters[b].total() + 1e-9
+    ]
     links = [(a, b) for a, b in close if is_similar(a.decode(), b.decode(), match.min_similarity)]
     groups, seen, cleaned = lowest_reachable(distinct, links), set(), []
     for text, own in zip(texts, forms):
@@ -117,6 +122,24 @@ def test_the_result_equals_comparing_all_lines(spark, match):
     assert cleaned == plain_dedup(texts, match) != plain_dedup(texts, LineMatch(0, 1.0))
 
 
+@pytest.mark.parametrize("bucket_size", [LineMatch().bucket_size, 1])
+def test_similar_lines_of_every_length_are_dropped(spark, bucket_size):
+    chance, cases = random.Random(1), []
+    for words, mistakes in [(1, 1), (3, 1), (7, 1), (7, 4), (14, 1), (14, 6), (50, 18)]:
+        for _ in range(100):
+            line = edited = prose(words, len(cases)).ljust(5, "s")
+            # Typing mistakes, made up for the test.
+            for at in chance.sample(range(len(line)), mistakes):
+                edited = f"{edited[:at]}{chance.randrange(10)}{edited[at + 1 :]}"
+            assert is_similar(line, edited, 0.8)
+            cases.append(((words, mistakes), line, edited))
+    docs = documents(spark, enumerate(f"{line}\n{edited}" for _, line, edited in cases))
+    cleaned = dedup_lines(docs, LineMatch(bucket_size=bucket_size)).orderBy("doc_id").collect()
+    missed = Counter(kind for (kind, _, edited), row in zip(cases, cleaned) if edited in row.text.split("\n"))
+    assert max(missed.values(), default=0) <= 5
+    assert all(row.text.startswith(line) for ((words, _), line, _), row in zip(cases, cleaned) if words >= 7)
+
+
 def test_odd_rows_have_defined_results(spark):
     long = prose(100_000, 1)
     rows = [(1, "Été, ici!\n\n---\nété   ICI\n---\nx"), (2, "x\nÉTÉ ici.\r\n\ny"), (3, None), (4, ""), (5, "x")]
