@@ -24,7 +24,8 @@ def embedding_groups(
 
     Returns the id, `n_links` (other vectors linked directly), `component_id` (the least id that links lead to),
     `kept` (whether that is its own) and `audit_recall`. No link is false; the search may miss some, and the
-    audit says how many. Exact copies are searched as one vector and counted as many.
+    audit says how many, or is null if its sample holds too few links to tell. Exact copies are searched as one vector
+    and counted as many.
 
     A vector links with nothing if it or its label is null, or if it is empty, zero or holds a null or non-finite
     number; nor do vectors of different lengths link. Rows that share an id are one vector, the least of them, and
@@ -51,7 +52,7 @@ def embedding_groups(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("least", "id").alias("component_id"),
         F.coalesce("least", "id").eqNullSafe(F.col("id")).alias("kept"),
-        F.lit(recall).alias("audit_recall"),
+        F.lit(recall).cast("double").alias("audit_recall"),
     )
 
 

@@ -4,11 +4,14 @@ Every vector keeps a list of the nearest others found so far, at first from the
 In each pass the neighbours of each vector are compared with one another, a **local join**, and the lists take what
 is better. A neighbour at or above the threshold is a **link**. A list that holds nothing but links may be hiding
 more, so it doubles. When a pass finds next to no new links, recall is audited against brute force for a sample; if
-it falls short, new trees are planted and the descent goes on.
+it falls short, new trees are planted and the descent goes on. A sample says little where links are rare, so the trees
+alone are made to find them: the deeper they are, the more are planted.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,8 @@ from pricelake.sources.scratch import materialize, materialize_observing
 
 _EDGES = "node long, other long, cosine double"
 _CODE_BITS = 48
+_MIN_TREES = 6
+_LEAST_CHANCE = 1e-9
 _AUDIT_ROWS = 2**10
 _COSINES_PER_STEP = 2**20
 
@@ -32,17 +37,20 @@ class Descent:
 
     - `neighbours`: the length of a list before any doubling.
     - `offers`: how many of its best partners below the threshold a vector takes from one local join.
-    - `trees`, `leaf_size`: random projection trees per planting, and the vectors expected in a leaf.
-    - `block_size`: a long list is joined in blocks of about this many vectors, two blocks to a task.
+    - `trees`, `leaf_size`: random projection trees per planting, and the vectors expected in a leaf. Without a
+      number, there are enough trees for a pair at the threshold to share a leaf with a chance of `target_recall`.
+    - `block_size`: a long list or a crowded leaf is joined in blocks of about this many vectors, two blocks to a task.
     - `tolerance`: the descent has settled when a pass finds no more new links than this share of the linked vectors.
-    - `audit_size`: how many vectors, drawn by hash, the audit compares with all others. It bounds what is broadcast.
+    - `audit_share`: the share of the vectors, drawn by hash, that the audit compares with all others.
+    - `audit_size`: about how many of them are broadcast at a time, and are drawn at least.
+    - `min_audited`: a sample with fewer linked vectors leaves the recall unknown, unless it is the whole table.
     - `target_recall` ends the search. A recall below `min_recall` after `max_passes` is an error.
     """
 
     threshold: float = 0.93
     neighbours: int = 10
     offers: int = 3
-    trees: int = 6
+    trees: int | None = None
     leaf_size: int = 64
     block_size: int = 256
     tolerance: float = 0.001
@@ -51,15 +59,21 @@ class Descent:
     min_recall: float = 0.9
     max_passes: int = 24
     seed: int = 0
+    audit_share: float = 0.02
+    min_audited: int = 30
 
 
-def threshold_links(points: DataFrame, settings: Descent) -> tuple[DataFrame, float]:
+def threshold_links(points: DataFrame, settings: Descent) -> tuple[DataFrame, float | None]:
     """The links that were found, once each as `node` and a lesser `other`, and the recall that the audit measured.
 
     `points` has a unique `node`, a finite non-zero `vector`, a `space` and that space's number of points as
-    `population`. Only points of one space are compared, and their vectors must be equally long.
+    `population`. Only points of one space are compared, and their vectors must be equally long. The recall is None if
+    the sample holds too few links to tell; those that it does hold must be found all the same.
     """
-    truth = materialize(_exact_links_of_sample(points, settings))
+    count = points.count()
+    drawn = max(settings.audit_size, math.ceil(settings.audit_share * count))
+    truth = _exact_links_of_sample(points, drawn, count, settings)
+    is_telling = drawn >= count or truth.select("node").distinct().count() >= settings.min_audited
     found = _local_joins(_leaves(points, 0, settings), points.withColumn("floor", F.lit(-np.inf)), settings)
     lists = materialize(_best_lists(found.withColumn("fresh", F.lit(True)), settings))
     settled, recall = False, 0.0
@@ -78,12 +92,24 @@ def threshold_links(points: DataFrame, settings: Descent) -> tuple[DataFrame, fl
         settled = seen["gained"] <= settings.tolerance * seen["linked"]
         if settled or number == settings.max_passes:
             recall = _recall(truth, lists)
-            if recall >= settings.target_recall:
+            if recall is None or recall >= settings.target_recall:
                 break
-    if recall < settings.min_recall:
+    if recall is None and drawn >= count:
+        recall = 1.0
+    if recall is not None and recall < settings.min_recall:
         raise RuntimeError(f"recall is {recall:.3f} after {settings.max_passes} passes; allow more passes or trees")
     links = lists.where("rank <= links").selectExpr("greatest(node, other) as node", "least(node, other) as other")
-    return materialize(links.distinct()), recall
+    return materialize(links.distinct()), recall if is_telling else None
+
+
+def tree_counts(depths: np.ndarray, settings: Descent) -> np.ndarray:
+    """How many trees of each depth a planting has. A random plane parts two vectors by their angle's share of pi."""
+    if settings.trees is not None:
+        return np.full(len(depths), settings.trees)
+    together = (1 - np.arccos(np.clip(settings.threshold, 0, 1)) / np.pi) ** depths
+    allowed = max(1 - settings.target_recall, _LEAST_CHANCE)
+    needed = np.log(allowed) / np.log1p(-np.minimum(together, 1 - _LEAST_CHANCE))
+    return np.maximum(np.ceil(needed), _MIN_TREES).astype(int)
 
 
 def _best_lists(edges: DataFrame, settings: Descent) -> DataFrame:
@@ -99,23 +125,29 @@ def _best_lists(edges: DataFrame, settings: Descent) -> DataFrame:
 
 
 def _leaves(points: DataFrame, planting: int, settings: Descent) -> DataFrame:
-    """Members of the leaves of new trees. A crowded leaf is dealt out at random; the descent joins it up again."""
+    """Members of the leaves of new trees. A crowded leaf is cut into tiles, so that all its pairs still meet.
+
+    A set number of `trees` asks for a set amount of work: then it is dealt out at random, for the descent to join up.
+    """
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, vectors in _unit_vectors(batches):
             depths = np.log2(np.maximum(batch["population"].to_numpy() / settings.leaf_size, 1)).round().astype(int)
-            for tree in range(settings.trees):
+            trees = tree_counts(depths, settings)
+            for tree in range(trees.max()):
                 chance = np.random.default_rng([settings.seed, planting, tree])
                 sides = vectors @ chance.standard_normal((vectors.shape[1], _CODE_BITS)) > 0
                 codes = (sides @ (1 << np.arange(_CODE_BITS))) & ((1 << depths) - 1)
-                yield batch.select(["node", "space"]).append_column("leaf", pa.array(codes * settings.trees + tree))
+                leaves = batch.select(["node", "space"]).append_column("leaf", pa.array(codes * trees + tree))
+                yield leaves.filter(tree < trees)
 
     placed = materialize(points.mapInArrow(descend, "node long, space long, leaf long"))
-    shares = F.ceil(F.count("*") / (2 * settings.leaf_size)).alias("shares")
-    leaves = placed.groupBy("space", "leaf").agg(F.min("node").alias("pivot"), shares)
-    return join_summary(placed, leaves, ["space", "leaf"]).selectExpr(
-        "pivot", f"xxhash64('leaf', leaf, pmod(xxhash64(node, leaf, {planting}), shares)) as tile", "0 as side", "node"
-    )
+    leaves = placed.groupBy("space", "leaf").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
+    members = join_summary(placed, leaves, ["space", "leaf"])
+    if settings.trees is None:
+        return _tiled(members.withColumn("blocks", F.ceil(F.col("size") / settings.block_size)), "'leaf', leaf")
+    share = f"pmod(xxhash64(node, leaf, {planting}), ceil(size / {2 * settings.leaf_size}))"
+    return members.selectExpr("pivot", f"xxhash64('leaf', leaf, {share}) as tile", "0 as side", "node")
 
 
 def _neighbourhoods(lists: DataFrame, number: int, settings: Descent) -> DataFrame:
@@ -146,8 +178,13 @@ def _enlarged_neighbourhoods(lists: DataFrame, number: int, settings: Descent) -
     members = join_summary(links.withColumnRenamed("node", "pivot"), pivots, ["pivot"]).selectExpr(
         "pivot", "other as node", f"ceil(links / {settings.block_size}) as blocks"
     )
+    return _tiled(members, "'block'")
+
+
+def _tiled(members: DataFrame, key: str) -> DataFrame:
+    """Members dealt into their number of `blocks`, with a tile for each two. The SQL `key` tells sets apart."""
     tiles = members.selectExpr("*", "pmod(xxhash64(node), blocks) as own", "explode(sequence(0, blocks - 1)) as met")
-    tile = "xxhash64('block', least(own, met), greatest(own, met)) as tile"
+    tile = f"xxhash64({key}, least(own, met), greatest(own, met)) as tile"
     return tiles.selectExpr("pivot", tile, "int(sign(own - met)) as side", "node")
 
 
@@ -179,8 +216,15 @@ def _proposals(batch: pa.RecordBatch, vectors: np.ndarray, tiles: np.ndarray, se
     return pa.record_batch({"node": nodes[tile, one], "other": nodes[tile, other], "cosine": cosines[wanted]})
 
 
-def _exact_links_of_sample(points: DataFrame, settings: Descent) -> DataFrame:
-    drawn = points.orderBy(F.xxhash64(F.lit(settings.seed), "node")).limit(settings.audit_size)
+def _exact_links_of_sample(points: DataFrame, drawn: int, count: int, settings: Descent) -> DataFrame:
+    """All the links of about `drawn` of the `count` points, found for one block of them after another."""
+    lot = F.pmod(F.xxhash64(F.lit(settings.seed), "node"), F.lit(max(count, 1)))
+    sample = points.where(lot < drawn).withColumn("block", F.floor(lot / settings.audit_size))
+    blocks = (sample.where(F.col("block") == block) for block in range(math.ceil(drawn / settings.audit_size)))
+    return reduce(DataFrame.union, (_exact_links(block, points, settings) for block in blocks))
+
+
+def _exact_links(drawn: DataFrame, points: DataFrame, settings: Descent) -> DataFrame:
     sample = points.sparkSession.sparkContext.broadcast(drawn.select("node", "space", "vector").toArrow())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,14 +238,16 @@ def _exact_links_of_sample(points: DataFrame, settings: Descent) -> DataFrame:
                 query, other = np.nonzero(same_space & (asked @ vectors.T >= settings.threshold))
                 yield pa.record_batch({"node": queries["node"].take(query), "other": block["node"].take(other)})
 
-    return points.mapInArrow(compare, "node long, other long").where("node != other")
+    links = materialize(points.mapInArrow(compare, "node long, other long").where("node != other"))
+    sample.destroy()
+    return links
 
 
-def _recall(truth: DataFrame, lists: DataFrame) -> float:
-    """The share of the sample's links that were found, over all links or averaged by vector, whichever is less."""
+def _recall(truth: DataFrame, lists: DataFrame) -> float | None:
+    """The share found of the sample's links, if it has any: over all or averaged by vector, whichever is less."""
     checked = truth.join(lists.where("rank <= links"), ["node", "other"], "left")
     by_node = checked.groupBy("node").agg(F.count("rank").alias("found"), F.count("*").alias("all"))
-    return by_node.selectExpr("least(sum(found) / sum(all), avg(found / all), 1D)").first()[0]
+    return by_node.selectExpr("least(sum(found) / sum(all), avg(found / all))").first()[0]
 
 
 def _unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
