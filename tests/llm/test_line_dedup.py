@@ -1,7 +1,7 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, compress
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pricelake.llm import line_dedup
 from pricelake.llm.edit_distance import are_similar, edits_at_most
+from pricelake.llm.gram_search import MAX_DIFFERING, SKETCH, differing, signatures
 from pricelake.llm.line_dedup import LineMatch, dedup_lines, line_fingerprints, normalise
 from tests.llm.corpora import documents, lowest_reachable, prose, with_clashing_columns
 
@@ -140,6 +142,34 @@ def test_similar_lines_of_every_length_are_dropped(spark, bucket_size):
     assert all(row.text.startswith(line) for ((words, _), line, _), row in zip(cases, cleaned) if words >= 7)
 
 
+def candidate_pairs(lines: list[str]) -> list[tuple[str, str]]:
+    prints = line_fingerprints(normalise(pa.array(lines))).view(np.uint64)
+    close = np.bitwise_count(prints[:, None] ^ prints) <= LineMatch().max_distance
+    for places, signed in signatures(lines, 0.8):
+        bands = np.array(signed["bands"].to_pylist())
+        sketched = differing([signed[name].to_numpy() for name in SKETCH], *np.indices((len(places),) * 2))
+        close[np.ix_(places, places)] |= (bands[:, None] == bands).any(axis=2) & (sketched <= MAX_DIFFERING)
+    return [(lines[here], lines[there]) for here, there in np.argwhere(np.triu(close, 1))]
+
+
+def test_lines_that_share_a_passage_are_not_shuffled_pair_by_pair(spark, monkeypatch):
+    verified, shuffled = line_dedup._verified, []
+
+    def counting(pairs, *others):
+        shuffled.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    lines = [f"{prose(14, 0)} {prose(5 + seed % 4, seed)}" for seed in range(1, 301)]
+    pairs = candidate_pairs(lines)
+    groups = lowest_reachable(lines, list(compress(pairs, are_similar(*zip(*pairs), 0.8))))
+    firsts = {groups[line]: line for line in reversed(lines)}
+    cleaned = dedup_lines(documents(spark, enumerate(lines))).where("text != ''").collect()
+    assert sorted(row.text for row in cleaned) == sorted(firsts.values())
+    assert 1 < len(firsts) < len(lines)
+    assert sum(shuffled) < 32 * len(lines)
+
+
 def test_odd_rows_have_defined_results(spark):
     long = prose(100_000, 1)
     rows = [(1, "Été, ici!\n\n---\nété   ICI\n---\nx"), (2, "x\nÉTÉ ici.\r\n\ny"), (3, None), (4, ""), (5, "x")]
