@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pricelake.llm import line_dedup
+from pricelake.llm import edit_distance, line_dedup
 from pricelake.llm.edit_distance import are_similar, edits_at_most
 from pricelake.llm.gram_search import MAX_DIFFERING, SKETCH, differing, signatures
 from pricelake.llm.line_dedup import LineMatch, dedup_lines, line_fingerprints, normalise
@@ -59,6 +59,32 @@ def test_edit_similarity_equals_the_whole_matrix(pairs, min_similarity):
     assert are_similar(*zip(*pairs), min_similarity).tolist() == [is_similar(*pair, min_similarity) for pair in pairs]
 
 
+@pytest.mark.parametrize("letters", ["ab", "abcdefghijklmnopqrstuvwxyz é𝔘"])
+def test_the_band_is_exact_at_the_allowed_number_of_edits(letters):
+    chance, cases = random.Random(1), []
+    for _ in range(150):
+        shared, *ends = ("".join(chance.choices(letters, k=chance.randint(1, most))) for most in (400, 150, 9, 9, 150))
+        left, right = chance.sample([ends[0] + shared + ends[1], ends[2] + shared.replace("ab", "b") + ends[3]], 2)
+        distance = levenshtein(left, right)
+        cases += [(left, right, distance + extra, extra >= 0) for extra in (-20, -1, 0, 1)]
+    left, right, allowed, expected = zip(*(case for case in cases if abs(len(case[0]) - len(case[1])) <= case[2]))
+    assert tuple(edit_distance.within_band(left, right, np.array(allowed))) == expected
+    assert tuple(map(edit_distance.within_wide_band, left, right, map(int, allowed))) == expected
+
+
+def test_the_band_is_exact_for_long_lines():
+    left, right = f"{prose(40, 1)} {prose(600, 2)}", f"{prose(600, 2).replace('the', 'a')} {prose(30, 3)}"
+    distance = int(levenshtein(left, right))
+    assert [edit_distance.within_wide_band(left, right, distance + extra) for extra in (-1, 0)] == [False, True]
+
+
+def test_many_unlike_lines_are_told_apart_without_a_search_for_each_pair(monkeypatch):
+    for slow in ("within_edits", "edits_at_most"):
+        monkeypatch.delattr(edit_distance, slow)
+    lines = [f"{prose(100, 0)[:300]} {prose(100, seed)[:200]}" for seed in range(1, 31)]
+    assert not are_similar(*zip(*combinations(lines, 2)), 0.8).any()
+
+
 @given(st.text("ab ", max_size=30), st.text("ab ", max_size=30))
 def test_aligning_words_never_undercounts_the_edits(left, right):
     assert edits_at_most(left, right) >= levenshtein(left, right)
