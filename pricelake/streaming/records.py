@@ -118,7 +118,8 @@ def alert_on_revisions(records: DataFrame, options: StreamOptions, lake: Lakehou
     def apply(batch: DataFrame, tag: str) -> None:
         survivors = stage_for(memory, page_survivors(valid_records(batch)))
         if alerts.read_tagged(tag) is None:
-            alerts.append(large_revisions(survivors.rows, _known_prices(survivors, lake), survivors.count), tag)
+            pages = survivors.rows.select("offset_start").distinct().count()
+            alerts.append(large_revisions(survivors.rows, _known_prices(survivors, lake), pages), tag)
         merge_into(memory, survivors, _MEMORY_RULE, current_last())
 
     return for_each_batch(records, apply, options)
