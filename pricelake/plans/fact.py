@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.dates import now
 from pricelake.operators import sizing
+from pricelake.operators.key_filters import bloom_split
 from pricelake.operators.numbering import highest, materialize_numbered, number_rows
 from pricelake.operators.records import first_per_key
 from pricelake.operators.star import Dimensions
@@ -94,11 +95,14 @@ def _write_facts(staged: DataFrame, seen: dict[str, Any], marks: dict[str, int],
     by_day = worth_daily_files(fact, seen["days"], seen["count"])
     rewritten = fact.holding(seen["edited_days"], by_day)
     edited = staged.where("stored_id is not null").selectExpr("stored_id as arrival_id")
-    kept = fact.read(rewritten).join(sizing.broadcast_if_few(edited, seen["edits"]), "arrival_id", "left_anti")
+    stored = fact.read(rewritten)
     if sizing.may_broadcast_keys(lake.spark, seen["edits"]):
+        kept = stored.join(F.broadcast(edited), "arrival_id", "left_anti")
         return fact.replace(changed, kept, rewritten, by_day=by_day)
+    suspects, untouched = bloom_split(stored, F.xxhash64("arrival_id"), edited.select(F.xxhash64("*")), seen["edits"])
+    kept = suspects.join(edited, "arrival_id", "left_anti")
     shuffled = changed.select(*kept.columns, "action").union(kept.withColumn("action", F.lit("kept")))
-    return fact.replace(shuffled, only=rewritten, by_day=by_day)
+    return fact.replace(shuffled, untouched, rewritten, by_day=by_day)
 
 
 def number_facts(bronze: DataFrame, fact: DataFrame, dimensions: Dimensions) -> DataFrame:
