@@ -47,9 +47,11 @@ def repair_star(lake: Lakehouse) -> DataFrame:
     written = apply_changes(changes, lake)
 
     edited = read_dimensions(lake).describe(fact.read_actions(written).where("action != 'kept'"))
-    after = edited.select(*PRICE_KEY, F.struct(*FACT.columns).alias("new"))
-    changed = findings.where("finding != 'rejected'").join(after, list(PRICE_KEY), "left")
-    return changed.selectExpr(*PRICE_KEY, "finding as action", "old", "if(wanted is null, null, new) as new")
+    after = edited.select(*PRICE_KEY, "action", F.struct(*FACT.columns).alias("new"))
+    known = findings.where("finding not in ('rejected', 'inserted')")
+    changed = known.join(after.where("action = 'updated'"), list(PRICE_KEY), "left")
+    changed = changed.selectExpr(*PRICE_KEY, "finding as action", "old", "if(wanted is null, null, new) as new")
+    return changed.unionByName(after.where("action = 'inserted'"), allowMissingColumns=True)
 
 
 def _findings(bronze: DataFrame, facts: DataFrame, lake: Lakehouse) -> DataFrame:
@@ -59,14 +61,18 @@ def _findings(bronze: DataFrame, facts: DataFrame, lake: Lakehouse) -> DataFrame
     """
     dimensions = read_dimensions(lake)
     wanted = as_facts(dimensions.attach_keys(bronze), *PRICE_KEY).select(
-        *PRICE_KEY, F.lit(1).alias("nth"), F.struct(*GRAIN, *_VALUES, "rejected").alias("wanted")
+        *PRICE_KEY, F.struct(*GRAIN, *_VALUES, "rejected").alias("wanted")
     )
     old, described = F.struct(*FACT.columns).alias("old"), dimensions.describe(facts)
     nth = F.row_number().over(Window.partitionBy(*PRICE_KEY).orderBy("arrival_id")).alias("nth")
     same = " and ".join(f"old.{name} <=> wanted.{name}" for name in _VALUES)
     finding = f"""case when wanted is null then 'surplus' when wanted.rejected is not null then 'rejected'
         when old is null then 'inserted' when not ({same}) then 'restored' end"""
-    compared = described.select(*PRICE_KEY, nth, old).join(wanted, [*PRICE_KEY, "nth"], "full").drop("nth")
+    # With `nth` outside the join's keys, the facts stay where the window has put them.
+    oldest_of_key = F.expr(" and ".join(["nth = 1", *(f"stored.{name} = due.{name}" for name in PRICE_KEY)]))
+    both = described.select(*PRICE_KEY, nth, old).alias("stored").join(wanted.alias("due"), oldest_of_key, "full")
+    key = (f"coalesce(stored.{name}, due.{name}) as {name}" for name in PRICE_KEY)
+    compared = both.selectExpr(*key, "old", "wanted")
     orphans = facts.join(described, "arrival_id", "left_anti").select(old, F.lit("orphan").alias("finding"))
     disagreeing = compared.withColumn("finding", F.expr(finding)).where("finding is not null")
     return disagreeing.unionByName(orphans, allowMissingColumns=True)
