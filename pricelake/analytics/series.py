@@ -8,6 +8,7 @@ from pricelake.functions.dates import month_start
 from pricelake.functions.evaluation import computed_once
 from pricelake.functions.values import cents
 from pricelake.operators.medians import twice_median_sql
+from pricelake.operators.sizing import in_sortable_parts
 from pricelake.schema import MARKET, PRICE_KEY, PRICE_TYPE, SERIES
 
 
@@ -105,7 +106,7 @@ def reporting_gaps(bronze: DataFrame, min_days: int = 7) -> DataFrame:
 def stale_runs(bronze: DataFrame, min_reports: int = 10) -> DataFrame:
     """The runs of consecutive reports in which a series repeats one modal price."""
     changed = ~F.col("modal_price").eqNullSafe(F.lag("modal_price").over(by_date()))
-    numbered = priced(bronze).withColumn("changed", changed.cast("int"))
+    numbered = in_sortable_parts(priced(bronze), *SERIES).withColumn("changed", changed.cast("int"))
     numbered = numbered.withColumn("run", F.sum("changed").over(by_date()))
     runs = numbered.groupBy(*SERIES, "run").agg(
         F.min("arrival_date").alias("first_date"),
