@@ -41,20 +41,20 @@ FETCH_HEALTH = TableSpec(
 def ingest_pages(fetches: DataFrame, options: StreamOptions, lake: Lakehouse) -> StreamingQuery:
     """Run strict ingest on responses as they land, ending with the same prices as the batch job.
 
-    A response that cannot be applied yet goes to `waiting_pages`. A feed's waiting responses are read
-    again only when the page at its cursor arrives. So after moving a cursor by hand, run the batch job
+    A response that cannot be applied yet goes to `waiting_pages`. A feed's responses, new or waiting, are
+    parsed only when the page at its cursor arrives. So after moving a cursor by hand, run the batch job
     once on the stream's input.
     """
     waiting = lake.table(WAITING_PAGES)
 
-    def released_by(answers: DataFrame) -> DataFrame:
+    def due_with(answers: DataFrame) -> DataFrame:
         at_cursor = with_start(answers, read_cursors(lake, STRICT)).where("offset_start = start_offset")
-        return waiting.read().join(materialize(at_cursor.select("feed_name")), "feed_name", "left_semi")
+        landed = answers.unionByName(waiting.read())
+        return landed.join(materialize(at_cursor.select("feed_name")), "feed_name", "left_semi")
 
     def apply(batch: DataFrame, tag: str) -> None:
         answers = materialize(batch.where("http_status < 400").select(*FEED_PAGES.columns))
-        due = answers.unionByName(released_by(answers)) if waiting.version() else answers
-        StrictRun(due, lake).publish(RANKED_BRONZE)
+        StrictRun(due_with(answers), lake).publish(RANKED_BRONZE)
         if waiting.read_tagged(tag) is None:
             waiting.append(unread(answers, read_cursors(lake, STRICT)), tag)
 

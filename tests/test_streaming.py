@@ -106,3 +106,18 @@ def test_unnamed_codes_wait_for_a_name_and_the_calendar_has_no_gaps(lake):
     deliver_with_crash(inbox, silver, [bronze_row(0, 2), bronze_row(0, 3, batch_id=2)])
     assert rows_of(read_star(lake), "commodity_name", "modal_price") == [("Onion", 1), ("Onion", 3)]
     assert (lake.read(FACT_REJECTS).count(), lake.read(DIM_DATE).count()) == (0, 51)
+
+
+def test_an_early_page_is_parsed_only_once_its_feed_can_move(lake, monkeypatch):
+    run, parsed = pages.StrictRun, []
+
+    def watching(due, tables):
+        parsed.append(rows_of(due, "feed_name", "offset_start"))
+        return run(due, tables)
+
+    monkeypatch.setattr(pages, "StrictRun", watching)
+    inbox = Inbox(lake, FEED_PAGES, pages.ingest_pages)
+    inbox.deliver(fetch_rows([page(0, [record()], "a"), page(1, [record(Modal_Price="7")], "b")]))
+    inbox.deliver(fetch_rows([page(0, [record()], "b")], first_id=10))
+    assert parsed == [[("a", 0)], [("b", 0), ("b", 1)]]
+    assert rows_of(lake.read(BRONZE), "modal_price") == [(7,)]
