@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.dates import now
 from pricelake.operators import sizing
-from pricelake.operators.key_filters import bloom_split
+from pricelake.operators.key_filters import bloom_split, likely_matches
 from pricelake.operators.numbering import highest, materialize_numbered, number_rows
 from pricelake.operators.records import first_per_key
 from pricelake.operators.star import Dimensions
@@ -22,7 +22,7 @@ from pricelake.plans.writes import worth_daily_files
 from pricelake.schema import BRONZE, FACT, GRAIN, PRICE_KEY, PRICES, SERIES, TableSpec
 from pricelake.session import concurrently
 from pricelake.sources.lakehouse import Lakehouse, Written
-from pricelake.sources.scratch import scratch_scope
+from pricelake.sources.scratch import materialize_observing, scratch_scope
 
 FACT_REJECTS = TableSpec("fact_rejects", f"{BRONZE.ddl}, missing_dimensions string not null", key=PRICE_KEY)
 
@@ -34,12 +34,14 @@ _MISSING_DIMENSIONS = """concat_ws(',', if(date_id is null, 'dim_date', null),
 def load_fact(bronze: DataFrame, lake: Lakehouse) -> Written:
     """Merge all of bronze, in one pass over it, into the fact through the stored dimensions."""
     keyed = read_dimensions(lake).attach_keys(sizing.spread(bronze, "arrival_date"))
-    return apply_changes(_newer(keyed, lake.read(FACT)), lake)
+    return apply_changes(_newer(as_facts(keyed), lake.read(FACT)), lake)
 
 
+@scratch_scope()
 def load_fact_increment(rows: DataFrame, partitions: Collection[str], lake: Lakehouse) -> Written:
     """Merge bronze rows that all fall in the given partitions. Of a price key that repeats, the newest batch counts."""
-    changes = _newer(read_dimensions(lake).attach_keys(rows), lake.table(FACT).read(partitions))
+    sent, seen = materialize_observing(as_facts(read_dimensions(lake).attach_keys(rows)), count=F.count("*"))
+    changes = _newer(sent, likely_matches(lake.table(FACT).read(partitions), sent, seen["count"], GRAIN))
     same_row = [*GRAIN, *(f"rejected.{name}" for name in PRICE_KEY)]
     return apply_changes(first_per_key(changes, same_row, F.desc("source_batch_id")), lake, retries_rejects=True)
 
@@ -50,9 +52,9 @@ def as_facts(keyed: DataFrame, *extra: str) -> DataFrame:
     return keyed.selectExpr(*GRAIN, *PRICES, "batch_id as source_batch_id", f"{rejected} as rejected", *extra)
 
 
-def _newer(keyed: DataFrame, facts: DataFrame) -> DataFrame:
+def _newer(sent: DataFrame, facts: DataFrame) -> DataFrame:
     known = facts.selectExpr(*GRAIN, "arrival_id as stored_id", "source_batch_id as stored_batch_id")
-    compared = as_facts(keyed).join(known, list(GRAIN), "left")
+    compared = sent.join(known, list(GRAIN), "left")
     changes = compared.where("stored_id is null or source_batch_id > stored_batch_id")
     return changes.drop("stored_batch_id").withColumn("removes", F.lit(False))
 

@@ -51,17 +51,17 @@ def load_increment(bronze_rows: DataFrame, lake: Lakehouse, counts: dict[str, in
 
 
 def catch_up_star(lake: Lakehouse) -> Written:
-    """Like `build_star`, but read only the partitions of bronze that were written since the last catch-up.
+    """Like `build_star`, but load only the rows of bronze that may have changed since the last catch-up.
 
     The table `star_progress` remembers how far that got. It is saved last, so a run that dies is repeated.
     """
     bronze, progress = lake.table(BRONZE), lake.table(STAR_PROGRESS)
     version = bronze.version()
     if progress.version():
-        changed = bronze.partitions_since(highest(progress.read(), "bronze_version"))
+        changed = bronze.read_changed(highest(progress.read(), "bronze_version"))
         with logged_run(lake) as counts:
-            written = load_increment(bronze.read(changed), lake, counts)
-        log.info("star load of %d partitions wrote %s", len(changed), counts)
+            written = load_increment(changed, lake, counts)
+        log.info("star catch-up wrote %s", counts)
     else:
         written = build_star(lake)
     progress.replace(lake.spark.range(version, version + 1, numPartitions=1).toDF("bronze_version"))
