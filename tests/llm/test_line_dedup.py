@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pricelake.llm import edit_distance, line_dedup
+from pricelake.llm import edit_distance, line_dedup, line_tiles
 from pricelake.llm.edit_distance import are_similar, edits_at_most
 from pricelake.llm.gram_search import MAX_DIFFERING, SKETCH, differing, signatures
 from pricelake.llm.line_dedup import LineMatch, dedup_lines, line_fingerprints, normalise
@@ -196,6 +196,28 @@ def test_lines_that_share_a_passage_are_not_shuffled_pair_by_pair(spark, monkeyp
     assert sum(shuffled) < 32 * len(lines)
 
 
+def test_a_bucket_that_fits_a_tile_sends_each_line_once_and_long_lines_get_smaller_blocks(spark, monkeypatch):
+    in_blocks, visits = line_tiles._in_blocks, []
+
+    def counting(*arguments):
+        blocks = in_blocks(*arguments)
+        visits.append(blocks.groupBy().sum("visits").first()[0])
+        return blocks
+
+    def links() -> list[list[int]]:
+        found = line_tiles.links_across_groups(members, groups, texts, normalise, 0.8, LineMatch().bucket_size)
+        return sorted(map(sorted, found.collect()))
+
+    monkeypatch.setattr(line_tiles, "_in_blocks", counting)
+    texts = spark.createDataFrame(pa.table({"line": range(300), "text": [prose(8, line // 2) for line in range(300)]}))
+    sketch = (f"0L as {name}" for name in SKETCH)
+    members = texts.selectExpr("0L as bucket", "line", *sketch, "0 as max_differing", "false as by_grams")
+    groups, twins = texts.selectExpr("line", "line as component"), [[line, line + 1] for line in range(0, 300, 2)]
+    assert links() == twins and visits == [300]
+    monkeypatch.setattr(line_tiles, "_BYTES_PER_BLOCK", 4_000)
+    assert links() == twins and visits[1] > 600
+
+
 def test_odd_rows_have_defined_results(spark):
     long = prose(100_000, 1)
     rows = [(1, "Été, ici!\n\n---\nété   ICI\n---\nx"), (2, "x\nÉTÉ ici.\r\n\ny"), (3, None), (4, ""), (5, "x")]
