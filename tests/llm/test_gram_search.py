@@ -12,3 +12,16 @@ def test_signatures_leave_the_disk_once_the_members_are_found(spark, tmp_path, m
     members = bucket_members(spark.createDataFrame(signed), 0.8, 16)
     assert len(list(tmp_path.iterdir())) == 1
     assert {(row.line, row.other) for row in members.collect()} == {(0, None), (1, 0)}
+
+
+def test_a_pair_is_listed_once_however_many_bands_it_shares(spark):
+    lines = [prose(15, 1), f"{prose(15, 1)}s", prose(15, 2)]
+    signed = pa.concat_tables(pa.table({"line": places, **columns}) for places, columns in signatures(lines, 0.8))
+    members = bucket_members(spark.createDataFrame(signed), 0.8, 16).orderBy("line")
+    assert [(row.line, row.other, row.bucket) for row in members.collect()] == [(0, None, None), (1, 0, None)]
+
+
+def test_the_least_line_of_a_bucket_is_listed_though_it_names_no_other(spark):
+    families = signatures([prose(15, 1)] * 3, 0.8)
+    signed = pa.concat_tables(pa.table({"line": places, **columns}) for places, columns in families)
+    assert {row.line for row in bucket_members(spark.createDataFrame(signed), 0.8, 16).collect()} == {0, 1, 2}

@@ -85,6 +85,23 @@ def test_many_unlike_lines_are_told_apart_without_a_search_for_each_pair(monkeyp
     assert not are_similar(*zip(*combinations(lines, 2)), 0.8).any()
 
 
+def test_lines_that_differ_in_one_short_stretch_need_no_edit_matrix(monkeypatch):
+    for slow in ("within_band", "_is_within"):
+        monkeypatch.delattr(edit_distance, slow)
+    lines = [prose(60, seed) for seed in range(20)]
+    assert are_similar(lines, [f"{line[:100]} é𝔘 {line[110:]}" for line in lines], 0.8).all()
+
+
+@pytest.mark.parametrize("letters", ["ab", "aš", "ab é𝔘"])
+@pytest.mark.parametrize("min_similarity", [0.5, 0.8, 0.95])
+def test_leaving_out_shared_ends_keeps_edit_similarity_exact(letters, min_similarity):
+    chance, pairs = random.Random(1), []
+    for _ in range(400):
+        head, ours, theirs, tail = ("".join(chance.choices(letters, k=chance.randint(0, 40))) for _ in range(4))
+        pairs.append((head + ours + tail, head + theirs + tail))
+    assert are_similar(*zip(*pairs * 8), min_similarity).tolist() == [is_similar(*p, min_similarity) for p in pairs] * 8
+
+
 @given(st.text("ab ", max_size=30), st.text("ab ", max_size=30))
 def test_aligning_words_never_undercounts_the_edits(left, right):
     assert edits_at_most(left, right) >= levenshtein(left, right)
@@ -196,6 +213,33 @@ def test_lines_that_share_a_passage_are_not_shuffled_pair_by_pair(spark, monkeyp
     assert sum(shuffled) < 32 * len(lines)
 
 
+def test_a_pair_that_was_verified_is_not_bucketed_again(spark, monkeypatch):
+    across, sent = line_dedup.links_across_groups, []
+
+    def counting(members, *others):
+        sent.append(members.where("by_grams").count())
+        return across(members, *others)
+
+    monkeypatch.setattr(line_dedup, "links_across_groups", counting)
+    lines = [prose(40, seed) for seed in range(20)]
+    cleaned = dedup_lines(documents(spark, enumerate(f"{line}\n{line}s" for line in lines))).orderBy("doc_id")
+    assert [row.text for row in cleaned.collect()] == lines
+    assert sent == [0]
+
+
+@pytest.mark.parametrize("batch_rows", [1, 3, 10_000])
+def test_equal_lines_are_signed_once_wherever_batches_end(spark, setting, batch_rows):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    lines = [prose(60, seed) for seed in range(3)]
+    docs, text = [4, 0, 3, 1, 0, 2, 3], "\n".join([*lines, "", lines[0].upper()])
+    texts = spark.createDataFrame(pa.table({"doc": docs, "tag": [0] * len(docs), "text": [text] * len(docs)}))
+    steps = line_dedup._described(texts.coalesce(2), LineMatch()).collect()
+    assert sum(step.signatures for step in steps) == len(lines)
+    places = [(doc, number) for doc in range(5) for number in (0, 1, 2, 4)]
+    assert sorted((line.doc, line.number) for step in steps for line in step.distinct) == places[:3]
+    assert {(line.doc, line.number) for step in steps for line in step.repeats} == set(places[3:])
+
+
 def test_a_bucket_that_fits_a_tile_sends_each_line_once_and_long_lines_get_smaller_blocks(spark, monkeypatch):
     in_blocks, visits = line_tiles._in_blocks, []
 
