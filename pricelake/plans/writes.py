stream_bronze_ingest: copy unchanged rows of many days without sorting

Symptom: Once bronze was large enough for daily files, a micro-batch with corrections all over its history spilled the copy of the table to disk.
Evidence: On tables of 100 times sf0.1, all spill was in the write that divides monthly files into days: a task read many months, had more days than open writers, and sorted its whole input.
Fix: Months that are not stored by day stay whole when most of their days are corrected. For scattered days, each task copies from one month only.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3339 -> 2425 s, shuffle 2.27 -> 2.06 GB, spill 1.09 -> 0.00 GB, read 15.18 -> 7.67 GB, longest task 54 -> 32 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 17904 -> 10954 s, shuffle 17.54 -> 16.19 GB, spill 10.20 -> 0.00 GB, read 93.03 -> 48.45 GB, longest task 66 -> 47 s, peak JVM execution memory of a task 682 -> 682 MB; with hot keys, at 1 GB of input CPU 3109 -> 2028 s, shuffle 0.93 -> 0.85 GB, spill 1.30 -> 0.00 GB, read 14.89 -> 7.48 GB, longest task 60 -> 35 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pricelake.operators import sizing
 from pricelake.operators.key_filters import bloom_split, likely_matches
 from pricelake.operators.merge import MergeRule, absent_from
-from pricelake.sources.lakehouse import Table, Written
+from pricelake.sources.lakehouse import MAX_UNSORTED_PARTITIONS, Table, Written
 from pricelake.sources.scratch import materialize_observing
 
 FEW_DAYS = 16
@@ -21,6 +21,7 @@ MIN_DAY_BYTES = 2**20
 
 _ROW_BYTES = 16
 _MAX_AMPLIFICATION = 4
+_MOST_OF_A_MONTH = 16
 _FEW_ROWS = 2**16
 _SORTED_ROWS_PER_TASK = 2**19
 
@@ -70,8 +71,12 @@ def merge_into(table: Table, batch: Batch, rule: MergeRule, *order: Column, tag:
     changes = rule.collapse(batch.grouped_by(rule.key), *order) if order else batch.rows
     by_day = worth_daily_files(table, batch.partitions, batch.count)
     updates = _possible_updates(table, batch, rule.key, by_day)
+    # A task that copies its rows to too many days sorts them all. So months stay whole, or are divided one by one.
+    too_many_days = by_day and len(table.undivided(updates.partitions)) > MAX_UNSORTED_PARTITIONS
+    if too_many_days and _fill_their_months(table, updates.partitions):
+        by_day = False
     rewritten = table.holding(updates.partitions, by_day)
-    candidates, unchanged = table.read(rewritten), None
+    candidates, unchanged = table.read(rewritten, months_apart=too_many_days), None
     worth_splitting = sizing.estimated_bytes(candidates) >= sizing.NEGLIGIBLE_BYTES
     if worth_splitting and sizing.may_broadcast_keys(table.spark, updates.count):
         hashes, same_hash = F.broadcast(updates.rows.select("key_hash")), F.xxhash64(*rule.key) == F.col("key_hash")
@@ -82,6 +87,11 @@ def merge_into(table: Table, batch: Batch, rule: MergeRule, *order: Column, tag:
     return table.replace(rule.upsert(candidates, changes) if rewritten else changes, unchanged, rewritten, tag, by_day)
 
 
+def _fill_their_months(table: Table, days: Collection[str]) -> bool:
+    """Whether these are most of the days of their months, so that rewriting only them would spare little."""
+    return len(days) >= _MOST_OF_A_MONTH * len(table.holding(days, by_day=False))
+
+
 def _possible_updates(table: Table, batch: Batch, key: Sequence[str], by_day: bool) -> Batch:
     """The `key_hash` of each stored row that the batch may update. A collision only adds a row.
 

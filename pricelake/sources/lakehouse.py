@@ -33,7 +33,8 @@ _SCHEMA_FILE = "_schema.json"
 _SEED_FILE = "_seed"
 # By default Spark packs up to 32 files into a task. With more writers than that, a task copies the unchanged rows
 # of daily files straight to their days; otherwise it sorts them all first, and spills a large table on every write.
-_UNSORTED_COPY = {"spark.sql.maxConcurrentOutputFileWriters": "33"}
+MAX_UNSORTED_PARTITIONS = 32
+_UNSORTED_COPY = {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_UNSORTED_PARTITIONS + 1)}
 
 
 class SchemaMismatch(ValueError):
@@ -131,9 +132,18 @@ class Table:
         """The partitions in which a write by day, or else by month, puts the rows of these days."""
         return set(days if by_day else map(self.month_of, days))
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows as of now, optionally of some partitions only. Later writes do not affect the result."""
-        return self._read(partitions)
+    def undivided(self, days: Collection[str]) -> set[str]:
+        """Those of the days that are still read from the files of their whole month, or from the seed."""
+        in_use, rewritten = self._current()
+        folders = {part.partition for part in in_use}
+        return {day for day in set(days) - rewritten if self.month_of(day) in folders or self._seed is not None}
+
+    def read(self, partitions: Collection[str] | None = None, months_apart: bool = False) -> DataFrame:
+        """The rows as of now, optionally of some partitions only. Later writes do not affect the result.
+
+        With `months_apart`, a task that picks days out of monthly files reads those of one month only.
+        """
+        return self._read(partitions, months_apart=months_apart)
 
     def read_actions(self, written: Written) -> DataFrame:
         """All rows, with an `action` telling whether the latest write `inserted`, `updated` or `kept` them."""
@@ -268,16 +278,19 @@ class Table:
                     days_of[month] |= {part.partition}
         return in_use, rewritten
 
-    def _read(self, partitions: Collection[str] | None, without: int | None = None) -> DataFrame:
+    def _read(
+        self, partitions: Collection[str] | None, without: int | None = None, months_apart: bool = False
+    ) -> DataFrame:
         in_use, rewritten = self._current()
         wanted = None if partitions is None else set(partitions)
         months = set(map(self.month_of, wanted or ()))
-        paths_by_hidden = defaultdict(list)
+        apart = months.difference(wanted or ()) if months_apart else set()
+        scans = defaultdict(list)
         for part, hidden in in_use.items():
             names = {part.partition, self.month_of(part.partition)}
             if part.version != without and (wanted is None or part.partition in months or wanted & names):
-                paths_by_hidden[hidden].append(part.path)
-        sources = list(paths_by_hidden.items())
+                scans[hidden, part.partition if part.partition in apart else None].append(part.path)
+        sources = [(hidden, paths) for (hidden, _), paths in scans.items()]
         in_seed = (not rewritten & {partition, self.month_of(partition)} for partition in wanted or [None])
         if self._seed is not None and wanted != set() and any(in_seed):
             sources.insert(0, (rewritten, [self._seed]))

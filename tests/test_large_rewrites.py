@@ -1,9 +1,17 @@
 """What a write does with the rows of a large table that it leaves as they are."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from pricelake.operators import sizing
 from pricelake.partitioning import ByValue
-from pricelake.schema import TableSpec
-from tests.builders import rows_of
+from pricelake.plans.strict_ingest import BRONZE_RULE
+from pricelake.plans.writes import merge_into, stage_for
+from pricelake.schema import BRONZE, TableSpec
+from pricelake.sources.lakehouse import Lakehouse, Table
+from tests.builders import bronze, bronze_row, rows_of
+
+QUARTER = range(91)
 
 
 def last_plan(spark) -> str:
@@ -20,3 +28,54 @@ def test_unchanged_rows_are_copied_without_a_sort_and_the_session_stays_as_it_wa
     assert "WriteFiles" in last_plan(spark) and "Sort" not in last_plan(spark)
     assert written.updated == 3 and spark.conf.getAll == before
     assert rows_of(table.read(), "count(*)", "count(distinct id)", "sum(value)") == [(90, 90, 3)]
+
+
+@pytest.fixture
+def large_table(spark, monkeypatch):
+    """Every table counts as large, and a task reads many files."""
+    monkeypatch.setattr(sizing, "estimated_bytes", lambda rows: 2**40)
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)
+    yield
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def quarter(spark, corrected=()):
+    """A price of market `a` for each day, and a null price of market `b` that is stored twice."""
+    prices = [bronze_row(day, 7 if day in corrected else 100, market="a") for day in QUARTER]
+    return bronze(spark, prices + 2 * [bronze_row(day, None, market="b", grade=None) for day in QUARTER])
+
+
+def correct(table, days) -> set[str]:
+    """Correct market `a` on some days, check all rows, and return the partitions written."""
+    changes = bronze(table.spark, [bronze_row(day, 7, market="a") for day in days])
+    written = merge_into(table, stage_for(table, changes), BRONZE_RULE)
+    assert (written.inserted, written.updated) == (0, len(days))
+    assert rows_of(table.read()) == rows_of(quarter(table.spark, days))
+    return table.partitions_since(written.version - 1)
+
+
+@pytest.mark.parametrize("seeded", [False, True])
+def test_months_stay_whole_when_most_of_their_days_are_corrected(spark, tmp_path, large_table, seeded):
+    quarter(spark).write.parquet(f"{tmp_path}/bronze_prices.parquet")
+    table = Lakehouse(spark, f"{tmp_path}/lake", str(tmp_path) if seeded else None).table(BRONZE)
+    table.create(quarter(spark))
+    assert correct(table, [day for day in QUARTER if day % 4]) == {"202401", "202402", "202403"}
+
+
+def test_a_table_that_is_stored_by_day_stays_so(spark, lake, large_table):
+    lake.table(BRONZE).create(quarter(spark), by_day=True)
+    assert len(correct(lake.table(BRONZE), range(40))) == 40
+
+
+def test_a_task_copies_scattered_days_out_of_one_month_only(spark, lake, large_table, monkeypatch):
+    replace, months_per_task = Table.replace, []
+
+    def watching(table, rows, unchanged, *others):
+        tasks = unchanged.withColumn("task", F.spark_partition_id()).groupBy("task")
+        months_per_task.extend(row[1] for row in tasks.agg(F.expr("count(distinct month(arrival_date))")).collect())
+        return replace(table, rows, unchanged, *others)
+
+    monkeypatch.setattr(Table, "replace", watching)
+    lake.table(BRONZE).create(quarter(spark))
+    assert len(correct(lake.table(BRONZE), [day for day in QUARTER if day % 5 < 2])) == 37
+    assert set(months_per_task) == {1}
