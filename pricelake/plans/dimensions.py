@@ -1,5 +1,6 @@
 """Loads of the four insert-only dimensions: a stored member never changes its attributes or its key."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricelake.operators import star
 from pricelake.operators.merge import absent_from
-from pricelake.operators.numbering import highest, materialize_numbered
+from pricelake.operators.numbering import materialize_numbered
 from pricelake.plans.id_marks import marks_source
 from pricelake.plans.writes import append_absent
 from pricelake.schema import BRONZE, DIM_COMMODITY, DIM_DATE, DIM_MARKET, DIM_VARIETY, DIMENSIONS, TableSpec
@@ -27,39 +28,45 @@ def read_dimensions(lake: Lakehouse) -> star.Dimensions:
     return star.Dimensions(*map(lake.read, DIMENSIONS))
 
 
-@scratch_scope()
-def _add_members(lake: Lakehouse, spec: TableSpec, members: DataFrame, surrogate: str) -> Written:
-    """Append the new members, numbered above every key in use.
+def _last_keys(lake: Lakehouse, surrogates: Sequence[str], fact_ids: DataFrame | None = None) -> dict[str, int]:
+    """The highest key in use for each surrogate, or 0, from one pass over the tables that hold any.
 
-    Keys that only the tables referring to the dimension still hold count as well, or a new member
+    Keys that only the tables referring to a dimension still hold count as well, or a new member
     would adopt the orphans of a lost one.
     """
+    tables = [*map(lake.read, DIMENSIONS), lake.read(marks_source(lake)) if fact_ids is None else fact_ids]
+    holders = [rows for rows in tables if set(surrogates) & set(rows.columns)]
+    keys = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), holders)
+    return keys.selectExpr(*(f"coalesce(max({name}), 0) as {name}" for name in surrogates)).first().asDict()
+
+
+@scratch_scope()
+def _add_members(lake: Lakehouse, spec: TableSpec, members: DataFrame, surrogate: str, after: int | None) -> Written:
+    """Append the new members, numbered above every key in use. `after` is the highest of those, if it is known."""
     table = lake.table(spec)
     new = absent_from(members, table.read(), spec.key).sortWithinPartitions(*spec.key)
-    specs = (*DIMENSIONS, marks_source(lake))
-    holders = (lake.read(other).select(surrogate) for other in specs if surrogate in other.columns)
     (numbered, seen), last_key = concurrently(
         lake.spark,
         lambda: materialize_numbered(new, surrogate, count=F.count("*")),
-        lambda: highest(reduce(DataFrame.union, holders), surrogate),
+        lambda: _last_keys(lake, [surrogate])[surrogate] if after is None else after,
     )
     return table.append(numbered.withColumn(surrogate, F.col(surrogate) + last_key)) if seen["count"] else Written()
 
 
-def load_commodities(bronze: DataFrame, lake: Lakehouse) -> Written:
+def load_commodities(bronze: DataFrame, lake: Lakehouse, after: int | None = None) -> Written:
     """Add the commodity codes that bronze has a name for."""
-    return _add_members(lake, DIM_COMMODITY, star.commodity_members(bronze), "commodity_sk")
+    return _add_members(lake, DIM_COMMODITY, star.commodity_members(bronze), "commodity_sk", after)
 
 
-def load_markets(bronze: DataFrame, lake: Lakehouse) -> Written:
+def load_markets(bronze: DataFrame, lake: Lakehouse, after: int | None = None) -> Written:
     """Add bronze's markets."""
-    return _add_members(lake, DIM_MARKET, star.market_members(bronze), "market_sk")
+    return _add_members(lake, DIM_MARKET, star.market_members(bronze), "market_sk", after)
 
 
-def load_varieties(bronze: DataFrame, lake: Lakehouse) -> Written:
+def load_varieties(bronze: DataFrame, lake: Lakehouse, after: int | None = None) -> Written:
     """Add bronze's varieties of the commodities that are in their dimension."""
     members = star.variety_members(bronze, lake.read(DIM_COMMODITY))
-    return _add_members(lake, DIM_VARIETY, members.where("commodity_sk is not null"), "variety_sk")
+    return _add_members(lake, DIM_VARIETY, members.where("commodity_sk is not null"), "variety_sk", after)
 
 
 def report_unplaced_varieties(bronze: DataFrame, lake: Lakehouse) -> Written:
@@ -74,21 +81,27 @@ def load_dates(bronze: DataFrame, lake: Lakehouse) -> Written:
 
 
 @scratch_scope()
-def load_dimensions(bronze: DataFrame, lake: Lakehouse, counts: dict[str, int], gapless: bool = False) -> list[str]:
+def load_dimensions(
+    bronze: DataFrame, lake: Lakehouse, counts: dict[str, int], gapless: bool = False, fact_ids: DataFrame | None = None
+) -> list[str]:
     """Load all four dimensions from one pass over bronze rows, and return the days that the rows fall on.
 
     The loads run side by side, except that varieties wait for commodities. The rows added go into `counts` by
     table name as each load ends, so they are known even if another load fails. With `gapless`, the calendar
-    also gets the days between the rows and those that it has.
+    also gets the days between the rows and those that it has. For `fact_ids`, see `id_marks.read_marks`.
     """
-    members, seen = materialize_observing(star.condensed(bronze), days=lake.table(BRONZE).partitions_of())
+    (members, seen), last = concurrently(
+        lake.spark,
+        lambda: materialize_observing(star.condensed(bronze), days=lake.table(BRONZE).partitions_of()),
+        lambda: _last_keys(lake, ["commodity_sk", "market_sk", "variety_sk"], fact_ids),
+    )
 
     def products() -> None:
-        counts[DIM_COMMODITY.name] = load_commodities(members, lake).inserted
-        counts[DIM_VARIETY.name] = load_varieties(members, lake).inserted
+        counts[DIM_COMMODITY.name] = load_commodities(members, lake, last["commodity_sk"]).inserted
+        counts[DIM_VARIETY.name] = load_varieties(members, lake, last["variety_sk"]).inserted
 
     def markets() -> None:
-        counts[DIM_MARKET.name] = load_markets(members, lake).inserted
+        counts[DIM_MARKET.name] = load_markets(members, lake, last["market_sk"]).inserted
 
     def calendar() -> None:
         with_stored = members.select("arrival_date").union(lake.read(DIM_DATE).select("full_date"))

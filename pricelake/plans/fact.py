@@ -31,10 +31,10 @@ _MISSING_DIMENSIONS = """concat_ws(',', if(date_id is null, 'dim_date', null),
     if(variety_sk is null, 'dim_variety', null))"""
 
 
-def load_fact(bronze: DataFrame, lake: Lakehouse) -> Written:
+def load_fact(bronze: DataFrame, lake: Lakehouse, fact_ids: DataFrame | None = None) -> Written:
     """Merge all of bronze, in one pass over it, into the fact through the stored dimensions."""
     keyed = read_dimensions(lake).attach_keys(sizing.spread(bronze, "arrival_date"))
-    return apply_changes(_newer(as_facts(keyed), lake.read(FACT)), lake)
+    return apply_changes(_newer(as_facts(keyed), lake.read(FACT)), lake, fact_ids=fact_ids)
 
 
 @scratch_scope()
@@ -60,7 +60,9 @@ def _newer(sent: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def apply_changes(changes: DataFrame, lake: Lakehouse, retries_rejects: bool = False) -> Written:
+def apply_changes(
+    changes: DataFrame, lake: Lakehouse, retries_rejects: bool = False, fact_ids: DataFrame | None = None
+) -> Written:
     """Write rows of `as_facts`. One with a `stored_id` updates or `removes` that fact, and one without inserts one.
 
     The changes are staged first, so only partitions in which a stored fact changes are rewritten. If they include
@@ -74,7 +76,7 @@ def apply_changes(changes: DataFrame, lake: Lakehouse, retries_rejects: bool = F
         **{name: F.max(name) for name in ID_COLUMNS if name in GRAIN},
     }
     (staged, seen), marks = concurrently(
-        lake.spark, lambda: materialize_numbered(changes, "number", **metrics), lambda: read_marks(lake)
+        lake.spark, lambda: materialize_numbered(changes, "number", **metrics), lambda: read_marks(lake, fact_ids)
     )
     steps = (
         lambda: _write_facts(staged, seen, marks, lake) if seen["days"] else Written(),

@@ -1,5 +1,6 @@
 """The highest ids that facts have ever held, kept in a control table so that no load scans the fact for them."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.schema import FACT, TableSpec
@@ -14,13 +15,23 @@ def marks_source(lake: Lakehouse) -> TableSpec:
     return ID_MARKS if lake.table(ID_MARKS).version() else FACT
 
 
-def read_marks(lake: Lakehouse) -> dict[str, int]:
-    """The highest value of each id column, or 0."""
+def highest_fact_ids(lake: Lakehouse) -> DataFrame:
+    """The highest value of each id column, or null, as one constant row that the steps of a load can share."""
     source = lake.read(marks_source(lake))
+    return _as_row(lake, source.selectExpr(*(f"max({name}) as {name}" for name in ID_COLUMNS)).first().asDict())
+
+
+def read_marks(lake: Lakehouse, fact_ids: DataFrame | None = None) -> dict[str, int]:
+    """The highest value of each id column, or 0. `fact_ids`, from `highest_fact_ids`, spares reading them again."""
+    source = lake.read(marks_source(lake)) if fact_ids is None else fact_ids
     return source.selectExpr(*(f"coalesce(max({name}), 0) as {name}" for name in ID_COLUMNS)).first().asDict()
 
 
 def save_marks(lake: Lakehouse, marks: dict[str, int]) -> None:
     """Save the marks. This comes before the facts that use the ids, so a crash can only leave a gap."""
-    row = {name: F.lit(value).cast("bigint") for name, value in marks.items()}
-    lake.table(ID_MARKS).replace(lake.spark.range(1, numPartitions=1).withColumns(row))
+    lake.table(ID_MARKS).replace(_as_row(lake, marks))
+
+
+def _as_row(lake: Lakehouse, ids: dict[str, int | None]) -> DataFrame:
+    row = {name: F.lit(value).cast("bigint") for name, value in ids.items()}
+    return lake.spark.range(1, numPartitions=1).withColumns(row)

@@ -8,6 +8,7 @@ from pricelake.analytics.star_reports import monthly_state_prices
 from pricelake.operators.numbering import highest
 from pricelake.plans.dimensions import load_dimensions, read_dimensions
 from pricelake.plans.fact import FACT_REJECTS, load_fact, load_fact_increment
+from pricelake.plans.id_marks import highest_fact_ids
 from pricelake.plans.record_load import DEFAULT_FEED, upsert_records
 from pricelake.plans.run_log import logged_run
 from pricelake.plans.strict_ingest import ingest_strict
@@ -29,9 +30,9 @@ def build_star(lake: Lakehouse) -> Written:
     """
     lake.create_missing(*DIMENSIONS, FACT, FACT_REJECTS, SILVER_RUNS)
     with logged_run(lake) as counts:
-        bronze = lake.read(BRONZE)
-        load_dimensions(bronze, lake, counts)
-        written = load_fact(bronze, lake)
+        bronze, fact_ids = lake.read(BRONZE), highest_fact_ids(lake)
+        load_dimensions(bronze, lake, counts, fact_ids=fact_ids)
+        written = load_fact(bronze, lake, fact_ids)
         counts[FACT.name] = written.affected
     log.info("star load wrote %s", counts)
     return written
